@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import whole_seconds
-from farelake.operators.ordered import in_sequence
+from farelake.operators.joins import broadcast_if_small
+from farelake.operators.ordered import cumulative_counts
 from farelake.schemas import CHARGES, DROPOFF, PICKUP, ROUTE, TRIP_KEY
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.scratch import snapshot
 
 
 @dataclass(frozen=True)
@@ -27,20 +29,22 @@ class Signal:
     peers: tuple[str, str]
 
 
-_MILES = "asinh(4 * trip_distance)"
-_MINUTES = "asinh(seconds / 60)"
 _CHARGED = " + ".join(f"coalesce({charge}, 0)" for charge in CHARGES)
+_BAND = "floor(4 * log_miles)"
 _TARIFF = "if(RatecodeID BETWEEN 1 AND 5, floor(RatecodeID), 0)"
+_PAYMENT = "if(payment_type BETWEEN 1 AND 4, payment_type, 0)"
 
 SIGNALS = {
-    "distance_for_route": Signal(_MILES, ROUTE),
-    "speed": Signal(f"{_MILES} - {_MINUTES}", (f"hour({PICKUP})", "0")),
-    "duration_for_distance": Signal(_MINUTES, (f"floor(4 * {_MILES})", f"hour({PICKUP}) div 4")),
-    "fare_for_distance": Signal("asinh(fare_amount)", (f"floor(4 * {_MILES})", _TARIFF)),
-    "total_for_charges": Signal(f"asinh(total_amount) - asinh({_CHARGED})", ("0", "0")),
-    "tip_for_fare": Signal("greatest(asinh(tip_amount) - asinh(fare_amount / 4), 0)", ("0", "0")),
+    "distance_for_route": Signal("log_miles", ROUTE),
+    "speed": Signal("log_miles - log_minutes", ("pickup_hour", _TARIFF)),
+    "duration_for_distance": Signal("log_minutes", (_BAND, "pickup_hour div 4")),
+    "fare_for_distance": Signal("asinh(fare_amount)", (_BAND, _TARIFF)),
+    "total_for_charges": Signal(f"asinh(total_amount) - asinh({_CHARGED})", (_PAYMENT, _TARIFF)),
+    "tip_for_fare": Signal("greatest(asinh(tip_amount) - asinh(fare_amount / 4), 0)", (_PAYMENT, _TARIFF)),
 }
 
+_SHOWN = (*TRIP_KEY, *ROUTE, "trip_distance", "seconds", "fare_amount", "total_amount")
+
 _MIN_PEERS = 10
 # Values are learned in steps of 2%, and peers that agree closely still get a spread of 15%.
 _STEP = 0.02
@@ -55,12 +59,12 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     Values are counted in steps before the shuffle, so a group's window holds a histogram.
     """
     entries = ", ".join(
-        f"{number}, bigint({signal.peers[0]}), bigint({signal.peers[1]}), {signal.value}"
-        for number, signal in enumerate(SIGNALS.values())
+        f"{number}, bigint({signal.peers[0]}), bigint({signal.peers[1]}), {name}"
+        for number, (name, signal) in enumerate(SIGNALS.items())
     )
     group = ("signal", "peer_a", "peer_b")
     histogram = (
-        _with_seconds(trips)
+        _with_signals(trips)
         .selectExpr(f"stack({len(SIGNALS)}, {entries}) AS ({', '.join(group)}, value)")
         .where("abs(value) < double('inf') AND peer_a IS NOT NULL AND peer_b IS NOT NULL")
         .groupBy(*group, (F.rint(F.col("value") / _STEP) * _STEP).alias("value"))
@@ -84,36 +88,48 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 def score(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Each trip with its ``anomaly_score`` and the ``main_signal`` behind it.
 
-    The score is the length of the vector of deviations, each in spreads from its peers' centre. A
-    signal without a value or without enough peers does not count.
+    The score is the length of the vector of deviations, each in spreads from its peers' centre, to
+    three decimals. A signal without a value or without enough peers does not count.
     """
-    rows = _with_seconds(trips)
+    rows = _with_signals(trips)
     for number, (name, signal) in enumerate(SIGNALS.items()):
-        norm = norms.where(F.col("signal") == number).drop("signal")
+        norm = norms.where(f"signal = {number}").drop("signal")
         match = F.expr(f"peer_a = bigint({signal.peers[0]}) AND peer_b = bigint({signal.peers[1]})")
-        deviation = f"abs({signal.value} - centre) / spread"
-        rows = rows.join(norm, match, "left").selectExpr(
-            *rows.columns, f"if({deviation} < double('inf'), {deviation}, 0) AS {name}"
-        )
-    strongest = ", ".join(f"({name} AS deviation, '{name}' AS signal)" for name in SIGNALS)
+        usable = f"centre IS NOT NULL AND abs({name}) < double('inf')"
+        deviation = F.expr(f"if({usable}, abs({name} - centre) / spread, 0)")
+        rows = rows.join(norm, match, "left").withColumn(name, deviation).drop(*norm.columns)
+    length = f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"
+    names = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     return rows.selectExpr(
-        *TRIP_KEY,
-        *ROUTE,
-        "trip_distance",
-        "seconds",
-        "fare_amount",
-        "total_amount",
-        f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)}) AS anomaly_score",
-        f"greatest({strongest}).signal AS main_signal",
+        *_SHOWN,
+        f"rint(1000 * {length}) / 1000 AS anomaly_score",
+        f"CASE greatest({', '.join(SIGNALS)}) WHEN 0 THEN NULL {names} END AS main_signal",
     )
 
 
 def rank_trips(lake: Lakehouse, trips: DataFrame) -> DataFrame:
-    """Learn and store the norms, then number all trips from the least plausible on."""
+    """Learn and store the norms, then rank all trips from the least plausible (1) on.
+
+    Equal scores share a rank. Ranks come from the count of each score, so no trip is sorted.
+    """
     norms = lake.publish("gold", "trip_norms", learn_norms(trips)).read()
-    order = [F.desc("anomaly_score"), *TRIP_KEY, *ROUTE]
-    return in_sequence(score(trips, norms), [], order).withColumnRenamed("position", "anomaly_rank")
+    scored = score(trips, broadcast_if_small(norms))
+    counts = snapshot(scored.groupBy("anomaly_score").count())
+    ranks = cumulative_counts(counts, [], "anomaly_score", ["count"]).selectExpr(
+        "anomaly_score", "count_total - count_upto + 1 AS anomaly_rank"
+    )
+    ranked = scored.join(broadcast_if_small(snapshot(ranks)), "anomaly_score", "left")
+    return ranked.select(*scored.columns, "anomaly_rank")
 
 
-def _with_seconds(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("seconds", whole_seconds(PICKUP, DROPOFF))
+def _with_signals(trips: DataFrame) -> DataFrame:
+    return (
+        trips.withColumn("seconds", whole_seconds(PICKUP, DROPOFF))
+        .selectExpr(
+            "*",
+            "asinh(4 * trip_distance) AS log_miles",
+            "asinh(seconds / 60) AS log_minutes",
+            f"hour({PICKUP}) AS pickup_hour",
+        )
+        .selectExpr("*", *(f"{signal.value} AS {name}" for name, signal in SIGNALS.items()))
+    )

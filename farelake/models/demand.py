@@ -21,12 +21,14 @@ _EPOCH_HOUR_OF_WEEK = 3 * 24
 
 # A zone's own count at an hour outweighs the city's pattern once this many trips are expected.
 _PRIOR_TRIPS = 4.0
+# An hour with more than this many times the usual trips is a burst of copies, not a weekly pattern.
+_BURST = 5.0
 
 
 def forecast(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
     """Forecast and actual pickups for every zone and clock hour of the period's last month."""
-    hour = slot(micros(PICKUP), HOUR).alias("slot")
-    counts = snapshot(trips.groupBy(F.col("PULocationID").alias("location_id"), hour).count())
+    hourly = trips.groupBy(F.col("PULocationID").alias("location_id"), F.window(PICKUP, "1 hour")).count()
+    counts = snapshot(hourly.select("location_id", slot(micros("window.start"), HOUR).alias("slot"), "count"))
     hours = _hour_slots(period.last)
     history = [number for month in period if month != period.last for number in _hour_slots(month)]
     rates = weekly_rates(counts.where(F.col("slot") < hours.start), zones, history)
@@ -49,15 +51,20 @@ def weekly_rates(counts: DataFrame, zones: DataFrame, observed_slots: list[int])
 
     The start is the zone's share of the city's weekly pattern. It is corrected by how the zone
     departs from that pattern at this hour on working days or at weekends, the more the busier the
-    zone is, so that quiet zones do not learn noise.
+    zone is, so that quiet zones do not learn noise. A burst counts only as a very busy hour.
     """
     observed = [0] * _WEEK
     for number in observed_slots:
         observed[(number + _EPOCH_HOUR_OF_WEEK) % _WEEK] += 1
     times_observed = F.expr(f"array{tuple(observed)}[hour_of_week]")
 
-    weekly = counts.groupBy("location_id", _hour_of_week(F.col("slot")).alias("hour_of_week")).agg(
-        F.sum("count").alias("trips")
+    same_hour = Window.partitionBy("location_id", "hour_of_week")
+    usual = F.exp(F.try_divide(F.sum(F.log1p("count")).over(same_hour), times_observed))
+    weekly = (
+        counts.withColumn("hour_of_week", _hour_of_week(F.col("slot")))
+        .withColumn("trips", F.least("count", _BURST * usual))
+        .groupBy("location_id", "hour_of_week")
+        .agg(F.sum("trips").alias("trips"))
     )
     cells = _per_zone(zones, range(_WEEK), "hour_of_week").join(
         weekly, ["location_id", "hour_of_week"], "left"

@@ -1,94 +1,139 @@
-"""A regularised linear model over trip features, fitted, stored and applied with MLlib.
+"""A regularised linear model over trips, fitted with MLlib and applied as a column expression.
 
-Linear models suit this data at any size: the regression is solved from one pass over the trips,
-and a fixed feature layout needs no pass to discover categories and has a place for unseen ones.
+A model's inputs take few values each, so trips that agree in all of them are merged into weighted
+cells. The trips are thus scanned once, and the solver works on a table that stops growing with
+them. A fixed layout of categories needs no pass to discover them and has a place for unseen ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.storage import Ledger, StoragePath, WorkFolder
+from farelake.sources.scratch import temporary_snapshot
+from farelake.sources.storage import Ledger, StoragePath
+
+# A cell weighs as much as its trips, up to this share of all trips or this many if that is more.
+# So one record that was loaded a million times cannot bend the fit for all others.
+_MAX_CELL_SHARE = 0.001
+_MAX_CELL_TRIPS = 10.0
 
 
 @dataclass(frozen=True)
 class Category:
-    """A SQL expression whose whole-number values each get a weight; ids wrap around at ``size``."""
+    """A SQL expression whose whole-number values each get an effect; ids wrap around at ``size``."""
 
     expression: str
     size: int
 
+    @property
+    def levels(self) -> int:
+        """The values and, last, null."""
+        return self.size + 1
+
+    def index(self, name: str) -> Column:
+        level = F.expr(f"int(coalesce(pmod({self.expression}, {self.size}), {self.size}))")
+        return level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": self.levels}})
+
+
+@dataclass(frozen=True)
+class Coefficients:
+    """What a model has learned. The range of its labels is null if it had no trips to learn from."""
+
+    least: float | None
+    greatest: float | None
+    intercept: float = 0.0
+    slopes: Mapping[str, float] = field(default_factory=dict)
+    effects: Mapping[str, Sequence[float]] = field(default_factory=dict)
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """What to learn, as SQL expressions over a trip, and from what.
+    """What to learn about a trip, and from what.
 
-    ``prior_trips`` is the strength of the ridge penalty: the weight of a category seen in that
-    many trips is shrunk by about half. With ``logistic``, the label is 0 or 1 and the prediction
-    is its probability.
+    ``label``, the coarse ``numbers`` and the ``categories`` are SQL over a trip. ``terms`` are SQL
+    over the names of those inputs and get a slope each. ``prior_trips`` is the strength of the
+    ridge penalty: the effect of a category seen in that many trips is shrunk by about half. With
+    ``logistic``, the label is 0 or 1 and the prediction is its probability.
     """
 
     label: str
-    numbers: Sequence[str]
+    numbers: Mapping[str, str]
     categories: Mapping[str, Category]
+    terms: Sequence[str]
     prior_trips: float
     logistic: bool = False
 
     def fit(self, trips: DataFrame, store: StoragePath) -> None:
-        """Learn from ``trips`` and make the result the current model in ``store``."""
-        labelled = trips.withColumn("label", F.expr(f"double({self.label})"))
-        count, least, greatest = labelled.selectExpr("count(*)", "min(label)", "max(label)").first()
-        entry = {"trips": count, "least": least, "greatest": greatest, "folder": None}
-        if least != greatest:
-            settings = {"regParam": self.prior_trips / count, "standardization": False}
-            estimator = (
-                LogisticRegression(family="binomial", maxIter=30, tol=1e-4, **settings)
-                if self.logistic
-                else LinearRegression(solver="normal", **settings)
+        """Learn from all of ``trips``, and make the result the current version in ``store``."""
+        cells = (
+            trips.select(F.expr(f"double({self.label}) AS label"), *self._inputs())
+            .groupBy(*self.numbers, *self.categories)
+            .agg(
+                F.count("*").alias("trips"),
+                F.avg("label").alias("label"),
+                F.min("label").alias("least"),
+                F.max("label").alias("greatest"),
             )
-            folder = WorkFolder(store)
-            estimator.fit(self._encode(labelled).select("features", "label")).save(str(folder))
-            entry["folder"] = folder.name
-        Ledger(store / "_ledger").record(entry)
+        )
+        with temporary_snapshot(cells) as stored:
+            count, least, greatest = stored.selectExpr("sum(trips)", "min(least)", "max(greatest)").first()
+            solution = self._solve(stored, count) if least != greatest else ()
+        Ledger(store).record(asdict(Coefficients(least, greatest, *solution)))
 
     def predict(self, trips: DataFrame, store: StoragePath) -> DataFrame:
-        """Add ``prediction`` from the current model in ``store``, within the labels' range.
-
-        If all training labels were equal it is that label, and if there were none it is null.
-        """
-        entry = Ledger(store / "_ledger").latest()
+        """Add ``prediction`` from the current version in ``store``, within the range of its labels."""
+        entry = Ledger(store).latest()
         if entry is None:
             raise LookupError(f"no model has been fitted at {store}")
-        if entry["folder"] is None:
-            return trips.withColumn("prediction", F.lit(entry["least"]).cast("double"))
-        kind = LogisticRegressionModel if self.logistic else LinearRegressionModel
-        scored = kind.load(str(store / entry["folder"])).transform(self._encode(trips))
-        value = vector_to_array("probability")[1] if self.logistic else F.col("prediction")
-        bounded = F.least(F.greatest(value, F.lit(entry["least"])), F.lit(entry["greatest"]))
-        return scored.select(*trips.columns, bounded.alias("prediction"))
-
-    def _encode(self, trips: DataFrame) -> DataFrame:
-        """Add the ``features`` vector. A null number is 0, and a null category is one of its own."""
-        numbers = {f"_number_{i}": f"coalesce(double({sql}), 0D)" for i, sql in enumerate(self.numbers)}
-        indices = [
-            F.expr(f"double(coalesce(pmod({kind.expression}, {kind.size}), {kind.size}))").alias(
-                f"_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": kind.size + 1}}
-            )
-            for name, kind in self.categories.items()
-        ]
-        rows = trips.selectExpr("*", *(f"{sql} AS {name}" for name, sql in numbers.items()))
-        rows = rows.select("*", *indices)
-        flags = [f"_{name}_flags" for name in self.categories]
-        encoder = OneHotEncoder(
-            inputCols=[f"_{name}" for name in self.categories], outputCols=flags, dropLast=False
-        )
-        assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
-        return assembler.transform(encoder.fit(rows).transform(rows))
+        fitted = Coefficients(**entry)
+        if fitted.least is None:
+            return trips.withColumn("prediction", F.lit(None).cast("double"))
+
+        parts = [f"{fitted.intercept}D"]
+        parts += [f"{slope}D * {_zero_if_null(term)}" for term, slope in fitted.slopes.items()]
+        for name, effects in fitted.effects.items():
+            parts.append(f"array({', '.join(f'{effect}D' for effect in effects)})[{name}]")
+        total = " + ".join(parts)
+        value = f"1 / (1 + exp(-({total})))" if self.logistic else total
+        bounded = f"least(greatest({value}, {fitted.least}D), {fitted.greatest}D) AS prediction"
+        return trips.select("*", *self._inputs()).selectExpr(*trips.columns, bounded)
+
+    def _inputs(self) -> list[Column]:
+        numbers = [F.expr(sql).alias(name) for name, sql in self.numbers.items()]
+        return numbers + [category.index(name) for name, category in self.categories.items()]
+
+    def _solve(self, cells: DataFrame, trips: int) -> tuple[float, dict, dict]:
+        """The intercept, the slope of each term and the effects of each category."""
+        terms = {f"term_{number}": F.expr(_zero_if_null(sql)) for number, sql in enumerate(self.terms)}
+        weight = F.least("trips", F.lit(max(_MAX_CELL_SHARE * trips, _MAX_CELL_TRIPS)))
+        examples = cells.withColumns({**terms, "weight": weight})
+        settings = {"weightCol": "weight", "regParam": self.prior_trips / trips, "standardization": False}
+        if self.logistic:
+            outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+            examples = examples.selectExpr(*terms, *self.categories, outcomes).where("weight > 0")
+            estimator = LogisticRegression(family="binomial", maxIter=30, tol=1e-4, **settings)
+        else:
+            estimator = LinearRegression(solver="normal", **settings)
+
+        flags = [f"{name}_flags" for name in self.categories]
+        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=flags, dropLast=False)
+        assembler = VectorAssembler(inputCols=[*terms, *flags], outputCol="features")
+        model = Pipeline(stages=[encoder, assembler, estimator]).fit(examples).stages[-1]
+
+        values = iter(model.coefficients.toArray().tolist())
+        slopes = {term: next(values) for term in self.terms}
+        effects = {name: list(islice(values, kind.levels)) for name, kind in self.categories.items()}
+        return model.intercept, slopes, effects
+
+
+def _zero_if_null(term: str) -> str:
+    return f"coalesce(double({term}), 0D)"

@@ -21,13 +21,14 @@ from farelake.sources.lakehouse import Lakehouse
 _IDENTITY = ("VendorID", PICKUP, *ROUTE)
 
 _HAS_DISTANCE = "trip_distance > 0 AND trip_distance <= 200"
-_LOG_MILES = f"if({_HAS_DISTANCE}, ln(trip_distance), NULL)"
 
-# The logarithm of the distance as a line that may bend at 1, 2.7, 7.4 and 20 miles.
-_DISTANCE_CURVE = (_LOG_MILES, *(f"greatest({_LOG_MILES} - {bend}, 0)" for bend in range(4)))
+# The logarithm of the distance in steps of 3%, and a line over it that may bend at 1, 2.7, 7.4
+# and 20 miles.
+_DISTANCE = {"log_miles": f"if({_HAS_DISTANCE}, rint(32 * ln(greatest(trip_distance, 0.01))) / 32, NULL)"}
+_DISTANCE_CURVE = ("log_miles", *(f"greatest(log_miles - {bend}, 0)" for bend in range(4)))
 
 _WHEN_AND_WHERE = {
-    "hour": Category(f"hour({PICKUP}) + if(weekday({PICKUP}) >= 5, 24, 0)", 48),
+    "day_hour": Category(f"hour({PICKUP}) + if(weekday({PICKUP}) >= 5, 24, 0)", 48),
     "origin": Category("PULocationID", 272),
     "destination": Category("DOLocationID", 272),
 }
@@ -37,24 +38,38 @@ _TARIFF = Category("if(RatecodeID BETWEEN 1 AND 5, int(RatecodeID), 0)", 6)
 # and makes the prediction a median rather than a mean.
 AMOUNT = LinearModel(
     label="log1p(total_amount)",
-    numbers=(
+    numbers=_DISTANCE,
+    categories={**_WHEN_AND_WHERE, "tariff": _TARIFF, "payment": Category("payment_type", 5)},
+    terms=(
         # The airport flat fare does not follow the distance, and other tariffs rise differently.
-        *(f"if(RatecodeID = 2, 0, {term})" for term in _DISTANCE_CURVE),
-        *(f"if(RatecodeID = {tariff}, {_LOG_MILES}, 0)" for tariff in (2, 3, 4, 5)),
-        f"if(payment_type = 1, {_LOG_MILES}, 0)",
+        *(f"if(tariff = 2, 0, {term})" for term in _DISTANCE_CURVE),
+        *(f"if(tariff = {tariff}, log_miles, 0)" for tariff in (2, 3, 4, 5)),
+        "if(payment = 1, log_miles, 0)",
     ),
-    categories={**_WHEN_AND_WHERE, "tariff": _TARIFF, "payment": Category("payment_type", 5)},
     prior_trips=1.0,
 )
 
-DURATION = LinearModel("ln(seconds)", _DISTANCE_CURVE, _WHEN_AND_WHERE, prior_trips=2.0)
+DURATION = LinearModel(
+    label="ln(seconds)",
+    numbers=_DISTANCE,
+    categories=_WHEN_AND_WHERE,
+    terms=_DISTANCE_CURVE,
+    prior_trips=2.0,
+)
 
-PASSENGERS = LinearModel("floor(passenger_count)", _DISTANCE_CURVE, _WHEN_AND_WHERE, prior_trips=200.0)
+PASSENGERS = LinearModel(
+    label="floor(passenger_count)",
+    numbers=_DISTANCE,
+    categories=_WHEN_AND_WHERE,
+    terms=_DISTANCE_CURVE,
+    prior_trips=200.0,
+)
 
 GENEROUS_TIP = LinearModel(
     label="int(generous)",
-    numbers=_DISTANCE_CURVE,
+    numbers=_DISTANCE,
     categories={**_WHEN_AND_WHERE, "tariff": _TARIFF},
+    terms=_DISTANCE_CURVE,
     prior_trips=5.0,
     logistic=True,
 )
