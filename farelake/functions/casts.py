@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from farelake.functions.quoting import quoted
 from farelake.functions.times import utc_wall_clock
 
 # Spark's own casts also accept exponents, NaN and bare dates, which trip files must not hold.
@@ -24,22 +25,23 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9
 INT_LIMIT = 2**31
 
 
-def convert(value: Column, source: DataType, target: DataType) -> Column:
-    """Bring a value from the type in which it was delivered to the type that a table declares.
+def convert(name: str, source: DataType, target: DataType) -> Column:
+    """Bring a column from the type in which it was delivered to the type that a table declares.
 
     Fractions are cut off toward zero, zoned times become their UTC wall-clock time, and text is
     read by :func:`parse_text`. What does not fit the target type becomes null.
     """
+    value = quoted(name)
     if source == target:
-        return value
+        return F.col(value)
     if isinstance(source, StringType):
-        return parse_text(value, target)
+        return parse_text(F.col(value), target)
     if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
         return utc_wall_clock(value)
     if isinstance(source, NumericType) and isinstance(target, IntegerType):
         # A range test, because try_cast pays for a JVM exception on every value that is too large.
-        return F.when((value > -INT_LIMIT - 1) & (value < INT_LIMIT), value.cast(target))
-    return value.try_cast(target)
+        return F.expr(f"if({value} > {-INT_LIMIT - 1} AND {value} < {INT_LIMIT}, int({value}), NULL)")
+    return F.expr(f"try_cast({value} AS {target.simpleString()})")
 
 
 def parse_text(text: Column, target: DataType) -> Column:

@@ -46,16 +46,11 @@ def slot(count: Column, width: int) -> Column:
     return F.call_function("div", count - F.pmod(count, F.lit(width)), F.lit(width))
 
 
-def floor_time(time: str, width: int) -> Column:
-    """The start of the ``width``-long stretch, such as the clock hour, that holds ``time``."""
-    return from_micros(slot(micros(time), width) * width)
-
-
 def whole_seconds(start: str, end: str) -> Column:
     """Whole seconds from one time column to a later one."""
     return F.expr(f"({end} - {start}) div INTERVAL '1' SECOND")
 
 
-def utc_wall_clock(zoned: Column) -> Column:
-    """What a clock in UTC shows at a zoned timestamp."""
-    return from_micros(F.unix_micros(zoned))
+def utc_wall_clock(zoned: str) -> Column:
+    """What a clock in UTC shows at the timestamp in column ``zoned``."""
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * unix_micros({zoned})")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.period import Month, Period, in_months
-from farelake.schemas import DROPOFF, PICKUP, SILVER, TRIP_MONTH
+from farelake.schemas import SILVER, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS
 
 MONTHLY_AMOUNT_SQL = """
@@ -68,7 +68,7 @@ def hourly_passengers_sql(silver: DataFrame, month: Month) -> DataFrame:
 
 def preview(silver: DataFrame, rows: int = 10) -> DataFrame:
     """The earliest trips, in an order without ties. Each task keeps only its own first ``rows``."""
-    return silver.orderBy(PICKUP, DROPOFF, "VendorID", "passenger_count", "total_amount").limit(rows)
+    return silver.orderBy(*TRIP_ORDER).limit(rows)
 
 
 def _mean_per_trip(trips: DataFrame, keys: tuple[str, ...], measure: str) -> DataFrame:

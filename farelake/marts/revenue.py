@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import finite_sum, is_finite
 from farelake.functions.times import DAY
-from farelake.operators.cleaning import passing
+from farelake.operators.cleaning import clean, passing, typed
 from farelake.operators.frames import calendar
+from farelake.operators.joins import join_null_safe
 from farelake.operators.ordered import cumulative_counts, order_statistics
 from farelake.period import Period
-from farelake.schemas import LOADED_AT, PICKUP, REQUIRED, TRIP_MONTH
+from farelake.schemas import LOADED_AT, PICKUP, REQUIRED, TRIP_KEY, TRIP_MONTH
+from farelake.sources.scratch import snapshot
 
 PERCENTILES = (25, 50, 75, 95, 99)
+LOADED_PERCENTS = (50, 90, 99, 100)
 
 
 def fleet_revenue(silver: DataFrame) -> DataFrame:
@@ -115,6 +118,46 @@ def as_of_load(bronze: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def settling_times(bronze: DataFrame, period: Period) -> DataFrame:
+    """How many days after each month's last day given shares of its trips had been loaded."""
+    month_end = f"last_day(make_date({period.year}, trip_month, 1))"
+    loads = as_of_load(bronze, period).selectExpr(
+        "*",
+        f"datediff(load_date, {month_end}) AS days",
+        "sum(new_trips) OVER (PARTITION BY trip_month) AS trips",
+    )
+    return loads.groupBy("trip_month", "trips").agg(
+        *(
+            F.expr(f"min(days) FILTER (WHERE 100 * qtd_corridas >= {percent} * trips) AS days_to_{percent}")
+            for percent in LOADED_PERCENTS
+        )
+    )
+
+
+def net_of_refunds(bronze: DataFrame, period: Period) -> DataFrame:
+    """Each month's revenue and mean amount without the trips whose charge was paid back.
+
+    Cleaning drops a refund but keeps the charge that it reverses: a silver trip with the same
+    vendor and times and exactly the opposite amount. Only finite amounts count.
+    """
+    charge = (*TRIP_KEY, "total_amount")
+    rows = bronze.where(is_finite("total_amount"))
+    refunds = typed(rows.where(period.contains(PICKUP)).where("total_amount < 0"))
+    reversed_charges = refunds.selectExpr(*TRIP_KEY, "-total_amount AS total_amount", "true AS refunded")
+    return (
+        join_null_safe(clean(rows, period), snapshot(reversed_charges.distinct()), charge, "left")
+        .withColumn("kept", F.expr("if(refunded, NULL, total_amount)"))
+        .groupBy(*TRIP_MONTH)
+        .agg(
+            F.count("*").alias("trips"),
+            F.count("refunded").alias("refunded_trips"),
+            F.sum("total_amount").alias("gross_revenue"),
+            finite_sum("kept").alias("net_revenue"),
+            F.avg("kept").alias("net_avg_amount"),
+        )
+    )
+
+
 def amount_percentiles(silver: DataFrame) -> DataFrame:
     """Exact, linearly interpolated percentiles of each month's finite amounts."""
 

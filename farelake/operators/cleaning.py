@@ -67,7 +67,7 @@ def clean(bronze: DataFrame, period: Period, *, strict_file_month: bool = False)
 def clean_all_columns(bronze: DataFrame, period: Period) -> DataFrame:
     """Silver with all source columns, in which trips that differ in any of them stay apart."""
     retyped = {
-        field.name: convert(F.col(field.name), bronze.schema[field.name].dataType, field.dataType)
+        field.name: convert(field.name, bronze.schema[field.name].dataType, field.dataType)
         for field in REQUIRED
     }
     rows = bronze.where(rules.passes(period)).select(SOURCE.names).withColumns(retyped)

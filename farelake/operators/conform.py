@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 
 from farelake import schemas
 from farelake.functions.casts import convert
+from farelake.functions.quoting import quoted
 from farelake.functions.times import wall_clock
 from farelake.operators.frames import stack
 
@@ -59,7 +60,7 @@ def as_bronze(
 ) -> DataFrame:
     """Deliveries as bronze rows: conformed, with their origin and load time as audit columns."""
     rows = conform(deliveries, declared)
-    source = [_quoted(name) for name in rows.columns if name not in schemas.DELIVERY_COLUMNS]
+    source = [quoted(name) for name in rows.columns if name not in schemas.DELIVERY_COLUMNS]
     return rows.select(
         *source,
         F.col("file_path").alias("_source_file"),
@@ -78,9 +79,8 @@ def _conformed(found: StructField | None, declared: StructField) -> Column | str
     if found is None:
         return F.lit(None).cast(declared.dataType).alias(declared.name)
     if (found.name, found.dataType) == (declared.name, declared.dataType):
-        return _quoted(found.name)
-    value = convert(F.col(_quoted(found.name)), found.dataType, declared.dataType)
-    return value.alias(declared.name)
+        return quoted(found.name)
+    return convert(found.name, found.dataType, declared.dataType).alias(declared.name)
 
 
 def _undeclared(deliveries: Sequence[DataFrame], declared: StructType) -> list[StructField]:
@@ -108,7 +108,3 @@ def _common_type(types: Sequence[DataType]) -> DataType:
         if all(isinstance(kind, family) for kind in types):
             return common
     return schemas.TEXT
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -1,4 +1,8 @@
-"""Joins on keys that may be null, and lookups whose size is checked before a broadcast."""
+"""Joins and set differences on keys that may be null or hot.
+
+A side is broadcast only after its rows were counted. Beyond the limit the join shuffles, and
+adaptive execution splits the partitions of hot keys.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
+
+
+def fits_broadcast(rows: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count ``lookup``, which should be stored rather than computed, and broadcast it if it fits."""
+    return F.broadcast(lookup) if fits_broadcast(lookup.count()) else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -19,17 +33,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
-def not_in(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``offered`` rows whose key is not among the ``stored`` ones, which may be far more.
+def possible_matches(stored: DataFrame, offered: DataFrame, offered_rows: int) -> DataFrame:
+    """The ``stored`` rows among which copies of the ``offered`` ones must be sought.
 
-    An anti join cannot broadcast its left side, so on its own it would shuffle all stored rows.
-    They are narrowed to the offered keys first. If ``offered`` is a snapshot that the planner
-    finds small enough to broadcast, the stored rows are then only scanned.
+    A small offer is broadcast to pick out its copies, so that a large table is only scanned and
+    not shuffled for it. For a large offer, all stored rows remain.
     """
-    held = join_null_safe(stored.select(*keys), offered.select(*keys), keys, "left_semi")
-    return join_null_safe(offered, held, keys, "left_anti")
+    if not fits_broadcast(offered_rows):
+        return stored
+    return join_null_safe(stored, F.broadcast(offered), offered.columns, "left_semi")
+
 
+def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``offered`` rows that ``stored`` lacks.
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast of ``lookup`` if it has at most ``max_rows``; else it is shuffled."""
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+    ``subtract`` would shuffle twice, and send all copies of a row to one task the first time. This
+    is a single aggregation, in which copies collapse inside the tasks that read them.
+    """
+    both = offered.selectExpr("*", "false AS held").union(stored.selectExpr(*offered.columns, "true"))
+    groups = both.groupBy(*offered.columns).agg(F.bool_or("held").alias("held"))
+    return groups.where("NOT held").drop("held")

@@ -78,18 +78,16 @@ def order_statistics(
     return cumulative.groupBy(*keys).agg(F.max("n_total").alias("n"), *picks)
 
 
-def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], next_of: str | None = None
-) -> DataFrame:
-    """Add ``position``, the row's number from 1 within its key, in the given ``order``.
+def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], next_of: str) -> DataFrame:
+    """Number each key's rows from 1 (``position``), and add the following row's ``next_of``.
 
-    With ``next_of``, also add ``next_value``, that column's value in the key's following row.
+    The added value is called ``next_value``; ``next_of`` must name a column without nulls.
     Blocks are range partitions, which are even whatever the distribution. Their bounds come from
     a sample, so the blocks are stored to keep them the same in every later stage.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
     inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    value = F.col(next_of) if next_of else F.lit(0)
+    value = F.col(next_of)
     numbered = snapshot(
         ranged.withColumns(
             {"position": F.row_number().over(inside), "next_value": F.lead(value).over(inside)}
@@ -115,4 +113,4 @@ def in_sequence(
             "next_value": F.when(at_end, F.col("_following")).otherwise(F.col("next_value")),
         }
     )
-    return joined.select(*rows.columns, "position", *(["next_value"] if next_of else []))
+    return joined.select(*rows.columns, "position", "next_value")

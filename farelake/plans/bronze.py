@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.functions.quoting import quoted
 from farelake.operators.conform import as_bronze
+from farelake.operators.joins import broadcast_if_small
 from farelake.period import Month, months_of, rows_per_month
 from farelake.schemas import AUDIT, DELIVERY_MONTH, EXTENDED_SOURCE, FILE_MONTH
 from farelake.sources.lakehouse import Lakehouse
@@ -63,8 +65,8 @@ def load_new_files(
     known = lake.bronze.read().select("_source_file").distinct()
     new_files = rows.select("_source_file").distinct().join(known, "_source_file", "left_anti")
     with temporary_snapshot(new_files) as files:
-        if not files.isEmpty():
-            lake.bronze.append(rows.join(files, "_source_file", "left_semi").select(rows.columns))
+        new = rows.join(broadcast_if_small(files), "_source_file", "left_semi")
+        lake.bronze.append(new.select(*map(quoted, rows.columns)))
 
 
 def overwrite_months(

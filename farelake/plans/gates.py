@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from farelake.operators.joins import broadcast_if_small
 from farelake.plans import silver
 from farelake.quality import files, violations
 from farelake.schemas import FILE_MONTH
@@ -38,6 +39,6 @@ def publish_with_quarantine(lake: Lakehouse, bronze: DataFrame) -> Table:
 def publish_from_sound_files(lake: Lakehouse, bronze: DataFrame) -> Table:
     """Store a verdict per file, publish silver without the held files, and return the verdicts."""
     verdicts = lake.publish("bronze", "file_verdicts", files.verdicts(bronze, lake.period))
-    held = verdicts.read().where("held").select("_source_file")
+    held = broadcast_if_small(verdicts.read().where("held").select("_source_file"))
     silver.publish(lake, bronze.join(held, "_source_file", "left_anti"))
     return verdicts

@@ -10,14 +10,15 @@ from farelake.marts import questions
 from farelake.period import Month, in_months
 from farelake.schemas import TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
-from farelake.sources.scratch import temporary_snapshot
 
 
 def publish_monthly_amount(lake: Lakehouse, silver: DataFrame) -> None:
+    """Replace the gold table of the mean amount per trip in each month."""
     lake.monthly_amount.replace(questions.monthly_amount(silver))
 
 
 def publish_hourly_passengers(lake: Lakehouse, silver: DataFrame) -> None:
+    """Replace the gold table of the mean passengers per hour of the day in May."""
     lake.hourly_passengers.replace(questions.hourly_passengers(silver, questions.may_of(lake.period)))
 
 
@@ -37,8 +38,8 @@ def refresh_monthly_amount(lake: Lakehouse, months: Collection[Month]) -> None:
         changed = in_months(TRIP_MONTH, months)
         kept = lake.monthly_amount.read().where(~changed)
         fresh = questions.monthly_amount(silver.where(changed))
-        with temporary_snapshot(kept.unionByName(fresh)) as rows:
-            lake.monthly_amount.replace(rows)
+        # The table cannot be replaced while it is read, and it has just one row per month.
+        lake.monthly_amount.replace(lake.spark.createDataFrame(kept.unionByName(fresh).toArrow()))
 
 
 def refresh(lake: Lakehouse, months: Collection[Month]) -> None:

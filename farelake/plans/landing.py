@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from farelake.period import Month, in_months, months_of
+from farelake.operators.frames import stack
+from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_MONTH
 from farelake.sources.lakehouse import Lakehouse
 
@@ -24,8 +25,7 @@ def fill(lake: Lakehouse, deliveries: Sequence[DataFrame]) -> dict[Month, str]:
     zone = lake.landing
     pending = [month for month in lake.period if not zone.is_complete(month)]
     written: set[Month] = set()
-    for delivery in deliveries if pending else ():
-        months = set(months_of(delivery.where(in_months(DELIVERY_MONTH, pending)), DELIVERY_MONTH))
+    for delivery, months in zip(deliveries, _months_offered(deliveries, pending), strict=True):
         zone.write(delivery, months - written, overwrite=True)
         zone.write(delivery, months & written, overwrite=False)
         written |= months
@@ -38,3 +38,16 @@ def fill(lake: Lakehouse, deliveries: Sequence[DataFrame]) -> dict[Month, str]:
     }
     log.info("landing: %s", ", ".join(f"{month} {action}" for month, action in actions.items()))
     return actions
+
+
+def _months_offered(deliveries: Sequence[DataFrame], wanted: Sequence[Month]) -> list[set[Month]]:
+    """For each delivery, the ``wanted`` months that it has rows for."""
+    offered: list[set[Month]] = [set() for _ in deliveries]
+    if deliveries and wanted:
+        rows = stack(
+            delivery.selectExpr(f"{number} AS delivery", *DELIVERY_MONTH)
+            for number, delivery in enumerate(deliveries)
+        )
+        for number, year, month in rows.where(in_months(DELIVERY_MONTH, wanted)).distinct().collect():
+            offered[number].add(Month(year, month))
+    return offered

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.cleaning import clean, with_calendar
+from farelake.operators.cleaning import passing, with_calendar
 from farelake.operators.corrections import sound_corrections
 from farelake.operators.frames import small_frame, stack
 from farelake.period import Month, Period, in_months, months_of, rows_per_month
@@ -88,7 +88,7 @@ def run_file_month(lake: Lakehouse, bronze_rows: DataFrame, file_month: Month) -
     """
     before = rows_per_month(lake.silver.read(), TRIP_MONTH) if lake.silver.exists() else {}
     rows = bronze_rows.where(in_months(FILE_MONTH, [file_month]))
-    gold.refresh(lake, silver.add_trips(lake, clean(rows, lake.period)))
+    gold.refresh(lake, silver.add_trips(lake, passing(rows, lake.period)))
 
     after = lake.silver.read().groupBy(*TRIP_MONTH).agg(F.count("*"), F.avg("total_amount"))
     return small_frame(

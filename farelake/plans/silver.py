@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 
 from farelake.functions import rules
 from farelake.operators import corrections
-from farelake.operators.cleaning import clean, clean_all_columns
-from farelake.operators.joins import join_null_safe, not_in
+from farelake.operators.cleaning import clean, clean_all_columns, distinct_trips, with_calendar
+from farelake.operators.joins import fits_broadcast, join_null_safe, new_rows, possible_matches
 from farelake.period import Month, in_months, months_of, rows_per_month
-from farelake.schemas import REQUIRED, TRIP_KEY, TRIP_MONTH
+from farelake.schemas import TRIP_KEY, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS, Lakehouse
 from farelake.sources.scratch import temporary_snapshot
 from farelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -62,24 +65,36 @@ def publish_all_columns(lake: Lakehouse, bronze: DataFrame) -> Table:
     return lake.publish("silver", f"{TRIPS}_wide", clean_all_columns(bronze, lake.period), TRIP_MONTH)
 
 
-def add_trips(lake: Lakehouse, trips: DataFrame) -> dict[Month, int]:
-    """Insert those of some distinct, cleaned ``trips`` that silver lacks.
+def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
+    """Insert the trips that silver lacks from some typed, passing rows; return the months reached.
 
-    Only the months that the trips fall into are read, and stored files are never rewritten. A trip
-    that a correction has replaced does not come back. Returns the trips offered per month.
+    Only those months are read, and stored files are never rewritten. A trip that a correction has
+    replaced does not come back.
+    """
+    counts = rows_per_month(with_calendar(offered), TRIP_MONTH)
+    if not lake.silver.exists():
+        lake.silver.append(distinct_trips(offered))
+    elif counts:
+        stored = lake.silver.read().where(in_months(TRIP_MONTH, counts))
+        new = new_rows(offered, _comparable(stored, offered, counts))
+        if "correction_id" in stored.columns:
+            corrected = stored.where("correction_id IS NOT NULL").select(*TRIP_KEY)
+            new = join_null_safe(new, corrected, TRIP_KEY, "left_anti")
+        lake.silver.append(with_calendar(new))
+    return list(counts)
+
+
+def _comparable(stored: DataFrame, offered: DataFrame, counts: dict[Month, int]) -> DataFrame:
+    """The stored trips with which an offer of ``counts`` rows per month must be compared.
+
+    A file month has most of its trips in one month and strays in many. The strays must not cost
+    a shuffle of every month that they reach, so they pick out their own matches.
     """
-    with temporary_snapshot(trips) as offered:
-        counts = rows_per_month(offered, TRIP_MONTH)
-        if not lake.silver.exists():
-            lake.silver.append(offered)
-        elif counts:
-            stored = lake.silver.read().where(in_months(TRIP_MONTH, counts))
-            new = not_in(offered, stored, REQUIRED.names)
-            if "correction_id" in stored.columns:
-                corrected = stored.where("correction_id IS NOT NULL").select(*TRIP_KEY)
-                new = join_null_safe(new, corrected, TRIP_KEY, "left_anti")
-            lake.silver.append(new)
-    return counts
+    strays = {month: rows for month, rows in counts.items() if fits_broadcast(rows * len(counts))}
+    reached = in_months(TRIP_MONTH, strays)
+    probes = offered.where(rules.picked_up_in(strays))
+    matches = possible_matches(stored.where(reached), probes, sum(strays.values()))
+    return stored.where(~reached).unionByName(matches)
 
 
 def merge_corrections(lake: Lakehouse, sound: DataFrame) -> list[Month]:
@@ -109,6 +124,23 @@ def reprocess(lake: Lakehouse, bronze: DataFrame, months: list[Month]) -> None:
     lake.silver.replace_months(trips, months)
 
 
+def compact(lake: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Month]:
+    """Rewrite the months that appends have left in too many small files, and return them.
+
+    Each new file holds one stretch of pickup times, so a scan for a day skips the others. Silver's
+    rows are distinct, which keeps the stretches even however many trips share a pickup time.
+    """
+    needed = {}
+    for year, month, _, files, size in lake.silver.file_sizes().collect():
+        if files >= 2 * math.ceil(size / target_bytes):
+            needed[Month(year, month)] = math.ceil(size / target_bytes)
+    for month, files in sorted(needed.items()):
+        trips = lake.silver.read().where(in_months(TRIP_MONTH, [month]))
+        ordered = trips.repartitionByRange(files, *TRIP_ORDER).sortWithinPartitions(*TRIP_MONTH, *TRIP_ORDER)
+        lake.silver.replace_months(ordered, [month])
+    return sorted(needed)
+
+
 def month_counts(silver: DataFrame) -> DataFrame:
     """Silver rows per trip month."""
     return silver.groupBy(*TRIP_MONTH).agg(F.count("*").alias("qtd")).orderBy(*TRIP_MONTH)

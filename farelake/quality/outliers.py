@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ordered import order_statistics
 from farelake.quality.violations import HALF_A_CENT
 from farelake.schemas import ROUTE, TRIP_KEY
@@ -26,7 +27,7 @@ def route_outliers(trips: DataFrame, min_trips: int = 5, spreads: float = 3.0) -
     judged = snapshot(routes.where(F.col("n") >= min_trips).withColumnRenamed("n", "route_trips"))
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     return (
-        routed.join(judged, list(ROUTE))
+        routed.join(broadcast_if_small(judged), list(ROUTE))
         .where(F.col("total_amount") - fence > HALF_A_CENT)
         .select(*ROUTE, *TRIP_KEY, "total_amount", "route_trips", "q1", "q3")
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from farelake.functions import rules
 from farelake.functions.numbers import finite, is_finite
-from farelake.functions.times import HOUR, SECOND, from_micros, micros
+from farelake.functions.times import whole_seconds
+from farelake.operators.cleaning import with_calendar
 from farelake.operators.frames import small_frame, stack
 from farelake.operators.joins import join_null_safe
 from farelake.period import Period
@@ -90,47 +91,41 @@ def numeric_profile(bronze: DataFrame) -> DataFrame:
 
 
 def month_spill(bronze: DataFrame) -> DataFrame:
-    """Rows per file month and pickup month, and the strays that their own month's files lack."""
+    """Rows per file month and pickup month, and the strays that their own month's files lack.
+
+    Rows filed in their own month lose their key before they are counted, so only strays are joined.
+    """
     months = (*FILE_MONTH, *TRIP_MONTH)
-    rows = bronze.where(F.col(PICKUP).isNotNull()).selectExpr(
-        *TRIP_KEY, *FILE_MONTH, f"year({PICKUP}) AS trip_year", f"month({PICKUP}) AS trip_month"
-    )
-    at_home = rows.where(rules.in_own_file_month()).select(*TRIP_KEY)
-    strays = rows.where(~rules.in_own_file_month()).groupBy(*months, *TRIP_KEY).count()
-    homeless = join_null_safe(strays, at_home.distinct(), TRIP_KEY, "left_anti")
+    rows = with_calendar(bronze.where(F.isnotnull(PICKUP))).withColumn("home", rules.in_own_file_month())
+    homeless = rows.groupBy(*TRIP_KEY).agg(F.expr("NOT bool_or(home) AS homeless")).where("homeless")
+    stray_key = (F.expr(f"if(home, NULL, {name}) AS {name}") for name in TRIP_KEY)
     return (
-        rows.selectExpr(*months, "1L AS qtd", "0L AS only_stray")
-        .union(homeless.selectExpr(*months, "0L", "count"))
+        join_null_safe(rows.groupBy(*months, *stray_key).count(), homeless, TRIP_KEY, "left")
         .groupBy(*months)
         .agg(
             F.expr("(trip_year - _year) * 12 + trip_month - _month").alias("month_offset"),
-            F.sum("qtd").alias("qtd"),
-            F.sum("only_stray").alias("only_stray"),
+            F.sum("count").alias("qtd"),
+            F.expr("sum(if(homeless, count, 0))").alias("only_stray"),
         )
     )
 
 
-def reporting_gaps(bronze: DataFrame, period: Period, min_gap: int = 2 * HOUR) -> DataFrame:
-    """The stretches of more than ``min_gap`` microseconds between a vendor's consecutive pickups.
+def reporting_gaps(bronze: DataFrame, period: Period, min_gap: str = "2 hours") -> DataFrame:
+    """The stretches of more than ``min_gap`` between a vendor's consecutive pickups.
 
     Time is cut into slots of that length. No gap fits inside one, so only each slot's first and
     last pickup matter, and the largest vendor is no more work for the window than the smallest.
     """
     slots = (
-        bronze.where(F.col("VendorID").isNotNull() & period.contains(PICKUP))
-        .select("VendorID", micros(PICKUP).alias("pickup"))
-        .groupBy("VendorID", F.expr(f"pickup div {min_gap}"))
-        .agg(F.min("pickup").alias("first"), F.max("pickup").alias("last"))
+        bronze.where(F.isnotnull("VendorID") & period.contains(PICKUP))
+        .groupBy("VendorID", F.window(PICKUP, min_gap))
+        .agg(F.min(PICKUP).alias("gap_end"), F.max(PICKUP).alias("last"))
     )
     return (
-        slots.selectExpr("*", "lag(last) OVER (PARTITION BY VendorID ORDER BY first) AS previous")
-        .where(F.col("first") - F.col("previous") > min_gap)
-        .select(
-            "VendorID",
-            from_micros(F.col("previous")).alias("gap_start"),
-            from_micros(F.col("first")).alias("gap_end"),
-            F.expr(f"(first - previous) div {SECOND}").alias("gap_seconds"),
-        )
+        slots.withColumn("gap_start", F.lag("last").over(Window.partitionBy("VendorID").orderBy("last")))
+        .where(f"gap_end > gap_start + INTERVAL {min_gap}")
+        .select("VendorID", "gap_start", "gap_end")
+        .withColumn("gap_seconds", whole_seconds("gap_start", "gap_end"))
     )
 
 

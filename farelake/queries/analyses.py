@@ -17,6 +17,11 @@ def avg_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.fleet_revenue(inputs.silver(spark, data_dir))
 
 
+def net_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue and mean amount once the charges that were refunded are taken out."""
+    return revenue.net_of_refunds(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
+
+
 def gold_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals for every combination of month, vendor and hour, and return them."""
     return _published(spark, "revenue_cube", revenue.revenue_cube(inputs.silver(spark, data_dir)))

@@ -11,13 +11,13 @@ from farelake.functions.numbers import finite
 from farelake.functions.times import wall_clock
 from farelake.marts import revenue
 from farelake.operators import corrections
-from farelake.operators.cleaning import clean
+from farelake.operators.cleaning import distinct_trips, passing
 from farelake.operators.conform import conform
 from farelake.operators.frames import small_frame, stack
 from farelake.period import DEFAULT_PERIOD, in_months, months_of, rows_per_month
 from farelake.plans import bronze, gold, pipeline, reissue, silver
 from farelake.queries import inputs
-from farelake.schemas import FILE_MONTH, LOADED_AT, SILVER, TRIP_MONTH
+from farelake.schemas import FILE_MONTH, LOADED_AT, REQUIRED, SILVER, TRIP_MONTH
 from farelake.sources import datasets
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.scratch import snapshot
@@ -79,7 +79,9 @@ def silver_append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the deliveries' trips that stored silver lacks, and account for them per month."""
     lake = inputs.lake_with_silver(spark, data_dir)
     before = rows_per_month(lake.silver.read(), TRIP_MONTH)
-    offered = silver.add_trips(lake, clean(conform(datasets.deliveries(spark, data_dir)), lake.period))
+    delivered = passing(conform(datasets.deliveries(spark, data_dir), REQUIRED), lake.period)
+    offered = rows_per_month(distinct_trips(delivered), TRIP_MONTH)
+    silver.add_trips(lake, delivered)
     report = []
     for month, after in rows_per_month(lake.silver.read(), TRIP_MONTH).items():
         inserted = after - before.get(month, 0)
@@ -91,6 +93,16 @@ def silver_append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, report, columns)
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the deliveries to stored silver, merge its small files, and count them per month."""
+    lake = inputs.lake_with_silver(spark, data_dir)
+    silver.add_trips(lake, passing(conform(datasets.deliveries(spark, data_dir), REQUIRED), lake.period))
+    before = snapshot(lake.silver.file_sizes().selectExpr(*TRIP_MONTH, "files AS files_before"))
+    silver.compact(lake)
+    after = lake.silver.file_sizes().join(before, list(TRIP_MONTH))
+    return after.selectExpr(*TRIP_MONTH, "qtd", "files_before", "files AS files_after")
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into stored silver by trip key, and return that table."""
     lake = inputs.lake_with_silver(spark, data_dir)
@@ -131,3 +143,8 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's trip count and mean amount as they stood after every load day."""
     return revenue.as_of_load(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
+
+
+def month_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a month's end its trips are loaded, and so when its figures can be trusted."""
+    return revenue.settling_times(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)

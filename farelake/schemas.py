@@ -25,6 +25,8 @@ LOADED_AT = "_ingestion_timestamp"
 
 # Trips have no id. Corrections name a trip by its vendor and its two times.
 TRIP_KEY = ("VendorID", PICKUP, DROPOFF)
+# Sorting silver by these columns puts the earliest trips first and leaves no ties.
+TRIP_ORDER = (PICKUP, DROPOFF, "VendorID", "passenger_count", "total_amount")
 ROUTE = ("PULocationID", "DOLocationID")
 
 # Year and month of the file in bronze, of the pickup in silver, and of a delivery's folder.

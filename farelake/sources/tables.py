@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from farelake.functions.quoting import quoted, text_literal
 from farelake.period import Month, in_months
 from farelake.schemas import with_comments
 from farelake.sources.storage import Ledger, StoragePath, WorkFolder
@@ -88,7 +89,16 @@ class Table:
         state = self._open()
         if state is None:
             raise LookupError(f"table {self.name} has not been published at {self.folder}")
-        return self.spark.table(self.name).selectExpr(*map(_quoted, state.columns.names))
+        return self.spark.table(self.name).selectExpr(*map(quoted, state.columns.names))
+
+    def file_sizes(self) -> DataFrame:
+        """Per month, the number of stored rows (``qtd``), of ``files`` and of their ``bytes``."""
+        per_file = self.read().groupBy(*self.month_columns, "_metadata.file_name", "_metadata.file_size")
+        return (
+            per_file.count()
+            .groupBy(*self.month_columns)
+            .agg(F.sum("count").alias("qtd"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows and schema. ``rows`` must not read the table itself."""
@@ -207,7 +217,7 @@ class Table:
 
     def _create_database(self) -> None:
         home = self._database_location
-        place = f" LOCATION {_literal(home)}" if home else ""
+        place = f" LOCATION {text_literal(home)}" if home else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}{place}")
 
     def _register(self, schema: StructType) -> None:
@@ -220,7 +230,7 @@ class Table:
             statement = f"CREATE TABLE {self.name} ({_ddl(schema)}) USING parquet"
             if self.month_columns:
                 statement += f" PARTITIONED BY ({', '.join(self.month_columns)})"
-            self.spark.sql(f"{statement} LOCATION {_literal(str(self.folder))}")
+            self.spark.sql(f"{statement} LOCATION {text_literal(str(self.folder))}")
             self._refresh()
         self._registered = True
 
@@ -245,17 +255,9 @@ def _widened(stored: StructType, incoming: StructType) -> StructType:
     return with_comments(StructType([*stored, *added]))
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _ddl(columns: Iterable[StructField]) -> str:
     return ", ".join(
-        f"{_quoted(column.name)} {column.dataType.simpleString()}"
-        + (f" COMMENT {_literal(column.metadata['comment'])}" if column.metadata else "")
+        f"{quoted(column.name)} {column.dataType.simpleString()}"
+        + (f" COMMENT {text_literal(column.metadata['comment'])}" if column.metadata else "")
         for column in columns
     )

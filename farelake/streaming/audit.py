@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.frames import stack
-from farelake.operators.joins import join_null_safe, not_in
+from farelake.operators.joins import broadcast_if_small, join_null_safe, new_rows, possible_matches
 from farelake.schemas import DROPOFF, PICKUP, TRIP_KEY
 from farelake.sources.lakehouse import Lakehouse
-from farelake.sources.scratch import temporary_snapshot
-from farelake.sources.tables import StreamBatch
+from farelake.sources.tables import StreamBatch, Table
 from farelake.streaming.runner import start
 
 PAIRS_TABLE = "correction_audit"
@@ -25,34 +24,41 @@ def pair_corrections(
     """Append a pair for each record and each correction issued within 90 days of its pickup.
 
     Either may arrive first, by any margin, so a stream-stream join would keep every trip in its
-    state store for ever. Both are stored in a table instead, and each batch is joined with that.
+    state store for ever. Both are stored in a table instead, once each, with the batch that first
+    brought them. A pair is written by the batch that brings its second half.
     """
     arrivals = lake.table("silver", "audit_arrivals")
     audit = lake.table("silver", PAIRS_TABLE)
 
     def pair(rows: DataFrame, batch: StreamBatch) -> None:
-        with temporary_snapshot(rows.distinct()) as new:
-            seen = arrivals.read() if arrivals.exists() else None
-            pairs = _pairs(new, new)
-            if seen is not None:
-                pairs = stack([pairs, _pairs(new, seen), _pairs(seen, new)]).distinct()
-            if audit.exists():
-                pairs = not_in(pairs, audit.read(), ["correction_id", "old_amount"])
-            audit.append(pairs, batch)
-            arrivals.append(new, batch)
-
-    records = bronze.select(*TRIP_KEY, "total_amount").dropna(subset=[PICKUP, DROPOFF])
-    messages = corrections.where(_IN_TIME).select(*TRIP_KEY, "total_amount", "correction_id", "issued_at")
-    return start(lake, "audit", stack([records, messages]), pair, every=every)
-
-
-def _pairs(with_records: DataFrame, with_corrections: DataFrame) -> DataFrame:
-    """Pair the trip records among some arrivals with the corrections among others."""
-    records = with_records.where("correction_id IS NULL")
-    corrections = with_corrections.where("correction_id IS NOT NULL")
+        mark = f"{batch.query_id}/{batch.number}"
+        arrivals.append(_unseen(rows, arrivals).withColumn("batch", F.lit(mark)), batch)
+
+        stored = arrivals.read()
+        records, messages = stored.where("correction_id IS NULL"), stored.where("correction_id IS NOT NULL")
+        new = F.col("batch") == mark
+        of_new_messages = _pairs(records, broadcast_if_small(messages.where(new)))
+        audit.append(of_new_messages.union(_pairs(records.where(new), messages.where(~new))), batch)
+
+    both = stack(
+        [
+            bronze.select(*TRIP_KEY, "total_amount").dropna(subset=[PICKUP, DROPOFF]),
+            corrections.where(_IN_TIME).select(*TRIP_KEY, "total_amount", "correction_id", "issued_at"),
+        ]
+    )
+    return start(lake, "audit", both, pair, every=every)
+
+
+def _unseen(rows: DataFrame, arrivals: Table) -> DataFrame:
+    if not arrivals.exists():
+        return rows.distinct()
+    return new_rows(rows, possible_matches(arrivals.read(), rows, rows.count()))
+
+
+def _pairs(records: DataFrame, messages: DataFrame) -> DataFrame:
     return join_null_safe(
-        records.select(*TRIP_KEY, F.col("total_amount").alias("old_amount")),
-        corrections.withColumnRenamed("total_amount", "new_amount"),
+        records.selectExpr(*TRIP_KEY, "total_amount AS old_amount"),
+        messages.selectExpr(*TRIP_KEY, "correction_id", "issued_at", "total_amount AS new_amount"),
         TRIP_KEY,
         "inner",
     ).select("correction_id", *TRIP_KEY, "issued_at", "old_amount", "new_amount")

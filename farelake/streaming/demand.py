@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.times import HOUR, MINUTE, floor_time, from_micros, micros, slot
 from farelake.operators.cleaning import valid_trips
 from farelake.operators.joins import broadcast_if_small
 from farelake.schemas import LOADED_AT, PICKUP
@@ -24,8 +23,9 @@ PASSENGERS_TABLE = "passengers_by_clock_hour"
 DISTRICTS_TABLE = "district_demand"
 SPELLS_TABLE = "zone_busy_spells"
 
-_QUARTER = 15 * MINUTE
-_LONGEST_PAUSE = 10 * MINUTE
+_HOUR = "1 hour"
+_QUARTER = "15 minutes"
+_LONGEST_PAUSE = "10 minutes"
 
 
 def hourly_passengers(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -33,7 +33,7 @@ def hourly_passengers(lake: Lakehouse, bronze: DataFrame, *, every: str | None =
     due = F.date_add(F.last_day(PICKUP), 15)
     hours = (
         valid_trips(bronze, lake.period)
-        .groupBy(floor_time(PICKUP, HOUR).alias("hour_start"))
+        .groupBy(F.window(PICKUP, _HOUR))
         .agg(
             F.count("*").alias("trips"),
             F.sum(F.floor("passenger_count")).alias("passengers"),
@@ -43,7 +43,7 @@ def hourly_passengers(lake: Lakehouse, bronze: DataFrame, *, every: str | None =
 
     def with_mean(rows: DataFrame) -> DataFrame:
         mean = "passengers / trips AS avg_passenger_count"
-        return rows.selectExpr("hour_start", "trips", "passengers", mean, "late_trips")
+        return rows.selectExpr("window.start AS hour_start", "trips", "passengers", mean, "late_trips")
 
     return _maintain(lake, PASSENGERS_TABLE, hours, with_mean, every)
 
@@ -59,15 +59,15 @@ def district_demand(
     quarters = (
         valid_trips(bronze, lake.period)
         .join(districts, "PULocationID", "left")
-        .groupBy(slot(micros(PICKUP), _QUARTER).alias("quarter"), "district")
+        .groupBy(F.window(PICKUP, _QUARTER).alias("quarter"), "district")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
 
     def sliding(rows: DataFrame) -> DataFrame:
         return (
-            rows.withColumn("first", F.expr("explode(sequence(quarter - 3, quarter))"))
-            .groupBy(from_micros(F.col("first") * _QUARTER).alias("window_start"), "district")
+            rows.groupBy(F.window("quarter.start", _HOUR, _QUARTER), "district")
             .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+            .selectExpr("window.start AS window_start", "district", "trips", "revenue")
         )
 
     return _maintain(lake, DISTRICTS_TABLE, quarters, sliding, every)
@@ -83,25 +83,25 @@ def busy_spells(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None)
     slots = (
         valid_trips(bronze, lake.period)
         .where("PULocationID IS NOT NULL")
-        .select("PULocationID", micros(PICKUP).alias("pickup"), "total_amount")
-        .groupBy("PULocationID", slot(F.col("pickup"), _LONGEST_PAUSE).alias("slot"))
+        .groupBy("PULocationID", F.window(PICKUP, _LONGEST_PAUSE))
         .agg(
-            F.min("pickup").alias("first"),
-            F.max("pickup").alias("last"),
+            F.min(PICKUP).alias("first"),
+            F.max(PICKUP).alias("last"),
             F.count("*").alias("trips"),
             F.sum("total_amount").alias("revenue"),
         )
     )
 
     def spells(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("PULocationID").orderBy("slot")
-        pause = F.col("first") - F.lag("last").over(in_order)
+        in_order = Window.partitionBy("PULocationID").orderBy("first")
+        after_pause = F.col("first") > F.lag("last").over(in_order) + F.expr(f"INTERVAL {_LONGEST_PAUSE}")
         return (
-            rows.withColumn("spell", F.count_if(pause > _LONGEST_PAUSE).over(in_order))
+            rows.withColumn("after_pause", after_pause)
+            .withColumn("spell", F.count_if("after_pause").over(in_order))
             .groupBy("PULocationID", "spell")
             .agg(
-                from_micros(F.min("first")).alias("first_pickup"),
-                from_micros(F.max("last")).alias("last_pickup"),
+                F.min("first").alias("first_pickup"),
+                F.max("last").alias("last_pickup"),
                 F.sum("trips").alias("trips"),
                 F.sum("revenue").alias("revenue"),
             )

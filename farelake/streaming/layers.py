@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions import rules
-from farelake.operators.cleaning import distinct_trips, passing
+from farelake.operators.cleaning import passing
 from farelake.operators.conform import as_bronze, load_time
 from farelake.operators.corrections import sound_corrections
 from farelake.plans import gold, silver
@@ -34,7 +34,7 @@ def bronze_to_silver(lake: Lakehouse, bronze: DataFrame, *, every: str | None =
     """Add each batch's new trips to silver. A replayed batch has none."""
 
     def add(rows: DataFrame, _: StreamBatch) -> None:
-        silver.add_trips(lake, distinct_trips(rows))
+        silver.add_trips(lake, rows)
 
     return start(lake, "silver", passing(bronze, lake.period), add, every=every)
 
@@ -43,7 +43,7 @@ def bronze_to_gold(lake: Lakehouse, bronze: DataFrame, *, every: str | None = No
     """Like :func:`bronze_to_silver`, then recompute the monthly means that the batch reaches."""
 
     def add(rows: DataFrame, _: StreamBatch) -> None:
-        gold.refresh_monthly_amount(lake, silver.add_trips(lake, distinct_trips(rows)))
+        gold.refresh_monthly_amount(lake, silver.add_trips(lake, rows))
 
     return start(lake, "gold", passing(bronze, lake.period), add, every=every)
 
