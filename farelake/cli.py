@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import queries
 from farelake.period import DEFAULT_PERIOD, Month, Period
-from farelake.plans import bronze, landing, pipeline, reissue
+from farelake.plans import bronze, fetch, landing, pipeline, reissue, silver
+from farelake.quality import files
 from farelake.schemas import CORRECTIONS
 from farelake.session import create_session
 from farelake.sources.lakehouse import Lakehouse
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy each month's file into the landing zone, and list those that must be fetched again."""
+    lake = _lake(spark, args)
+    log = fetch.fetch(lake, fetch.monthly_manifest(lake, args.url_pattern))
+    return files.incomplete_fetches(log.read())
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the landing zone from deliveries, skipping the months that are complete."""
     landing.fill(_lake(spark, args), [spark.read.parquet(path) for path in args.deliveries])
@@ -52,6 +60,13 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.monthly_amount.read()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files that appends have left in silver."""
+    lake = _lake(spark, args)
+    silver.compact(lake)
+    return lake.silver.file_sizes()
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement on the lakehouse's tables."""
     _lake(spark, args).register()
@@ -84,11 +99,13 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--suffix", default="", help="added to the three database names")
         return sub
 
+    command(_fetch).add_argument("url_pattern", help="a file's URL, with {year} and {month:02d}")
     command(_land).add_argument("deliveries", nargs="+", help="one Parquet path per file layout")
     command(_run).add_argument("--through", choices=list(pipeline.LAYERS), default="gold")
     command(_month).add_argument("file_month", type=int, choices=range(1, 13))
     command(_reissue).add_argument("delivery", help="Parquet path of the reissued rows")
     command(_correct).add_argument("corrections", help="Parquet path of the corrections")
+    command(_compact)
     command(_sql).add_argument("statement")
     query = command(_query, on_lake=False)
     query.add_argument("name", choices=list(queries.by_name()), metavar="name")

@@ -42,19 +42,15 @@ def pending_months(bronze: DataFrame, attempts: DataFrame, period: Period) -> Da
     return expected.join(loaded, list(DELIVERY_MONTH), "left_anti")
 
 
+def landed(attempts: DataFrame) -> DataFrame:
+    """The paths of the files whose latest fetch completed."""
+    return _fetches_per_file(attempts).where("latest.complete").select("file_path")
+
+
 def incomplete_fetches(attempts: DataFrame) -> DataFrame:
     """The files whose latest fetch did not complete, be they absent or half written."""
-    details = ("complete", *DELIVERY_MONTH, "written_bytes", "error_text")
-    files = (
-        attempts.withColumn("complete", F.expr(_COMPLETE))
-        .groupBy("file_path")
-        .agg(
-            F.max(F.struct(*_ATTEMPT_ORDER, *details)).alias("latest"),
-            F.count("*").alias("attempts"),
-            F.bool_or("complete").alias("was_complete"),
-        )
-    )
-    return files.where("NOT latest.complete").selectExpr(
+    unfinished = _fetches_per_file(attempts).where("NOT latest.complete")
+    return unfinished.selectExpr(
         "file_path",
         "latest.file_year",
         "latest.file_month",
@@ -66,6 +62,19 @@ def incomplete_fetches(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _fetches_per_file(attempts: DataFrame) -> DataFrame:
+    details = ("complete", *DELIVERY_MONTH, "written_bytes", "error_text")
+    return (
+        attempts.withColumn("complete", F.expr(_COMPLETE))
+        .groupBy("file_path")
+        .agg(
+            F.max(F.struct(*_ATTEMPT_ORDER, *details)).alias("latest"),
+            F.count("*").alias("attempts"),
+            F.bool_or("complete").alias("was_complete"),
+        )
+    )
+
+
 def reconcile(bronze: DataFrame, attempts: DataFrame) -> DataFrame:
     """Compare the rows that each file declared with those that bronze holds of it."""
     declaration = F.when(F.isnotnull("declared_rows"), F.struct(*_ATTEMPT_ORDER, "declared_rows"))

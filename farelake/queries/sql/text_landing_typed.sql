@@ -7,13 +7,15 @@ WITH stripped AS (
     FROM landing_text
 )
 SELECT file_path,
-       CASE WHEN v ~ number THEN TRY_CAST(split_part(v, '.', 1) AS INTEGER) END AS VendorID,
-       CASE WHEN p ~ number THEN TRY_CAST(split_part(p, '.', 1) AS INTEGER) END AS passenger_count,
-       CASE WHEN a ~ number THEN TRY_CAST(a AS DOUBLE) END AS total_amount,
-       CASE WHEN t1 ~ clock AND t1 >= '0001' THEN TRY_CAST(t1 AS TIMESTAMP) END
-           AS tpep_pickup_datetime,
-       CASE WHEN t2 ~ clock AND t2 >= '0001' THEN TRY_CAST(t2 AS TIMESTAMP) END
-           AS tpep_dropoff_datetime,
+       CASE WHEN regexp_full_match(v, number)
+            THEN TRY_CAST(split_part(v, '.', 1) AS INTEGER) END AS VendorID,
+       CASE WHEN regexp_full_match(p, number)
+            THEN TRY_CAST(split_part(p, '.', 1) AS INTEGER) END AS passenger_count,
+       CASE WHEN regexp_full_match(a, number) THEN TRY_CAST(a AS DOUBLE) END AS total_amount,
+       CASE WHEN regexp_full_match(t1, clock) AND t1 >= '0001'
+            THEN TRY_CAST(t1 AS TIMESTAMP) END AS tpep_pickup_datetime,
+       CASE WHEN regexp_full_match(t2, clock) AND t2 >= '0001'
+            THEN TRY_CAST(t2 AS TIMESTAMP) END AS tpep_dropoff_datetime,
        concat_ws(',',
            CASE WHEN v <> '' AND VendorID IS NULL THEN 'VendorID' END,
            CASE WHEN p <> '' AND passenger_count IS NULL THEN 'passenger_count' END,

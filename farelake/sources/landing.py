@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+import re
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import small_frame
 from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_COLUMNS, DELIVERY_MONTH
+from farelake.sources.file_tasks import fingerprint_layouts
 from farelake.sources.storage import StoragePath
 
 _COMPLETE = "_COMPLETE"
+# Spark takes every path for a pattern, so these must be escaped in a submitter's file name.
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 class LandingZone:
@@ -24,6 +29,10 @@ class LandingZone:
     def folder(self, month: Month) -> StoragePath:
         return self.root / f"year={month.year}" / f"month={month.month:02d}"
 
+    def path_of(self, file_name: Column) -> Column:
+        """Where a file of that name belongs, going by a row's ``file_year`` and ``file_month``."""
+        return F.format_string("%s/year=%d/month=%02d/%s", F.lit(str(self.root)), *DELIVERY_MONTH, file_name)
+
     def is_complete(self, month: Month) -> bool:
         """Whether a month was written to the end. That its folder exists proves nothing."""
         return (self.folder(month) / _COMPLETE).exists()
@@ -57,17 +66,20 @@ class LandingZone:
             self._reader()
             .parquet(*paths)
             .withColumn("file_path", F.col("_metadata.file_path"))
-            .withColumnsRenamed(dict(zip(("year", "month"), DELIVERY_MONTH)))
+            .withColumnsRenamed(dict(zip(("year", "month"), DELIVERY_MONTH, strict=True)))
             for paths in self._paths_by_layout(folders)
         ]
 
     def rows(self, months: Iterable[Month]) -> DataFrame:
         """Just the folder's year and month for each stored row, which suits files of any layout."""
-        reader = self._reader().schema("year INT, month INT")
-        return reader.parquet(*self._present(months)).toDF(*DELIVERY_MONTH)
+        folders = self._present(months)
+        if not folders:
+            return small_frame(self.spark, [], "file_year INT, file_month INT")
+        return self._reader().schema("year INT, month INT").parquet(*folders).toDF(*DELIVERY_MONTH)
 
     def _present(self, months: Iterable[Month]) -> list[str]:
-        return [str(self.folder(month)) for month in months if self.folder(month).exists()]
+        folders = (self.folder(month) for month in months)
+        return [str(folder) for folder in folders if folder.last_name("*.parquet")]
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(basePath=str(self.root), pathGlobFilter="*.parquet")
@@ -75,47 +87,22 @@ class LandingZone:
     def _paths_by_layout(self, folders: Sequence[str]) -> list[list[str]]:
         """Per layout, the paths to scan: whole folders where possible, else single files.
 
-        The footers are read in tasks. What comes back is a row per folder and layout, plus the
-        file names of the rare folder that mixes layouts.
+        Every footer is read, in tasks; ``mergeSchema`` would hide a file that lacks a required
+        column. What comes back is a row per folder and layout, plus the file names of the rare
+        folder that mixes layouts.
         """
-        listing = self._reader().load(list(folders), format="binaryFile")
-        files = listing.select("path", F.col("_metadata.file_path").alias("uri"))
-        layouts = files.mapInArrow(_footer_reader(), "path string, layout string").withColumn(
-            "folder", F.regexp_replace("path", "/[^/]*$", "")
-        )
+        files = self._reader().load(list(folders), format="binaryFile").select("path")
+        layouts = files.mapInArrow(fingerprint_layouts, "path STRING, layout STRING")
+        layouts = layouts.selectExpr("*", "regexp_replace(path, '/[^/]*$', '') AS folder")
         found: dict[str, list[str]] = {}
         for folder, layout in layouts.select("folder", "layout").distinct().collect():
             found.setdefault(folder, []).append(layout)
 
-        paths = [(seen[0], folder) for folder, seen in found.items() if len(seen) == 1]
+        paths = [(folder, seen[0]) for folder, seen in found.items() if len(seen) == 1]
         mixed = [folder for folder, seen in found.items() if len(seen) > 1]
         if mixed:
-            paths += layouts.where(F.col("folder").isin(mixed)).select("layout", "path").collect()
+            paths += layouts.where(F.col("folder").isin(mixed)).select("path", "layout").collect()
         by_layout: dict[str, list[str]] = {}
-        for layout, path in sorted(paths, key=lambda pair: pair[1]):
-            by_layout.setdefault(layout, []).append(path)
+        for path, layout in sorted(paths):
+            by_layout.setdefault(layout, []).append(_GLOB_CHARACTERS.sub(r"\\\g<0>", path))
         return list(by_layout.values())
-
-
-def _footer_reader():
-    """The task that fingerprints files. It is a closure, so executors need not have this package."""
-
-    def fingerprint(batches: Iterator) -> Iterator:
-        import hashlib
-        import re
-
-        import pyarrow as pa
-        import pyarrow.fs
-        import pyarrow.parquet
-
-        def layout(uri: str) -> str:
-            storage, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-            schema = pyarrow.parquet.read_metadata(path, filesystem=storage).schema
-            columns = [(c.path, c.physical_type, str(c.logical_type)) for c in schema]
-            return hashlib.sha256(repr(columns).encode()).hexdigest()
-
-        for batch in batches:
-            layouts = pa.array(map(layout, batch["uri"].to_pylist()), pa.string())
-            yield pa.record_batch([batch["path"], layouts], names=["path", "layout"])
-
-    return fingerprint

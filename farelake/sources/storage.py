@@ -39,10 +39,10 @@ class StoragePath:
         names = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
-    def last_name(self) -> str | None:
-        """The name of the entry of this folder that sorts last, or None if there is none."""
-        files, pattern = (self / "*")._open()
-        matches = files.globStatus(pattern)
+    def last_name(self, pattern: str = "*") -> str | None:
+        """Of this folder's entries that match, the name that sorts last; None if there is none."""
+        files, path = (self / pattern)._open()
+        matches = files.globStatus(path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:

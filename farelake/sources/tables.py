@@ -108,6 +108,9 @@ class Table:
         if self._location:
             writer = writer.option("path", str(self.folder))
         writer.saveAsTable(self.name, mode="overwrite", partitionBy=self.month_columns or None)
+        if rows.sparkSession is not self.spark:
+            # A stream writes through a copy of the session, which has its own cache of file lists.
+            self.spark.catalog.refreshTable(self.name)
         self._registered = True
         self._ledger.record(asdict(_State(schema.jsonValue(), self.month_columns)))
 
