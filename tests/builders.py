@@ -68,8 +68,9 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = schema
 
 def drop_file(folder: Path, rows: Iterable[dict], schema: StructType = schemas.BRONZE) -> None:
     """Add a Parquet file to a folder, as a submitter or an upstream job would."""
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    hidden = folder / ".draft"
+    pq.write_table(arrow(rows, schema), hidden)
+    hidden.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from farelake.queries import crosscheck
+
 TABLES = (
     "bronze_trips",
     "landing_wide",
@@ -23,6 +29,7 @@ TABLES = (
 )
 
 
+@cache
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the tables of a data folder.
 
@@ -34,6 +41,17 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_frame(data_dir: str | Path, sql: str) -> pd.DataFrame:
+    """DuckDB's answer to a statement that may use the definitions of the cross-checks."""
+    return connect(data_dir).sql(crosscheck.with_definitions(sql)).to_arrow_table().to_pandas()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Assert the same column names, types and rows; doubles may differ by rounding noise."""
     assert_same_table(actual.toArrow(), connection.sql(sql).to_arrow_table())

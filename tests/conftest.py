@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "UTC",
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
@@ -66,3 +67,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     tables = {name: table.slice(0, 0) for name, table in awkward.tables().items()}
     return awkward.write(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["usual", "awkward"])
+def each_data_dir(request: pytest.FixtureRequest, test_data: Path, awkward_dir: str) -> str:
+    return awkward_dir if request.param == "awkward" else str(test_data / "sf0.01")
