@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.period import Month, Period, in_months
-from farelake.schemas import SILVER, TRIP_MONTH, TRIP_ORDER
+from farelake.schemas import PICKUP, SILVER, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS
 
 MONTHLY_AMOUNT_SQL = """
@@ -67,8 +67,14 @@ def hourly_passengers_sql(silver: DataFrame, month: Month) -> DataFrame:
 
 
 def preview(silver: DataFrame, rows: int = 10) -> DataFrame:
-    """The earliest trips, in an order without ties. Each task keeps only its own first ``rows``."""
-    return silver.orderBy(*TRIP_ORDER).limit(rows)
+    """The earliest trips, in an order without ties.
+
+    They lie within the first ``rows`` hours that have a pickup. Finding those hours needs no
+    deduplication, so a silver that is not stored yet is computed for them alone.
+    """
+    hours = silver.select(F.window(PICKUP, "1 hour")["end"].alias("end")).distinct()
+    cutoff = hours.orderBy("end").limit(rows).agg(F.max("end")).scalar()
+    return silver.where(F.col(PICKUP) < cutoff).orderBy(*TRIP_ORDER).limit(rows)
 
 
 def _mean_per_trip(trips: DataFrame, keys: tuple[str, ...], measure: str) -> DataFrame:

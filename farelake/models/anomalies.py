@@ -8,7 +8,7 @@ for a short trip as for a long one; ``asinh`` is used because values may be zero
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,26 +21,30 @@ from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.scratch import snapshot
 
 
-@dataclass(frozen=True)
-class Signal:
-    """A SQL expression for a value, and two for the whole numbers that choose a trip's peers."""
+class Signal(NamedTuple):
+    """A SQL expression for a value, and the kind of peers with which it is compared."""
 
     value: str
-    peers: tuple[str, str]
+    peers: str
 
 
 _CHARGED = " + ".join(f"coalesce({charge}, 0)" for charge in CHARGES)
-_BAND = "floor(4 * log_miles)"
 _TARIFF = "if(RatecodeID BETWEEN 1 AND 5, floor(RatecodeID), 0)"
-_PAYMENT = "if(payment_type BETWEEN 1 AND 4, payment_type, 0)"
+
+# Each kind of peers as SQL for the two whole numbers that they have in common.
+PEERS = {
+    "route": ROUTE,
+    "length": ("floor(4 * log_miles)", _TARIFF),
+    "payment": ("if(payment_type BETWEEN 1 AND 4, payment_type, 0)", _TARIFF),
+}
 
 SIGNALS = {
-    "distance_for_route": Signal("log_miles", ROUTE),
-    "speed": Signal("log_miles - log_minutes", ("pickup_hour", _TARIFF)),
-    "duration_for_distance": Signal("log_minutes", (_BAND, "pickup_hour div 4")),
-    "fare_for_distance": Signal("asinh(fare_amount)", (_BAND, _TARIFF)),
-    "total_for_charges": Signal(f"asinh(total_amount) - asinh({_CHARGED})", (_PAYMENT, _TARIFF)),
-    "tip_for_fare": Signal("greatest(asinh(tip_amount) - asinh(fare_amount / 4), 0)", (_PAYMENT, _TARIFF)),
+    "distance_for_route": Signal("log_miles", "route"),
+    "duration_for_distance": Signal("log_minutes", "length"),
+    "fare_for_distance": Signal("asinh(fare_amount)", "length"),
+    "speed": Signal("log_miles - log_minutes", "payment"),
+    "total_for_charges": Signal(f"asinh(total_amount) - asinh({_CHARGED})", "payment"),
+    "tip_for_fare": Signal("greatest(asinh(tip_amount) - asinh(fare_amount / 4), 0)", "payment"),
 }
 
 _SHOWN = (*TRIP_KEY, *ROUTE, "trip_distance", "seconds", "fare_amount", "total_amount")
@@ -54,34 +58,37 @@ _NORMAL_IQR = 1.349
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
-    """The ``centre`` and ``spread`` of each signal in each group of enough peers.
+    """One row per group of enough peers, with the centre and spread of each of its signals.
 
     Values are counted in steps before the shuffle, so a group's window holds a histogram.
     """
     entries = ", ".join(
-        f"{number}, bigint({signal.peers[0]}), bigint({signal.peers[1]}), {name}"
+        f"{number}, {signal.peers}_a, {signal.peers}_b, {name}"
         for number, (name, signal) in enumerate(SIGNALS.items())
     )
-    group = ("signal", "peer_a", "peer_b")
     histogram = (
         _with_signals(trips)
-        .selectExpr(f"stack({len(SIGNALS)}, {entries}) AS ({', '.join(group)}, value)")
+        .selectExpr(f"stack({len(SIGNALS)}, {entries}) AS (number, peer_a, peer_b, value)")
         .where("abs(value) < double('inf') AND peer_a IS NOT NULL AND peer_b IS NOT NULL")
-        .groupBy(*group, (F.rint(F.col("value") / _STEP) * _STEP).alias("value"))
+        .groupBy("number", "peer_a", "peer_b", (F.rint(F.col("value") / _STEP) * _STEP).alias("value"))
         .count()
     )
-    peers = Window.partitionBy(*group)
-    size = F.sum("count").over(peers)
-    share = F.sum("count").over(peers.orderBy("value")) / size
+    group = Window.partitionBy("number", "peer_a", "peer_b")
+    size = F.sum("count").over(group)
+    described = {
+        "signal": F.lit(list(SIGNALS))[F.col("number")],
+        "peers": F.lit([signal.peers for signal in SIGNALS.values()])[F.col("number")],
+        "size": size,
+        "share": F.sum("count").over(group.orderBy("value")) / size,
+    }
     lower, middle, upper = (F.expr(f"min(if(share >= {q}, value, NULL))") for q in (0.25, 0.5, 0.75))
+    spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
     return (
-        histogram.withColumns({"size": size, "share": share})
+        histogram.withColumns(described)
         .where(F.col("size") >= _MIN_PEERS)
-        .groupBy(*group)
-        .agg(
-            middle.alias("centre"),
-            F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_MIN_SPREAD)).alias("spread"),
-        )
+        .groupBy("peers", "peer_a", "peer_b")
+        .pivot("signal", list(SIGNALS))
+        .agg(middle.alias("centre"), spread.alias("spread"))
     )
 
 
@@ -92,18 +99,26 @@ def score(trips: DataFrame, norms: DataFrame) -> DataFrame:
     three decimals. A signal without a value or without enough peers does not count.
     """
     rows = _with_signals(trips)
-    for number, (name, signal) in enumerate(SIGNALS.items()):
-        norm = norms.where(f"signal = {number}").drop("signal")
-        match = F.expr(f"peer_a = bigint({signal.peers[0]}) AND peer_b = bigint({signal.peers[1]})")
-        usable = f"centre IS NOT NULL AND abs({name}) < double('inf')"
-        deviation = F.expr(f"if({usable}, abs({name} - centre) / spread, 0)")
-        rows = rows.join(norm, match, "left").withColumn(name, deviation).drop(*norm.columns)
-    length = f"sqrt({' + '.join(f'{name} * {name}' for name in SIGNALS)})"
-    names = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
-    return rows.selectExpr(
-        *_SHOWN,
-        f"rint(1000 * {length}) / 1000 AS anomaly_score",
-        f"CASE greatest({', '.join(SIGNALS)}) WHEN 0 THEN NULL {names} END AS main_signal",
+    for peers in PEERS:
+        names = [name for name, signal in SIGNALS.items() if signal.peers == peers]
+        lookup = norms.where(F.col("peers") == peers).selectExpr(
+            f"peer_a AS {peers}_a",
+            f"peer_b AS {peers}_b",
+            *(f"{name}_{figure}" for name in names for figure in ("centre", "spread")),
+        )
+        rows = rows.join(lookup, [f"{peers}_a", f"{peers}_b"], "left")
+    deviations = (f"abs({name} - {name}_centre) / {name}_spread AS {name}" for name in SIGNALS)
+    counted = (f"if({name} < double('inf'), {name}, 0)" for name in SIGNALS)
+    length = f"sqrt({' + '.join(f'pow(deviations[{number}], 2)' for number in range(len(SIGNALS)))})"
+    strongest = "int(array_position(deviations, array_max(deviations)))"
+    return (
+        rows.selectExpr(*_SHOWN, *deviations)
+        .selectExpr(*_SHOWN, f"array({', '.join(counted)}) AS deviations")
+        .selectExpr(
+            *_SHOWN,
+            f"rint(1000 * {length}) / 1000 AS anomaly_score",
+            f"element_at(array{tuple(SIGNALS)}, {strongest}) AS main_signal",
+        )
     )
 
 
@@ -123,13 +138,14 @@ def rank_trips(lake: Lakehouse, trips: DataFrame) -> DataFrame:
 
 
 def _with_signals(trips: DataFrame) -> DataFrame:
+    """The shown columns, each signal's value, and ``<peers>_a`` and ``_b`` for each kind of peers."""
     return (
         trips.withColumn("seconds", whole_seconds(PICKUP, DROPOFF))
+        .selectExpr("*", "asinh(4 * trip_distance) AS log_miles", "asinh(seconds / 60) AS log_minutes")
         .selectExpr(
-            "*",
-            "asinh(4 * trip_distance) AS log_miles",
-            "asinh(seconds / 60) AS log_minutes",
-            f"hour({PICKUP}) AS pickup_hour",
+            *_SHOWN,
+            *(f"{signal.value} AS {name}" for name, signal in SIGNALS.items()),
+            *(f"{first} AS {peers}_a" for peers, (first, _) in PEERS.items()),
+            *(f"{second} AS {peers}_b" for peers, (_, second) in PEERS.items()),
         )
-        .selectExpr("*", *(f"{signal.value} AS {name}" for name, signal in SIGNALS.items()))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from farelake.period import Month, in_months
 from farelake.schemas import TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
 
+log = logging.getLogger(__name__)
+
 
 def publish_monthly_amount(lake: Lakehouse, silver: DataFrame) -> None:
     """Replace the gold table of the mean amount per trip in each month."""
@@ -29,6 +32,13 @@ def publish(lake: Lakehouse) -> None:
     publish_hourly_passengers(lake, silver)
 
 
+def build(lake: Lakehouse) -> None:
+    """Publish both gold tables and report their rows."""
+    publish(lake)
+    for table in (lake.monthly_amount, lake.hourly_passengers):
+        log.info("gold: %d rows in %s", table.read().count(), table.name)
+
+
 def refresh_monthly_amount(lake: Lakehouse, months: Collection[Month]) -> None:
     """Recompute the rows of ``months`` from stored silver; a month without trips loses its row."""
     silver = lake.silver.read()
@@ -38,8 +48,7 @@ def refresh_monthly_amount(lake: Lakehouse, months: Collection[Month]) -> None:
         changed = in_months(TRIP_MONTH, months)
         kept = lake.monthly_amount.read().where(~changed)
         fresh = questions.monthly_amount(silver.where(changed))
-        # The table cannot be replaced while it is read, and it has just one row per month.
-        lake.monthly_amount.replace(lake.spark.createDataFrame(kept.unionByName(fresh).toArrow()))
+        lake.monthly_amount.replace(kept.unionByName(fresh))
 
 
 def refresh(lake: Lakehouse, months: Collection[Month]) -> None:

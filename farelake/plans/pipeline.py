@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 LAYERS: dict[str, Callable[[Lakehouse], object]] = {
     "bronze": bronze.load,
     "silver": lambda lake: silver.build(lake, lake.bronze.read()),
-    "gold": gold.publish,
+    "gold": gold.build,
 }
 
 RUN_REPORT = (
@@ -32,11 +32,13 @@ RUN_REPORT = (
 )
 
 
-def run(spark: SparkSession, base_folder: str, year: int, months: Sequence[int]) -> DataFrame:
-    """Build bronze, silver and gold from the landing files under a folder; return the row counts."""
-    lake = Lakehouse(spark, base_folder, Period(year, months))
+def run(
+    spark: SparkSession, base_folder: str, year: int, months: Sequence[int], *, suffix: str = ""
+) -> Lakehouse:
+    """Build bronze, silver and gold from the landing files under a folder, logging each one's rows."""
+    lake = Lakehouse(spark, base_folder, Period(year, months), suffix=suffix)
     run_layers(lake)
-    return layer_counts(lake)
+    return lake
 
 
 def run_layers(lake: Lakehouse, through: str = "gold") -> list[str]:

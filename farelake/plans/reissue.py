@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from farelake.operators.cleaning import passing, with_calendar
 from farelake.operators.conform import as_bronze
 from farelake.operators.frames import stack
+from farelake.operators.joins import join_null_safe, possible_matches
 from farelake.period import Month, Period, in_months, months_of
 from farelake.plans import bronze as bronze_jobs
 from farelake.plans import gold, silver
 from farelake.schemas import DELIVERY_MONTH, FILE_MONTH, PICKUP, REQUIRED, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.scratch import snapshot
 
 
 class Reissue:
@@ -39,24 +41,24 @@ class Reissue:
         return months_of(with_calendar(rows), TRIP_MONTH)
 
     def silver_changes(self) -> DataFrame:
-        """The trips that silver gains (``insert``) and loses (``delete``), in one aggregation.
+        """The trips that silver gains (``insert``) and loses (``delete``).
 
-        A trip that an untouched file month holds as well is in silver before and after.
+        Only the two editions are compared in full. The trips in which they differ are then sought
+        in the untouched file months, since what those hold is in silver before and after.
         """
-        sides = ((self._kept, True, True), (self._old, True, False), (self._new, False, True))
-        tagged = stack(
-            passing(rows, self._period, F.lit(before).alias("before"), F.lit(after).alias("after"))
-            for rows, before, after in sides
+        editions = stack(
+            passing(rows, self._period, F.lit(is_new).alias("is_new"))
+            for rows, is_new in ((self._old, False), (self._new, True))
         )
-        return (
-            tagged.groupBy(*REQUIRED.names)
-            .agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
-            .where("before != after")
-            .selectExpr(
-                "if(after, 'insert', 'delete') AS change",
-                *REQUIRED.names,
-                f"month({PICKUP}) AS trip_month",
-            )
+        differences = snapshot(
+            editions.groupBy(*REQUIRED.names)
+            .agg(F.bool_or("is_new").alias("in_new"), F.expr("bool_or(NOT is_new)").alias("in_old"))
+            .where("in_new != in_old")
+        )
+        sought = differences.select(REQUIRED.names)
+        held = possible_matches(passing(self._kept, self._period), sought, sought.count())
+        return join_null_safe(differences, held.distinct(), REQUIRED.names, "left_anti").selectExpr(
+            "if(in_new, 'insert', 'delete') AS change", *REQUIRED.names, f"month({PICKUP}) AS trip_month"
         )
 
 

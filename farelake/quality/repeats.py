@@ -9,7 +9,7 @@ from farelake.functions.numbers import is_finite
 from farelake.functions.times import MINUTE, SECOND, from_micros, micros, slot
 from farelake.operators.cleaning import typed
 from farelake.operators.components import connected_components
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.schemas import DROPOFF, LOADED_AT, PICKUP, REQUIRED, ROUTE, SOURCE, TRIP_KEY
 from farelake.sources.scratch import snapshot
 
@@ -30,7 +30,7 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     repeated = typed(bronze).groupBy(*REQUIRED.names).count().where("count > 1").drop("count")
     rows = typed(bronze, "_source_file", LOADED_AT, F.struct(*others).alias("variant"))
     return (
-        join_null_safe(rows, snapshot(repeated), REQUIRED.names, "left_semi")
+        join_null_safe(rows, broadcast_if_small(snapshot(repeated)), REQUIRED.names, "left_semi")
         .groupBy(*REQUIRED.names)
         .agg(
             F.count("*").alias("copies"),
@@ -68,9 +68,10 @@ def resent_clusters(bronze: DataFrame, tolerance: int = 5 * SECOND) -> DataFrame
     runs, and the connected components of those are the clusters.
     """
     records = (
-        bronze.select(*_LANE, micros(PICKUP).alias("pickup"), micros(DROPOFF).alias("dropoff"))
+        bronze.select(*_LANE, PICKUP, DROPOFF)
         .dropna()
         .distinct()
+        .select(*_LANE, micros(PICKUP).alias("pickup"), micros(DROPOFF).alias("dropoff"))
     )
     runs = snapshot(_runs(records, tolerance))
     components = connected_components(_links_between_runs(runs, tolerance))

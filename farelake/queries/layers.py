@@ -15,7 +15,7 @@ from farelake.quality import profiles
 from farelake.queries import inputs
 from farelake.schemas import DELIVERY_MONTH, EXTENDED_SOURCE, LOADED_AT, TRIP_MONTH
 from farelake.sources import datasets
-from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.lakehouse import HOURLY_PASSENGERS, MONTHLY_AMOUNT, Lakehouse
 
 _MAY = questions.may_of(DEFAULT_PERIOD)
 
@@ -98,16 +98,18 @@ def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mean amount per trip in each month as a gold table, and return it."""
-    lake = Lakehouse.sandbox(spark)
-    gold.publish_monthly_amount(lake, inputs.silver(spark, data_dir))
+    """Offer the mean amount per trip in each month as a SQL view, and publish it as a gold table."""
+    lake, trips = Lakehouse.sandbox(spark), inputs.silver(spark, data_dir)
+    questions.monthly_amount_sql(trips).createOrReplaceTempView(MONTHLY_AMOUNT)
+    gold.publish_monthly_amount(lake, trips)
     return lake.monthly_amount.read().orderBy(*TRIP_MONTH)
 
 
 def gold_hourly_avg_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mean passengers per hour of the day in May as a gold table, and return it."""
-    lake = Lakehouse.sandbox(spark)
-    gold.publish_hourly_passengers(lake, inputs.silver(spark, data_dir))
+    """Offer May's mean passengers per hour of the day as a SQL view, and publish it as a gold table."""
+    lake, trips = Lakehouse.sandbox(spark), inputs.silver(spark, data_dir)
+    questions.hourly_passengers_sql(trips, _MAY).createOrReplaceTempView(HOURLY_PASSENGERS)
+    gold.publish_hourly_passengers(lake, trips)
     return lake.hourly_passengers.read().orderBy("trip_hour")
 
 
@@ -144,8 +146,9 @@ def catalog_column_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers from landing files to gold, and return both gold tables, stacked."""
-    lake = inputs.lake_with_landing(spark, data_dir)
-    pipeline.run_layers(lake)
+    landed = inputs.lake_with_landing(spark, data_dir)
+    period = landed.period
+    lake = pipeline.run(spark, str(landed.root), period.year, period.months, suffix=landed.suffix)
     by_month = lake.monthly_amount.read().selectExpr(
         "'amount_by_month'", "trip_month", "media_total_amount", "qtd_corridas"
     )

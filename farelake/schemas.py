@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 INT = IntegerType()
@@ -18,6 +19,7 @@ LONG = LongType()
 DOUBLE = DoubleType()
 TEXT = StringType()
 WALL_CLOCK = TimestampNTZType()
+ZONED_TIME = TimestampType()
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -75,6 +77,37 @@ SOURCE = _schema(
     airport_fee=DOUBLE,
 )
 
+
+def _layout(base: StructType, **changes: DataType | None) -> StructType:
+    """``base`` with columns retyped or added, and without those given as None."""
+    columns = {field.name: field.dataType for field in base} | changes
+    return _schema(**{name: kind for name, kind in columns.items() if kind})
+
+
+# The later layouts in which submitters write trip files. Batch loads take any layout from the
+# files themselves, but a stream must know its own before the first file arrives.
+NARROW_LAYOUT = _layout(
+    SOURCE,
+    VendorID=INT,
+    passenger_count=LONG,
+    RatecodeID=LONG,
+    PULocationID=INT,
+    DOLocationID=INT,
+    airport_fee=None,
+    Airport_fee=DOUBLE,
+)
+EXTENDED_LAYOUT = _layout(
+    NARROW_LAYOUT,
+    tpep_pickup_datetime=ZONED_TIME,
+    tpep_dropoff_datetime=ZONED_TIME,
+    payment_type=INT,
+    Airport_fee=None,
+    booking_fee=DOUBLE,
+)
+
+# What a delivery says about the file and the month folder of each of its rows.
+ORIGIN = _schema(file_path=TEXT, file_year=INT, file_month=INT)
+
 # The source columns together with those that later file layouts introduced.
 EXTENDED_SOURCE = StructType([*SOURCE, *_schema(booking_fee=DOUBLE)])
 

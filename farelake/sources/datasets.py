@@ -8,7 +8,11 @@ from pyspark.sql.types import StructType
 from farelake import schemas
 
 # The deliveries that make up the regular feed, one table per file layout.
-DELIVERIES = ("landing_wide", "landing_narrow", "landing_extended")
+DELIVERIES = {
+    "landing_wide": schemas.SOURCE,
+    "landing_narrow": schemas.NARROW_LAYOUT,
+    "landing_extended": schemas.EXTENDED_LAYOUT,
+}
 
 # Tables with a fixed layout are read without looking at a footer first. A delivery's layout is
 # whatever the submitter chose, so it is taken from its files.
@@ -39,8 +43,8 @@ def deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def stream(
     spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One table of a data folder as a stream of its files."""
-    schema = _DECLARED.get(table) or read(spark, data_dir, table).schema
+    """One table of a data folder as a stream of its files, with its declared schema."""
+    schema = _DECLARED.get(table) or StructType([*DELIVERIES[table], *schemas.ORIGIN])
     # A file stream wants a folder or a pattern; this pattern matches a single file as well.
     return file_stream(spark, f"{data_dir}/{{{table}.parquet}}", schema, files_per_batch)
 

@@ -38,7 +38,7 @@ class Lakehouse:
         self.spark = spark
         self.root = StoragePath(spark, root).absolute()
         self.period = period
-        self._suffix = suffix
+        self.suffix = suffix
         self._tables: dict[tuple[str, str], Table] = {}
         self.landing = LandingZone(spark, str(self.root / "landing" / TRIPS))
         self.bronze = self.table("bronze", TRIPS, FILE_MONTH)
@@ -62,7 +62,7 @@ class Lakehouse:
         if (layer, name) not in self._tables:
             self._tables[layer, name] = Table(
                 self.spark,
-                layer + self._suffix,
+                layer + self.suffix,
                 name,
                 location=None if managed else str(self.root / layer / name),
                 database_location=str(self.root / "managed" / layer),

@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.operators.frames import small_frame
 from farelake.period import Month, in_months
@@ -62,13 +63,13 @@ class LandingZone:
         folders = self._present(months)
         if not folders:
             return []
-        return [
-            self._reader()
-            .parquet(*paths)
-            .withColumn("file_path", F.col("_metadata.file_path"))
-            .withColumnsRenamed(dict(zip(("year", "month"), DELIVERY_MONTH, strict=True)))
-            for paths in self._paths_by_layout(folders)
-        ]
+        return [_with_origin(self._reader().parquet(*paths)) for paths in self._paths_by_layout(folders)]
+
+    def stream(self, layout: StructType, file_names: str = "*.parquet") -> DataFrame:
+        """The present and future files of one layout, picked by a name pattern, as a delivery."""
+        schema = StructType([*layout]).add("year", "integer").add("month", "integer")
+        files = self.spark.readStream.schema(schema).option("pathGlobFilter", file_names)
+        return _with_origin(files.option("basePath", str(self.root)).parquet(f"{self.root}/year=*/month=*"))
 
     def rows(self, months: Iterable[Month]) -> DataFrame:
         """Just the folder's year and month for each stored row, which suits files of any layout."""
@@ -106,3 +107,8 @@ class LandingZone:
         for path, layout in sorted(paths):
             by_layout.setdefault(layout, []).append(_GLOB_CHARACTERS.sub(r"\\\g<0>", path))
         return list(by_layout.values())
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    month_names = dict(zip(("year", "month"), DELIVERY_MONTH, strict=True))
+    return scan.withColumn("file_path", F.col("_metadata.file_path")).withColumnsRenamed(month_names)

@@ -22,6 +22,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._path}/{name}")
 
+    @property
+    def parent(self) -> StoragePath:
+        return StoragePath(self._spark, self._path.rpartition("/")[0])
+
     def absolute(self) -> StoragePath:
         """The same place with its scheme and full path, as the catalog needs it."""
         files, path = self._open()

@@ -1,9 +1,10 @@
 """Catalog tables whose changes can be interrupted at any point and finished later.
 
-Plain Parquet has no transactions, and Spark commits a write file by file. An append or a rewrite
-of months therefore goes to a hidden folder first. Once it is complete it is noted in the table's
-ledger and renamed into place; whoever opens the table next finishes a noted change. The ledger
-also holds the schema, so a session whose catalog has not seen the table can register it again.
+Plain Parquet has no transactions: Spark clears a table before it computes the new rows, and commits
+a write file by file. A change to a stored table therefore goes to a hidden folder first. Once it is
+complete it is noted in the table's ledger and renamed into place; whoever opens the table next
+finishes a noted change. The ledger also holds the schema, so a session whose catalog has not seen
+the table can register it again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from farelake.period import Month, in_months
 from farelake.schemas import with_comments
 from farelake.sources.storage import Ledger, StoragePath, WorkFolder
 
+_STAGING = "_staged"
+
 
 class StreamBatch(NamedTuple):
     """Names one micro-batch of one streaming query, so that a replay of it can be recognised."""
@@ -81,7 +84,7 @@ class Table:
         return StoragePath(self.spark, home) / self.name.split(".")[1]
 
     def exists(self) -> bool:
-        """Whether the table was ever written to the end. An interrupted ``replace`` was not."""
+        """Whether the table was written to the end. That its folder holds files proves nothing."""
         return self._ledger.latest() is not None
 
     def read(self) -> DataFrame:
@@ -101,18 +104,15 @@ class Table:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and schema. ``rows`` must not read the table itself."""
-        self._create_database()
-        schema = with_comments(rows.schema)
-        writer = rows.to(schema).write.format("parquet").option("partitionOverwriteMode", "static")
-        if self._location:
-            writer = writer.option("path", str(self.folder))
-        writer.saveAsTable(self.name, mode="overwrite", partitionBy=self.month_columns or None)
-        if rows.sparkSession is not self.spark:
-            # A stream writes through a copy of the session, which has its own cache of file lists.
-            self.spark.catalog.refreshTable(self.name)
-        self._registered = True
-        self._ledger.record(asdict(_State(schema.jsonValue(), self.month_columns)))
+        """Replace the table's rows and schema. The old version stays until the new one is written."""
+        state = _State(with_comments(rows.schema).jsonValue(), self.month_columns)
+        if not self.exists():
+            self._overwrite(rows.to(state.columns))
+            self._ledger.record(asdict(state))
+            return
+        staged = self._stage(rows)
+        self._overwrite(self.spark.read.schema(state.columns).parquet(str(staged)).limit(0).to(state.columns))
+        self._commit(state, staged)
 
     def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
         """Add all of ``rows`` or none; a ``batch`` that the table has seen is not added again.
@@ -160,21 +160,37 @@ class Table:
         self._register(state.columns)
         return state
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._create_database()
+        writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
+        if self._location:
+            writer = writer.option("path", str(self.folder))
+        writer.saveAsTable(self.name, mode="overwrite", partitionBy=self.month_columns or None)
+        if rows.sparkSession is not self.spark:
+            # A stream writes through a copy of the session, which has its own cache of file lists.
+            self.spark.catalog.refreshTable(self.name)
+        self._registered = True
+
     def _change(self, state: _State, rows: DataFrame, months: Sequence[Month]) -> None:
         schema = _widened(state.columns, rows.schema)
-        staged = WorkFolder(self.folder / "_staged")
-        rows.write.parquet(str(staged), partitionBy=self.month_columns or None)
+        staged = self._stage(rows)
         emptied = [month for month in months if not (staged / self._subfolder(month)).exists()]
-        state = replace(
-            state, schema=schema.jsonValue(), staged=staged.name, replaced=months, emptied=emptied
-        )
-        self._ledger.record(asdict(state))
-        self._finish(state)
+        self._commit(replace(state, schema=schema.jsonValue(), replaced=months, emptied=emptied), staged)
+
+    def _stage(self, rows: DataFrame) -> WorkFolder:
+        staged = WorkFolder(self.folder.parent / _STAGING)
+        rows.write.parquet(str(staged), partitionBy=self.month_columns or None)
+        return staged
+
+    def _commit(self, state: _State, staged: WorkFolder) -> None:
+        noted = replace(state, staged=staged.name)
+        self._ledger.record(asdict(noted))
+        self._finish(noted)
         staged.remove()
 
     def _finish(self, state: _State) -> _State:
         """Put a noted change in place. Every step can be repeated after a stop."""
-        staged = self.folder / "_staged" / state.staged
+        staged = self.folder.parent / _STAGING / state.staged
         self._add_columns(state.columns)
         for month in (Month(*month) for month in state.emptied):
             self._drop_month(month, state.columns)
@@ -189,7 +205,7 @@ class Table:
         return state
 
     def _subfolder(self, month: Month) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.month_columns, month))
+        return "/".join(f"{name}={value}" for name, value in zip(self.month_columns, month, strict=True))
 
     def _partition(self, month: Month) -> str:
         return f"PARTITION ({self._subfolder(month).replace('/', ', ')})"

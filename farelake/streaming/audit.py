@@ -38,7 +38,8 @@ def pair_corrections(
         records, messages = stored.where("correction_id IS NULL"), stored.where("correction_id IS NOT NULL")
         new = F.col("batch") == mark
         of_new_messages = _pairs(records, broadcast_if_small(messages.where(new)))
-        audit.append(of_new_messages.union(_pairs(records.where(new), messages.where(~new))), batch)
+        of_old_messages = _pairs(records.where(new), broadcast_if_small(messages.where(~new)))
+        audit.append(of_new_messages.union(of_old_messages), batch)
 
     both = stack(
         [

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.operators.cleaning import valid_trips
 from farelake.operators.joins import broadcast_if_small
 from farelake.schemas import LOADED_AT, PICKUP
+from farelake.session import setting
 from farelake.sources.lakehouse import Lakehouse
 from farelake.streaming.runner import start
 
@@ -26,6 +27,7 @@ SPELLS_TABLE = "zone_busy_spells"
 _HOUR = "1 hour"
 _QUARTER = "15 minutes"
 _LONGEST_PAUSE = "10 minutes"
+_MIN_STATE_STORES = 4
 
 
 def hourly_passengers(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -118,7 +120,15 @@ def _maintain(
     present: Callable[[DataFrame], DataFrame],
     every: str | None,
 ) -> StreamingQuery:
+    """Keep the gold table ``name`` equal to what ``present`` makes of an aggregation's state.
+
+    Every shuffle partition is a state store that each batch commits. The session's number of them
+    is sized for all trips, so the stream, which keeps the settings it starts with, gets one per core.
+    """
+
     def publish(rows: DataFrame, _: object) -> None:
         lake.publish("gold", name, present(rows))
 
-    return start(lake, name, state, publish, every=every, mode="complete")
+    stores = max(lake.spark.sparkContext.defaultParallelism, _MIN_STATE_STORES)
+    with setting(state.sparkSession, "spark.sql.shuffle.partitions", str(stores)):
+        return start(lake, name, state, publish, every=every, mode="complete")

@@ -18,8 +18,7 @@ from farelake import schemas
 from farelake.sources.storage import StoragePath
 from farelake.sources.tables import Table
 
-DELIVERY = StructType([*schemas.SOURCE]).add("file_path", "string")
-DELIVERY = DELIVERY.add("file_year", "integer").add("file_month", "integer")
+DELIVERY = StructType([*schemas.SOURCE, *schemas.ORIGIN])
 
 
 def at(text: str) -> datetime:
@@ -84,10 +83,9 @@ def local(path: StoragePath) -> Path:
 
 
 def data_files(table: Table, subfolder: str = "") -> set[str]:
-    """The visible Parquet files of a table; a rewritten file always has a new name."""
+    """The Parquet files of a table; a rewritten file always has a new name."""
     root = local(table.folder)
-    paths = (path.relative_to(root) for path in (root / subfolder).rglob("*.parquet"))
-    return {str(path) for path in paths if path.parts[0] != "_staged"}
+    return {str(path.relative_to(root)) for path in (root / subfolder).rglob("*.parquet")}
 
 
 class SimulatedStop(Exception):

@@ -14,6 +14,7 @@ from farelake.queries import checks, crosscheck, layers
 from farelake.schemas import DROPOFF, LOADED_AT, PICKUP
 from farelake.sources.landing import LandingZone
 from farelake.sources.storage import StoragePath
+from farelake.streaming import layers as streaming_layers
 from tests import compare
 from tests.builders import (
     DELIVERY,
@@ -112,6 +113,19 @@ def test_layouts_that_share_a_folder_are_conformed_each_on_its_own(lake, configu
     assert set(values(rows, PICKUP)) == {at("2023-01-10 08:00")}
 
 
+def test_a_stream_of_the_landing_zone_loads_each_new_file_once(lake):
+    def load() -> list[tuple]:
+        wide = lake.landing.stream(schemas.SOURCE, "wide-*")
+        narrow = lake.landing.stream(schemas.NARROW_LAYOUT, "narrow-*")
+        streaming_layers.landing_to_bronze(lake, [wide, narrow]).awaitTermination()
+        return values(lake.bronze.read(), "_month", "airport_fee")
+
+    land(lake, JANUARY, "wide-1", airport_fee=[1.25])
+    assert load() == [(1, 1.25)]
+    land(lake, FEBRUARY, "narrow-1", VendorID=pa.array([2], pa.int32()), passenger_count=[3], Airport_fee=[2.5])
+    assert load() == load() == [(1, 1.25), (2, 2.5)]
+
+
 def test_a_missing_required_column_is_named_and_bronze_stays_as_it_was(lake):
     land(lake, JANUARY, "sound")
     bronze.load(lake)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from farelake import Month
 from farelake.operators.frames import small_frame
@@ -51,6 +52,13 @@ def test_replacing_leaves_nothing_of_the_old_version(spark, lake, configure, man
     assert all(column.description for column in spark.catalog.listColumns(table.name))
 
 
+def test_a_replacement_that_fails_leaves_the_old_version(spark, table):
+    table.replace(rows(spark, (1, 10)))
+    with pytest.raises(SparkRuntimeException, match="made-up failure"):
+        table.replace(table.read().where("assert_true(trips < 0, 'made-up failure') IS NULL"))
+    assert stored(table) == stored(after_restart(table)) == [(1, 10)]
+
+
 def test_another_process_finds_the_table_with_its_partitions_and_comments(spark, table):
     table.replace(rows(spark, (1, 10), (2, 20)))
     assert stored(after_restart(table)) == [(1, 10), (2, 20)]
