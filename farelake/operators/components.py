@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import snapshot
+from farelake.sources.scratch import SnapshotSeries
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,15 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step. That shrinks the graph by a constant factor on average, so even one long chain takes a
     logarithmic number of steps. Each step is stored, and no step gathers a node's neighbours.
     """
-    edges = snapshot(edges.where("a != b").distinct())
+    graphs, merges, labellings = SnapshotSeries(), SnapshotSeries(), SnapshotSeries()
+    edges = graphs.store(edges.where("a != b").distinct())
     labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
     for step in itertools.count():
         if edges.isEmpty():
             return labels
-        targets = snapshot(_merge_targets(edges, step))
-        labels = targets if step == 0 else snapshot(_relabel(labels, targets, "component"))
+        if step == 0:
+            labels = targets = labellings.store(_merge_targets(edges, step))
+        else:
+            targets = merges.store(_merge_targets(edges, step))
+            labels = labellings.store(_relabel(labels, targets, "component"))
         edges = _relabel(_relabel(edges, targets, "a"), targets, "b")
-        edges = snapshot(edges.where("a != b").distinct())
+        edges = graphs.store(edges.where("a != b").distinct())
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import snapshot
+from farelake.sources.scratch import SnapshotSeries, snapshot
 
 MAX_LOCAL_EDGES = 250_000
 
@@ -102,13 +102,14 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float, step
     nodes = snapshot(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
     size = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / size))
+    series = SnapshotSeries()
     for _ in range(steps):
         inflow = (
             links.join(scores, "node")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
         )
-        step = snapshot(scores.join(inflow, "node", "left").fillna({"inflow": 0.0}))
+        step = series.store(scores.join(inflow, "node", "left").fillna({"inflow": 0.0}))
         updated = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / size
         scores = step.select("node", updated.alias("score"))
         if step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0] < tolerance:
@@ -120,7 +121,7 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
     """Extend the paths that improved last by one edge, until none improves."""
     steps = edges.selectExpr("source AS via", "target", "length AS step")
     paths = edges.where("source != target").selectExpr("source", "target", "length", "1 AS hops")
-    longest = 1
+    series, longest = SnapshotSeries(), 1
     while True:
         extended = (
             paths.where(F.col("hops") == longest)
@@ -131,7 +132,7 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
         )
         best = F.min(F.struct("length", "hops")).alias("best")
         paths = paths.unionByName(extended).groupBy("source", "target").agg(best)
-        paths = snapshot(paths.select("source", "target", "best.*"))
+        paths = series.store(paths.select("source", "target", "best.*"))
         longest += 1
         if paths.where(F.col("hops") == longest).isEmpty():
             return paths

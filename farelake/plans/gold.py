@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from farelake.concurrency import together
 from farelake.marts import questions
 from farelake.period import Month, in_months
 from farelake.schemas import TRIP_MONTH
@@ -28,20 +30,24 @@ def publish_hourly_passengers(lake: Lakehouse, silver: DataFrame) -> None:
 def publish(lake: Lakehouse) -> None:
     """Replace both gold tables from stored silver."""
     silver = lake.silver.read()
-    publish_monthly_amount(lake, silver)
-    publish_hourly_passengers(lake, silver)
+    together(
+        lake.spark,
+        partial(publish_monthly_amount, lake, silver),
+        partial(publish_hourly_passengers, lake, silver),
+    )
 
 
 def build(lake: Lakehouse) -> None:
     """Publish both gold tables and report their rows."""
     publish(lake)
-    for table in (lake.monthly_amount, lake.hourly_passengers):
-        log.info("gold: %d rows in %s", table.read().count(), table.name)
+    tables = (lake.monthly_amount, lake.hourly_passengers)
+    counts = together(lake.spark, *(table.read().count for table in tables))
+    for table, rows in zip(tables, counts, strict=True):
+        log.info("gold: %d rows in %s", rows, table.name)
 
 
-def refresh_monthly_amount(lake: Lakehouse, months: Collection[Month]) -> None:
-    """Recompute the rows of ``months`` from stored silver; a month without trips loses its row."""
-    silver = lake.silver.read()
+def refresh_monthly_amount(lake: Lakehouse, silver: DataFrame, months: Collection[Month]) -> None:
+    """Recompute the rows of ``months`` and read no others; a month without trips loses its row."""
     if not lake.monthly_amount.exists():
         publish_monthly_amount(lake, silver)
     elif months:
@@ -51,8 +57,17 @@ def refresh_monthly_amount(lake: Lakehouse, months: Collection[Month]) -> None:
         lake.monthly_amount.replace(kept.unionByName(fresh))
 
 
-def refresh(lake: Lakehouse, months: Collection[Month]) -> None:
-    """Bring both gold tables up to date after silver changed in ``months``."""
-    refresh_monthly_amount(lake, months)
+def refresh_hourly_passengers(lake: Lakehouse, silver: DataFrame, months: Collection[Month]) -> None:
+    """Recompute the hourly table if May is among ``months``."""
     if questions.may_of(lake.period) in months or not lake.hourly_passengers.exists():
-        publish_hourly_passengers(lake, lake.silver.read())
+        publish_hourly_passengers(lake, silver)
+
+
+def refresh(lake: Lakehouse, months: Collection[Month]) -> None:
+    """Bring both gold tables up to date after stored silver changed in ``months``."""
+    silver = lake.silver.read()
+    together(
+        lake.spark,
+        partial(refresh_monthly_amount, lake, silver, months),
+        partial(refresh_hourly_passengers, lake, silver, months),
+    )

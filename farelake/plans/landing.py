@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from farelake.concurrency import together
 from farelake.operators.frames import stack
 from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_MONTH
@@ -25,10 +27,15 @@ def fill(lake: Lakehouse, deliveries: Sequence[DataFrame]) -> dict[Month, str]:
     zone = lake.landing
     pending = [month for month in lake.period if not zone.is_complete(month)]
     written: set[Month] = set()
+    overwrites, appends = [], []
     for delivery, months in zip(deliveries, _months_offered(deliveries, pending), strict=True):
-        zone.write(delivery, months - written, overwrite=True)
-        zone.write(delivery, months & written, overwrite=False)
+        overwrites.append(partial(zone.write, delivery, months - written, overwrite=True))
+        appends.append(partial(zone.write, delivery, months & written, overwrite=False))
         written |= months
+    # Each overwrite has its own months and staging folder. Appends share one, so they take turns.
+    together(lake.spark, *overwrites)
+    for append in appends:
+        append()
     for month in written:
         zone.mark_complete(month)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.concurrency import together
 from farelake.operators.cleaning import passing, with_calendar
 from farelake.operators.corrections import sound_corrections
 from farelake.operators.frames import small_frame, stack
@@ -90,14 +92,15 @@ def run_file_month(lake: Lakehouse, bronze_rows: DataFrame, file_month: Month) -
     """
     before = rows_per_month(lake.silver.read(), TRIP_MONTH) if lake.silver.exists() else {}
     rows = bronze_rows.where(in_months(FILE_MONTH, [file_month]))
-    gold.refresh(lake, silver.add_trips(lake, passing(rows, lake.period)))
+    reached = silver.add_trips(lake, passing(rows, lake.period))
 
-    after = lake.silver.read().groupBy(*TRIP_MONTH).agg(F.count("*"), F.avg("total_amount"))
+    totals = lake.silver.read().groupBy(*TRIP_MONTH).agg(F.count("*"), F.avg("total_amount"))
+    after, _ = together(lake.spark, totals.collect, partial(gold.refresh, lake, reached))
     return small_frame(
         lake.spark,
         (
             (*file_month, month, trips - before.get(Month(year, month), 0), trips, mean)
-            for year, month, trips, mean in sorted(after.collect())
+            for year, month, trips, mean in sorted(after)
         ),
         RUN_REPORT,
     )

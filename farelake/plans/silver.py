@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farelake.concurrency import together
 from farelake.functions import rules
 from farelake.operators import corrections
-from farelake.operators.cleaning import clean, clean_all_columns, distinct_trips, with_calendar
+from farelake.operators.cleaning import clean, clean_all_columns, distinct_trips, passing, with_calendar
+from farelake.operators.frames import stack
 from farelake.operators.joins import fits_broadcast, join_null_safe, new_rows, possible_matches
 from farelake.period import Month, in_months, months_of, rows_per_month
-from farelake.schemas import TRIP_KEY, TRIP_MONTH, TRIP_ORDER
+from farelake.schemas import REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS, Lakehouse
 from farelake.sources.scratch import temporary_snapshot
 from farelake.sources.tables import Table
@@ -22,6 +26,8 @@ from farelake.sources.tables import Table
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
+# A month with more bytes than this per offered row holds several times as many trips as the offer.
+_BYTES_WORTH_A_LOOKUP = 100
 
 
 @dataclass(frozen=True)
@@ -45,10 +51,25 @@ def publish(lake: Lakehouse, bronze: DataFrame, *, strict_file_month: bool = Fal
     lake.silver.replace(clean(bronze, lake.period, strict_file_month=strict_file_month))
 
 
+def publish_counting_copies(lake: Lakehouse, bronze: DataFrame) -> tuple[int, int]:
+    """Like :func:`publish`, and return the numbers of stored trips and of dropped copies.
+
+    The copies are counted by the tasks that write silver, so they need no shuffle of their own.
+    """
+    written = Observation()
+    groups = passing(bronze, lake.period).groupBy(*REQUIRED.names).count()
+    trips = groups.observe(written, F.expr("sum(count - 1) AS copies")).drop("count")
+    lake.silver.replace(with_calendar(trips))
+    stored = lake.silver.read().count()
+    # Spark drops the observation from a plan that turns out to be empty.
+    return stored, written.get["copies"] if stored else 0
+
+
 def build(lake: Lakehouse, bronze: DataFrame, *, strict_file_month: bool = False) -> CleaningReport:
     """Publish silver and account for the rows. Neither count has to read a trip column."""
-    publish(lake, bronze, strict_file_month=strict_file_month)
-    report = CleaningReport(bronze.count(), rows_per_month(lake.silver.read(), TRIP_MONTH))
+    write = partial(publish, lake, bronze, strict_file_month=strict_file_month)
+    rows_before, _ = together(lake.spark, bronze.count, write)
+    report = CleaningReport(rows_before, rows_per_month(lake.silver.read(), TRIP_MONTH))
     log.info(
         "silver: %d rows before cleaning, %d after, %d removed",
         report.rows_before,
@@ -76,7 +97,7 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
         lake.silver.append(distinct_trips(offered))
     elif counts:
         stored = lake.silver.read().where(in_months(TRIP_MONTH, counts))
-        new = new_rows(offered, _comparable(stored, offered, counts))
+        new = new_rows(offered, _comparable(stored, offered, _strays(lake.silver, counts)))
         if "correction_id" in stored.columns:
             corrected = stored.where("correction_id IS NOT NULL").select(*TRIP_KEY)
             new = join_null_safe(new, corrected, TRIP_KEY, "left_anti")
@@ -84,13 +105,23 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
     return list(counts)
 
 
-def _comparable(stored: DataFrame, offered: DataFrame, counts: dict[Month, int]) -> DataFrame:
-    """The stored trips with which an offer of ``counts`` rows per month must be compared.
+def _strays(silver: Table, offered: dict[Month, int]) -> dict[Month, int]:
+    """Of an offer's rows per month, those that are few, both together and beside the stored ones."""
+    return {
+        month: rows
+        for month, rows in offered.items()
+        if fits_broadcast(rows * len(offered)) and silver.month_bytes(month) > rows * _BYTES_WORTH_A_LOOKUP
+    }
+
+
+def _comparable(stored: DataFrame, offered: DataFrame, strays: dict[Month, int]) -> DataFrame:
+    """The stored trips with which an offer must be compared.
 
     A file month has most of its trips in one month and strays in many. The strays must not cost
     a shuffle of every month that they reach, so they pick out their own matches.
     """
-    strays = {month: rows for month, rows in counts.items() if fits_broadcast(rows * len(counts))}
+    if not strays:
+        return stored
     reached = in_months(TRIP_MONTH, strays)
     probes = offered.where(rules.picked_up_in(strays))
     matches = possible_matches(stored.where(reached), probes, sum(strays.values()))
@@ -110,18 +141,22 @@ def merge_corrections(lake: Lakehouse, sound: DataFrame) -> list[Month]:
     return months
 
 
-def reprocess(lake: Lakehouse, bronze: DataFrame, months: list[Month]) -> None:
-    """Rebuild some trip months from all of ``bronze``, keeping the corrections they had received.
+def rebuilt(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> DataFrame:
+    """What some trip months should hold: their trips in ``bronze``, with the corrections so far.
 
     Any file month may hold stray trips of these months, so the filter is on the pickup.
     """
-    if not months:
-        return
     trips = clean(bronze.where(rules.picked_up_in(months)), lake.period)
     stored = lake.silver.read().where(in_months(TRIP_MONTH, months))
     if "correction_id" in stored.columns:
         trips = corrections.upsert(trips, stored.where("correction_id IS NOT NULL"))
-    lake.silver.replace_months(trips, months)
+    return trips
+
+
+def reprocess(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> None:
+    """Rewrite some trip months from all of ``bronze``, keeping the corrections they had received."""
+    if months:
+        lake.silver.replace_months(rebuilt(lake, bronze, months), months)
 
 
 def compact(lake: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Month]:
@@ -134,10 +169,13 @@ def compact(lake: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Mont
     for year, month, _, files, size in lake.silver.file_sizes().collect():
         if files >= 2 * math.ceil(size / target_bytes):
             needed[Month(year, month)] = math.ceil(size / target_bytes)
-    for month, files in sorted(needed.items()):
-        trips = lake.silver.read().where(in_months(TRIP_MONTH, [month]))
-        ordered = trips.repartitionByRange(files, *TRIP_ORDER).sortWithinPartitions(*TRIP_MONTH, *TRIP_ORDER)
-        lake.silver.replace_months(ordered, [month])
+    if needed:
+        stored = lake.silver.read()
+        stretches = stack(
+            stored.where(in_months(TRIP_MONTH, [month])).repartitionByRange(files, *TRIP_ORDER)
+            for month, files in needed.items()
+        )
+        lake.silver.replace_months(stretches.sortWithinPartitions(*TRIP_MONTH, *TRIP_ORDER), needed)
     return sorted(needed)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
+from farelake.concurrency import together
 from farelake.functions import rules
 from farelake.functions.numbers import finite, is_finite
+from farelake.functions.quoting import quoted
 from farelake.functions.times import whole_seconds
 from farelake.operators.cleaning import with_calendar
 from farelake.operators.frames import small_frame, stack
@@ -28,7 +30,7 @@ def schema_drift(layouts: Mapping[str, DataFrame], expected: StructType = SOURCE
         described += [
             (layout, name, *_compare(found.get(name), wanted.get(name))) for name in wanted | found
         ]
-        counts = ", ".join(f"count(`{field.name}`)" for field in found.values())
+        counts = ", ".join(f"count({quoted(field.name)})" for field in found.values())
         filled.append(
             rows.select(F.lit(layout).alias("layout"), F.expr(f"array({counts})").alias("counts"))
             .withColumn("names", F.lit(list(found)))
@@ -72,7 +74,7 @@ def numeric_profile(bronze: DataFrame) -> DataFrame:
     )
     number = finite("value")
 
-    def rows_where(test):
+    def rows_where(test: Column) -> Column:
         return F.sum(F.when(test, F.col("count")).otherwise(0))
 
     finite_rows = rows_where(is_finite("value"))
@@ -132,7 +134,8 @@ def reporting_gaps(bronze: DataFrame, period: Period, min_gap: str = "2 hours")
 def catalog_columns(tables: Mapping[str, Table]) -> DataFrame:
     """What the catalog says about each column of some stored tables, beside their row counts."""
     spark = next(iter(tables.values())).spark
-    sizes = {role: table.read().count() for role, table in tables.items()}
+    counts = together(spark, *(table.read().count for table in tables.values()))
+    sizes = dict(zip(tables, counts, strict=True))
     return small_frame(
         spark,
         (

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.concurrency import together
 from farelake.functions.numbers import finite
 from farelake.functions.times import wall_clock
 from farelake.marts import revenue
@@ -80,8 +82,11 @@ def silver_append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.lake_with_silver(spark, data_dir)
     before = rows_per_month(lake.silver.read(), TRIP_MONTH)
     delivered = passing(conform(datasets.deliveries(spark, data_dir), REQUIRED), lake.period)
-    offered = rows_per_month(distinct_trips(delivered), TRIP_MONTH)
-    silver.add_trips(lake, delivered)
+    offered, _ = together(
+        spark,
+        partial(rows_per_month, distinct_trips(delivered), TRIP_MONTH),
+        partial(silver.add_trips, lake, delivered),
+    )
     report = []
     for month, after in rows_per_month(lake.silver.read(), TRIP_MONTH).items():
         inserted = after - before.get(month, 0)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake import schemas
+from farelake.concurrency import together
+
+# A backlog of files is worked off in batches of at most this size, so a stop costs only one.
+BATCH_BYTES = 2**40
 
 # The deliveries that make up the regular feed, one table per file layout.
 DELIVERIES = {
@@ -37,23 +43,18 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The regular deliveries, each in its own layout."""
-    return [read(spark, data_dir, table) for table in DELIVERIES]
+    return together(spark, *(partial(read, spark, data_dir, table) for table in DELIVERIES))
 
 
-def stream(
-    spark: SparkSession, data_dir: str, table: str, *, files_per_batch: int | None = None
-) -> DataFrame:
+def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder as a stream of its files, with its declared schema."""
     schema = _DECLARED.get(table) or StructType([*DELIVERIES[table], *schemas.ORIGIN])
     # A file stream wants a folder or a pattern; this pattern matches a single file as well.
-    return file_stream(spark, f"{data_dir}/{{{table}.parquet}}", schema, files_per_batch)
+    return file_stream(spark, f"{data_dir}/{{{table}.parquet}}", schema)
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES, **options: str
 ) -> DataFrame:
     """The Parquet files under ``path``, present and future, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from farelake.sources.landing import LandingZone
 from farelake.sources.storage import StoragePath
 from farelake.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # The table names that SQL users and dashboards rely on.
 TRIPS = "yellow_tripdata"
 MONTHLY_AMOUNT = "media_total_amount_por_mes"
@@ -79,12 +82,16 @@ class Lakehouse:
         return table
 
     def register(self) -> list[str]:
-        """Make every stored table queryable by name in this session, and list the names."""
+        """Make every whole table queryable by name in this session, and list the names.
+
+        No file is changed, so this is safe while a job or a stream is running elsewhere.
+        """
         names = []
         for layer in ("bronze", "silver", "gold"):
             for name in (self.root / layer).data_names():
                 table = self.table(layer, name)
-                if table.exists():
-                    table.read()
+                if table.register():
                     names.append(table.name)
+                else:
+                    log.warning("%s is left out: it is being changed, or that job was stopped", table.name)
         return names

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.concurrency import together
 from farelake.operators.frames import small_frame
 from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_COLUMNS, DELIVERY_MONTH
+from farelake.sources.datasets import file_stream
 from farelake.sources.file_tasks import fingerprint_layouts
 from farelake.sources.storage import StoragePath
 
@@ -63,13 +66,14 @@ class LandingZone:
         folders = self._present(months)
         if not folders:
             return []
-        return [_with_origin(self._reader().parquet(*paths)) for paths in self._paths_by_layout(folders)]
+        scans = (partial(self._reader().parquet, *paths) for paths in self._paths_by_layout(folders))
+        return [_with_origin(scan) for scan in together(self.spark, *scans)]
 
     def stream(self, layout: StructType, file_names: str = "*.parquet") -> DataFrame:
         """The present and future files of one layout, picked by a name pattern, as a delivery."""
         schema = StructType([*layout]).add("year", "integer").add("month", "integer")
-        files = self.spark.readStream.schema(schema).option("pathGlobFilter", file_names)
-        return _with_origin(files.option("basePath", str(self.root)).parquet(f"{self.root}/year=*/month=*"))
+        options = {"basePath": str(self.root), "pathGlobFilter": file_names}
+        return _with_origin(file_stream(self.spark, f"{self.root}/year=*/month=*", schema, **options))
 
     def rows(self, months: Iterable[Month]) -> DataFrame:
         """Just the folder's year and month for each stored row, which suits files of any layout."""

@@ -37,6 +37,22 @@ def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class SnapshotSeries:
+    """The versions of a result that an iteration refines. Only the latest one stays stored."""
+
+    def __init__(self) -> None:
+        self._folder: WorkFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the one that it displaces."""
+        folder = new_folder(rows.sparkSession)
+        stored = _store(rows, folder)
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
 def _store(rows: DataFrame, folder: WorkFolder) -> DataFrame:
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -15,6 +15,7 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = str(path).rstrip("/")
+        self._handles: tuple[Any, Any] | None = None
 
     def __str__(self) -> str:
         return self._path
@@ -35,6 +36,11 @@ class StoragePath:
         files, path = self._open()
         return files.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file or of all files under this folder; 0 if there is no such place."""
+        files, path = self._open()
+        return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
     def data_names(self) -> list[str]:
         """The entries of this folder that Spark reads, leaving out hidden ones."""
         files, path = self._open()
@@ -83,9 +89,11 @@ class StoragePath:
 
     def _open(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects for this place."""
-        context = self._spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._path)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        if self._handles is None:
+            context = self._spark.sparkContext
+            path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._path)
+            self._handles = path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        return self._handles
 
 
 class WorkFolder(StoragePath):

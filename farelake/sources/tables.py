@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions: Spark clears a table before it computes the new rows, and commits
 a write file by file. A change to a stored table therefore goes to a hidden folder first. Once it is
-complete it is noted in the table's ledger and renamed into place; whoever opens the table next
+complete it is noted in the table's ledger and renamed into place; the next job that opens the table
 finishes a noted change. The ledger also holds the schema, so a session whose catalog has not seen
 the table can register it again.
 """
@@ -88,12 +88,28 @@ class Table:
         return self._ledger.latest() is not None
 
     def read(self) -> DataFrame:
-        """The stored rows, with the columns in the order in which they were written."""
+        """The stored rows, with the columns in the order in which they were written.
+
+        This first finishes a change that was stopped. While another process may be changing the
+        table, use :meth:`register` and read it by name instead.
+        """
         state = self._open()
         if state is None:
             raise LookupError(f"table {self.name} has not been published at {self.folder}")
         return self.spark.table(self.name).selectExpr(*map(quoted, state.columns.names))
 
+    def register(self) -> bool:
+        """Make the table queryable by name without touching a file; false if it is not whole."""
+        state = self._last_state()
+        if state is None or state.staged:
+            return False
+        self._register(state.columns)
+        return True
+
+    def month_bytes(self, month: Month) -> int:
+        """The size of a month's files."""
+        return (self.folder / self._subfolder(month)).size()
+
     def file_sizes(self) -> DataFrame:
         """Per month, the number of stored rows (``qtd``), of ``files`` and of their ``bytes``."""
         per_file = self.read().groupBy(*self.month_columns, "_metadata.file_name", "_metadata.file_size")
@@ -141,13 +157,18 @@ class Table:
     def _ledger(self) -> Ledger:
         return Ledger(self.folder / "_ledger")
 
-    def _open(self) -> _State | None:
-        """Bring the catalog and the files in line with the ledger, and return its last entry."""
+    def _last_state(self) -> _State | None:
         entry = self._ledger.latest()
         if entry is None:
             return None
-        state = _State(**entry)
-        self.month_columns = tuple(state.month_columns)
+        self.month_columns = tuple(entry["month_columns"])
+        return _State(**entry)
+
+    def _open(self) -> _State | None:
+        """Bring the catalog and the files in line with the ledger, and return its last entry."""
+        state = self._last_state()
+        if state is None:
+            return None
         if not self._registered:
             self._register(state.columns)
         return self._finish(state) if state.staged else state

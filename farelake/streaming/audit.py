@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.concurrency import together
+from farelake.operators.corrections import VERSION
 from farelake.operators.frames import stack
 from farelake.operators.joins import broadcast_if_small, join_null_safe, new_rows, possible_matches
-from farelake.schemas import DROPOFF, PICKUP, TRIP_KEY
+from farelake.period import Month, Period, in_months, rows_per_month
+from farelake.schemas import DROPOFF, PICKUP, TRIP_KEY, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.tables import StreamBatch, Table
 from farelake.streaming.runner import start
 
 PAIRS_TABLE = "correction_audit"
 
+_RECORD = (*TRIP_KEY, "total_amount")
 _IN_TIME = f"issued_at BETWEEN {PICKUP} AND {PICKUP} + INTERVAL 90 DAYS"
 
 
@@ -24,42 +30,60 @@ def pair_corrections(
     """Append a pair for each record and each correction issued within 90 days of its pickup.
 
     Either may arrive first, by any margin, so a stream-stream join would keep every trip in its
-    state store for ever. Both are stored in a table instead, once each, with the batch that first
-    brought them. A pair is written by the batch that brings its second half.
+    state store for ever. Each is stored in a table instead, once, with the batch that first brought
+    it. A pair is written by the batch that brings its second half, which looks for the first half
+    only in the pickup months that it has rows for.
     """
-    arrivals = lake.table("silver", "audit_arrivals")
+    known_records = lake.table("silver", "audit_records", TRIP_MONTH)
+    known_messages = lake.table("silver", "audit_corrections", TRIP_MONTH)
     audit = lake.table("silver", PAIRS_TABLE)
 
     def pair(rows: DataFrame, batch: StreamBatch) -> None:
-        mark = f"{batch.query_id}/{batch.number}"
-        arrivals.append(_unseen(rows, arrivals).withColumn("batch", F.lit(mark)), batch)
-
-        stored = arrivals.read()
-        records, messages = stored.where("correction_id IS NULL"), stored.where("correction_id IS NOT NULL")
-        new = F.col("batch") == mark
-        of_new_messages = _pairs(records, broadcast_if_small(messages.where(new)))
-        of_old_messages = _pairs(records.where(new), broadcast_if_small(messages.where(~new)))
+        record_months, message_months = together(
+            lake.spark,
+            partial(_remember, known_records, rows.where("correction_id IS NULL").drop(*VERSION), batch),
+            partial(_remember, known_messages, rows.where("correction_id IS NOT NULL"), batch),
+        )
+        records, messages = known_records.read(), known_messages.read()
+        new = F.col("batch") == _mark(batch)
+        of_new_messages = _pairs(records, messages.where(new), message_months)
+        of_old_messages = _pairs(records.where(new), messages.where(~new), record_months)
         audit.append(of_new_messages.union(of_old_messages), batch)
 
     both = stack(
         [
-            bronze.select(*TRIP_KEY, "total_amount").dropna(subset=[PICKUP, DROPOFF]),
-            corrections.where(_IN_TIME).select(*TRIP_KEY, "total_amount", "correction_id", "issued_at"),
+            bronze.select(*_RECORD).dropna(subset=[PICKUP, DROPOFF]),
+            corrections.where(_IN_TIME).select(*_RECORD, *VERSION),
         ]
     )
-    return start(lake, "audit", both, pair, every=every)
+    return start(lake, "audit", _with_month(both, lake.period), pair, every=every)
+
+
+def _with_month(rows: DataFrame, period: Period) -> DataFrame:
+    """Add the pickup's month. Pickups outside the period scatter over decades, so they share month 0."""
+    month = F.when(period.contains(PICKUP), F.month(PICKUP)).otherwise(0)
+    return rows.withColumns({"trip_year": F.lit(period.year), "trip_month": month})
+
+
+def _mark(batch: StreamBatch) -> str:
+    return f"{batch.query_id}/{batch.number}"
 
 
-def _unseen(rows: DataFrame, arrivals: Table) -> DataFrame:
-    if not arrivals.exists():
-        return rows.distinct()
-    return new_rows(rows, possible_matches(arrivals.read(), rows, rows.count()))
+def _remember(table: Table, rows: DataFrame, batch: StreamBatch) -> list[Month]:
+    """Store those of a batch's ``rows`` that the table lacks, and return the months of them all."""
+    counts = rows_per_month(rows, TRIP_MONTH)
+    if table.exists():
+        stored = table.read().where(in_months(TRIP_MONTH, counts))
+        unseen = new_rows(rows, possible_matches(stored, rows, sum(counts.values())))
+    else:
+        unseen = rows.distinct()
+    table.append(unseen.withColumn("batch", F.lit(_mark(batch))), batch)
+    return list(counts)
 
 
-def _pairs(records: DataFrame, messages: DataFrame) -> DataFrame:
-    return join_null_safe(
-        records.selectExpr(*TRIP_KEY, "total_amount AS old_amount"),
-        messages.selectExpr(*TRIP_KEY, "correction_id", "issued_at", "total_amount AS new_amount"),
-        TRIP_KEY,
-        "inner",
-    ).select("correction_id", *TRIP_KEY, "issued_at", "old_amount", "new_amount")
+def _pairs(records: DataFrame, messages: DataFrame, months: list[Month]) -> DataFrame:
+    reached = in_months(TRIP_MONTH, months)
+    amended = records.where(reached).selectExpr(*TRIP_KEY, "total_amount AS old_amount")
+    amending = messages.where(reached).selectExpr(*TRIP_KEY, *VERSION, "total_amount AS new_amount")
+    pairs = join_null_safe(amended, broadcast_if_small(amending), TRIP_KEY, "inner")
+    return pairs.select("correction_id", *TRIP_KEY, "issued_at", "old_amount", "new_amount")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.concurrency import together
 from farelake.functions import rules
 from farelake.operators.cleaning import passing
 from farelake.operators.conform import as_bronze, load_time
@@ -43,7 +45,8 @@ def bronze_to_gold(lake: Lakehouse, bronze: DataFrame, *, every: str | None = No
     """Like :func:`bronze_to_silver`, then recompute the monthly means that the batch reaches."""
 
     def add(rows: DataFrame, _: StreamBatch) -> None:
-        gold.refresh_monthly_amount(lake, silver.add_trips(lake, rows))
+        reached = silver.add_trips(lake, rows)
+        gold.refresh_monthly_amount(lake, lake.silver.read(), reached)
 
     return start(lake, "gold", passing(bronze, lake.period), add, every=every)
 
@@ -70,13 +73,16 @@ def routing_tables(lake: Lakehouse) -> tuple[Table, Table]:
 def route_by_quality(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append each row to the accepted table or, with its reason, to the quarantine.
 
-    Each table notes the batches it has, so a stop between the two appends repeats only the second.
+    Each table notes the batches it has, so after a stop only the unfinished append is repeated.
     """
     accepted, quarantined = routing_tables(lake)
 
     def route(rows: DataFrame, batch: StreamBatch) -> None:
-        accepted.append(rows.where("reason IS NULL").drop("reason"), batch)
-        quarantined.append(rows.where("reason IS NOT NULL"), batch)
+        together(
+            lake.spark,
+            partial(accepted.append, rows.where("reason IS NULL").drop("reason"), batch),
+            partial(quarantined.append, rows.where("reason IS NOT NULL"), batch),
+        )
 
     judged = bronze.withColumn("reason", rules.first_failure(lake.period))
     return start(lake, "routing", judged, route, every=every)

@@ -187,8 +187,10 @@ def test_a_file_is_held_back_only_above_a_fifth_of_bad_rows(spark, lake):
 
 
 def test_the_quarantine_run_notices_rows_that_went_missing(spark, lake, monkeypatch):
-    publish = silver.publish
-    monkeypatch.setattr(silver, "publish", lambda lake, bronze: publish(lake, bronze.where("VendorID = 1")))
+    publish = silver.publish_counting_copies
+    monkeypatch.setattr(
+        silver, "publish_counting_copies", lambda lake, bronze: publish(lake, bronze.where("VendorID = 1"))
+    )
     with pytest.raises(gates.RowsUnaccountedError, match="bronze has 3 rows, but 1 are in silver"):
         gates.publish_with_quarantine(lake, frame(spark, [trip(), trip(VendorID=2), trip(minutes=-1)]))
 
