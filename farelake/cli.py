@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import queries
 from farelake.period import DEFAULT_PERIOD, Month, Period
-from farelake.plans import bronze, fetch, landing, pipeline, reissue, silver
+from farelake.plans import bronze, fetch, landing, pipeline, reissue, repair, silver
 from farelake.quality import files
 from farelake.schemas import CORRECTIONS
 from farelake.session import create_session
@@ -67,6 +67,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.silver.file_sizes()
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare silver and gold with a full rebuild from bronze, month by month."""
+    lake = _lake(spark, args)
+    job = repair.mend if args.mend else repair.check
+    return job(lake, lake.bronze.read())
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement on the lakehouse's tables."""
     _lake(spark, args).register()
@@ -106,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_reissue).add_argument("delivery", help="Parquet path of the reissued rows")
     command(_correct).add_argument("corrections", help="Parquet path of the corrections")
     command(_compact)
+    command(_check).add_argument("--mend", action="store_true", help="rewrite the months that differ")
     command(_sql).add_argument("statement")
     query = command(_query, on_lake=False)
     query.add_argument("name", choices=list(queries.by_name()), metavar="name")

@@ -62,13 +62,15 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 
     Values are counted in steps before the shuffle, so a group's window holds a histogram.
     """
-    entries = ", ".join(
-        f"{number}, {signal.peers}_a, {signal.peers}_b, {name}"
-        for number, (name, signal) in enumerate(SIGNALS.items())
-    )
+
+    def peer(part: str) -> str:
+        cases = (f"WHEN {number} THEN {kind.peers}_{part}" for number, kind in enumerate(SIGNALS.values()))
+        return f"CASE number {' '.join(cases)} END AS peer_{part}"
+
     histogram = (
         _with_signals(trips)
-        .selectExpr(f"stack({len(SIGNALS)}, {entries}) AS (number, peer_a, peer_b, value)")
+        .selectExpr("*", f"posexplode(array({', '.join(SIGNALS)})) AS (number, value)")
+        .selectExpr("number", peer("a"), peer("b"), "value")
         .where("abs(value) < double('inf') AND peer_a IS NOT NULL AND peer_b IS NOT NULL")
         .groupBy("number", "peer_a", "peer_b", (F.rint(F.col("value") / _STEP) * _STEP).alias("value"))
         .count()

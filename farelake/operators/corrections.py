@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import finite
 from farelake.operators.cleaning import passing, with_calendar
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.ordered import in_sequence
 from farelake.period import Period
-from farelake.schemas import REQUIRED, SILVER, TRIP_KEY
+from farelake.schemas import REQUIRED, SILVER, TRIP_KEY, TRIP_MONTH
+from farelake.sources.scratch import snapshot
 
 # Among a trip's corrections, the greatest in this order is the current one.
 VERSION = ("issued_at", "correction_id")
@@ -53,6 +55,24 @@ def upsert(silver: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(updates, allowMissingColumns=True)
 
 
+def impact(silver: DataFrame, corrections: DataFrame, period: Period) -> DataFrame:
+    """A dry run of the merge: each month's trips and mean finite amount before it and after it."""
+    updates = snapshot(superseding(sound_corrections(corrections, period), silver))
+    keys = broadcast_if_small(updates.selectExpr(*TRIP_KEY, "true AS replaced"))
+    stored = join_null_safe(silver, keys, TRIP_KEY, "left")
+    rows = stored.selectExpr(*TRIP_MONTH, "total_amount", "true AS before", "replaced IS NULL AS after")
+    rows = rows.union(updates.selectExpr(*TRIP_MONTH, "total_amount", "false", "true"))
+    before, after = F.col("before"), F.col("after")
+    return rows.groupBy(*TRIP_MONTH).agg(
+        F.count_if(before).alias("trips_before"),
+        F.count_if(~after).alias("replaced_trips"),
+        F.count_if(~before).alias("corrected_trips"),
+        F.count_if(after).alias("trips_after"),
+        F.avg(F.when(before, finite("total_amount"))).alias("avg_amount_before"),
+        F.avg(F.when(after, finite("total_amount"))).alias("avg_amount_after"),
+    )
+
+
 def history(corrections: DataFrame, period: Period) -> DataFrame:
     """Every sound correction as a version of its trip, with the span in which it was current."""
     messages = sound_corrections(corrections, period).distinct()

@@ -14,20 +14,21 @@ from farelake.quality import files
 from farelake.schemas import FETCH_ATTEMPTS
 from farelake.sources.file_tasks import copy_files
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.landing import MANIFEST
 from farelake.sources.tables import Table
 
 
 def monthly_manifest(lake: Lakehouse, url_pattern: str) -> DataFrame:
     """One file per month of the period, from a pattern such as ``.../{year}-{month:02d}.parquet``."""
     rows = [(url_pattern.format(**month._asdict()), *month) for month in lake.period]
-    return small_frame(lake.spark, rows, "url STRING, file_year INT, file_month INT")
+    return small_frame(lake.spark, rows, MANIFEST)
 
 
 def fetch(lake: Lakehouse, manifest: DataFrame) -> Table:
     """Fetch the files (``url``, ``file_year``, ``file_month``) not landed yet, and return the log.
 
-    The files are spread over the executors. One that fails is logged and tried again by the next
-    run; it does not fail the others.
+    A URL names a web server or any storage that the executors reach, over which the files are
+    spread. One that fails is logged and tried again by the next run; it does not fail the others.
     """
     log = lake.table("bronze", "fetch_attempts")
     name = F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1)

@@ -62,13 +62,31 @@ def incomplete_fetches(attempts: DataFrame) -> DataFrame:
     )
 
 
+def fetch_reliability(attempts: DataFrame) -> DataFrame:
+    """Per file month, the tries that its files took, how many have landed, and what those hold."""
+    return (
+        _fetches_per_file(attempts)
+        .select("attempts", "complete_at_once", "latest.*")
+        .groupBy(*DELIVERY_MONTH)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("attempts").alias("attempts"),
+            F.count_if("complete_at_once").alias("first_try_files"),
+            F.count_if("complete").alias("landed_files"),
+            F.expr("sum(if(complete, written_bytes, 0)) AS landed_bytes"),
+            F.expr("sum(if(complete, coalesce(declared_rows, 0), 0)) AS declared_rows"),
+        )
+    )
+
+
 def _fetches_per_file(attempts: DataFrame) -> DataFrame:
-    details = ("complete", *DELIVERY_MONTH, "written_bytes", "error_text")
+    details = ("complete", *DELIVERY_MONTH, "written_bytes", "declared_rows", "error_text")
     return (
         attempts.withColumn("complete", F.expr(_COMPLETE))
         .groupBy("file_path")
         .agg(
             F.max(F.struct(*_ATTEMPT_ORDER, *details)).alias("latest"),
+            F.min(F.struct(*_ATTEMPT_ORDER, "complete"))["complete"].alias("complete_at_once"),
             F.count("*").alias("attempts"),
             F.bool_or("complete").alias("was_complete"),
         )

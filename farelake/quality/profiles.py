@@ -66,9 +66,9 @@ def numeric_profile(bronze: DataFrame) -> DataFrame:
     so the exact distinct counts never put a whole column into one task.
     """
     names = [field.name for field in SOURCE if isinstance(field.dataType, NumericType)]
-    cells = ", ".join(f"{position}, double({name})" for position, name in enumerate(names))
+    cells = ", ".join(f"double({name})" for name in names)
     values = (
-        bronze.selectExpr(*FILE_MONTH, f"stack({len(names)}, {cells}) AS (position, value)")
+        bronze.selectExpr(*FILE_MONTH, f"posexplode(array({cells})) AS (position, value)")
         .groupBy(*FILE_MONTH, "position", "value")
         .count()
     )
@@ -131,6 +131,37 @@ def reporting_gaps(bronze: DataFrame, period: Period, min_gap: str = "2 hours")
     )
 
 
+def volume_alerts(
+    bronze: DataFrame, period: Period, min_change: float = 0.25, deviations: float = 4.0
+) -> DataFrame:
+    """The days on which a vendor reported far fewer or more rows than its median for that weekday.
+
+    A gap in the pickups shows only that everything is missing; this also finds days that were
+    loaded in part or twice. A day must be off by the share ``min_change``, and by ``deviations``
+    times the square root of the median, which is how much a count varies by chance.
+    """
+    # A vendor's map has one entry per day of the period at most.
+    per_vendor = (
+        bronze.where(F.isnotnull("VendorID") & period.contains(PICKUP))
+        .groupBy("VendorID", F.to_date(PICKUP).alias("day"))
+        .count()
+        .groupBy("VendorID")
+        .agg(F.expr("map_from_entries(collect_list((day, count))) AS per_day"))
+    )
+    dates = F.sequence(F.lit(period.start.date()), F.lit(period.end.date()))
+    same_weekday = Window.partitionBy("VendorID", F.weekday("trip_date"))
+    usual = F.col("usual_trips")
+    margin = F.greatest(min_change * usual, deviations * F.sqrt(F.greatest(usual, F.lit(1))))
+    return (
+        per_vendor.withColumn("trip_date", F.explode(dates))
+        .where(period.contains("trip_date"))
+        .selectExpr("VendorID", "trip_date", "coalesce(per_day[trip_date], 0) AS trips")
+        .withColumn("usual_trips", F.percentile("trips", 0.5).over(same_weekday))
+        .where(F.abs(F.col("trips") - usual) > margin)
+        .selectExpr("*", "if(trips < usual_trips, 'shortfall', 'surplus') AS kind")
+    )
+
+
 def catalog_columns(tables: Mapping[str, Table]) -> DataFrame:
     """What the catalog says about each column of some stored tables, beside their row counts."""
     spark = next(iter(tables.values())).spark

@@ -23,6 +23,11 @@ def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.incomplete_fetches(datasets.read(spark, data_dir, "fetch_attempts"))
 
 
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file month, how many tries its files took and how many of them have landed."""
+    return files.fetch_reliability(datasets.read(spark, data_dir, "fetch_attempts"))
+
+
 def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch log against bronze: files never loaded, loaded twice or loaded in part."""
     attempts = datasets.read(spark, data_dir, "fetch_attempts")
@@ -56,6 +61,11 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.reporting_gaps(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a vendor reported far fewer or more trips than usual for the weekday."""
+    return profiles.volume_alerts(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations and a verdict for each kind of fault and file month."""
     return violations.report(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)

@@ -13,14 +13,17 @@ from farelake.sources.lakehouse import Lakehouse
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver as a plan over bronze, without storing it."""
     return cleaning.clean(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows that pass cleaning and have a finite amount, repeats included."""
     return cleaning.valid_trips(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
 
 
 def distinct_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips, with rows that are equal in all source columns counted once."""
     return cleaning.distinct_valid_trips(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)
 
 

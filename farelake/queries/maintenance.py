@@ -17,7 +17,7 @@ from farelake.operators.cleaning import distinct_trips, passing
 from farelake.operators.conform import conform
 from farelake.operators.frames import small_frame, stack
 from farelake.period import DEFAULT_PERIOD, in_months, months_of, rows_per_month
-from farelake.plans import bronze, gold, pipeline, reissue, silver
+from farelake.plans import bronze, gold, pipeline, reissue, repair, silver
 from farelake.queries import inputs
 from farelake.schemas import FILE_MONTH, LOADED_AT, REQUIRED, SILVER, TRIP_MONTH
 from farelake.sources import datasets
@@ -116,6 +116,12 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.with_versions(lake.silver.read()).select(*SILVER.names, "correction_id")
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far merging the corrections would move each month's trip count and mean amount."""
+    messages = datasets.read(spark, data_dir, "trip_corrections")
+    return corrections.impact(inputs.silver(spark, data_dir), messages, DEFAULT_PERIOD)
+
+
 def trip_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corrected version of a trip, with the span in which it was the current one."""
     return corrections.history(datasets.read(spark, data_dir, "trip_corrections"), DEFAULT_PERIOD)
@@ -145,6 +151,15 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissue.Reissue(datasets.bronze(spark, data_dir), delivery, DEFAULT_PERIOD).silver_changes()
 
 
+def stale_layer_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check stored silver and gold month by month against bronze as the reissue leaves it."""
+    lake = inputs.lake_with_silver(spark, data_dir)
+    gold.publish(lake)
+    delivery = datasets.read(spark, data_dir, "landing_reissue")
+    reissued = reissue.Reissue(datasets.bronze(spark, data_dir), delivery, lake.period)
+    return repair.check(lake, reissued.bronze_after)
+
+
 def gold_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's trip count and mean amount as they stood after every load day."""
     return revenue.as_of_load(datasets.bronze(spark, data_dir), DEFAULT_PERIOD)

@@ -11,9 +11,10 @@ import shutil
 import sys
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from http.client import HTTPException
+from typing import BinaryIO
 from urllib.parse import quote
 from urllib.request import urlopen
 
@@ -60,10 +61,8 @@ def _copy(url: str, location: str) -> dict:
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.part"
     try:
-        with urlopen(url, timeout=_TIMEOUT_SECONDS) as source:
-            announced = source.headers["Content-Length"]
-            attempt["http_status"] = source.status or 200
-            attempt["expected_bytes"] = int(announced) if announced else None
+        with _source(url) as (source, status, size):
+            attempt |= {"http_status": status, "expected_bytes": size}
             storage.create_dir(folder)
             with storage.open_output_stream(draft) as sink:
                 shutil.copyfileobj(source, sink, _CHUNK_BYTES)
@@ -80,6 +79,19 @@ def _copy(url: str, location: str) -> dict:
     return attempt
 
 
+@contextmanager
+def _source(url: str) -> Iterator[tuple[BinaryIO, int, int | None]]:
+    """A source file's bytes, status and announced size. A file on storage has the status 200."""
+    if url.startswith(("http:", "https:", "file:")):
+        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
+            announced = response.headers["Content-Length"]
+            yield response, response.status or 200, int(announced) if announced else None
+    else:
+        storage, path = _open(url)
+        with storage.open_input_file(path) as file:
+            yield file, 200, file.size()
+
+
 def _open(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a Hadoop path."""
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(location, safe="/:=@")))

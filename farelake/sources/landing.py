@@ -18,6 +18,9 @@ from farelake.sources.datasets import file_stream
 from farelake.sources.file_tasks import fingerprint_layouts
 from farelake.sources.storage import StoragePath
 
+# The columns of a list of files to fetch.
+MANIFEST = "url STRING, file_year INT, file_month INT"
+
 _COMPLETE = "_COMPLETE"
 # Spark takes every path for a pattern, so these must be escaped in a submitter's file name.
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -82,6 +85,14 @@ class LandingZone:
             return small_frame(self.spark, [], "file_year INT, file_month INT")
         return self._reader().schema("year INT, month INT").parquet(*folders).toDF(*DELIVERY_MONTH)
 
+    def manifest(self, months: Iterable[Month]) -> DataFrame:
+        """The ``url`` and month of each stored file, from which another landing zone can fetch it."""
+        folders = self._present(months)
+        if not folders:
+            return small_frame(self.spark, [], MANIFEST)
+        files = self._reader().load(folders, format="binaryFile")
+        return files.selectExpr("path AS url", "int(year) AS file_year", "int(month) AS file_month")
+
     def _present(self, months: Iterable[Month]) -> list[str]:
         folders = (self.folder(month) for month in months)
         return [str(folder) for folder in folders if folder.last_name("*.parquet")]

@@ -40,6 +40,8 @@ def test_a_lakehouse_is_built_maintained_and_queried_by_separate_commands(spark,
     run("correct", data_dir / "trip_corrections.parquet")
     run("reissue", data_dir / "landing_reissue.parquet")
     assert gold_is_current()
+    findings = run("check")
+    assert "true" in findings and "false" not in findings
 
 
 def test_a_ready_made_query_is_run_by_name(spark, test_data, capsys):

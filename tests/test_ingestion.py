@@ -47,14 +47,15 @@ def land(lake, month: Month, name: str, **columns) -> None:
     pq.write_table(table, folder / f"{name}.parquet")
 
 
-def test_fetching_copies_whole_files_once_and_retries_the_others(lake, tmp_path):
+@pytest.mark.parametrize("scheme", ["file://", ""], ids=["by_url", "from_storage"])
+def test_fetching_copies_whole_files_once_and_retries_the_others(lake, tmp_path, scheme):
     for month in (1, 2):
         pq.write_table(arrow([trip()] * month, schemas.SOURCE), tmp_path / f"trips_2023-0{month}.parquet")
     february = tmp_path / "trips_2023-02.parquet"
     whole = february.read_bytes()
     # Cut off on purpose, as by a broken connection.
     february.write_bytes(whole[:100])
-    manifest = fetch.monthly_manifest(lake, tmp_path.as_uri() + "/trips_{year}-{month:02d}.parquet")
+    manifest = fetch.monthly_manifest(lake, f"{scheme}{tmp_path}" + "/trips_{year}-{month:02d}.parquet")
 
     log = fetch.fetch(lake, manifest)
     unfinished = files.incomplete_fetches(log.read())

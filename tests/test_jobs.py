@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake import Month
+from farelake.operators import corrections as correcting
 from farelake.operators import joins
 from farelake.operators.cleaning import passing
-from farelake.plans import gates, gold, landing, pipeline, reissue, silver
+from farelake.plans import gates, gold, landing, pipeline, reissue, repair, silver
 from farelake.queries import layers, maintenance
 from farelake.schemas import CORRECTIONS, PICKUP, REQUIRED
 from farelake.sources.storage import StoragePath
@@ -153,6 +154,25 @@ def test_a_reissue_keeps_corrections_and_spares_the_hourly_table_unless_it_reach
     assert data_files(lake.hourly_passengers) == hourly
 
 
+def test_the_check_tells_which_layer_drifted_and_mending_rewrites_only_that(spark, lake):
+    def verdicts(findings) -> list[tuple]:
+        return values(findings, "trip_month", "silver_current", "gold_current")
+
+    build_layers(spark, lake, [trip(), trip("2023-02-05"), trip("2023-04-05"), trip("2023-05-05")])
+    pipeline.apply_corrections(lake, frame(spark, [correction(1, "2023-06-01", total_amount=30.0)], CORRECTIONS))
+    # May's passengers change in silver alone, which shows only in the hourly gold table.
+    unannounced = frame(spark, [correction(2, "2023-06-01", "2023-05-05", passenger_count=4.0)], CORRECTIONS)
+    silver.merge_corrections(lake, correcting.sound_corrections(unannounced, lake.period))
+    bronze = frame(spark, [trip(), trip("2023-02-05", VendorID=None), trip("2023-03-05"), trip("2023-05-05")])
+    may = data_files(lake.silver, "trip_year=2023/trip_month=5")
+
+    found = [(1, True, True), (2, False, True), (3, False, True), (4, False, True), (5, True, False)]
+    assert verdicts(repair.mend(lake, bronze)) == found
+    assert verdicts(repair.check(lake, bronze)) == [(month, True, True) for month in (1, 2, 3, 5)]
+    assert means(lake) == [(1, 30.0), (2, 10.0), (3, 10.0), (5, 10.0)]
+    assert data_files(lake.silver, "trip_year=2023/trip_month=5") == may
+
+
 def test_compaction_merges_and_sorts_the_files_of_fragmented_months_only(spark, lake):
     add(spark, lake, trip("2023-01-20"), trip("2023-02-05"))
     add(spark, lake, trip("2023-01-25"), trip("2023-01-05"))

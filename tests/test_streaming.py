@@ -95,6 +95,16 @@ def test_a_running_stream_updates_gold_after_each_batch(spark, lake, tmp_path):
         query.stop()
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake, tmp_path):
+    for amount in (10.0, 20.0):
+        drop_file(tmp_path, [trip(), trip(total_amount=amount)])
+    stream = datasets.file_stream(spark, str(tmp_path), schemas.BRONZE, batch_bytes=1)
+    query = layers.bronze_to_silver(lake, stream)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert values(lake.silver.read(), "total_amount") == [10.0, 20.0]
+
+
 def test_a_late_trip_joins_two_spells(spark, lake, tmp_path):
     def spells_after(*pickups: str) -> list[tuple]:
         drop_file(tmp_path, map(trip, pickups))

@@ -122,6 +122,26 @@ def test_a_stopped_rewrite_leaves_the_old_table_or_the_new_one(spark, table, mon
     assert stored(after_restart(table)) == (new if was_noted else old)
 
 
+def test_sql_users_neither_see_nor_touch_a_change_that_is_under_way(spark, lake, table, monkeypatch):
+    table.replace(rows(spark, (1, 10)))
+    assert lake.register() == [table.name]
+    stop_at_call(monkeypatch, Table, "_finish")
+    with pytest.raises(SimulatedStop):
+        table.replace_months(rows(spark, (1, 11)), [Month(2023, 1)])
+
+    files = data_files(table)
+    assert lake.register() == []
+    assert data_files(table) == files
+
+
+def test_a_series_of_snapshots_keeps_only_the_latest(spark):
+    series = scratch.SnapshotSeries()
+    first = series.store(spark.range(2))
+    file = StoragePath(spark, first.inputFiles()[0])
+    assert values(series.store(first.selectExpr("id + 1 AS id")), "id") == [1, 2]
+    assert not file.exists()
+
+
 def test_snapshots_lie_in_the_shared_checkpoint_folder(spark):
     with scratch.temporary_snapshot(spark.range(3)) as snapshot:
         file = StoragePath(spark, snapshot.inputFiles()[0])
