@@ -92,10 +92,11 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
     Only those months are read, and stored files are never rewritten. A trip that a correction has
     replaced does not come back.
     """
-    counts = rows_per_month(with_calendar(offered), TRIP_MONTH)
     if not lake.silver.exists():
         lake.silver.append(distinct_trips(offered))
-    elif counts:
+        return lake.silver.months()
+    counts = rows_per_month(with_calendar(offered), TRIP_MONTH)
+    if counts:
         stored = lake.silver.read().where(in_months(TRIP_MONTH, counts))
         new = new_rows(offered, _comparable(stored, offered, _strays(lake.silver, counts)))
         if "correction_id" in stored.columns:

@@ -131,14 +131,12 @@ def reporting_gaps(bronze: DataFrame, period: Period, min_gap: str = "2 hours")
     )
 
 
-def volume_alerts(
-    bronze: DataFrame, period: Period, min_change: float = 0.25, deviations: float = 4.0
-) -> DataFrame:
+def volume_alerts(bronze: DataFrame, period: Period, deviations: float = 5.0) -> DataFrame:
     """The days on which a vendor reported far fewer or more rows than its median for that weekday.
 
     A gap in the pickups shows only that everything is missing; this also finds days that were
-    loaded in part or twice. A day must be off by the share ``min_change``, and by ``deviations``
-    times the square root of the median, which is how much a count varies by chance.
+    loaded in part or twice. A day must be off by ``deviations`` times what is ordinary: the vendor's
+    median miss over all days, or the square root of the usual count if chance alone explains more.
     """
     # A vendor's map has one entry per day of the period at most.
     per_vendor = (
@@ -151,13 +149,15 @@ def volume_alerts(
     dates = F.sequence(F.lit(period.start.date()), F.lit(period.end.date()))
     same_weekday = Window.partitionBy("VendorID", F.weekday("trip_date"))
     usual = F.col("usual_trips")
-    margin = F.greatest(min_change * usual, deviations * F.sqrt(F.greatest(usual, F.lit(1))))
+    miss = F.abs(F.col("trips") - usual)
+    ordinary = F.greatest(F.percentile(miss, 0.5).over(Window.partitionBy("VendorID")), F.sqrt(usual + 1))
     return (
         per_vendor.withColumn("trip_date", F.explode(dates))
         .where(period.contains("trip_date"))
         .selectExpr("VendorID", "trip_date", "coalesce(per_day[trip_date], 0) AS trips")
         .withColumn("usual_trips", F.percentile("trips", 0.5).over(same_weekday))
-        .where(F.abs(F.col("trips") - usual) > margin)
+        .withColumn("tolerance", deviations * ordinary)
+        .where(miss > F.col("tolerance"))
         .selectExpr("*", "if(trips < usual_trips, 'shortfall', 'surplus') AS kind")
     )
 

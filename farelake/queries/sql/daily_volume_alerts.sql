@@ -8,8 +8,12 @@ WITH days AS (
           SELECT VendorID, DATE '2023-01-01' + CAST(unnest(range(151)) AS INTEGER), 0
           FROM (SELECT DISTINCT VendorID FROM days))
     GROUP BY ALL
+), compared AS (
+    SELECT *, median(trips) OVER (PARTITION BY VendorID, isodow(trip_date)) AS usual_trips FROM counts
 )
-SELECT *, median(trips) OVER (PARTITION BY VendorID, isodow(trip_date)) AS usual_trips,
+SELECT *,
+       5 * greatest(median(abs(trips - usual_trips)) OVER (PARTITION BY VendorID), sqrt(usual_trips + 1))
+           AS tolerance,
        if(trips < usual_trips, 'shortfall', 'surplus') AS kind
-FROM counts
-QUALIFY abs(trips - usual_trips) > greatest(usual_trips / 4, 4 * sqrt(greatest(usual_trips, 1)))
+FROM compared
+QUALIFY abs(trips - usual_trips) > tolerance

@@ -23,8 +23,8 @@ def new_folder(spark: SparkSession) -> WorkFolder:
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the stored result, which stays for later actions."""
-    return _store(rows, new_folder(rows.sparkSession))
+    """Compute ``rows`` once and return the stored result, which stays until the application ends."""
+    return SnapshotSeries().store(rows)
 
 
 @contextmanager
@@ -47,6 +47,7 @@ class SnapshotSeries:
         """Store the next version, which may be computed from the one that it displaces."""
         folder = new_folder(rows.sparkSession)
         stored = _store(rows, folder)
+        folder.remove_on_exit()
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder

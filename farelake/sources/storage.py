@@ -107,6 +107,11 @@ class WorkFolder(StoragePath):
         files, path = self._open()
         files.delete(path, True)
 
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        files, path = self._open()
+        files.deleteOnExit(path)
+
 
 class Ledger:
     """A JSON record that outlives the process and is never seen half written.
@@ -123,7 +128,8 @@ class Ledger:
         name = self._versions.last_name()
         return json.loads((self._versions / name).read_text()) if name else None
 
-    def record(self, entry: dict[str, Any]) -> None:
+    def record(self, entry: dict[str, Any] | None) -> None:
+        """Make ``entry`` the latest version. None withdraws the record, as if it had none."""
         last = self._versions.last_name()
         number = int(last.removesuffix(".json")) + 1 if last else 0
         self._draft.write_text(json.dumps(entry))

@@ -106,6 +106,14 @@ class Table:
         self._register(state.columns)
         return True
 
+    def months(self) -> list[Month]:
+        """The months that have files, found without reading any."""
+        return sorted(
+            Month(int(year.partition("=")[2]), int(month.partition("=")[2]))
+            for year in self.folder.data_names()
+            for month in (self.folder / year).data_names()
+        )
+
     def month_bytes(self, month: Month) -> int:
         """The size of a month's files."""
         return (self.folder / self._subfolder(month)).size()
@@ -127,6 +135,8 @@ class Table:
             self._ledger.record(asdict(state))
             return
         staged = self._stage(rows)
+        # Spark clears the folder file by file. What a stop leaves of it must not pass for a table.
+        self._ledger.record(None)
         self._overwrite(self.spark.read.schema(state.columns).parquet(str(staged)).limit(0).to(state.columns))
         self._commit(state, staged)
 

@@ -71,13 +71,14 @@ def _mark(batch: StreamBatch) -> str:
 
 def _remember(table: Table, rows: DataFrame, batch: StreamBatch) -> list[Month]:
     """Store those of a batch's ``rows`` that the table lacks, and return the months of them all."""
+    mark = F.lit(_mark(batch))
+    if not table.exists():
+        table.append(rows.distinct().withColumn("batch", mark), batch)
+        return table.months()
     counts = rows_per_month(rows, TRIP_MONTH)
-    if table.exists():
-        stored = table.read().where(in_months(TRIP_MONTH, counts))
-        unseen = new_rows(rows, possible_matches(stored, rows, sum(counts.values())))
-    else:
-        unseen = rows.distinct()
-    table.append(unseen.withColumn("batch", F.lit(_mark(batch))), batch)
+    stored = table.read().where(in_months(TRIP_MONTH, counts))
+    unseen = new_rows(rows, possible_matches(stored, rows, sum(counts.values())))
+    table.append(unseen.withColumn("batch", mark), batch)
     return list(counts)
 
 

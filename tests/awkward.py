@@ -39,6 +39,7 @@ _ANCHORS = [
 ]
 _OFFSETS = [0, 0, 0.000001, 2.5, 4.999999, 5, 5.000001, 10, 15, 600, 600.000001, 3600, 7200, 14401]
 _DURATIONS = [-1, 0, 0.000001, 59.9, 60, 600, 600, 603, 605, 611, 3600, 10800.5, 86400, 4e6]
+_ODD_PASSENGERS = [None, 0.0, 0.99, -1.0, NAN, INF, 2.0**31, 2.0**31 - 0.5]
 _TEXT_NUMBERS = [
     *(None, "", "  ", "1", " 2 ", "+3", "-0.5", "1.9", "007", "5.", ".5", "1e3", "NaN", "1,5", "3\n"),
     *("\t4", "３", "2147483647.9", "2147483648", "-2147483648.5", "0." + "9" * 30, "1" + "0" * 300),
@@ -70,6 +71,10 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
         _correction(rng, number, hot if number % 3 == 0 else rng.choice(targets))
         for number in rng.sample(range(10_000), 450)
     ]
+
+    def attempts() -> list[dict]:
+        return [_attempt(rng, number) for number in rng.sample(range(999), 150)]
+
     return {
         "bronze_trips": arrow(bronze, schemas.BRONZE),
         "landing_wide": arrow(delivery([1, 2, 12], 150), DELIVERY),
@@ -78,7 +83,7 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
         "landing_reissue": _narrow(delivery([3, 8], 150)),
         "landing_text": _text(rng),
         "trip_corrections": arrow(corrections + corrections[:40], schemas.CORRECTIONS),
-        "fetch_attempts": arrow((_attempt(rng, n) for n in rng.sample(range(999), 150)), schemas.FETCH_ATTEMPTS),
+        "fetch_attempts": arrow(attempts(), schemas.FETCH_ATTEMPTS),
         "taxi_zones": arrow(
             (
                 {"location_id": zone, "district": district, "zone_name": name}
@@ -97,7 +102,8 @@ def write(folder: Path, tables_by_name: dict[str, pa.Table]) -> str:
 
 def _origin(rng: random.Random, month: int) -> dict:
     path = rng.choice(["a", "A", "b ", "c=d", "é"]) + f"/{month}"
-    loaded = at("2023-02-14 23:59:59") + timedelta(days=rng.choice([0, 28, 29, 120]), seconds=rng.randrange(2))
+    delay = timedelta(days=rng.choice([0, 28, 29, 120]), seconds=rng.randrange(2))
+    loaded = at("2023-02-14 23:59:59") + delay
     return {
         **{"_source_file": path, "_ingestion_timestamp": loaded, "_year": 2023, "_month": month},
         **{"file_path": rng.choice([path, path + "+"]), "file_year": 2023, "file_month": month},
@@ -115,7 +121,7 @@ def _trip(rng: random.Random, month: int, anchor: datetime | None = None) -> dic
         "VendorID": mostly([1, 2], [None, 2**31, -(2**31)]),
         PICKUP: mostly([pickup], [pickup, None]),
         DROPOFF: mostly([dropoff], [dropoff, None]),
-        "passenger_count": mostly([1.0, 1.9, 2.0, 4.0, 6.0], [None, 0.0, 0.99, -1.0, NAN, INF, 2.0**31, 2.0**31 - 0.5]),
+        "passenger_count": mostly([1.0, 1.9, 2.0, 4.0, 6.0], _ODD_PASSENGERS),
         "trip_distance": mostly([0.5, 2.0, 9.0], [None, 0.0, -1.0, NAN, INF, 9e4]),
         "RatecodeID": mostly([1.0, 2.0], [None, 99.0]),
         "store_and_fwd_flag": mostly(["N"], [None, "", "n", "N "]),
@@ -157,8 +163,8 @@ def _text(rng: random.Random, count: int = 300) -> pa.Table:
     names = ["vendorid", "passenger_count", "total_amount", "ratecodeid", "airport_fee"]
     columns = {name: rng.choices(_TEXT_NUMBERS, k=count) for name in names}
     columns |= {name: rng.choices(_TEXT_TIMES, k=count) for name in (PICKUP, DROPOFF)}
-    months = {"file_year": pa.array([2023] * count, pa.int32()), "file_month": pa.array([1] * count, pa.int32())}
-    return pa.table({**columns, "file_path": ["text"] * count, **months})
+    years, months = (pa.array([value] * count, pa.int32()) for value in (2023, 1))
+    return pa.table({**columns, "file_path": ["text"] * count, "file_year": years, "file_month": months})
 
 
 def _correction(rng: random.Random, number: int, target: dict) -> dict:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelake import Month, schemas
 from farelake.operators.conform import MissingColumnError
@@ -83,6 +84,12 @@ def test_landed_files_keep_their_layout_and_complete_months_are_left_alone(spark
     assert sorted(local(lake.landing.root).rglob("*.parquet")) == stored
 
 
+def test_zoned_times_are_still_zoned_in_the_landed_file(spark, lake):
+    landing.fill(lake, [frame(spark, [trip()], DELIVERY).withColumn(PICKUP, F.col(PICKUP).cast("timestamp"))])
+    (file,) = local(lake.landing.root).rglob("*.parquet")
+    assert pq.read_schema(file).field(PICKUP).type == pa.timestamp("us", "UTC")
+
+
 def test_a_half_written_month_is_landed_again(spark, lake, monkeypatch):
     deliveries = [frame(spark, [trip(VendorID=vendor)], DELIVERY) for vendor in (1, 2)]
     stop_at_call(monkeypatch, LandingZone, "write", 3)
@@ -123,7 +130,8 @@ def test_a_stream_of_the_landing_zone_loads_each_new_file_once(lake):
 
     land(lake, JANUARY, "wide-1", airport_fee=[1.25])
     assert load() == [(1, 1.25)]
-    land(lake, FEBRUARY, "narrow-1", VendorID=pa.array([2], pa.int32()), passenger_count=[3], Airport_fee=[2.5])
+    vendor = pa.array([2], pa.int32())
+    land(lake, FEBRUARY, "narrow-1", VendorID=vendor, passenger_count=[3], Airport_fee=[2.5])
     assert load() == load() == [(1, 1.25), (2, 2.5)]
 
 
@@ -169,7 +177,8 @@ def test_a_load_that_stops_between_two_months_loads_no_file_twice_or_in_part(spa
 
 
 def test_the_drift_report_tells_every_kind_of_difference(spark, awkward_dir):
-    report = {tuple(row[:2]): tuple(row[2:]) for row in checks.schema_drift_report(spark, awkward_dir).collect()}
+    rows = checks.schema_drift_report(spark, awkward_dir).collect()
+    report = {tuple(row[:2]): tuple(row[2:]) for row in rows}
     assert report["landing_wide", "vendorid"][:4] == ("VendorID", "BIGINT", "BIGINT", "same")
     assert report["landing_narrow", "airport_fee"][:4] == ("Airport_fee", "DOUBLE", "DOUBLE", "respelled")
     assert report["landing_text", "vendorid"][:4] == ("vendorid", "STRING", "BIGINT", "retyped")

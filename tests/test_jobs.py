@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake import Month
-from farelake.operators import corrections as correcting
 from farelake.operators import joins
 from farelake.operators.cleaning import passing
+from farelake.operators.corrections import sound_corrections
 from farelake.plans import gates, gold, landing, pipeline, reissue, repair, silver
 from farelake.queries import layers, maintenance
 from farelake.schemas import CORRECTIONS, PICKUP, REQUIRED
@@ -94,7 +94,8 @@ def test_the_same_trips_are_inserted_however_much_may_be_broadcast(spark, lake,
 
 
 def test_corrections_replace_all_rows_of_a_key_and_the_newest_stays(spark, lake):
-    build_layers(spark, lake, [trip(VendorID=None), trip(VendorID=None, total_amount=11.0), trip("2023-02-05")])
+    same_key = [trip(VendorID=None), trip(VendorID=None, total_amount=11.0)]
+    build_layers(spark, lake, [*same_key, trip("2023-02-05")])
     february = data_files(lake.silver, "trip_year=2023/trip_month=2")
     first = [
         correction(2, "2023-03-02", VendorID=None, total_amount=30.0),
@@ -159,10 +160,11 @@ def test_the_check_tells_which_layer_drifted_and_mending_rewrites_only_that(spar
         return values(findings, "trip_month", "silver_current", "gold_current")
 
     build_layers(spark, lake, [trip(), trip("2023-02-05"), trip("2023-04-05"), trip("2023-05-05")])
-    pipeline.apply_corrections(lake, frame(spark, [correction(1, "2023-06-01", total_amount=30.0)], CORRECTIONS))
+    announced = frame(spark, [correction(1, "2023-06-01", total_amount=30.0)], CORRECTIONS)
+    pipeline.apply_corrections(lake, announced)
     # May's passengers change in silver alone, which shows only in the hourly gold table.
     unannounced = frame(spark, [correction(2, "2023-06-01", "2023-05-05", passenger_count=4.0)], CORRECTIONS)
-    silver.merge_corrections(lake, correcting.sound_corrections(unannounced, lake.period))
+    silver.merge_corrections(lake, sound_corrections(unannounced, lake.period))
     bronze = frame(spark, [trip(), trip("2023-02-05", VendorID=None), trip("2023-03-05"), trip("2023-05-05")])
     may = data_files(lake.silver, "trip_year=2023/trip_month=5")
 
@@ -220,6 +222,7 @@ def test_the_catalog_describes_every_column_of_silver_and_gold(spark, awkward_di
     assert len(columns) == 15 and all(column.column_comment.strip() for column in columns)
     partitions = [(column.table_role, column.column_name) for column in columns if column.is_partition]
     assert partitions == [("silver", "trip_year"), ("silver", "trip_month")]
-    for role, source in {"silver": "silver", "gold_month": "monthly_gold", "gold_hour": "hourly_gold"}.items():
+    sources = {"silver": "silver", "gold_month": "monthly_gold", "gold_hour": "hourly_gold"}
+    for role, source in sources.items():
         expected = len(compare.expected_frame(awkward_dir, f"FROM {source}"))
         assert {column.table_rows for column in columns if column.table_role == role} == {expected}

@@ -59,6 +59,18 @@ def test_a_replacement_that_fails_leaves_the_old_version(spark, table):
     assert stored(table) == stored(after_restart(table)) == [(1, 10)]
 
 
+def test_a_replacement_that_stops_while_clearing_leaves_no_table_until_repeated(spark, table, monkeypatch):
+    table.replace(rows(spark, (1, 10)))
+    stop_at_call(monkeypatch, Table, "_overwrite")
+    with pytest.raises(SimulatedStop):
+        table.replace(rows(spark, (2, 20)))
+    assert not table.exists()
+
+    table.replace(rows(spark, (2, 20), (10, 100)))
+    assert stored(table) == [(2, 20), (10, 100)]
+    assert table.months() == [Month(2023, 2), Month(2023, 10)]
+
+
 def test_another_process_finds_the_table_with_its_partitions_and_comments(spark, table):
     table.replace(rows(spark, (1, 10), (2, 20)))
     assert stored(after_restart(table)) == [(1, 10), (2, 20)]
