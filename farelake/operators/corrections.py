@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import finite
 from farelake.operators.cleaning import passing, with_calendar
-from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.joins import join_null_safe, join_spread
 from farelake.operators.ordered import in_sequence
 from farelake.period import Period
 from farelake.schemas import REQUIRED, SILVER, TRIP_KEY, TRIP_MONTH
@@ -49,17 +49,19 @@ def superseding(corrections: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def upsert(silver: DataFrame, updates: DataFrame) -> DataFrame:
-    """Silver in which each update, one per trip key, stands in for all rows of its key."""
-    untouched = join_null_safe(silver, updates.select(*TRIP_KEY), TRIP_KEY, "left_anti")
+def upsert(silver: DataFrame, updates: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+    """Silver in which each stored update, one per trip key, stands in for all rows of its key.
+
+    For a silver that is still to be computed, a stored version ``like`` it tells the hot keys.
+    """
+    untouched = join_spread(silver, updates.select(*TRIP_KEY), TRIP_KEY, "left_anti", like=like)
     return untouched.unionByName(updates, allowMissingColumns=True)
 
 
 def impact(silver: DataFrame, corrections: DataFrame, period: Period) -> DataFrame:
     """A dry run of the merge: each month's trips and mean finite amount before it and after it."""
     updates = snapshot(superseding(sound_corrections(corrections, period), silver))
-    keys = broadcast_if_small(updates.selectExpr(*TRIP_KEY, "true AS replaced"))
-    stored = join_null_safe(silver, keys, TRIP_KEY, "left")
+    stored = join_spread(silver, updates.selectExpr(*TRIP_KEY, "true AS replaced"), TRIP_KEY, "left")
     rows = stored.selectExpr(*TRIP_MONTH, "total_amount", "true AS before", "replaced IS NULL AS after")
     rows = rows.union(updates.selectExpr(*TRIP_MONTH, "total_amount", "false", "true"))
     before, after = F.col("before"), F.col("after")

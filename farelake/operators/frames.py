@@ -22,6 +22,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame of no rows with the columns of ``schema`` and their comments."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema)
+    return spark.range(0).select(*nulls)
+
+
 def calendar(spark: SparkSession, period: Period, width: int) -> DataFrame:
     """One row per hour, day or other ``width`` from the period's start to its end.
 

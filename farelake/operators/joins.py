@@ -1,7 +1,8 @@
 """Joins and set differences on keys that may be null or hot.
 
-A side is broadcast only after its rows were counted. Beyond the limit the join shuffles, and
-adaptive execution splits the partitions of hot keys.
+A side is broadcast only after its rows were counted. Beyond the limit the join shuffles, and hot
+keys are kept out of the shuffle or spread over it. Adaptive execution alone can miss them: it looks
+at bytes, and rows that share a key compress to very few.
 """
 
 from __future__ import annotations
@@ -11,7 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.sources.scratch import snapshot
+
 MAX_BROADCAST_ROWS = 500_000
+# A group of up to this many rows is no burden for the task that receives it.
+MAX_COLD_ROWS = 100_000
+# Hot keys are sought in a sample that holds this many rows of a group of that size.
+_SAMPLED_ROWS = 50
+# Beyond the hottest keys, each has less than a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+_MAX_SALTS = 10_000
 
 
 def fits_broadcast(rows: int) -> bool:
@@ -33,6 +43,57 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
+def join_spread(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, like: DataFrame | None = None
+) -> DataFrame:
+    """:func:`join_null_safe` of distinct rows, of which one key may hold any share, and stored ones.
+
+    If ``right`` is too large to broadcast, the rows of each hot key are dealt out over several
+    salts, and its rows in ``right`` are repeated for each salt. The hot keys are sought in ``left``
+    or, if that is costly to compute twice, in a frame ``like`` it. They never change the result.
+    """
+    if fits_broadcast(right.count()):
+        return join_null_safe(left, F.broadcast(right), keys, how)
+
+    hot = F.broadcast(snapshot(_hot_keys(left if like is None else like, keys)))
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*left.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt, repeated = (
+        join_null_safe(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((left, own_salt), (right, every_salt))
+    )
+    return join_null_safe(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and how many ``_salts`` each of them needs."""
+    fraction = min(_SAMPLED_ROWS / MAX_COLD_ROWS, 1.0)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    salts = F.least(F.ceil(F.col("count") / (fraction * MAX_COLD_ROWS)), F.lit(_MAX_SALTS))
+    hot = counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
+    return hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
+
+
+def rows_of_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The ``rows`` that belong to one of some stored ``groups``, whose column ``size`` counts them.
+
+    If the groups are too many to broadcast, only the hot ones are, so that their rows stay in the
+    tasks that read them. A hot group has so large a share of the rows that all of them must fit.
+    """
+    count, total, largest = groups.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    if fits_broadcast(count):
+        return join_null_safe(rows, F.broadcast(groups.select(*keys)), keys, "left_semi")
+
+    cold_rows = max(total // (MAX_BROADCAST_ROWS + 1), MAX_COLD_ROWS)
+    cold = groups.where(F.col(size) <= cold_rows).select(*keys)
+    if largest <= cold_rows:
+        return join_null_safe(rows, cold, keys, "left_semi")
+    hot = F.broadcast(groups.where(F.col(size) > cold_rows).select(*keys))
+    of_hot, others = (join_null_safe(rows, hot, keys, how) for how in ("left_semi", "left_anti"))
+    return of_hot.union(join_null_safe(others, cold, keys, "left_semi"))
+
+
 def possible_matches(stored: DataFrame, offered: DataFrame, offered_rows: int) -> DataFrame:
     """The ``stored`` rows among which copies of the ``offered`` ones must be sought.
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.quoting import quoted
 from farelake.operators.conform import as_bronze
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.frames import empty_frame
+from farelake.operators.joins import rows_of_groups
 from farelake.period import Month, months_of, rows_per_month
 from farelake.schemas import AUDIT, DELIVERY_MONTH, EXTENDED_SOURCE, FILE_MONTH
 from farelake.sources.lakehouse import Lakehouse
@@ -30,7 +30,7 @@ def load(lake: Lakehouse, loaded_at: datetime | None = None) -> dict[Month, int]
     if deliveries:
         rows = as_bronze(deliveries, EXTENDED_SOURCE, loaded_at)
     else:
-        rows = lake.spark.createDataFrame([], StructType([*EXTENDED_SOURCE, *AUDIT]))
+        rows = empty_frame(lake.spark, StructType([*EXTENDED_SOURCE, *AUDIT]))
     lake.bronze.replace(rows)
 
     counts = rows_per_month(lake.bronze.read(), FILE_MONTH)
@@ -63,10 +63,9 @@ def load_new_files(
         lake.bronze.append(rows)
         return
     known = lake.bronze.read().select("_source_file").distinct()
-    new_files = rows.select("_source_file").distinct().join(known, "_source_file", "left_anti")
+    new_files = rows.groupBy("_source_file").count().join(known, "_source_file", "left_anti")
     with temporary_snapshot(new_files) as files:
-        new = rows.join(broadcast_if_small(files), "_source_file", "left_semi")
-        lake.bronze.append(new.select(*map(quoted, rows.columns)))
+        lake.bronze.append(rows_of_groups(rows, files, ["_source_file"], "count"))
 
 
 def overwrite_months(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.concurrency import together
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import fits_broadcast, rows_of_groups
 from farelake.plans import silver
 from farelake.quality import files, violations
 from farelake.schemas import FILE_MONTH
@@ -44,6 +45,10 @@ def publish_with_quarantine(lake: Lakehouse, bronze: DataFrame) -> Table:
 def publish_from_sound_files(lake: Lakehouse, bronze: DataFrame) -> Table:
     """Store a verdict per file, publish silver without the held files, and return the verdicts."""
     verdicts = lake.publish("bronze", "file_verdicts", files.verdicts(bronze, lake.period))
-    held = broadcast_if_small(verdicts.read().where("held").select("_source_file"))
-    silver.publish(lake, bronze.join(held, "_source_file", "left_anti"))
+    held = verdicts.read().where("held").select("_source_file")
+    if fits_broadcast(held.count()):
+        sound = bronze.join(F.broadcast(held), "_source_file", "left_anti")
+    else:
+        sound = rows_of_groups(bronze, verdicts.read().where("NOT held"), ["_source_file"], "file_rows")
+    silver.publish(lake, sound)
     return verdicts

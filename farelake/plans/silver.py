@@ -16,7 +16,7 @@ from farelake.functions import rules
 from farelake.operators import corrections
 from farelake.operators.cleaning import clean, clean_all_columns, distinct_trips, passing, with_calendar
 from farelake.operators.frames import stack
-from farelake.operators.joins import fits_broadcast, join_null_safe, new_rows, possible_matches
+from farelake.operators.joins import fits_broadcast, join_spread, new_rows, possible_matches
 from farelake.period import Month, in_months, months_of, rows_per_month
 from farelake.schemas import REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS, Lakehouse
@@ -101,7 +101,7 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
         new = new_rows(offered, _comparable(stored, offered, _strays(lake.silver, counts)))
         if "correction_id" in stored.columns:
             corrected = stored.where("correction_id IS NOT NULL").select(*TRIP_KEY)
-            new = join_null_safe(new, corrected, TRIP_KEY, "left_anti")
+            new = join_spread(new, corrected, TRIP_KEY, "left_anti", like=offered)
         lake.silver.append(with_calendar(new))
     return list(counts)
 
@@ -150,7 +150,7 @@ def rebuilt(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> Da
     trips = clean(bronze.where(rules.picked_up_in(months)), lake.period)
     stored = lake.silver.read().where(in_months(TRIP_MONTH, months))
     if "correction_id" in stored.columns:
-        trips = corrections.upsert(trips, stored.where("correction_id IS NOT NULL"))
+        trips = corrections.upsert(trips, stored.where("correction_id IS NOT NULL"), like=stored)
     return trips
 
 

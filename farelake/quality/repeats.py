@@ -9,7 +9,7 @@ from farelake.functions.numbers import is_finite
 from farelake.functions.times import MINUTE, SECOND, from_micros, micros, slot
 from farelake.operators.cleaning import typed
 from farelake.operators.components import connected_components
-from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.joins import rows_of_groups
 from farelake.schemas import DROPOFF, LOADED_AT, PICKUP, REQUIRED, ROUTE, SOURCE, TRIP_KEY
 from farelake.sources.scratch import snapshot
 
@@ -27,10 +27,10 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     run on their few rows only.
     """
     others = [name for name in SOURCE.names if name not in REQUIRED.names]
-    repeated = typed(bronze).groupBy(*REQUIRED.names).count().where("count > 1").drop("count")
+    repeated = typed(bronze).groupBy(*REQUIRED.names).count().where("count > 1")
     rows = typed(bronze, "_source_file", LOADED_AT, F.struct(*others).alias("variant"))
     return (
-        join_null_safe(rows, broadcast_if_small(snapshot(repeated)), REQUIRED.names, "left_semi")
+        rows_of_groups(rows, snapshot(repeated), REQUIRED.names, "count")
         .groupBy(*REQUIRED.names)
         .agg(
             F.count("*").alias("copies"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from farelake.functions.quoting import quoted, text_literal
+from farelake.operators.frames import empty_frame
 from farelake.period import Month, in_months
 from farelake.schemas import with_comments
 from farelake.sources.storage import Ledger, StoragePath, WorkFolder
@@ -137,7 +138,7 @@ class Table:
         staged = self._stage(rows)
         # Spark clears the folder file by file. What a stop leaves of it must not pass for a table.
         self._ledger.record(None)
-        self._overwrite(self.spark.read.schema(state.columns).parquet(str(staged)).limit(0).to(state.columns))
+        self._overwrite(empty_frame(self.spark, state.columns))
         self._commit(state, staged)
 
     def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:

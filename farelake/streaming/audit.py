@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.concurrency import together
 from farelake.operators.corrections import VERSION
 from farelake.operators.frames import stack
-from farelake.operators.joins import broadcast_if_small, join_null_safe, new_rows, possible_matches
+from farelake.operators.joins import join_spread, new_rows, possible_matches
 from farelake.period import Month, Period, in_months, rows_per_month
 from farelake.schemas import DROPOFF, PICKUP, TRIP_KEY, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
@@ -86,5 +86,5 @@ def _pairs(records: DataFrame, messages: DataFrame, months: list[Month]) -> Data
     reached = in_months(TRIP_MONTH, months)
     amended = records.where(reached).selectExpr(*TRIP_KEY, "total_amount AS old_amount")
     amending = messages.where(reached).selectExpr(*TRIP_KEY, *VERSION, "total_amount AS new_amount")
-    pairs = join_null_safe(amended, broadcast_if_small(amending), TRIP_KEY, "inner")
+    pairs = join_spread(amended, amending, TRIP_KEY, "inner")
     return pairs.select("correction_id", *TRIP_KEY, "issued_at", "old_amount", "new_amount")

@@ -198,7 +198,10 @@ def test_compaction_keeps_every_trip(spark, awkward_dir):
     assert set(values(months, "files_after")) == {1}
 
 
-def test_a_file_is_held_back_only_above_a_fifth_of_bad_rows(spark, lake):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_a_file_is_held_back_only_above_a_fifth_of_bad_rows(spark, lake, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+
     def file(name: str, vendor: int, good_rows: int) -> list[dict]:
         good = [trip(file=name, VendorID=vendor, minutes=n) for n in range(good_rows)]
         return [*good, trip(file=name, total_amount=None)]

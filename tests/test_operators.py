@@ -70,6 +70,36 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, monkeypat
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(4, 1), (3, 2), (0, 0)], ids=["all", "hot", "none"])
+def test_groups_keep_their_rows_whichever_are_broadcast(spark, configure, monkeypatch, limit, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "MAX_COLD_ROWS", 1)
+    sizes = {None: 50, 1: 3, 2: 2, 3: 1}
+    wanted = [(key, n) for key, size in sizes.items() for n in range(size)]
+    rows = small_frame(spark, [*wanted, (9, 0)], "key INT, n INT")
+    groups = small_frame(spark, sizes.items(), "key INT, size INT")
+
+    found = joins.rows_of_groups(rows, groups, ["key"], "size")
+    assert compare.plan_of(found).count(") BroadcastHashJoin") == broadcasts
+    assert values(found, "key", "n") == wanted
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_spreading_hot_keys_over_tasks_does_not_change_a_join(spark, configure, monkeypatch, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_COLD_ROWS", 20)
+    sizes = {None: 1000, 1: 1000, 2: 3, 3: 1}
+    left = small_frame(spark, [(key, n) for key in sizes for n in range(sizes[key])], "key INT, n INT")
+    right = small_frame(spark, [(None, "a"), (None, "b"), (2, "c"), (4, "d")], "key INT, tag STRING")
+
+    spread, plain = (join(left, right, ["key"], how) for join in (joins.join_spread, joins.join_null_safe))
+    compare.assert_same_table(spread.toArrow(), plain.toArrow())
+    per_task = values(spread.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_order_statistics_are_exact_with_ties_nulls_and_extreme_values(spark):
     rng = random.Random(1)
     amounts = {
