@@ -13,7 +13,7 @@ from farelake import queries
 from farelake.period import DEFAULT_PERIOD, Month, Period
 from farelake.plans import bronze, fetch, landing, pipeline, reissue, repair, silver
 from farelake.quality import files
-from farelake.schemas import CORRECTIONS
+from farelake.schemas import CORRECTIONS, TRIP_MONTH
 from farelake.session import create_session
 from farelake.sources.lakehouse import Lakehouse
 
@@ -71,7 +71,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare silver and gold with a full rebuild from bronze, month by month."""
     lake = _lake(spark, args)
     job = repair.mend if args.mend else repair.check
-    return job(lake, lake.bronze.read())
+    return job(lake, lake.bronze.read()).orderBy(*TRIP_MONTH)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
