@@ -12,9 +12,10 @@ bucket may hold any share of the corpus, so its pairs are never listed as such:
    they are linked. That settles a family of near copies with one comparison for each.
 3. In buckets that still hold several groups, the shingles that only one group has are counted.
    They bound a text's similarity to all others, which rules out texts that merely share a passage.
-4. The pairs between groups that this bound cannot rule out are compared, however many they are.
+   A bitmap of the other shingles' parities bounds it for each pair (Sandes et al., 2020).
+4. The pairs between groups that these bounds cannot rule out are compared, however many they are.
 
-Steps 2 and 3 only save work: the components are those of all linked pairs that share a bucket.
+The bounds are proofs, so steps 2 and 3 only save work: no link between bucket mates is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from farelake.operators.components import connected_components
 from farelake.operators.joins import broadcast_if_small
 from farelake.sources.scratch import snapshot
 
+# The columns that hold a text's bitmap, 64 bits each.
+_BITMAP = [f"bits_{word}" for word in range(16)]
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -55,8 +59,13 @@ class Banding:
         return (1 - same) ** (self.collections - 1) * (1 - same + self.collections * same)
 
     def links(self, overlap: Column, union: Column) -> Column:
+        """Whether two sets with this overlap and union are similar enough."""
         return 100 * overlap >= self.percent * union
 
+    def links_sets(self, overlap: Column, sizes: Column) -> Column:
+        """:meth:`links`, given the sum of the two sets' sizes."""
+        return (100 + self.percent) * overlap >= self.percent * sizes
+
 
 def components(
     documents: DataFrame, banding: Banding = Banding(), *, id_col: str = "doc_id", text_col: str = "text"
@@ -160,7 +169,11 @@ def _group_around_pivots(colliding: DataFrame, sets: DataFrame, banding: Banding
 
 
 def _undecided(grouped: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """The texts that may have a link into another group, with their ``shared`` and ``private`` shingles."""
+    """The texts that may have a link into another group.
+
+    Each has the number of its shingles that are ``private`` to its group, and the number and the
+    bitmap of those that are ``shared``.
+    """
 
     def of_several_groups(rows: DataFrame, key: str) -> DataFrame:
         ends = {"low": F.min("group"), "high": F.max("group")}
@@ -168,38 +181,38 @@ def _undecided(grouped: DataFrame, sets: DataFrame, banding: Banding) -> DataFra
 
     contested = snapshot(of_several_groups(_in_buckets(grouped), "bucket").select("doc", "group").distinct())
     held = sets.join(contested, "doc").select(
-        "doc", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "doc", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    bitmap = (
+        F.expr(f"bit_xor(if(pmod(shingle >> 6, {len(_BITMAP)}) = {word}, 1L << int(shingle & 63), 0)) AS {name}")
+        for word, name in enumerate(_BITMAP)
     )
-    counts = of_several_groups(held, "shingle").groupBy("doc", "size").agg(F.count("*").alias("shared"))
-    possible = counts.where(banding.links(F.col("shared"), F.col("size").cast("long")))
-    return grouped.join(possible.selectExpr("doc", "shared", "size - shared AS private"), "doc")
+    counts = of_several_groups(held, "shingle").groupBy("doc", "size").agg(F.count("*").alias("shared"), *bitmap)
+    possible = counts.where(banding.links(F.col("shared"), F.col("size")))
+    return grouped.join(possible.selectExpr("doc", "shared", "size - shared AS private", *_BITMAP), "doc")
 
 
 def _pairs_between_groups(undecided: DataFrame, banding: Banding) -> DataFrame:
-    """The bucket mates from different groups whose private shingles leave room for a link.
+    """The bucket mates from different groups whose private shingles and bitmaps leave room for a link.
 
-    The group of a bucket's text with the fewest private shingles is its core. Every pair has a
+    The few texts left meet by half key, which covers all tables that the half is part of at once.
+    There, the group of the text with the fewest private shingles is the core. Every pair has a
     text from outside the core, so the members of a large group never meet one another.
     """
-
-    def may_link(shared: Column, others_private: Column) -> Column:
-        return banding.links(shared, shared + F.col("private") + others_private)
-
+    halves = undecided.withColumn("half", F.explode("halves")).drop("halves")
     totals = {"core": F.min(F.struct("private", "group")), "low": F.min("group"), "high": F.max("group")}
-    members = with_totals(_in_buckets(undecided), "bucket", totals, dealt_by="doc", having="low < high")
-    members = snapshot(
-        members.where(may_link(F.col("shared"), F.col("core.private"))).selectExpr(
-            "bucket", "doc", "group", "shared", "private", "group = core.group AS in_core"
-        )
-    )
-    outside = members.where("NOT in_core")
-    fewest = outside.groupBy("bucket").agg(F.min("private").alias("fewest"))
-    members = join_salted(members, fewest, "bucket", dealt_by="doc")
-    others = outside.drop("in_core").toDF("bucket", "other", "other_group", "other_shared", "other_private")
-    pairs = join_salted(members.where(may_link(F.col("shared"), F.col("fewest"))), others, "bucket", dealt_by="doc")
+    members = with_totals(halves, "half", totals, dealt_by="doc", having="low < high")
+    members = members.where(banding.links(F.col("shared"), F.expr("shared + private + core.private")))
+    members = snapshot(members.selectExpr(*halves.columns, "group = core.group AS in_core"))
+
+    described = (f"{name} AS other_{name}" for name in ("group", "shared", "private", *_BITMAP))
+    outside = members.where("NOT in_core").selectExpr("half", "doc AS other", *described)
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
+    most_overlap = F.least("shared", "other_shared", F.shiftright(F.expr("shared + other_shared") - differing, 1))
     return (
-        pairs.where("group != other_group AND (in_core OR doc < other)")
-        .where(may_link(F.least("shared", "other_shared"), F.col("other_private")))
+        join_salted(members, outside, "half", dealt_by="doc")
+        .where("group != other_group AND (in_core OR doc < other)")
+        .where(banding.links_sets(most_overlap, F.expr("shared + private + other_shared + other_private")))
         .select("doc", "other", "group", "other_group")
         .distinct()
     )
@@ -208,9 +221,6 @@ def _pairs_between_groups(undecided: DataFrame, banding: Banding) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     """The stored ``pairs`` (``doc``, ``other``) whose full sets are similar enough."""
     with_other = join_salted(pairs, sets.toDF("other", "other_shingles"), "other", dealt_by="doc")
-    both = with_other.join(sets, "doc").select(
-        *pairs.columns,
-        F.size(F.array_intersect("shingles", "other_shingles")).cast("long").alias("overlap"),
-        (F.size("shingles").cast("long") + F.size("other_shingles")).alias("sizes"),
-    )
-    return both.where((100 + banding.percent) * F.col("overlap") >= banding.percent * F.col("sizes")).select(pairs.columns)
+    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
+    return with_other.join(sets, "doc").where(banding.links_sets(overlap, sizes)).select(pairs.columns)

@@ -41,5 +41,5 @@ def _salts_drawn() -> Column:
 
 
 def _per_salt(groups: DataFrame) -> DataFrame:
-    drawn = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("salts", salt) == 1)
+    drawn = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> bit_get(salts, salt) = 1)")
     return groups.withColumn("salt", F.explode(drawn)).drop("salts")
