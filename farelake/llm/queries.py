@@ -8,11 +8,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import credentials, near_duplicates, packing, toxicity
+from farelake.llm import credentials, extraction, impact, near_duplicates, packing, resharding, toxicity, unigram, vantage
 from farelake.llm.tokens import tokenizer_file
 from farelake.sources import datasets
+from farelake.sources.scratch import new_folder
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+OLD_SHARDS, NEW_SHARDS = 12, 16
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is divisible by 100."""
+    return vantage.nearest_neighbours(*_embeddings_and_queries(spark, data_dir))
+
+
+def top_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest integer inner products of each embedding whose id is divisible by 100."""
+    return impact.top_inner_products(*_embeddings_and_queries(spark, data_dir))
+
+
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place after the table's files, shared by 12 readers, become 16 shards of equal bytes.
+
+    The rewritten files go to the shared scratch folder, and the rows are read back from the new shards.
+    """
+    before = resharding.ShardedCorpus.of_folder(spark, f"{data_dir}/documents.parquet", OLD_SHARDS)
+    folder = new_folder(spark)
+    after = resharding.reshard(before, NEW_SHARDS, str(folder))
+    folder.remove_on_exit()
+    return after.read().select(
+        "doc_id",
+        resharding.row_size("text").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether decoding them restores its text."""
+    model = unigram.UnigramModel.load(tokenizer_file(PIECE_VOCABULARY))
+    encoded = unigram.encode_verified(datasets.read(spark, data_dir, "documents"), model)
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = extraction.extract(datasets.read(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +106,10 @@ def packed(documents: DataFrame) -> DataFrame:
     return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
 
 
+def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    embeddings = datasets.read(spark, data_dir, "embeddings")
+    return embeddings, embeddings.where("vec_id % 100 = 0")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
