@@ -81,7 +81,7 @@ def _splits(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int)
         keys = (cells + leaf * width * _BINS).ravel()
         slopes, curves = (np.bincount(keys, part, 2**level * width * _BINS).reshape(-1, width, _BINS).cumsum(axis=2) for part in weights)
         gains = slopes**2 / (curves + _SHRINKAGE) + (slopes[..., -1:] - slopes) ** 2 / (curves[..., -1:] - curves + _SHRINKAGE)
-        feature, cut = divmod(int(gains.sum(axis=0).argmax()), _BINS)
+        feature, cut = divmod(int(gains.sum(axis=0)[:, :-1].argmax()), _BINS - 1)
         leaf += leaf + (bins[feature] > cut)
         features.append(feature)
         cuts.append(cut)

@@ -140,7 +140,8 @@ def _rewrite(corpus: ShardedCorpus, shares: Sequence[tuple[str, int, int]], fold
     partition = "shard"
     while partition in map(str.lower, table.columns):
         partition += "_"
-    placed.select("own.*", target.alias(partition)).write.partitionBy(partition).parquet(folder)
+    routed = placed.select("own", target.alias(partition))
+    routed.select("own.*", partition).write.partitionBy(partition).parquet(folder)
 
 
 def _position(table: DataFrame) -> tuple[Column, Column]:
