@@ -49,7 +49,9 @@ SIGNALS = {
 
 _SHOWN = (*TRIP_KEY, *ROUTE, "trip_distance", "seconds", "fare_amount", "total_amount")
 
-_MIN_PEERS = 10
+# The norm of all trips counts as much as this many peers, and so stands in where they are few.
+_PRIOR_PEERS = 3
+_FIGURES = ("size", "centre", "spread")
 # Values are learned in steps of 2%, and peers that agree closely still get a spread of 15%.
 _STEP = 0.02
 _MIN_SPREAD = 0.15
@@ -58,9 +60,10 @@ _NORMAL_IQR = 1.349
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
-    """One row per group of enough peers, with the centre and spread of each of its signals.
+    """One row per group of peers, with the size, centre and spread of each of its signals.
 
-    Values are counted in steps before the shuffle, so a group's window holds a histogram.
+    A row whose peers are null describes all trips. Values are counted in steps before the shuffle,
+    so a group's window holds a histogram.
     """
 
     def peer(part: str) -> str:
@@ -74,6 +77,9 @@ def learn_norms(trips: DataFrame) -> DataFrame:
         .where("abs(value) < double('inf') AND peer_a IS NOT NULL AND peer_b IS NOT NULL")
         .groupBy("number", "peer_a", "peer_b", (F.rint(F.col("value") / _STEP) * _STEP).alias("value"))
         .count()
+        .selectExpr("number", "value", "count", "stack(2, peer_a, peer_b, NULL, NULL) AS (peer_a, peer_b)")
+        .groupBy("number", "peer_a", "peer_b", "value")
+        .agg(F.sum("count").alias("count"))
     )
     group = Window.partitionBy("number", "peer_a", "peer_b")
     size = F.sum("count").over(group)
@@ -87,10 +93,9 @@ def learn_norms(trips: DataFrame) -> DataFrame:
     spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
     return (
         histogram.withColumns(described)
-        .where(F.col("size") >= _MIN_PEERS)
         .groupBy("peers", "peer_a", "peer_b")
         .pivot("signal", list(SIGNALS))
-        .agg(middle.alias("centre"), spread.alias("spread"))
+        .agg(F.max("size").alias("size"), middle.alias("centre"), spread.alias("spread"))
     )
 
 
@@ -98,18 +103,27 @@ def score(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Each trip with its ``anomaly_score`` and the ``main_signal`` behind it.
 
     The score is the length of the vector of deviations, each in spreads from its peers' centre, to
-    three decimals. A signal without a value or without enough peers does not count.
+    three decimals. The fewer peers a trip has, the more it is judged by the norm of all trips. A
+    signal without a value does not count.
     """
-    rows = _with_signals(trips)
+    overall = {row.peers: row for row in norms.where("peer_a IS NULL").collect()}
+
+    def shrunk(name: str, figure: str) -> str:
+        of_all = overall.get(SIGNALS[name].peers)
+        prior = of_all and of_all[f"{name}_{figure}"]
+        own, size = f"coalesce({name}_size * {name}_{figure}, 0)", f"coalesce({name}_size, 0)"
+        return "double(NULL)" if prior is None else f"(({own} + {_PRIOR_PEERS * prior}D) / ({size} + {_PRIOR_PEERS}))"
+
+    rows, norms = _with_signals(trips), broadcast_if_small(norms)
     for peers in PEERS:
         names = [name for name, signal in SIGNALS.items() if signal.peers == peers]
         lookup = norms.where(F.col("peers") == peers).selectExpr(
             f"peer_a AS {peers}_a",
             f"peer_b AS {peers}_b",
-            *(f"{name}_{figure}" for name in names for figure in ("centre", "spread")),
+            *(f"{name}_{figure}" for name in names for figure in _FIGURES),
         )
         rows = rows.join(lookup, [f"{peers}_a", f"{peers}_b"], "left")
-    deviations = (f"abs({name} - {name}_centre) / {name}_spread AS {name}" for name in SIGNALS)
+    deviations = (f"abs({name} - {shrunk(name, 'centre')}) / {shrunk(name, 'spread')} AS {name}" for name in SIGNALS)
     counted = (f"if({name} < double('inf'), {name}, 0)" for name in SIGNALS)
     length = f"sqrt({' + '.join(f'pow(deviations[{number}], 2)' for number in range(len(SIGNALS)))})"
     strongest = "int(array_position(deviations, array_max(deviations)))"
@@ -127,11 +141,12 @@ def score(trips: DataFrame, norms: DataFrame) -> DataFrame:
 def rank_trips(lake: Lakehouse, trips: DataFrame) -> DataFrame:
     """Learn and store the norms, then rank all trips from the least plausible (1) on.
 
-    Equal scores share a rank. Ranks come from the count of each score, so no trip is sorted.
+    Equal scores share a rank. Ranks come from the count of each score, so no trip is sorted, and each
+    is scored once.
     """
     norms = lake.publish("gold", "trip_norms", learn_norms(trips)).read()
-    scored = score(trips, broadcast_if_small(norms))
-    counts = snapshot(scored.groupBy("anomaly_score").count())
+    scored = snapshot(score(trips, norms))
+    counts = scored.groupBy("anomaly_score").count()
     ranks = cumulative_counts(counts, [], "anomaly_score", ["count"]).selectExpr(
         "anomaly_score", "count_total - count_upto + 1 AS anomaly_rank"
     )

@@ -21,8 +21,8 @@ _EPOCH_HOUR_OF_WEEK = 3 * 24
 
 # A zone's own count at an hour outweighs the city's pattern once this many trips are expected.
 _PRIOR_TRIPS = 4.0
-# An hour with more than this many times the usual trips is a burst of copies, not a weekly pattern.
-_BURST = 5.0
+# The degrees of freedom of the Student t distribution with which an hour varies from week to week.
+_TAIL_DEGREES = 50
 
 
 def forecast(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
@@ -51,21 +51,14 @@ def weekly_rates(counts: DataFrame, zones: DataFrame, observed_slots: list[int])
 
     The start is the zone's share of the city's weekly pattern. It is corrected by how the zone
     departs from that pattern at this hour on working days or at weekends, the more the busier the
-    zone is, so that quiet zones do not learn noise. A burst counts only as a very busy hour.
+    zone is, so that quiet zones do not learn noise.
     """
     observed = [0] * _WEEK
     for number in observed_slots:
         observed[(number + _EPOCH_HOUR_OF_WEEK) % _WEEK] += 1
     times_observed = F.expr(f"array{tuple(observed)}[hour_of_week]")
 
-    same_hour = Window.partitionBy("location_id", "hour_of_week")
-    usual = F.exp(F.try_divide(F.sum(F.log1p("count")).over(same_hour), times_observed))
-    weekly = (
-        counts.withColumn("hour_of_week", _hour_of_week(F.col("slot")))
-        .withColumn("trips", F.least("count", _BURST * usual))
-        .groupBy("location_id", "hour_of_week")
-        .agg(F.sum("trips").alias("trips"))
-    )
+    weekly = _recurring_trips(counts.withColumn("hour_of_week", _hour_of_week(F.col("slot"))), times_observed)
     cells = _per_zone(zones, range(_WEEK), "hour_of_week").join(
         weekly, ["location_id", "hour_of_week"], "left"
     )
@@ -82,6 +75,28 @@ def weekly_rates(counts: DataFrame, zones: DataFrame, observed_slots: list[int])
     )
 
 
+def _recurring_trips(counts: DataFrame, weeks: Column) -> DataFrame:
+    """Per zone and hour of the week, the ``trips`` that its weekly level explains in so many ``weeks``.
+
+    The level is the mean of the full counts under a heavy-tailed loss, one reweighting step from
+    their geometric mean. A surge that returns every week is learned whatever its size, while one
+    week far off all others, such as a burst of copies, says little about the next.
+    """
+
+    def weight(count: str) -> str:
+        return f"(1 / ({_TAIL_DEGREES} + pow({count} + 1 - typical, 2) / (typical + typical * typical)))"
+
+    keys = ("location_id", "hour_of_week")
+    typical = F.exp(F.try_divide(F.sum(F.log1p("count")).over(Window.partitionBy(*keys)), weeks))
+    total_weight = f"sum({weight('count')}) + (weeks - count(*)) * {weight('0')}"
+    return (
+        counts.withColumns({"typical": typical, "weeks": weeks})
+        .groupBy(*keys, "typical", "weeks")
+        .agg(F.expr(f"weeks * sum(count * {weight('count')}) / ({total_weight}) AS trips"))
+        .select(*keys, "trips")
+    )
+
+
 def rhythm_clusters(
     trips: DataFrame, clusters: int = 4, min_trips: int = 30, attempts: int = 10
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """A regularised linear model over trips, fitted with MLlib and applied as a column expression.
 
-A model's inputs take few values each, so trips that agree in all of them are merged into weighted
-cells. The trips are thus scanned once, and the solver works on a table that stops growing with
-them. A fixed layout of categories needs no pass to discover them and has a place for unseen ones.
+A model's inputs take few values each, so trips that agree in all of them are merged into cells,
+each weighing as much as its trips. The trips are thus scanned once, and the solver works on a table
+that stops growing with them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from itertools import islice
 
 from pyspark.ml import Pipeline
@@ -21,73 +23,86 @@ from pyspark.sql import functions as F
 from farelake.sources.scratch import temporary_snapshot
 from farelake.sources.storage import Ledger, StoragePath
 
-# A cell weighs as much as its trips, up to this share of all trips or this many if that is more.
-# So one record that was loaded a million times cannot bend the fit for all others.
-_MAX_CELL_SHARE = 0.001
-_MAX_CELL_TRIPS = 10.0
+# A fit whose every step is a pass over the cells has converged when one gains less than this share.
+_TOLERANCE = 1e-4
+# A solver that has not converged after this many steps is an error.
+MAX_SOLVER_STEPS = 1000
 
 
-@dataclass(frozen=True)
-class Category:
-    """A SQL expression whose whole-number values each get an effect; ids wrap around at ``size``."""
-
-    expression: str
-    size: int
-
-    @property
-    def levels(self) -> int:
-        """The values and, last, null."""
-        return self.size + 1
-
-    def index(self, name: str) -> Column:
-        level = F.expr(f"int(coalesce(pmod({self.expression}, {self.size}), {self.size}))")
-        return level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": self.levels}})
+class NotConvergedError(RuntimeError):
+    """The solver ran out of steps, so its coefficients are not to be trusted."""
 
 
 @dataclass(frozen=True)
 class Coefficients:
-    """What a model has learned. The range of its labels is null if it had no trips to learn from."""
+    """What a model has learned. The range of its labels is null if it had no trips to learn from.
+
+    Each category has the ``levels`` seen in training and an effect for each of them, followed by
+    that of null. A value that was not seen has no effect, like the average of those that were.
+    """
 
     least: float | None
     greatest: float | None
     intercept: float = 0.0
     slopes: Mapping[str, float] = field(default_factory=dict)
+    levels: Mapping[str, Sequence[int]] = field(default_factory=dict)
     effects: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
+    def level_number(self, name: str) -> str:
+        """SQL for a value's place among the levels, counted from 1 with null last; 0 if it is not there."""
+        levels = f"CAST(array({', '.join(map(str, self.levels[name]))}) AS ARRAY<BIGINT>)"
+        return f"int(coalesce(array_position({levels}, {name}), {len(self.levels[name]) + 1}))"
+
+    def total(self) -> str:
+        """SQL for the sum of the intercept and all terms and effects."""
+        parts = [f"{self.intercept}D"]
+        parts += [f"{slope}D * {_zero_if_null(term)}" for term, slope in self.slopes.items()]
+        for name, effects in self.effects.items():
+            parts.append(f"array(0D, {', '.join(f'{one}D' for one in effects)})[{self.level_number(name)}]")
+        return f"({' + '.join(parts)})"
+
 
 @dataclass(frozen=True)
 class LinearModel:
     """What to learn about a trip, and from what.
 
-    ``label``, the coarse ``numbers`` and the ``categories`` are SQL over a trip. ``terms`` are SQL
-    over the names of those inputs and get a slope each. ``prior_trips`` is the strength of the
-    ridge penalty: the effect of a category seen in that many trips is shrunk by about half. With
-    ``logistic``, the label is 0 or 1 and the prediction is its probability.
+    ``label``, the coarse ``numbers`` and the whole-numbered ``categories`` are SQL over a trip.
+    ``terms`` are SQL over the names of those inputs and get a slope each. ``prior_trips`` is the
+    strength of the ridge penalty: the effect of a category seen in that many trips is shrunk by
+    about half. With ``logistic``, the label is 0 or 1 and the prediction is its probability. With
+    ``huber``, an error beyond that size costs in proportion to its size rather than to its square.
     """
 
     label: str
     numbers: Mapping[str, str]
-    categories: Mapping[str, Category]
+    categories: Mapping[str, str]
     terms: Sequence[str]
     prior_trips: float
     logistic: bool = False
+    huber: float | None = None
 
     def fit(self, trips: DataFrame, store: StoragePath) -> None:
         """Learn from all of ``trips``, and make the result the current version in ``store``."""
+        # The other losses depend on a cell's mean label alone; Huber's needs each label apart.
+        label_key = [F.col("value").alias("own_label")] if self.huber else []
         cells = (
-            trips.select(F.expr(f"double({self.label}) AS label"), *self._inputs())
-            .groupBy(*self.numbers, *self.categories)
+            trips.select(F.expr(f"double({self.label}) AS value"), *self._inputs())
+            .groupBy(*self.numbers, *self.categories, *label_key)
             .agg(
                 F.count("*").alias("trips"),
-                F.avg("label").alias("label"),
-                F.min("label").alias("least"),
-                F.max("label").alias("greatest"),
+                F.avg("value").alias("label"),
+                F.min("value").alias("least"),
+                F.max("value").alias("greatest"),
             )
         )
         with temporary_snapshot(cells) as stored:
-            count, least, greatest = stored.selectExpr("sum(trips)", "min(least)", "max(greatest)").first()
-            solution = self._solve(stored, count) if least != greatest else ()
-        Ledger(store).record(asdict(Coefficients(least, greatest, *solution)))
+            seen = (f"sort_array(collect_set({name}))" for name in self.categories)
+            summary = stored.selectExpr("sum(trips)", "min(least)", "max(greatest)", *seen)
+            count, least, greatest, *levels = summary.first()
+            fitted = Coefficients(least, greatest, levels=dict(zip(self.categories, levels, strict=True)))
+            if least != greatest:
+                fitted = (self._solve_robustly if self.huber else self._solve)(stored, count, fitted)
+        Ledger(store).record(asdict(fitted))
 
     def predict(self, trips: DataFrame, store: StoragePath) -> DataFrame:
         """Add ``prediction`` from the current version in ``store``, within the range of its labels."""
@@ -98,41 +113,61 @@ class LinearModel:
         if fitted.least is None:
             return trips.withColumn("prediction", F.lit(None).cast("double"))
 
-        parts = [f"{fitted.intercept}D"]
-        parts += [f"{slope}D * {_zero_if_null(term)}" for term, slope in fitted.slopes.items()]
-        for name, effects in fitted.effects.items():
-            parts.append(f"array({', '.join(f'{effect}D' for effect in effects)})[{name}]")
-        total = " + ".join(parts)
-        value = f"1 / (1 + exp(-({total})))" if self.logistic else total
+        value = f"1 / (1 + exp(-{fitted.total()}))" if self.logistic else fitted.total()
         bounded = f"least(greatest({value}, {fitted.least}D), {fitted.greatest}D) AS prediction"
         return trips.select("*", *self._inputs()).selectExpr(*trips.columns, bounded)
 
     def _inputs(self) -> list[Column]:
         numbers = [F.expr(sql).alias(name) for name, sql in self.numbers.items()]
-        return numbers + [category.index(name) for name, category in self.categories.items()]
-
-    def _solve(self, cells: DataFrame, trips: int) -> tuple[float, dict, dict]:
-        """The intercept, the slope of each term and the effects of each category."""
+        return numbers + [F.expr(f"bigint({sql}) AS {name}") for name, sql in self.categories.items()]
+
+    def _solve_robustly(self, cells: DataFrame, trips: int, start: Coefficients) -> Coefficients:
+        """Minimise Huber's loss by the method of modified residuals, from the median label on.
+
+        Each step is a least-squares fit with full weights, in which a far-off label stands in at
+        the distance from which it pulls as hard as it does under that loss.
+        """
+        fitted = replace(start, intercept=cells.agg(F.percentile_approx("label", 0.5)).first()[0])
+        last_loss, was_bent = math.inf, True
+        while True:
+            errors = cells.selectExpr("*", f"label - {fitted.total()} AS error")
+            errors = errors.selectExpr("*", f"least(greatest(error, {-self.huber}D), {self.huber}D) AS pull")
+            summary = errors.selectExpr("sum(trips * pull * (2 * error - pull))", "bool_or(pull != error)")
+            loss, is_bent = summary.first()
+            if not (was_bent or is_bent) or loss >= last_loss * (1 - _TOLERANCE):
+                return fitted
+            fitted = self._solve(errors.withColumn("label", F.expr("label - error + pull")), trips, start)
+            last_loss, was_bent = loss, is_bent
+
+    def _solve(self, cells: DataFrame, trips: int, start: Coefficients) -> Coefficients:
+        """``start`` with the intercept, the slope of each term and the effects of each category."""
         terms = {f"term_{number}": F.expr(_zero_if_null(sql)) for number, sql in enumerate(self.terms)}
-        weight = F.least("trips", F.lit(max(_MAX_CELL_SHARE * trips, _MAX_CELL_TRIPS)))
-        examples = cells.withColumns({**terms, "weight": weight})
-        settings = {"weightCol": "weight", "regParam": self.prior_trips / trips, "standardization": False}
+        sizes = {name: len(levels) + 1 for name, levels in start.levels.items()}
+        indices = [
+            F.expr(f"{start.level_number(name)} - 1").alias(
+                name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}}
+            )
+            for name, size in sizes.items()
+        ]
+        examples = cells.withColumns(terms).select(*terms, *indices, "label", "trips")
+        settings = {"regParam": self.prior_trips / trips, "maxIter": MAX_SOLVER_STEPS}
         if self.logistic:
-            outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
-            examples = examples.selectExpr(*terms, *self.categories, outcomes).where("weight > 0")
-            estimator = LogisticRegression(family="binomial", maxIter=30, tol=1e-4, **settings)
-        else:
-            estimator = LinearRegression(solver="normal", **settings)
-
-        flags = [f"{name}_flags" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=flags, dropLast=False)
+            outcomes = "stack(2, 1D, trips * label, 0D, trips * (1 - label)) AS (label, trips)"
+            examples = examples.selectExpr(*terms, *sizes, outcomes).where("trips > 0")
+        regression = partial(LogisticRegression, tol=_TOLERANCE) if self.logistic else LinearRegression
+        estimator = regression(weightCol="trips", standardization=False, **settings)
+
+        flags = [f"{name}_flags" for name in sizes]
+        encoder = OneHotEncoder(inputCols=list(sizes), outputCols=flags, dropLast=False)
         assembler = VectorAssembler(inputCols=[*terms, *flags], outputCol="features")
         model = Pipeline(stages=[encoder, assembler, estimator]).fit(examples).stages[-1]
+        if model.summary.totalIterations >= MAX_SOLVER_STEPS:
+            raise NotConvergedError(f"the fit of {self.label} did not converge in {MAX_SOLVER_STEPS} steps")
 
         values = iter(model.coefficients.toArray().tolist())
         slopes = {term: next(values) for term in self.terms}
-        effects = {name: list(islice(values, kind.levels)) for name, kind in self.categories.items()}
-        return model.intercept, slopes, effects
+        effects = {name: list(islice(values, size)) for name, size in sizes.items()}
+        return replace(start, intercept=model.intercept, slopes=slopes, effects=effects)
 
 
 def _zero_if_null(term: str) -> str:

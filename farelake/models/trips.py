@@ -13,7 +13,7 @@ from farelake.functions import rules
 from farelake.functions.numbers import is_finite
 from farelake.functions.times import wall_clock, whole_seconds
 from farelake.marts.zones import PLAUSIBLE_SECONDS
-from farelake.models.linear import Category, LinearModel
+from farelake.models.linear import LinearModel
 from farelake.operators.cleaning import valid_trips
 from farelake.schemas import DROPOFF, PICKUP, ROUTE
 from farelake.sources.lakehouse import Lakehouse
@@ -28,18 +28,18 @@ _DISTANCE = {"log_miles": f"if({_HAS_DISTANCE}, rint(32 * ln(greatest(trip_dista
 _DISTANCE_CURVE = ("log_miles", *(f"greatest(log_miles - {bend}, 0)" for bend in range(4)))
 
 _WHEN_AND_WHERE = {
-    "day_hour": Category(f"hour({PICKUP}) + if(weekday({PICKUP}) >= 5, 24, 0)", 48),
-    "origin": Category("PULocationID", 272),
-    "destination": Category("DOLocationID", 272),
+    "day_hour": f"hour({PICKUP}) + if(weekday({PICKUP}) >= 5, 24, 0)",
+    "origin": "PULocationID",
+    "destination": "DOLocationID",
 }
-_TARIFF = Category("if(RatecodeID BETWEEN 1 AND 5, int(RatecodeID), 0)", 6)
+_TARIFF = "if(RatecodeID BETWEEN 1 AND 5, int(RatecodeID), 0)"
 
 # Amounts and durations are learned as logarithms, which mutes totals keyed in 100 times too large
 # and makes the prediction a median rather than a mean.
 AMOUNT = LinearModel(
     label="log1p(total_amount)",
     numbers=_DISTANCE,
-    categories={**_WHEN_AND_WHERE, "tariff": _TARIFF, "payment": Category("payment_type", 5)},
+    categories={**_WHEN_AND_WHERE, "tariff": _TARIFF, "payment": "payment_type"},
     terms=(
         # The airport flat fare does not follow the distance, and other tariffs rise differently.
         *(f"if(tariff = 2, 0, {term})" for term in _DISTANCE_CURVE),
@@ -57,12 +57,14 @@ DURATION = LinearModel(
     prior_trips=2.0,
 )
 
+# An error of more passengers than a cab can seat is a keying mistake, and must not be squared.
 PASSENGERS = LinearModel(
     label="floor(passenger_count)",
     numbers=_DISTANCE,
     categories=_WHEN_AND_WHERE,
     terms=_DISTANCE_CURVE,
     prior_trips=200.0,
+    huber=8.0,
 )
 
 GENEROUS_TIP = LinearModel(
