@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.schemas import PICKUP, ROUTE
 
+# The draws for many equal trips are spread over the tasks in blocks of this size.
+_DRAWS_PER_BLOCK = 2**16
+
 
 def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The routes that carry at least ``min_share`` of the trips with both zones.
@@ -25,27 +28,23 @@ def sampled_monthly_amount(trips: DataFrame, one_in: int = 10, seed: int = 0) ->
     """Each month's mean amount and its standard error from a sample of one trip in ``one_in``.
 
     Trips have no id to hash, and copies of one row must not be drawn all together or not at all.
-    But trips of one month and amount are interchangeable, so they are counted, and every
-    ``one_in``-th of them is drawn from a start that a hash chooses. Each trip has the same chance,
-    and the sample does not depend on how the rows are ordered or split into files.
+    But trips of one month and amount are interchangeable, so they are counted and numbered, and a
+    hash of that number draws each on its own. The sample thus does not depend on how the rows are
+    ordered or split into files.
     """
     alike = trips.groupBy(F.month(PICKUP).alias("trip_month"), "total_amount").count()
-    start = f"pmod(xxhash64(trip_month, total_amount, {seed}), {one_in})"
-    months = (
-        alike.withColumn("drawn", F.expr(f"(count + {start}) div {one_in}"))
+    blocks = alike.selectExpr("*", f"explode(sequence(1L, count, {_DRAWS_PER_BLOCK})) AS first")
+    numbers = f"explode(sequence(first, least(first + {_DRAWS_PER_BLOCK - 1}, count))) AS number"
+    is_drawn = f"pmod(xxhash64(trip_month, total_amount, number, {seed}), {one_in}) = 0"
+    return (
+        blocks.repartition("trip_month", "total_amount", "first")
+        .selectExpr("trip_month", "total_amount", numbers)
+        .selectExpr("trip_month", f"if({is_drawn}, total_amount, NULL) AS drawn")
         .groupBy("trip_month")
         .agg(
-            F.sum("count").alias("trips"),
-            F.sum("drawn").alias("n"),
-            F.expr("sum(drawn * total_amount)").alias("total"),
-            F.expr("sum(drawn * total_amount * total_amount)").alias("squares"),
+            F.count("*").alias("trips"),
+            F.count("drawn").alias("sample_trips"),
+            F.avg("drawn").alias("est_amount"),
+            F.try_divide(F.stddev_samp("drawn"), F.sqrt(F.count("drawn"))).alias("std_error"),
         )
     )
-    variance = "greatest(squares - total * total / n, 0) / (n - 1)"
-    return months.selectExpr(
-        "trip_month",
-        "trips",
-        "n AS sample_trips",
-        "try_divide(total, n) AS est_amount",
-        f"CASE WHEN n > 1 THEN sqrt({variance} / n) END AS std_error",
-    )

@@ -8,7 +8,9 @@ import pytest
 
 from farelake import Month
 from farelake.estimates import counts, sketches
+from farelake.operators.frames import stack
 from farelake.queries import analyses, inputs
+from farelake.schemas import PICKUP
 from tests import compare
 from tests.builders import data_files, frame, trip, values
 
@@ -68,5 +70,14 @@ def test_the_sample_does_not_depend_on_how_the_rows_are_split(spark, awkward_dir
 
 
 def test_the_standard_error_is_that_of_the_drawn_amounts(spark):
-    trips = frame(spark, [trip(total_amount=4.0)] * 10 + [trip(total_amount=10.0)] * 20)
-    assert counts.sampled_monthly_amount(trips).collect() == [(1, 30, 3, 8.0, 2.0)]
+    trips = frame(spark, [trip(total_amount=amount) for amount in (4.0, 10.0, 10.0)])
+    assert counts.sampled_monthly_amount(trips, one_in=1).first() == pytest.approx((1, 3, 3, 8.0, 2.0))
+
+
+def test_much_repeated_amounts_are_drawn_one_by_one(spark):
+    amounts = spark.range(200_000).selectExpr("if(id % 3 = 0, 7, id % 50) * 1D AS total_amount")
+    trips = amounts.selectExpr("*", f"TIMESTAMP_NTZ '2023-01-10' AS {PICKUP}")
+    samples = stack(counts.sampled_monthly_amount(trips, seed=seed) for seed in range(12)).toPandas()
+    assert set(samples.trips) == {200_000}
+    assert (samples.sample_trips - 20_000).abs().max() <= 2 * math.sqrt(200_000)
+    assert 0.5 <= samples.est_amount.std() / samples.std_error.mean() <= 1.6
