@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import join_spread
 from farelake.sources.scratch import SnapshotSeries
 
 
@@ -43,7 +44,6 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, targets: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in ``column`` by those they merge into."""
-    moves = targets.toDF(column, "_target")
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_target", column))
-    return moved.select(rows.columns)
+    """Replace the nodes in ``column``, of which one may stand in most rows, by those they merge into."""
+    moved = join_spread(rows, targets.toDF(column, "_target"), [column], "left")
+    return moved.withColumn(column, F.coalesce("_target", column)).select(rows.columns)

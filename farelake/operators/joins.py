@@ -22,6 +22,9 @@ _SAMPLED_ROWS = 50
 # Beyond the hottest keys, each has less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
+# A Bloom filter has a 64-bit word for every few keys, each of which sets four of its bits.
+_KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**22
 
 
 def fits_broadcast(rows: int) -> bool:
@@ -95,14 +98,22 @@ def rows_of_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size
 
 
 def possible_matches(stored: DataFrame, offered: DataFrame, offered_rows: int) -> DataFrame:
-    """The ``stored`` rows among which copies of the ``offered`` ones must be sought.
+    """The ``stored`` rows among which copies of the ``offered`` ones must be sought: those and a few more.
 
-    A small offer is broadcast to pick out its copies, so that a large table is only scanned and
-    not shuffled for it. For a large offer, all stored rows remain.
+    A Bloom filter of the offer picks them out, so a large table is only scanned and not shuffled.
+    It lets about one other row in two hundred through. Its size is bounded, so beyond 16 million
+    offered rows that share grows; no copy is ever missed.
     """
-    if not fits_broadcast(offered_rows):
-        return stored
-    return join_null_safe(stored, F.broadcast(offered), offered.columns, "left_semi")
+    hashed = f"xxhash64({', '.join(offered.columns)})"
+    word = f"pmod(_hash >> 24, {min(offered_rows // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in range(0, 24, 6))
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{hashed} AS _hash").selectExpr("*", word, f"{bits} AS _bits")
+
+    words = located(offered).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    passed = located(stored).join(F.broadcast(words), "_word").where("(_bits & _set) = _bits")
+    return passed.drop("_hash", "_word", "_bits", "_set")
 
 
 def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,125 +1,62 @@
 """PageRank and shortest paths on a weighted directed graph of (``source``, ``target``) edges.
 
-The edges are an aggregate of the trips with at most one row per pair of zones, so their number
-does not grow with the trips. While it stays under ``max_local_edges``, iterating on arrays is far
-quicker than a Spark stage per iteration. Beyond that, the same iteration runs as joins.
+Both iterate with joins, and store their state in the shared scratch folder as they go.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import broadcast_if_small
 from farelake.sources.scratch import SnapshotSeries, snapshot
 
-MAX_LOCAL_EDGES = 250_000
-
-_PATHS = "source BIGINT, target BIGINT, length BIGINT, hops INT"
+# PageRank takes this many steps in one job before it stores the scores and tests them.
+_STEPS_PER_JOB = 8
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_edges: int = MAX_LOCAL_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The long-run share of visits (``score``) of each ``node`` under a random walk.
 
     With chance ``damping`` the walk follows an edge, chosen in proportion to its ``weight``.
     Otherwise, and from nodes without edges, it jumps to any node. Iteration ends once the scores
-    together move by less than ``tolerance``, which the damping guarantees within ``steps``.
-    """
-    steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    local = _if_small(edges, max_local_edges)
-    if local is None:
-        return _page_rank_by_joins(edges, damping, tolerance, steps)
+    together move by less than ``tolerance`` from one job to the next.
 
-    nodes, source, target = _numbered(local)
-    weight = local["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight)[source]
-    scores = np.ones(len(nodes)) / len(nodes)
-    for _ in range(steps if len(nodes) else 0):
-        inflow = np.bincount(target, share * scores[source], len(nodes))
-        scores, previous = inflow + (1 - inflow.sum()) / len(nodes), scores
-        if np.abs(scores - previous).sum() < tolerance:
+    The share of walkers that jump is measured once per job and held for its steps. That leaves the
+    fixed point as it is, and spares each step a sum over all nodes.
+    """
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    nodes = snapshot(ends.join(outflow, "node", "left"))
+    moves = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    # A loop without weight keeps a node that nothing leads to among the scores.
+    links = moves.selectExpr("node", "target", f"{damping}D * weight / outflow AS share")
+    links = broadcast_if_small(snapshot(links.union(nodes.selectExpr("node", "node", "0D"))))
+
+    series, size = SnapshotSeries(), nodes.count()
+    scores, total = nodes.selectExpr("*", "1D AS score", "0D AS before"), float(size)
+    while size:
+        scores = scores.withColumn("score", F.col("score") / total)
+        figures = scores.selectExpr("sum(abs(score - before))", "sum(if(outflow IS NULL, 0, score))")
+        moved, may_follow = figures.first()
+        if moved < tolerance:
             break
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": scores}))
+        walked = scores
+        for _ in range(_STEPS_PER_JOB):
+            inflow = walked.join(links, "node").groupBy(F.col("target").alias("node"))
+            walked = inflow.agg(F.expr(f"sum(share * score) + {(1 - damping * may_follow) / size}D AS score"))
+        scores = series.store(walked.join(scores.selectExpr("node", "outflow", "score AS before"), "node"))
+        total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("node", "score")
 
 
-def shortest_paths(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each connected pair of different nodes, the least ``length`` and its fewest ``hops``.
 
-    Edge lengths are positive whole numbers. A small graph is broadcast and its start nodes are
-    spread over the tasks.
+    Edge lengths are positive whole numbers, and the edges should be stored. The paths that improved
+    last are extended by one edge, until none improves.
     """
-    local = _if_small(edges, max_local_edges)
-    if local is None:
-        return _shortest_paths_by_joins(edges)
-
-    spark = edges.sparkSession
-    nodes, source, target = _numbered(local)
-    # Length and hops in one number: paths have fewer hops than nodes, so length decides first.
-    cost = local["length"].to_numpy() * len(nodes) + 1
-    graph = spark.sparkContext.broadcast((nodes, source, target, cost))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, source, target, cost = graph.value
-        unreached = np.iinfo(np.int64).max // 2
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            best, previous = np.full(len(nodes), unreached), None
-            best[start] = 0
-            while not np.array_equal(best, previous):
-                previous = best.copy()
-                np.minimum.at(best, target, previous[source] + cost)
-            found = (best > 0) & (best < unreached)
-            length, hops = np.divmod(best[found], len(nodes))
-            columns = [np.full(len(hops), nodes[start]), nodes[found], length, hops.astype("int32")]
-            yield pa.record_batch(columns, names=["source", "target", "length", "hops"])
-
-    return spark.range(len(nodes)).mapInArrow(search, _PATHS)
-
-
-def _if_small(edges: DataFrame, max_edges: int) -> pa.Table | None:
-    return edges.toArrow() if edges.count() <= max_edges else None
-
-
-def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct nodes, and each edge's two ends as positions among them."""
-    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes, positions = np.unique(ends, return_inverse=True)
-    return nodes, positions[: len(edges)], positions[len(edges) :]
-
-
-def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = snapshot(edges.join(outflow, "source").select(F.col("source").alias("node"), "target", share))
-    nodes = snapshot(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    series = SnapshotSeries()
-    for _ in range(steps):
-        inflow = (
-            links.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-        )
-        step = series.store(scores.join(inflow, "node", "left").fillna({"inflow": 0.0}))
-        updated = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / size
-        scores = step.select("node", updated.alias("score"))
-        if step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0] < tolerance:
-            break
-    return scores
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend the paths that improved last by one edge, until none improves."""
-    steps = edges.selectExpr("source AS via", "target", "length AS step")
+    steps = broadcast_if_small(edges.selectExpr("source AS via", "target", "length AS step"))
     paths = edges.where("source != target").selectExpr("source", "target", "length", "1 AS hops")
     series, longest = SnapshotSeries(), 1
     while True:

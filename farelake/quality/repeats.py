@@ -9,7 +9,7 @@ from farelake.functions.numbers import is_finite
 from farelake.functions.times import MINUTE, SECOND, from_micros, micros, slot
 from farelake.operators.cleaning import typed
 from farelake.operators.components import connected_components
-from farelake.operators.joins import rows_of_groups
+from farelake.operators.joins import join_spread, rows_of_groups
 from farelake.schemas import DROPOFF, LOADED_AT, PICKUP, REQUIRED, ROUTE, SOURCE, TRIP_KEY
 from farelake.sources.scratch import snapshot
 
@@ -75,13 +75,13 @@ def resent_clusters(bronze: DataFrame, tolerance: int = 5 * SECOND) -> DataFrame
     )
     runs = snapshot(_runs(records, tolerance))
     components = connected_components(_links_between_runs(runs, tolerance))
-    members = runs.join(components.toDF("run", "component"), "run", "left").select(
+    members = join_spread(runs, components.toDF("run", "component"), ["run"], "left").select(
         *_LANE, "pickup", "dropoff", F.coalesce("component", "run").alias("cluster")
     )
     clusters = members.groupBy("cluster").agg(
         F.min(F.struct("pickup", "dropoff")).alias("first"), F.count("*").alias("cluster_size")
     )
-    return members.join(snapshot(clusters.where("cluster_size > 1")), "cluster").select(
+    return join_spread(members, snapshot(clusters.where("cluster_size > 1")), ["cluster"], "inner").select(
         *_LANE,
         from_micros(F.col("pickup")).alias(PICKUP),
         from_micros(F.col("dropoff")).alias(DROPOFF),
@@ -94,19 +94,20 @@ def resent_clusters(bronze: DataFrame, tolerance: int = 5 * SECOND) -> DataFrame
 def _runs(records: DataFrame, tolerance: int) -> DataFrame:
     """The records that may have a link, each with the first record of its ``run``.
 
-    Each lane is sorted in short blocks of time. A record near the edge of its block may have a
-    neighbour beyond it, so it stays.
+    Each lane is sorted in short blocks of pickup and dropoff time. A record near an edge of its
+    block may have a neighbour beyond it, so it stays.
     """
     pickup, dropoff = F.col("pickup"), F.col("dropoff")
-    block = Window.partitionBy(*_LANE, "block").orderBy("pickup", "dropoff")
+    block = Window.partitionBy(*_LANE, "pickup_block", "dropoff_block").orderBy("pickup", "dropoff")
     after_previous = pickup - F.lag(pickup).over(block) <= tolerance
     before_next = F.lead(pickup).over(block) - pickup <= tolerance
-    at_edge = ~F.pmod(pickup, F.lit(_BLOCK)).between(tolerance, _BLOCK - tolerance - 1)
+    inside = [F.pmod(time, F.lit(_BLOCK)).between(tolerance, _BLOCK - tolerance - 1) for time in (pickup, dropoff)]
+    at_edge = ~(inside[0] & inside[1])
     continues = after_previous & (F.abs(dropoff - F.lag(dropoff).over(block)) <= tolerance)
     head = F.when(~F.col("continues").eqNullSafe(True), F.struct(*_LANE, "pickup", "dropoff"))
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        records.withColumn("block", slot(pickup, _BLOCK))
+        records.withColumns({"pickup_block": slot(pickup, _BLOCK), "dropoff_block": slot(dropoff, _BLOCK)})
         .withColumns({"near": after_previous | before_next | at_edge, "continues": continues})
         .where("near")
         .select(*records.columns, F.last(head, ignorenulls=True).over(so_far).alias("run"))

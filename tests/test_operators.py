@@ -20,8 +20,6 @@ from farelake.schemas import DROPOFF, PICKUP
 from tests import compare
 from tests.builders import at, frame, trip, values
 
-BOTH_WAYS = pytest.mark.parametrize("max_local_edges", [networks.MAX_LOCAL_EDGES, 0], ids=["arrays", "joins"])
-
 
 def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     groups: set[frozenset] = set()
@@ -100,6 +98,27 @@ def test_spreading_hot_keys_over_tasks_does_not_change_a_join(spark, configure,
     assert max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(joins.MAX_FILTER_WORDS, 1_000), (8, 100_000)])
+def test_the_bloom_filter_lets_every_copy_through_and_few_other_rows(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "0D AS amount")
+    offered = stored.where("key IS NULL OR key < 1000").selectExpr("key", "-amount AS amount")
+    passed = joins.possible_matches(stored, offered, 1000)
+    assert passed.where("key IS NULL OR key < 1000").count() == 1000
+    assert passed.count() - 1000 <= most_others
+
+
+def test_one_giant_component_is_labelled_by_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_COLD_ROWS", 20)
+    chain = (trip(at("2023-02-01") + timedelta(seconds=second)) for second in range(1000))
+    found = repeats.resent_clusters(frame(spark, chain)).selectExpr("cluster_size", "spark_partition_id() AS task")
+    per_task = values(found.groupBy("cluster_size", "task").count(), "cluster_size", "count")
+    assert sum(rows for _, rows in per_task) == 1000
+    assert all(size == 1000 and rows < 1000 / 3 for size, rows in per_task)
+
+
 def test_order_statistics_are_exact_with_ties_nulls_and_extreme_values(spark):
     rng = random.Random(1)
     amounts = {
@@ -147,19 +166,16 @@ def test_resent_clusters_in_a_crowded_lane_match_a_comparison_of_all_pairs(spark
     )
 
 
-@BOTH_WAYS
-def test_page_rank_with_a_loop_and_a_dead_end(spark, max_local_edges):
+def test_page_rank_with_a_loop_and_a_dead_end(spark):
     edges = [(1, 1, 2), (1, 2, 5), (2, 3, 1), (2, 1, 1), (-4, 3, 7)]
     graph = small_frame(spark, edges, "source BIGINT, target BIGINT, weight BIGINT")
-    scores = networks.page_rank(graph, damping=0.5, tolerance=1e-5, max_local_edges=max_local_edges)
-    assert dict(scores.collect()) == pytest.approx(stationary_shares(edges, 0.5), abs=1e-5)
+    assert dict(networks.page_rank(graph).collect()) == pytest.approx(stationary_shares(edges, 0.85), abs=1e-11)
 
 
-@BOTH_WAYS
-def test_shortest_paths_prefer_less_time_and_then_fewer_hops(spark, max_local_edges):
+def test_shortest_paths_prefer_less_time_and_then_fewer_hops(spark):
     edges = [(1, 2, 60), (2, 3, 60), (1, 3, 120), (3, 4, 60), (1, 4, 500), (4, 1, 70), (8, 9, 61)]
     graph = small_frame(spark, edges, "source BIGINT, target BIGINT, length BIGINT")
-    assert sorted(networks.shortest_paths(graph, max_local_edges).collect()) == floyd_warshall(edges)
+    assert sorted(networks.shortest_paths(graph).collect()) == floyd_warshall(edges)
 
 
 def test_zone_ranks_solve_the_flow_of_trips(spark, each_data_dir):
