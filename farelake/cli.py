@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import queries
 from farelake.period import DEFAULT_PERIOD, Month, Period
-from farelake.plans import bronze, fetch, landing, pipeline, reissue, repair, silver
+from farelake.plans import bronze, fetch, gold, landing, pipeline, reissue, repair, silver
 from farelake.quality import files
 from farelake.schemas import CORRECTIONS, TRIP_MONTH
 from farelake.session import create_session
@@ -37,12 +37,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return pipeline.layer_counts(lake) if args.through == "gold" else None
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build all layers from the sound landing files, and list those that were set aside."""
+    lake = _lake(spark, args)
+    bronze.load_sound_files(lake)
+    silver.build(lake, lake.bronze.read())
+    gold.build(lake)
+    return lake.table("bronze", bronze.REJECTED_FILES).read()
+
+
 def _month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new landing files of one month, and bring silver and gold up to date with it."""
-    lake = _lake(spark, args)
-    month = Month(args.year, args.file_month)
-    bronze.load_new_files(lake, lake.landing.read([month]))
-    return pipeline.run_file_month(lake, lake.bronze.read(), month)
+    return pipeline.run_month(_lake(spark, args), Month(args.year, args.file_month))
 
 
 def _reissue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,7 +92,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.root, Period(args.year, args.months), suffix=args.suffix)
+    options = {name: getattr(args, name) for name in ("suffix", "managed_silver", "strict_file_month")}
+    return Lakehouse(spark, args.root, Period(args.year, args.months), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,11 +111,18 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--year", type=int, default=DEFAULT_PERIOD.year)
             sub.add_argument("--months", type=int, nargs="+", default=DEFAULT_PERIOD.months)
             sub.add_argument("--suffix", default="", help="added to the three database names")
+            sub.add_argument("--managed-silver", action="store_true", help="let the catalog own silver's files")
+            sub.add_argument(
+                "--strict-file-month",
+                action=argparse.BooleanOptionalAction,
+                help="count a row only in a file of its own pickup month; by default, if the last run did",
+            )
         return sub
 
     command(_fetch).add_argument("url_pattern", help="a file's URL, with {year} and {month:02d}")
     command(_land).add_argument("deliveries", nargs="+", help="one Parquet path per file layout")
     command(_run).add_argument("--through", choices=list(pipeline.LAYERS), default="gold")
+    command(_load)
     command(_month).add_argument("file_month", type=int, choices=range(1, 13))
     command(_reissue).add_argument("delivery", help="Parquet path of the reissued rows")
     command(_correct).add_argument("corrections", help="Parquet path of the corrections")

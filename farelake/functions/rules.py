@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Collection
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column
@@ -57,6 +58,18 @@ def picked_up_in(months: Collection[Month]) -> Column:
     return reduce(operator.or_, ranges, F.lit(False))
 
 
+def picked_up_on(days: Collection[date]) -> Column:
+    """Whether the pickup lies on one of ``days``, as one time range for each run of them."""
+    wanted, day = set(days), timedelta(days=1)
+    starts = sorted(first for first in wanted if first - day not in wanted)
+    ends = sorted(last + day for last in wanted if last + day not in wanted)
+    ranges = (
+        f"({PICKUP} >= TIMESTAMP_NTZ '{start}' AND {PICKUP} < TIMESTAMP_NTZ '{end}')"
+        for start, end in zip(starts, ends, strict=True)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def in_own_file_month() -> Column:
     """Whether a bronze row was picked up in the month under which its file was delivered."""
     return F.expr(f"year({PICKUP}) = _year AND month({PICKUP}) = _month")

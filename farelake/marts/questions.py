@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions import rules
 from farelake.period import Month, Period, in_months
 from farelake.schemas import PICKUP, SILVER, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS
@@ -28,6 +29,8 @@ HOURLY_PASSENGERS_SQL = """
            count(*) AS qtd_corridas
     FROM IDENTIFIER(:silver)
     WHERE trip_year = :year AND trip_month = :month
+      AND (:stored OR tpep_pickup_datetime >= CAST(:first AS TIMESTAMP_NTZ)
+                  AND tpep_pickup_datetime < CAST(:next AS TIMESTAMP_NTZ))
     GROUP BY ALL
     ORDER BY ALL
 """
@@ -43,9 +46,13 @@ def monthly_amount(silver: DataFrame) -> DataFrame:
     return _mean_per_trip(silver, TRIP_MONTH, "total_amount")
 
 
-def hourly_passengers(silver: DataFrame, month: Month) -> DataFrame:
-    """The mean passengers per trip and the number of trips in each hour of the day of a month."""
-    trips = silver.where(in_months(TRIP_MONTH, [month]))
+def hourly_passengers(silver: DataFrame, month: Month, *, stored: bool = True) -> DataFrame:
+    """The mean passengers per trip and the number of trips in each hour of the day of a month.
+
+    In ``stored`` silver the month is a partition, and no pickup time has to be read. In a silver
+    that is still a plan over bronze it is a range of pickup times, which reaches bronze's scan.
+    """
+    trips = silver.where(in_months(TRIP_MONTH, [month]) if stored else rules.picked_up_in([month]))
     return _mean_per_trip(trips, ("trip_hour",), "passenger_count")
 
 
@@ -60,9 +67,10 @@ def monthly_amount_sql(silver: DataFrame) -> DataFrame:
     return silver.sparkSession.sql(MONTHLY_AMOUNT_SQL, {"silver": expose(silver)})
 
 
-def hourly_passengers_sql(silver: DataFrame, month: Month) -> DataFrame:
+def hourly_passengers_sql(silver: DataFrame, month: Month, *, stored: bool = True) -> DataFrame:
     """:func:`hourly_passengers`, asked in SQL and sorted by hour."""
-    arguments = {"silver": expose(silver), **month._asdict()}
+    pickups = {"stored": stored, "first": str(month.start), "next": str(month.end)}
+    arguments = {"silver": expose(silver), **month._asdict(), **pickups}
     return silver.sparkSession.sql(HOURLY_PASSENGERS_SQL, arguments)
 
 

@@ -15,7 +15,7 @@ from farelake.functions.casts import convert
 from farelake.functions.numbers import is_finite
 from farelake.operators.conform import conformed_columns
 from farelake.period import Period
-from farelake.schemas import LOADED_AT, PICKUP, REQUIRED, SOURCE, TRIP_KEY
+from farelake.schemas import LOADED_AT, PICKUP, REQUIRED, SOURCE, TRIP_KEY, TRIP_MONTH
 
 
 def typed(rows: DataFrame, *keep: Column | str) -> DataFrame:
@@ -44,6 +44,11 @@ def with_calendar(trips: DataFrame) -> DataFrame:
     )
 
 
+def in_pickup_order(trips: DataFrame) -> DataFrame:
+    """Trips as they are stored: each file sorted by pickup, so a scan for some days skips its other pages."""
+    return trips.sortWithinPartitions(*TRIP_MONTH, PICKUP)
+
+
 def passing(rows: DataFrame, period: Period, *keep: Column | str) -> DataFrame:
     """The typed rows that pass all cleaning rules, repeats included. Works on streams as well."""
     return typed(rows.where(rules.passes(period)), *keep)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,18 +15,38 @@ from farelake.operators.frames import empty_frame
 from farelake.operators.joins import rows_of_groups
 from farelake.period import Month, months_of, rows_per_month
 from farelake.schemas import AUDIT, DELIVERY_MONTH, EXTENDED_SOURCE, FILE_MONTH
+from farelake.sources.file_tasks import SOUND
 from farelake.sources.lakehouse import Lakehouse
-from farelake.sources.scratch import temporary_snapshot
+from farelake.sources.scratch import snapshot, temporary_snapshot
 
 log = logging.getLogger(__name__)
 
+REJECTED_FILES = "rejected_files"
+
 
 def load(lake: Lakehouse, loaded_at: datetime | None = None) -> dict[Month, int]:
     """Replace bronze with the period's landing files, and return its rows per file month.
 
     The landing files are scanned once, without a shuffle. The counts come from the stored table.
     """
-    deliveries = lake.landing.read(lake.period)
+    return _publish(lake, lake.landing.read(lake.period), loaded_at)
+
+
+def load_sound_files(
+    lake: Lakehouse, months: Iterable[Month] | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Like :func:`load`, but a file that is unreadable or breaks the schema is set aside, not an error.
+
+    Every file of ``months``, by default the period's, is read to its end first. Those rejected stay
+    in the landing zone and are listed in ``bronze.rejected_files``. Returns every file's ``status``.
+    """
+    files = snapshot(lake.landing.files(lake.period if months is None else months, read_pages=True))
+    lake.publish("bronze", REJECTED_FILES, files.where(F.col("status") != SOUND).drop("layout"))
+    _publish(lake, lake.landing.read_files(files, f"status = '{SOUND}'"), loaded_at)
+    return files.drop("layout")
+
+
+def _publish(lake: Lakehouse, deliveries: Sequence[DataFrame], loaded_at: datetime | None) -> dict[Month, int]:
     if deliveries:
         rows = as_bronze(deliveries, EXTENDED_SOURCE, loaded_at)
     else:

@@ -6,12 +6,15 @@ it. It also decides what is fetched: that a file exists does not prove that it i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import small_frame
+from farelake.operators.joins import broadcast_if_small
 from farelake.quality import files
-from farelake.schemas import FETCH_ATTEMPTS
+from farelake.schemas import DELIVERY_MONTH, FETCH_ATTEMPTS
 from farelake.sources.file_tasks import copy_files
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.landing import MANIFEST
@@ -24,18 +27,39 @@ def monthly_manifest(lake: Lakehouse, url_pattern: str) -> DataFrame:
     return small_frame(lake.spark, rows, MANIFEST)
 
 
-def fetch(lake: Lakehouse, manifest: DataFrame) -> Table:
+def served_in_run(versions: DataFrame, run: int) -> DataFrame:
+    """From a mirror of the source with a row per version of a file, the versions current in one run.
+
+    That is each file's latest ``from_run`` up to ``run``, and on a tie its highest ``version_id``.
+    """
+    current = F.max(F.struct("from_run", "version_id"))["version_id"].alias("version_id")
+    chosen = versions.where(F.col("from_run") <= run).groupBy("url", *DELIVERY_MONTH).agg(current)
+    return versions.join(broadcast_if_small(chosen.select("version_id")), "version_id", "left_semi")
+
+
+def landing_path(lake: Lakehouse) -> Column:
+    """Where a manifest's row lands: under a plain form of its file's name and a hash of its whole URL.
+
+    URLs that end alike thus stay apart, and no name is one that Spark would take for hidden.
+    """
+    name = F.regexp_extract("url", r"([^/?#]*?)(?:\.parquet)?(?:[?#].*)?$", 1)
+    plain = F.regexp_replace(F.regexp_replace(name, r"[^\w-]+", "_"), "^_+", "")
+    return lake.landing.path_of(F.format_string("%.100s-%.32s.parquet", plain, F.sha2("url", 256)))
+
+
+def fetch(lake: Lakehouse, manifest: DataFrame, *, verify: bool = True) -> Table:
     """Fetch the files (``url``, ``file_year``, ``file_month``) not landed yet, and return the log.
 
     A URL names a web server or any storage that the executors reach, over which the files are
-    spread. One that fails is logged and tried again by the next run; it does not fail the others.
+    spread. A mirror's manifest may instead hold each file's ``content``, null if it is missing,
+    and its ``expected_bytes``. A file that fails is logged and tried again by the next run; it does
+    not fail the others. Without ``verify``, even what is no whole Parquet file lands.
     """
     log = lake.table("bronze", "fetch_attempts")
-    name = F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1)
-    wanted = manifest.withColumn("file_path", lake.landing.path_of(name)).dropDuplicates(["file_path"])
+    wanted = manifest.withColumn("file_path", landing_path(lake))
     if log.exists():
         wanted = wanted.join(files.landed(log.read()), "file_path", "left_anti")
     spread = wanted.repartition(lake.spark.sparkContext.defaultParallelism, "file_path")
-    attempts = spread.mapInArrow(copy_files, FETCH_ATTEMPTS)
+    attempts = spread.dropDuplicates(["file_path"]).mapInArrow(partial(copy_files, verify=verify), FETCH_ATTEMPTS)
     log.append(attempts.withColumn("attempt_id", F.xxhash64("file_path", "started_at")))
     return log

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.concurrency import together
 from farelake.marts import questions
@@ -22,9 +23,10 @@ def publish_monthly_amount(lake: Lakehouse, silver: DataFrame) -> None:
     lake.monthly_amount.replace(questions.monthly_amount(silver))
 
 
-def publish_hourly_passengers(lake: Lakehouse, silver: DataFrame) -> None:
+def publish_hourly_passengers(lake: Lakehouse, silver: DataFrame, *, stored: bool = True) -> None:
     """Replace the gold table of the mean passengers per hour of the day in May."""
-    lake.hourly_passengers.replace(questions.hourly_passengers(silver, questions.may_of(lake.period)))
+    may = questions.may_of(lake.period)
+    lake.hourly_passengers.replace(questions.hourly_passengers(silver, may, stored=stored))
 
 
 def publish(lake: Lakehouse) -> None:
@@ -71,3 +73,15 @@ def refresh(lake: Lakehouse, months: Collection[Month]) -> None:
         partial(refresh_monthly_amount, lake, silver, months),
         partial(refresh_hourly_passengers, lake, silver, months),
     )
+
+
+def publish_from_totals(lake: Lakehouse, hours: DataFrame) -> None:
+    """Replace both gold tables from :func:`farelake.plans.totals.by_hour`, without reading a trip."""
+
+    def mean(total: str, name: str) -> list[Column]:
+        return [F.expr(f"round(sum({total}) / sum(trips), 2) AS {name}"), F.sum("trips").alias("qtd_corridas")]
+
+    months = hours.groupBy(*TRIP_MONTH).agg(*mean("revenue", "media_total_amount"))
+    may = hours.where(in_months(TRIP_MONTH, [questions.may_of(lake.period)]))
+    may = may.groupBy("trip_hour").agg(*mean("passengers", "media_passenger_count"))
+    together(lake.spark, partial(lake.monthly_amount.replace, months), partial(lake.hourly_passengers.replace, may))

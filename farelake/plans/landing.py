@@ -14,6 +14,7 @@ from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_MONTH
 from farelake.session import setting
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.landing import PORTABLE_TIMES
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,7 @@ def fill(lake: Lakehouse, deliveries: Sequence[DataFrame]) -> dict[Month, str]:
         overwrites.append(partial(zone.write, delivery, months - written, overwrite=True))
         appends.append(partial(zone.write, delivery, months & written, overwrite=False))
         written |= months
-    # By default Spark stores zoned times in a legacy type that other readers take for unzoned.
-    with setting(lake.spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+    with setting(lake.spark, *PORTABLE_TIMES):
         # Each overwrite has its own months and staging folder. Appends share one, so they take turns.
         together(lake.spark, *overwrites)
         for append in appends:

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.concurrency import together
-from farelake.operators.cleaning import passing, with_calendar
+from farelake.operators.cleaning import with_calendar
 from farelake.operators.corrections import sound_corrections
 from farelake.operators.frames import small_frame, stack
 from farelake.period import Month, Period, in_months, months_of, rows_per_month
-from farelake.plans import bronze, gold, silver
+from farelake.plans import bronze, gold, silver, totals
 from farelake.schemas import FILE_MONTH, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
-from farelake.sources.storage import Ledger
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +32,22 @@ RUN_REPORT = (
 
 
 def run(
-    spark: SparkSession, base_folder: str, year: int, months: Sequence[int], *, suffix: str = ""
+    spark: SparkSession,
+    base_folder: str,
+    year: int,
+    months: Sequence[int],
+    *,
+    suffix: str = "",
+    managed_silver: bool = False,
+    strict_file_month: bool | None = None,
 ) -> Lakehouse:
-    """Build bronze, silver and gold from the landing files under a folder, logging each one's rows."""
-    lake = Lakehouse(spark, base_folder, Period(year, months), suffix=suffix)
+    """Build bronze, silver and gold from the landing files under a folder, logging each one's rows.
+
+    The options are those of :class:`~farelake.sources.lakehouse.Lakehouse`. Reissues and
+    corrections that the lakehouse has received stay in force.
+    """
+    options = {"suffix": suffix, "managed_silver": managed_silver, "strict_file_month": strict_file_month}
+    lake = Lakehouse(spark, base_folder, Period(year, months), **options)
     run_layers(lake)
     return lake
 
@@ -46,16 +55,16 @@ def run(
 def run_layers(lake: Lakehouse, through: str = "gold") -> list[str]:
     """Build the layers up to and including ``through``, and return those that were built.
 
-    Each finished layer is noted in a ledger. If the last run for the same period did not reach
-    gold, this one continues it and reuses the layers noted there; output that is not noted is
+    Each finished layer is noted in a ledger. If the last run for the same period and rules did not
+    reach gold, this one continues it and reuses the layers noted there; output that is not noted is
     built again, however complete it looks. After a finished run, the next starts from landing.
     """
     names = list(LAYERS)
     wanted = names[: names.index(through) + 1]
-    ledger = Ledger(lake.root / "_runs")
-    entry = {"months": [str(month) for month in lake.period], "finished": []}
+    ledger, months = lake.runs, [str(month) for month in lake.period]
+    entry = {"months": months, "strict_file_month": lake.strict_file_month, "finished": []}
     last = ledger.latest()
-    if last and last["months"] == entry["months"] and last["finished"] != names:
+    if last and last | {"finished": []} == entry and last["finished"] != names:
         entry = last
         log.info("continuing a run that finished %s", ", ".join(entry["finished"]) or "no layer")
     else:
@@ -84,18 +93,25 @@ def layer_counts(lake: Lakehouse) -> DataFrame:
     )
 
 
+def run_month(lake: Lakehouse, file_month: Month) -> DataFrame:
+    """Load a month's new landing files into bronze, and then :func:`run_file_month`."""
+    bronze.load_new_files(lake, lake.landing.read([file_month]))
+    return run_file_month(lake, lake.bronze.read(), file_month)
+
+
 def run_file_month(lake: Lakehouse, bronze_rows: DataFrame, file_month: Month) -> DataFrame:
     """Bring one file month of bronze into silver and gold; repeating it changes nothing.
 
     The file month's stray trips go to their own pickup months, and trips that other files have
-    brought already are left out. Returns how every silver month stands afterwards.
+    brought already are left out. Returns how every silver month stands afterwards. That report and
+    gold come from file footers and kept totals, so only the new files are read for them.
     """
     before = rows_per_month(lake.silver.read(), TRIP_MONTH) if lake.silver.exists() else {}
-    rows = bronze_rows.where(in_months(FILE_MONTH, [file_month]))
-    reached = silver.add_trips(lake, passing(rows, lake.period))
+    silver.add_trips(lake, silver.admitted(lake, bronze_rows.where(in_months(FILE_MONTH, [file_month]))))
 
-    totals = lake.silver.read().groupBy(*TRIP_MONTH).agg(F.count("*"), F.avg("total_amount"))
-    after, _ = together(lake.spark, totals.collect, partial(gold.refresh, lake, reached))
+    hours = totals.by_hour(lake)
+    gold.publish_from_totals(lake, hours)
+    after = hours.groupBy(*TRIP_MONTH).agg(F.sum("trips"), F.sum("revenue") / F.sum("trips")).collect()
     return small_frame(
         lake.spark,
         (

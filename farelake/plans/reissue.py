@@ -31,8 +31,8 @@ class Reissue:
 
     @property
     def bronze_after(self) -> DataFrame:
-        """The required columns of bronze as it will be once the file months are replaced."""
-        return stack(rows.select(REQUIRED.names) for rows in (self._kept, self._new))
+        """The required columns and file month of bronze as it will be once the file months are replaced."""
+        return stack(rows.select(*REQUIRED.names, *FILE_MONTH) for rows in (self._kept, self._new))
 
     @cached_property
     def trip_months(self) -> list[Month]:
@@ -70,11 +70,19 @@ def reprocess_silver(lake: Lakehouse, bronze: DataFrame, delivery: DataFrame) ->
 
 
 def apply(lake: Lakehouse, delivery: DataFrame) -> list[Month]:
-    """Apply a reissue to stored silver, gold and bronze, and return the trip months it reached.
+    """Apply a reissue to all layers, and return the trip months it reached.
 
-    Bronze changes last. Only its old rows can tell which trip months lose trips, so a run that
-    stops earlier finds the same months when it is repeated.
+    It first supersedes the earlier edition in the landing zone, so that no later run loads that
+    again. Bronze changes last: only its old rows can tell which trip months lose trips, so a run
+    that stops earlier finds the same months when it is repeated.
     """
+    file_months = months_of(delivery, DELIVERY_MONTH)
+    if not file_months:
+        return []
+    # Fails for a delivery without the required columns, before it can displace a sound edition.
+    as_bronze([delivery])
+    lake.landing.supersede(delivery, file_months)
+    (delivery,) = lake.landing.read(file_months)
     months = reprocess_silver(lake, lake.bronze.read(), delivery)
     gold.refresh(lake, months)
     bronze_jobs.overwrite_months(lake, delivery)

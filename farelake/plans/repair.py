@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.marts import questions
 from farelake.operators.frames import stack
-from farelake.period import months_of
+from farelake.period import in_months, months_of
 from farelake.plans import gold, silver
 from farelake.schemas import REQUIRED, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
@@ -22,15 +22,15 @@ _ROUNDING = 0.005 + 1e-9
 
 
 def check(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    """Per trip month, whether silver holds just the trips of ``bronze``, and gold those of silver.
+    """Per trip month, whether silver and both gold tables are what a rebuild from ``bronze`` gives.
 
     The two sets of trips are compared by their counts and by a checksum that ignores order, so
     stored silver is scanned but never shuffled or joined. Corrections it has received are expected.
     """
-    stored = lake.silver.read()
-    expected = _summary(silver.rebuilt(lake, bronze, list(lake.period)), "expected")
+    rebuilt = snapshot(_hours(silver.rebuilt(lake, bronze, list(lake.period))))
+    expected, stored = _summary(rebuilt, "expected"), _summary(_hours(lake.silver.read()), "silver")
     published = lake.monthly_amount.read().toDF(*TRIP_MONTH, "gold_mean", "gold_trips")
-    figures = stack([expected, _summary(stored, "silver"), published, _wrong_hours(lake, stored)])
+    figures = stack([expected, stored, published, _wrong_hours(lake, rebuilt)])
     counts = ["expected_trips", "silver_trips", "gold_trips"]
     return (
         figures.groupBy(*TRIP_MONTH)
@@ -40,8 +40,8 @@ def check(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
             *TRIP_MONTH,
             *counts,
             "silver_trips = expected_trips AND silver_checksum <=> expected_checksum AS silver_current",
-            f"""gold_trips = silver_trips AND wrong_hour IS NULL
-                AND (gold_mean <=> silver_mean OR abs(gold_mean - silver_mean) <= {_ROUNDING})
+            f"""gold_trips = expected_trips AND wrong_hour IS NULL
+                AND (gold_mean <=> expected_mean OR abs(gold_mean - expected_mean) <= {_ROUNDING})
                 AS gold_current""",
         )
     )
@@ -55,17 +55,27 @@ def mend(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     return findings
 
 
-def _summary(trips: DataFrame, side: str) -> DataFrame:
-    return trips.groupBy(*TRIP_MONTH).agg(
-        F.count("*").alias(f"{side}_trips"),
-        F.bit_xor(F.xxhash64(*REQUIRED.names)).alias(f"{side}_checksum"),
-        F.avg("total_amount").alias(f"{side}_mean"),
+def _hours(trips: DataFrame) -> DataFrame:
+    """All that the check needs to know of some trips, per month and hour of the day."""
+    return trips.groupBy(*TRIP_MONTH, "trip_hour").agg(
+        F.count("*").alias("qtd_corridas"),
+        F.bit_xor(F.xxhash64(*REQUIRED.names)).alias("checksum"),
+        F.sum("total_amount").alias("revenue"),
+        F.round(F.avg("passenger_count"), 2).alias("media_passenger_count"),
     )
 
 
-def _wrong_hours(lake: Lakehouse, stored: DataFrame) -> DataFrame:
-    """The hours of May for which the hourly gold table and stored silver disagree."""
-    may = questions.may_of(lake.period)
-    both = questions.hourly_passengers(stored, may).unionByName(lake.hourly_passengers.read())
+def _summary(hours: DataFrame, side: str) -> DataFrame:
+    return hours.groupBy(*TRIP_MONTH).agg(
+        F.sum("qtd_corridas").alias(f"{side}_trips"),
+        F.bit_xor("checksum").alias(f"{side}_checksum"),
+        (F.sum("revenue") / F.sum("qtd_corridas")).alias(f"{side}_mean"),
+    )
+
+
+def _wrong_hours(lake: Lakehouse, rebuilt: DataFrame) -> DataFrame:
+    """The hours of May for which the hourly gold table and the rebuild disagree."""
+    may, published = questions.may_of(lake.period), lake.hourly_passengers.read()
+    both = rebuilt.where(in_months(TRIP_MONTH, [may])).select(published.columns).union(published)
     unpaired = both.groupBy(*both.columns).count().where("count != 2")
     return unpaired.select(*map(F.lit, may), "trip_hour").toDF(*TRIP_MONTH, "wrong_hour")

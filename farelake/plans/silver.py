@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -14,20 +15,21 @@ from pyspark.sql import functions as F
 from farelake.concurrency import together
 from farelake.functions import rules
 from farelake.operators import corrections
-from farelake.operators.cleaning import clean, clean_all_columns, distinct_trips, passing, with_calendar
+from farelake.operators.cleaning import clean_all_columns, distinct_trips, in_pickup_order, passing, with_calendar
 from farelake.operators.frames import stack
-from farelake.operators.joins import fits_broadcast, join_spread, new_rows, possible_matches
+from farelake.operators.joins import join_spread, new_rows, possible_matches
 from farelake.period import Month, in_months, months_of, rows_per_month
-from farelake.schemas import REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER
+from farelake.schemas import PICKUP, REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER
 from farelake.sources.lakehouse import TRIPS, Lakehouse
-from farelake.sources.scratch import temporary_snapshot
+from farelake.sources.scratch import snapshot, temporary_snapshot
 from farelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
-# A month with more bytes than this per offered row holds several times as many trips as the offer.
-_BYTES_WORTH_A_LOOKUP = 100
+CORRECTIONS_TABLE = "trip_corrections"
+# A month with more bytes than this per offered row holds about as many trips as the offer, or more.
+_BYTES_WORTH_A_LOOKUP = 10
 
 
 @dataclass(frozen=True)
@@ -46,29 +48,36 @@ class CleaningReport:
         return self.rows_before - self.rows_after
 
 
-def publish(lake: Lakehouse, bronze: DataFrame, *, strict_file_month: bool = False) -> None:
-    """Replace silver with the cleaned trips of ``bronze``: one scan and one shuffle."""
-    lake.silver.replace(clean(bronze, lake.period, strict_file_month=strict_file_month))
+def admitted(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+    """The typed bronze rows that count under the lakehouse's rules, repeats included. Works on streams as well."""
+    return passing(bronze.where(rules.in_own_file_month()) if lake.strict_file_month else bronze, lake.period)
+
+
+def publish(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Replace silver with the cleaned trips of ``bronze`` and the corrections so far: one scan, one shuffle."""
+    lake.silver.replace(in_pickup_order(_corrected(lake, admitted(lake, bronze), list(lake.period))))
 
 
 def publish_counting_copies(lake: Lakehouse, bronze: DataFrame) -> tuple[int, int]:
-    """Like :func:`publish`, and return the numbers of stored trips and of dropped copies.
+    """Like :func:`publish`, and return the numbers of trips before corrections and of dropped copies.
 
     The copies are counted by the tasks that write silver, so they need no shuffle of their own.
     """
     written = Observation()
-    groups = passing(bronze, lake.period).groupBy(*REQUIRED.names).count()
+    groups = admitted(lake, bronze).groupBy(*REQUIRED.names).count()
     trips = groups.observe(written, F.expr("sum(count - 1) AS copies")).drop("count")
-    lake.silver.replace(with_calendar(trips))
+    lake.silver.replace(in_pickup_order(with_calendar(trips)))
     stored = lake.silver.read().count()
     # Spark drops the observation from a plan that turns out to be empty.
-    return stored, written.get["copies"] if stored else 0
+    copies = written.get["copies"] if stored else 0
+    if _kept_corrections(lake).exists():
+        merge_corrections(lake, _kept_corrections(lake).read().where(in_months(TRIP_MONTH, lake.period)))
+    return stored, copies
 
 
-def build(lake: Lakehouse, bronze: DataFrame, *, strict_file_month: bool = False) -> CleaningReport:
+def build(lake: Lakehouse, bronze: DataFrame) -> CleaningReport:
     """Publish silver and account for the rows. Neither count has to read a trip column."""
-    write = partial(publish, lake, bronze, strict_file_month=strict_file_month)
-    rows_before, _ = together(lake.spark, bronze.count, write)
+    rows_before, _ = together(lake.spark, bronze.count, partial(publish, lake, bronze))
     report = CleaningReport(rows_before, rows_per_month(lake.silver.read(), TRIP_MONTH))
     log.info(
         "silver: %d rows before cleaning, %d after, %d removed",
@@ -89,56 +98,53 @@ def publish_all_columns(lake: Lakehouse, bronze: DataFrame) -> Table:
 def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
     """Insert the trips that silver lacks from some typed, passing rows; return the months reached.
 
-    Only those months are read, and stored files are never rewritten. A trip that a correction has
-    replaced does not come back.
+    Only the offer's pickup days are read, few stored rows are shuffled, and no stored file is
+    rewritten. A trip that a correction has replaced does not come back.
     """
     if not lake.silver.exists():
-        lake.silver.append(distinct_trips(offered))
+        lake.silver.append(in_pickup_order(distinct_trips(offered)))
         return lake.silver.months()
-    counts = rows_per_month(with_calendar(offered), TRIP_MONTH)
+    days = dict(offered.groupBy(F.col(PICKUP).cast("date")).count().collect())
+    counts: Counter[Month] = Counter()
+    for day, rows in days.items():
+        counts[Month(day.year, day.month)] += rows
     if counts:
-        stored = lake.silver.read().where(in_months(TRIP_MONTH, counts))
-        new = new_rows(offered, _comparable(stored, offered, _strays(lake.silver, counts)))
+        stored = lake.silver.read().where(in_months(TRIP_MONTH, counts) & rules.picked_up_on(days))
+        new = new_rows(offered, _comparable(lake.silver, stored, offered, counts))
         if "correction_id" in stored.columns:
             corrected = stored.where("correction_id IS NOT NULL").select(*TRIP_KEY)
             new = join_spread(new, corrected, TRIP_KEY, "left_anti", like=offered)
-        lake.silver.append(with_calendar(new))
-    return list(counts)
-
-
-def _strays(silver: Table, offered: dict[Month, int]) -> dict[Month, int]:
-    """Of an offer's rows per month, those that are few, both together and beside the stored ones."""
-    return {
-        month: rows
-        for month, rows in offered.items()
-        if fits_broadcast(rows * len(offered)) and silver.month_bytes(month) > rows * _BYTES_WORTH_A_LOOKUP
-    }
+        lake.silver.append(in_pickup_order(with_calendar(new)))
+    return sorted(counts)
 
 
-def _comparable(stored: DataFrame, offered: DataFrame, strays: dict[Month, int]) -> DataFrame:
-    """The stored trips with which an offer must be compared.
+def _comparable(silver: Table, stored: DataFrame, offered: DataFrame, counts: dict[Month, int]) -> DataFrame:
+    """The ``stored`` trips with which an offer, which has ``counts`` rows per month, must be compared.
 
-    A file month has most of its trips in one month and strays in many. The strays must not cost
-    a shuffle of every month that they reach, so they pick out their own matches.
+    A month that is smaller than its part of the offer is taken whole. From the others, such as
+    those that a file month reaches with its strays, a Bloom filter picks the possible matches.
     """
-    if not strays:
+    few = {month: rows for month, rows in counts.items() if silver.month_bytes(month) > rows * _BYTES_WORTH_A_LOOKUP}
+    if not few:
         return stored
-    reached = in_months(TRIP_MONTH, strays)
-    probes = offered.where(rules.picked_up_in(strays))
-    matches = possible_matches(stored.where(reached), probes, sum(strays.values()))
+    reached = in_months(TRIP_MONTH, few)
+    matches = possible_matches(stored.where(reached), offered.where(rules.picked_up_in(few)), sum(few.values()))
     return stored.where(~reached).unionByName(matches)
 
 
 def merge_corrections(lake: Lakehouse, sound: DataFrame) -> list[Month]:
     """Apply sound corrections to stored silver, and return the months that changed.
 
-    Each corrected row remembers its correction, so an older or repeated one changes nothing. A
+    They are first kept in a table of their own, from which every rebuild applies them again. Each
+    corrected row remembers its correction, so an older or repeated one changes nothing. A
     correction cannot move a trip to another month, because the pickup is part of the trip's key.
     """
     stored = lake.silver.read()
     with temporary_snapshot(corrections.superseding(sound, stored)) as updates:
-        months = months_of(updates, TRIP_MONTH)
-        lake.silver.replace_months(corrections.upsert(stored, updates), months)
+        keep = partial(_kept_corrections(lake).append, updates)
+        merge = partial(corrections.upsert, stored, updates)
+        months, merged, _ = together(lake.spark, partial(months_of, updates, TRIP_MONTH), merge, keep)
+        lake.silver.replace_months(in_pickup_order(merged), months)
     return months
 
 
@@ -147,17 +153,26 @@ def rebuilt(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> Da
 
     Any file month may hold stray trips of these months, so the filter is on the pickup.
     """
-    trips = clean(bronze.where(rules.picked_up_in(months)), lake.period)
-    stored = lake.silver.read().where(in_months(TRIP_MONTH, months))
-    if "correction_id" in stored.columns:
-        trips = corrections.upsert(trips, stored.where("correction_id IS NOT NULL"), like=stored)
-    return trips
+    return _corrected(lake, admitted(lake, bronze.where(rules.picked_up_in(months))), months)
 
 
 def reprocess(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> None:
     """Rewrite some trip months from all of ``bronze``, keeping the corrections they had received."""
     if months:
-        lake.silver.replace_months(rebuilt(lake, bronze, months), months)
+        lake.silver.replace_months(in_pickup_order(rebuilt(lake, bronze, months)), months)
+
+
+def _kept_corrections(lake: Lakehouse) -> Table:
+    return lake.table("silver", CORRECTIONS_TABLE, TRIP_MONTH)
+
+
+def _corrected(lake: Lakehouse, rows: DataFrame, months: Collection[Month]) -> DataFrame:
+    """The distinct trips of some typed ``rows``, with the kept corrections of ``months`` applied."""
+    kept = _kept_corrections(lake)
+    if not kept.exists():
+        return distinct_trips(rows)
+    current = snapshot(corrections.newest(kept.read().where(in_months(TRIP_MONTH, months))))
+    return corrections.upsert(distinct_trips(rows), current, like=rows)
 
 
 def compact(lake: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Month]:

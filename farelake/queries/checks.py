@@ -8,6 +8,7 @@ from farelake.period import DEFAULT_PERIOD
 from farelake.plans import gates
 from farelake.quality import files, outliers, profiles, repeats, violations
 from farelake.queries import inputs
+from farelake.schemas import AUDIT
 from farelake.sources import datasets
 from farelake.sources.lakehouse import Lakehouse
 
@@ -42,8 +43,9 @@ def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each layout of deliveries differs from bronze's schema."""
-    layouts = (*datasets.DELIVERIES, "landing_text")
-    return profiles.schema_drift({name: datasets.read(spark, data_dir, name) for name in layouts})
+    layouts = {name: datasets.read(spark, data_dir, name) for name in (*datasets.DELIVERIES, "landing_text")}
+    stored = datasets.read(spark, data_dir, "bronze_trips", declared=False)
+    return profiles.schema_drift(layouts, stored.drop(*AUDIT.names).schema)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

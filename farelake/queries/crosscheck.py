@@ -57,6 +57,7 @@ DEFINITIONS = {
     "delivered_silver": _SILVER.format("delivered"),
     "landed": "SELECT * FROM delivered WHERE file_year = 2023 AND file_month BETWEEN 1 AND 5",
     "landed_silver": _SILVER.format("landed"),
+    "strict_landed_silver": _SILVER.format("landed") + "AND (trip_year, trip_month) = (file_year, file_month)",
     "reissued": """
         SELECT *, false AS replaced FROM bronze_trips
         WHERE NOT EXISTS (FROM landing_reissue WHERE file_year = _year AND file_month = _month)
@@ -66,6 +67,8 @@ DEFINITIONS = {
         FROM landing_reissue
     """,
     "reissued_silver": _SILVER.format("reissued"),
+    "amended": "SELECT * FROM reissued WHERE _year = 2023 AND _month BETWEEN 1 AND 5",
+    "amended_silver": _SILVER.format("amended"),
     "winners": """
         SELECT vendor AS VendorID, passengers AS passenger_count, total_amount,
                tpep_pickup_datetime, tpep_dropoff_datetime, trip_year, trip_month, trip_hour,

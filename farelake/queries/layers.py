@@ -9,17 +9,34 @@ from farelake.functions import rules
 from farelake.marts import questions
 from farelake.operators import cleaning, conform
 from farelake.operators.frames import small_frame
-from farelake.period import DEFAULT_PERIOD, rows_per_month
-from farelake.plans import bronze, gold, landing, pipeline, silver
-from farelake.quality import profiles
+from farelake.period import DEFAULT_PERIOD, months_of, rows_per_month
+from farelake.plans import bronze, fetch, gold, landing, pipeline, silver
+from farelake.quality import files, profiles
 from farelake.queries import inputs
 from farelake.schemas import DELIVERY_MONTH, EXTENDED_SOURCE, LOADED_AT, TRIP_MONTH
 from farelake.sources import datasets
-from farelake.sources.lakehouse import HOURLY_PASSENGERS, MONTHLY_AMOUNT, Lakehouse
+from farelake.sources.lakehouse import HOURLY_PASSENGERS, MONTHLY_AMOUNT, TRIPS, Lakehouse
 
 _MAY = questions.may_of(DEFAULT_PERIOD)
 
 
+def landing_file_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the source's files run after run, load them, and account for the tries and rows of each."""
+    lake, versions = Lakehouse.sandbox(spark), datasets.read(spark, data_dir, "source_files")
+    for run in range(1, (versions.agg(F.max("from_run")).first()[0] or 1) + 1):
+        log = fetch.fetch(lake, fetch.served_in_run(versions, run))
+    inspected = bronze.load_sound_files(lake, months_of(versions, DELIVERY_MONTH))
+
+    listed = versions.select("url", *DELIVERY_MONTH).distinct().withColumn("file_path", fetch.landing_path(lake))
+    loads = files.reconcile(lake.bronze.read(), log.read()).select("file_path", "attempts", "loaded_rows")
+    return (
+        listed.join(loads, "file_path")
+        .join(inspected.select("file_path", "status"), "file_path", "left")
+        .fillna({"status": "not_landed"})
+        .drop("file_path")
+    )
+
+
 def landing_zone_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty landing zone twice; the second run skips the months that the first wrote."""
     lake = Lakehouse.sandbox(spark)
@@ -108,8 +125,8 @@ def gold_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_hourly_avg_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer May's mean passengers per hour of the day as a SQL view, and publish it as a gold table."""
     lake, trips = Lakehouse.sandbox(spark), inputs.silver(spark, data_dir)
-    questions.hourly_passengers_sql(trips, _MAY).createOrReplaceTempView(HOURLY_PASSENGERS)
-    gold.publish_hourly_passengers(lake, trips)
+    questions.hourly_passengers_sql(trips, _MAY, stored=False).createOrReplaceTempView(HOURLY_PASSENGERS)
+    gold.publish_hourly_passengers(lake, trips, stored=False)
     return lake.hourly_passengers.read().orderBy("trip_hour")
 
 
@@ -120,7 +137,8 @@ def monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_avg_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean passengers and the trips per hour of the day in May, without storing anything."""
-    return questions.hourly_passengers(inputs.silver(spark, data_dir), _MAY).orderBy("trip_hour")
+    answer = questions.hourly_passengers(inputs.silver(spark, data_dir), _MAY, stored=False)
+    return answer.orderBy("trip_hour")
 
 
 def monthly_avg_amount_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +149,7 @@ def monthly_avg_amount_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_avg_passengers_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean passengers per hour of the day in May, asked in SQL of a view of silver."""
-    answer = questions.hourly_passengers_sql(inputs.silver(spark, data_dir), _MAY)
+    answer = questions.hourly_passengers_sql(inputs.silver(spark, data_dir), _MAY, stored=False)
     return answer.select("trip_hour", F.col("media_passenger_count").alias("avg_passenger_count"))
 
 
@@ -154,3 +172,25 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_hour = lake.hourly_passengers.read().selectExpr("'passengers_by_hour'", "*")
     return by_month.union(by_hour).toDF("mart", "bucket", "mean_value", "qtd_corridas")
+
+
+def medallion_sql_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all layers by the file-month rule with managed silver, and read each in SQL as a later process would."""
+    landed = inputs.lake_with_landing(spark, data_dir)
+    root, period = str(landed.root), landed.period
+    options = {"suffix": landed.suffix, "managed_silver": True, "strict_file_month": True}
+    pipeline.run(spark, root, period.year, period.months, **options)
+
+    # The catalog knows no database with this suffix, so the tables are found from the folder alone.
+    later = f"{landed.suffix}_later"
+    Lakehouse(spark, root, suffix=later).register()
+    return spark.sql(f"""
+        SELECT 'bronze' AS layer, _month AS bucket, count(*) AS qtd, double(NULL) AS mean_value
+        FROM bronze{later}.{TRIPS} GROUP BY _month
+        UNION ALL
+        SELECT 'silver', trip_month, count(*), NULL FROM silver{later}.{TRIPS} GROUP BY trip_month
+        UNION ALL
+        SELECT 'gold_month', trip_month, qtd_corridas, media_total_amount FROM gold{later}.{MONTHLY_AMOUNT}
+        UNION ALL
+        SELECT 'gold_hour', trip_hour, qtd_corridas, media_passenger_count FROM gold{later}.{HOURLY_PASSENGERS}
+    """)

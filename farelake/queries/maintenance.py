@@ -17,9 +17,9 @@ from farelake.operators.cleaning import distinct_trips, passing
 from farelake.operators.conform import conform
 from farelake.operators.frames import small_frame, stack
 from farelake.period import DEFAULT_PERIOD, in_months, months_of, rows_per_month
-from farelake.plans import bronze, gold, pipeline, reissue, repair, silver
+from farelake.plans import bronze, gold, landing, pipeline, reissue, repair, silver
 from farelake.queries import inputs
-from farelake.schemas import FILE_MONTH, LOADED_AT, REQUIRED, SILVER, TRIP_MONTH
+from farelake.schemas import DELIVERY_COLUMNS, DELIVERY_MONTH, FILE_MONTH, LOADED_AT, REQUIRED, SILVER, TRIP_MONTH
 from farelake.sources import datasets
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.scratch import snapshot
@@ -77,6 +77,22 @@ def medallion_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(reports) if reports else small_frame(spark, [], pipeline.RUN_REPORT)
 
 
+def medallion_amended_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all layers, then the reissue, its monthly runs, the corrections and all layers again; return silver."""
+    lake = Lakehouse.sandbox(spark)
+    origin = dict(zip(("_source_file", *FILE_MONTH), DELIVERY_COLUMNS, strict=True))
+    landing.fill(lake, [datasets.bronze(spark, data_dir).drop(LOADED_AT).withColumnsRenamed(origin)])
+    second_edition = datasets.read(spark, data_dir, "landing_reissue")
+
+    pipeline.run_layers(lake)
+    reissue.apply(lake, second_edition)
+    for month in months_of(second_edition, DELIVERY_MONTH):
+        pipeline.run_month(lake, month)
+    pipeline.apply_corrections(lake, datasets.read(spark, data_dir, "trip_corrections"))
+    pipeline.run_layers(lake)
+    return corrections.with_versions(lake.silver.read()).select(*SILVER.names, "correction_id")
+
+
 def silver_append_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the deliveries' trips that stored silver lacks, and account for them per month."""
     lake = inputs.lake_with_silver(spark, data_dir)

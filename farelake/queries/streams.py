@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.corrections import with_versions
 from farelake.queries import inputs
-from farelake.schemas import FILE_MONTH, PICKUP, SILVER
+from farelake.schemas import FILE_MONTH, PICKUP, SILVER, TRIP_MONTH
 from farelake.sources import datasets
 from farelake.sources.lakehouse import Lakehouse
 from farelake.streaming import audit, demand, layers
@@ -78,7 +78,7 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's unbroken spells of pickups, kept current from the stream."""
     lake = Lakehouse.sandbox(spark)
     demand.busy_spells(lake, _bronze(spark, data_dir)).awaitTermination()
-    return lake.table("gold", demand.SPELLS_TABLE).read()
+    return lake.table("gold", demand.SPELLS_TABLE).read().drop(*TRIP_MONTH)
 
 
 def stream_trip_correction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

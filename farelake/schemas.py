@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -151,6 +152,17 @@ FETCH_ATTEMPTS = _schema(
     error_text=TEXT,
 )
 
+# A mirror of the source: every version of each listed file, and the first fetch run that is served it.
+SOURCE_FILES = _schema(
+    version_id=LONG,
+    url=TEXT,
+    file_year=INT,
+    file_month=INT,
+    from_run=INT,
+    expected_bytes=LONG,
+    content=BinaryType(),
+)
+
 ZONES = _schema(location_id=LONG, district=TEXT, zone_name=TEXT, service_area=TEXT)
 
 # A column means the same in every table, so one comment per name serves them all.

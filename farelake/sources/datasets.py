@@ -27,12 +27,13 @@ _DECLARED = {
     "trip_corrections": schemas.CORRECTIONS,
     "fetch_attempts": schemas.FETCH_ATTEMPTS,
     "taxi_zones": schemas.ZONES,
+    "source_files": schemas.SOURCE_FILES,
 }
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder."""
-    reader = spark.read.schema(_DECLARED[table]) if table in _DECLARED else spark.read
+def read(spark: SparkSession, data_dir: str, table: str, *, declared: bool = True) -> DataFrame:
+    """One table of a data folder, in its ``declared`` schema if it has one or else in that of its files."""
+    reader = spark.read.schema(_DECLARED[table]) if declared and table in _DECLARED else spark.read
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -6,6 +6,7 @@ Python tasks have no JVM, so they reach the storage through Arrow's file systems
 from __future__ import annotations
 
 import hashlib
+import io
 import re
 import shutil
 import sys
@@ -20,55 +21,96 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from farelake.schemas import FETCH_ATTEMPTS
+from farelake.schemas import FETCH_ATTEMPTS, REQUIRED, WALL_CLOCK
 
 # This module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What is known of a landing file once it was opened.
+FILES = "file_path STRING, file_year INT, file_month INT, layout STRING, status STRING, detail STRING"
+SOUND, UNREADABLE, MISSING_COLUMN, WRONG_TYPE = "sound", "unreadable", "missing_column", "wrong_type"
+
+_IS_TIME = {field.name: field.dataType == WALL_CLOCK for field in REQUIRED}
 _CHUNK_BYTES = 8 * 2**20
 _TIMEOUT_SECONDS = 120
 
 
-def fingerprint_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``path`` a ``layout`` that is equal for files with the same columns and types."""
+def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each ``folder`` by the ``file_path`` of its Parquet files. Unlike Spark, this sees empty ones."""
+    for batch in batches:
+        for row, folder in enumerate(batch["folder"].to_pylist()):
+            storage, path = _open(folder)
+            names = (entry.base_name for entry in storage.get_file_info(FileSelector(path)) if entry.is_file)
+            paths = [f"{folder}/{name}" for name in names if name.endswith(".parquet") and name[0] not in "_."]
+            if paths:
+                yield batch.take([row] * len(paths)).set_column(0, "file_path", pa.array(paths))
+
+
+def inspect_files(batches: Iterator[pa.RecordBatch], read_pages: bool = False) -> Iterator[pa.RecordBatch]:
+    """Give each ``file_path`` its ``status``, and a ``layout`` that is equal for equal columns and types."""
     for batch in batches:
-        layouts = pa.array(map(_layout, batch["path"].to_pylist()), pa.string())
-        yield pa.record_batch([batch["path"], layouts], names=["path", "layout"])
+        findings = [_inspect(location, read_pages) for location in batch["file_path"].to_pylist()]
+        for place, name in enumerate(("layout", "status", "detail")):
+            batch = batch.append_column(name, pa.array((finding[place] for finding in findings), pa.string()))
+        yield batch
 
 
-def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def copy_files(batches: Iterator[pa.RecordBatch], verify: bool = True) -> Iterator[pa.RecordBatch]:
     """Copy each ``url`` to its ``file_path``, and describe the attempt as a row of the fetch log."""
     for batch in batches:
-        attempts = [file | _copy(file["url"], file["file_path"]) for file in batch.to_pylist()]
+        attempts = [file | _copy(file, verify) for file in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(attempts, to_arrow_schema(FETCH_ATTEMPTS))
 
 
-def _layout(location: str) -> str:
+def _inspect(location: str, read_pages: bool) -> tuple[str, str, str | None]:
     storage, path = _open(location)
-    schema = pq.read_metadata(path, filesystem=storage).schema
-    columns = [(column.path, column.physical_type, str(column.logical_type)) for column in schema]
-    return hashlib.sha256(repr(columns).encode()).hexdigest()
-
-
-def _copy(url: str, location: str) -> dict:
+    # A file that cannot even be opened is a fault of the storage and fails the task, to be tried again.
+    with storage.open_input_file(path) as source:
+        try:
+            file = pq.ParquetFile(source)
+            if read_pages:
+                file.scan_contents()
+        except (OSError, pa.ArrowInvalid) as error:
+            return UNREADABLE, UNREADABLE, str(error)
+
+    columns = [(column.path, column.physical_type, str(column.logical_type)) for column in file.schema]
+    layout = hashlib.sha256(repr(columns).encode()).hexdigest()
+    types = {field.name.lower(): field.type for field in file.schema_arrow}
+    if missing := [name for name in _IS_TIME if name.lower() not in types]:
+        return layout, MISSING_COLUMN, ", ".join(missing)
+    if wrong := [name for name, is_time in _IS_TIME.items() if not _suits(types[name.lower()], is_time)]:
+        return layout, WRONG_TYPE, ", ".join(f"{name} is {types[name.lower()]}" for name in wrong)
+    return layout, SOUND, None
+
+
+def _suits(kind: pa.DataType, is_time: bool) -> bool:
+    if is_time:
+        return pa.types.is_timestamp(kind)
+    return pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind)
+
+
+def _copy(file: dict, verify: bool) -> dict:
     """Copy one file under a hidden name, and give it its own once it proves to be whole."""
     attempt = {"started_at": _now(), "written_bytes": 0}
-    storage, path = _open(location)
+    storage, path = _open(file["file_path"])
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.part"
     try:
-        with _source(url) as (source, status, size):
+        with _source(file) as (source, status, size):
             attempt |= {"http_status": status, "expected_bytes": size}
             storage.create_dir(folder)
             with storage.open_output_stream(draft) as sink:
                 shutil.copyfileobj(source, sink, _CHUNK_BYTES)
                 attempt["written_bytes"] = sink.tell()
-        # The footer comes last in a Parquet file, so one that was cut off fails here.
-        attempt["declared_rows"] = pq.read_metadata(draft, filesystem=storage).num_rows
+        if verify:
+            if size not in (None, attempt["written_bytes"]):
+                raise OSError(f"got {attempt['written_bytes']} of {size} announced bytes")
+            # The footer comes last in a Parquet file, so one that was cut off fails here.
+            attempt["declared_rows"] = pq.read_metadata(draft, filesystem=storage).num_rows
         storage.move(draft, path)
         attempt["finished_at"] = _now()
     except (OSError, HTTPException, pa.ArrowInvalid) as error:
@@ -80,16 +122,21 @@ def _copy(url: str, location: str) -> dict:
 
 
 @contextmanager
-def _source(url: str) -> Iterator[tuple[BinaryIO, int, int | None]]:
+def _source(file: dict) -> Iterator[tuple[BinaryIO, int, int | None]]:
     """A source file's bytes, status and announced size. A file on storage has the status 200."""
-    if url.startswith(("http:", "https:", "file:")):
+    url = file["url"]
+    if "content" in file:
+        if file["content"] is None:
+            raise FileNotFoundError(f"the source has no file at {url}")
+        yield io.BytesIO(file["content"]), 200, file.get("expected_bytes")
+    elif url.startswith(("http:", "https:", "file:")):
         with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
             announced = response.headers["Content-Length"]
             yield response, response.status or 200, int(announced) if announced else None
     else:
         storage, path = _open(url)
-        with storage.open_input_file(path) as file:
-            yield file, 200, file.size()
+        with storage.open_input_file(path) as source:
+            yield source, 200, source.size()
 
 
 def _open(location: str) -> tuple[FileSystem, str]:

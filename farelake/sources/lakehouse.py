@@ -11,7 +11,7 @@ from farelake.period import DEFAULT_PERIOD, Period
 from farelake.schemas import FILE_MONTH, TRIP_MONTH
 from farelake.sources import scratch
 from farelake.sources.landing import LandingZone
-from farelake.sources.storage import StoragePath
+from farelake.sources.storage import Ledger, StoragePath
 from farelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,9 @@ class Lakehouse:
     """A landing zone and the bronze, silver and gold databases under one base folder.
 
     ``suffix`` is added to the database names, so that several lakehouses can share a catalog.
-    With ``managed_silver`` the catalog chooses and owns the folder of the silver trip table.
+    With ``managed_silver`` the catalog chooses and owns the folder of the silver trip table; once
+    that table is stored, it is found without being asked for. With ``strict_file_month``, silver
+    counts a row only in a file of its own pickup month; by default, if the last full run did.
     """
 
     def __init__(
@@ -37,11 +39,17 @@ class Lakehouse:
         *,
         suffix: str = "",
         managed_silver: bool = False,
+        strict_file_month: bool | None = None,
     ) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root).absolute()
         self.period = period
         self.suffix = suffix
+        self.runs = Ledger(self.root / "_runs")
+        if strict_file_month is None:
+            strict_file_month = (self.runs.latest() or {}).get("strict_file_month", False)
+        self.strict_file_month = strict_file_month
+        managed_silver = managed_silver or self._has_managed("silver", TRIPS)
         self._tables: dict[tuple[str, str], Table] = {}
         self.landing = LandingZone(spark, str(self.root / "landing" / TRIPS))
         self.bronze = self.table("bronze", TRIPS, FILE_MONTH)
@@ -88,10 +96,15 @@ class Lakehouse:
         """
         names = []
         for layer in ("bronze", "silver", "gold"):
-            for name in (self.root / layer).data_names():
-                table = self.table(layer, name)
+            managed = (self.root / "managed" / layer).data_names()
+            for name in sorted({*(self.root / layer).data_names(), *managed}):
+                table = self.table(layer, name, managed=name in managed)
                 if table.register():
                     names.append(table.name)
                 else:
                     log.warning("%s is left out: it is being changed, or that job was stopped", table.name)
         return names
+
+    def _has_managed(self, layer: str, name: str) -> bool:
+        folder = self.root / "managed" / layer / name
+        return Table(self.spark, layer, name, location=str(folder)).exists()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.concurrency import together
+from farelake.functions.quoting import text_literal
 from farelake.operators.frames import small_frame
 from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_COLUMNS, DELIVERY_MONTH
+from farelake.session import setting
 from farelake.sources.datasets import file_stream
-from farelake.sources.file_tasks import fingerprint_layouts
-from farelake.sources.storage import StoragePath
+from farelake.sources.file_tasks import FILES, inspect_files, list_files
+from farelake.sources.storage import StoragePath, WorkFolder, literal_path
 
 # The columns of a list of files to fetch.
 MANIFEST = "url STRING, file_year INT, file_month INT"
 
 _COMPLETE = "_COMPLETE"
-# Spark takes every path for a pattern, so these must be escaped in a submitter's file name.
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_INCOMING, _SUPERSEDED = "_incoming", "_superseded"
+# By default Spark stores zoned times in a legacy type that other readers take for unzoned.
+PORTABLE_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+# The month folder and name of the file that a row is read from. Spark gives the path as a URL.
+_READ_FILE = "substring_index(url_decode(replace(_metadata.file_path, '+', '%2B')), '/', -3)"
 
 
 class LandingZone:
@@ -60,17 +65,67 @@ class LandingZone:
             .parquet(str(self.root), "overwrite" if overwrite else "append", list(folders))
         )
 
-    def read(self, months: Iterable[Month]) -> list[DataFrame]:
-        """The files of ``months`` as one delivery per file layout.
+    def supersede(self, delivery: DataFrame, months: Collection[Month]) -> None:
+        """Make a delivery the only edition of its ``months``. The earlier files are archived, not removed.
 
-        Spark cannot scan files whose column types differ in one go, so files are grouped by the
-        schema in their footer. Every row gets the path and the month folder it was read from.
+        The new edition is complete before any month changes, and the next reader finishes a change
+        that was stopped.
+        """
+        self._present(months)
+        staged = LandingZone(self.spark, str(WorkFolder(self.root / _SUPERSEDED)))
+        with setting(self.spark, *PORTABLE_TIMES):
+            staged.write(delivery, months, overwrite=False)
+        for month in months:
+            staged.mark_complete(month)
+            staged.folder(month).rename(self.root / _INCOMING / str(month))
+        self._present(months)
+
+    def files(self, months: Iterable[Month], *, read_pages: bool = False) -> DataFrame:
+        """Each file of ``months`` with its ``layout`` and ``status``, listed and opened in tasks.
+
+        A file's footer decides, and with ``read_pages`` its data must prove readable as well.
         """
-        folders = self._present(months)
+        present = [(str(self.folder(month)), *month) for month in self._present(months)]
+        listed = small_frame(self.spark, present, "folder STRING, file_year INT, file_month INT").mapInArrow(
+            list_files, "file_path STRING, file_year INT, file_month INT"
+        )
+        spread = listed.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        return spread.mapInArrow(partial(inspect_files, read_pages=read_pages), FILES)
+
+    def read(self, months: Iterable[Month]) -> list[DataFrame]:
+        """The files of ``months`` as one delivery per file layout; see :meth:`read_files`."""
+        folders = [str(self.folder(month)) for month in self._present(months)]
         if not folders:
             return []
-        scans = (partial(self._reader().parquet, *paths) for paths in self._paths_by_layout(folders))
-        return [_with_origin(scan) for scan in together(self.spark, *scans)]
+        listed = self._reader().load(folders, format="binaryFile")
+        listed = listed.selectExpr("path AS file_path", "int(year) AS file_year", "int(month) AS file_month")
+        return self.read_files(listed.mapInArrow(inspect_files, FILES))
+
+    def read_files(self, files: DataFrame, wanted: str = "true") -> list[DataFrame]:
+        """Of all :meth:`files` of some months, the ``wanted`` ones as one delivery per layout.
+
+        Spark cannot scan files whose column types differ in one go, and ``mergeSchema`` would hide a
+        file that lacks a required column. A folder is scanned as a whole in its most common layout,
+        and only its other files are named one by one. Every row gets its file's path and month.
+        """
+        files = files.withColumn("layout", F.when(F.expr(wanted), F.col("layout")))
+        groups = files.groupBy(*DELIVERY_MONTH, "layout").agg(F.count("*").alias("n"), F.min("file_path")).collect()
+        usual, examples = {}, {}
+        for year, month, layout, _, example in sorted(groups, key=lambda group: (group.n, group.layout or "")):
+            if layout:
+                usual[Month(year, month)], examples[layout] = layout, example
+
+        paths, skipped = defaultdict(list), defaultdict(list)
+        for month, layout in usual.items():
+            paths[layout].append(str(self.folder(month)))
+        if usual and len(groups) > len(usual):
+            is_odd = (in_months(DELIVERY_MONTH, [month]) & ~files.layout.eqNullSafe(usual[month]) for month in usual)
+            odd = files.where(F.array_contains(F.array(*is_odd), True)).select("file_path", *DELIVERY_MONTH, "layout")
+            for path, year, month, layout in odd.collect():
+                skipped[usual[Month(year, month)]].append("/".join(path.split("/")[-3:]))
+                paths[layout].append(path)
+        scans = (partial(self._scan, examples[layout], paths[layout], skipped[layout]) for layout in sorted(examples))
+        return together(self.spark, *scans)
 
     def stream(self, layout: StructType, file_names: str = "*.parquet") -> DataFrame:
         """The present and future files of one layout, picked by a name pattern, as a delivery."""
@@ -80,48 +135,36 @@ class LandingZone:
 
     def rows(self, months: Iterable[Month]) -> DataFrame:
         """Just the folder's year and month for each stored row, which suits files of any layout."""
-        folders = self._present(months)
+        folders = [str(self.folder(month)) for month in self._present(months)]
         if not folders:
             return small_frame(self.spark, [], "file_year INT, file_month INT")
         return self._reader().schema("year INT, month INT").parquet(*folders).toDF(*DELIVERY_MONTH)
 
-    def manifest(self, months: Iterable[Month]) -> DataFrame:
-        """The ``url`` and month of each stored file, from which another landing zone can fetch it."""
-        folders = self._present(months)
-        if not folders:
-            return small_frame(self.spark, [], MANIFEST)
-        files = self._reader().load(folders, format="binaryFile")
-        return files.selectExpr("path AS url", "int(year) AS file_year", "int(month) AS file_month")
-
-    def _present(self, months: Iterable[Month]) -> list[str]:
-        folders = (self.folder(month) for month in months)
-        return [str(folder) for folder in folders if folder.last_name("*.parquet")]
+    def _present(self, months: Iterable[Month]) -> list[Month]:
+        """Those of ``months`` that have files, after putting a waiting new edition in place."""
+        present, waiting = [], (self.root / _INCOMING).data_names()
+        for month in months:
+            folder = self.folder(month)
+            if str(month) in waiting:
+                if folder.exists():
+                    folder.rename(WorkFolder(self.root / _SUPERSEDED / str(month)))
+                (self.root / _INCOMING / str(month)).rename(folder)
+            if folder.last_name("*.parquet"):
+                present.append(month)
+        return present
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(basePath=str(self.root), pathGlobFilter="*.parquet")
 
-    def _paths_by_layout(self, folders: Sequence[str]) -> list[list[str]]:
-        """Per layout, the paths to scan: whole folders where possible, else single files.
-
-        Every footer is read, in tasks; ``mergeSchema`` would hide a file that lacks a required
-        column. What comes back is a row per folder and layout, plus the file names of the rare
-        folder that mixes layouts.
-        """
-        files = self._reader().load(list(folders), format="binaryFile").select("path")
-        layouts = files.mapInArrow(fingerprint_layouts, "path STRING, layout STRING")
-        layouts = layouts.selectExpr("*", "regexp_replace(path, '/[^/]*$', '') AS folder")
-        found: dict[str, list[str]] = {}
-        for folder, layout in layouts.select("folder", "layout").distinct().collect():
-            found.setdefault(folder, []).append(layout)
-
-        paths = [(folder, seen[0]) for folder, seen in found.items() if len(seen) == 1]
-        mixed = [folder for folder, seen in found.items() if len(seen) > 1]
-        if mixed:
-            paths += layouts.where(F.col("folder").isin(mixed)).select("path", "layout").collect()
-        by_layout: dict[str, list[str]] = {}
-        for path, layout in sorted(paths):
-            by_layout.setdefault(layout, []).append(_GLOB_CHARACTERS.sub(r"\\\g<0>", path))
-        return list(by_layout.values())
+    def _scan(self, example: str, paths: Sequence[str], skipped: Sequence[str]) -> DataFrame:
+        """Folders and files in the layout of the file ``example``. The ``skipped`` files are never opened."""
+        reader = self._reader()
+        if skipped:
+            reader = reader.schema(self.spark.read.parquet(literal_path(example)).schema)
+        scan = reader.parquet(*map(literal_path, paths))
+        if skipped:
+            scan = scan.where(f"{_READ_FILE} NOT IN ({', '.join(map(text_literal, skipped))})")
+        return _with_origin(scan)
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers need it, who take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class StoragePath:
     """A file or folder on the storage that Spark reads and writes: local, HDFS or a bucket."""
 
@@ -80,12 +86,24 @@ class StoragePath:
             raise OSError(f"could not move {self} to {target}")
 
     def move_data_into(self, target: StoragePath) -> None:
-        """Move this folder's data files to the same partitions of ``target``; safe to repeat."""
-        for name in self.data_names():
-            if "=" in name and (target / name).exists():
-                (self / name).move_data_into(target / name)
-            else:
-                (self / name).rename(target / name)
+        """Move this folder's files to the same partitions of ``target``; safe to repeat.
+
+        The folder is handed to Hadoop's output committer as the work of one finished task, so its
+        files are merged as those of any Spark write are, and their names never reach Python.
+        """
+        task_output = target / "_temporary" / "0" / "task_0"
+        if self.exists():
+            self.rename(task_output)
+        if task_output.exists():
+            target.commit_output()
+
+    def commit_output(self) -> None:
+        """Merge the finished tasks' output that waits in this folder into it."""
+        jvm, settings = self._spark.sparkContext._jvm, self._spark.sparkContext._jsc.hadoopConfiguration()
+        job = getattr(jvm, "org.apache.hadoop.mapreduce.Job").getInstance(settings)
+        job.getConfiguration().setInt("mapreduce.fileoutputcommitter.algorithm.version", 1)
+        committer = getattr(jvm, "org.apache.hadoop.mapreduce.lib.output.FileOutputCommitter")
+        committer(self._open()[1], job).commitJob(job)
 
     def _open(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects for this place."""

@@ -86,7 +86,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was written to the end. That its folder holds files proves nothing."""
-        return self._ledger.latest() is not None
+        return self._last_state() is not None
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in the order in which they were written.
@@ -136,10 +136,9 @@ class Table:
             self._ledger.record(asdict(state))
             return
         staged = self._stage(rows)
-        # Spark clears the folder file by file. What a stop leaves of it must not pass for a table.
-        self._ledger.record(None)
-        self._overwrite(empty_frame(self.spark, state.columns))
-        self._commit(state, staged)
+        self._replacement.record(asdict(replace(state, staged=staged.name)))
+        self._open()
+        staged.remove()
 
     def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
         """Add all of ``rows`` or none; a ``batch`` that the table has seen is not added again.
@@ -148,28 +147,30 @@ class Table:
         which are not rewritten.
         """
         state = self._open() or self._create(rows.schema)
-        if batch is not None:
-            if batch.number <= state.last_batches.get(batch.query_id, -1):
-                return
-            state = replace(state, last_batches={**state.last_batches, batch.query_id: batch.number})
-        self._change(state, rows, [])
+        self._change(state, rows, [], batch)
 
-    def replace_months(self, rows: DataFrame, months: Iterable[Month]) -> None:
+    def replace_months(self, rows: DataFrame, months: Iterable[Month], batch: StreamBatch | None = None) -> None:
         """Make ``months`` hold just their part of ``rows``, which may read the table itself.
 
-        The files of other months are not touched, and a month left without rows is dropped.
+        The files of other months are not touched, and a month left without rows is dropped. A
+        ``batch`` that the table has seen changes nothing.
         """
         months = sorted(set(months))
         state = self._open() or self._create(rows.schema)
         if months:
-            self._change(state, rows.where(in_months(self.month_columns, months)), months)
+            self._change(state, rows.where(in_months(self.month_columns, months)), months, batch)
 
     @cached_property
     def _ledger(self) -> Ledger:
         return Ledger(self.folder / "_ledger")
 
+    @cached_property
+    def _replacement(self) -> Ledger:
+        """Notes a staged full replacement. It lies outside the folder, because Spark clears that."""
+        return Ledger(self.folder.parent / _STAGING / self.name.split(".")[1])
+
     def _last_state(self) -> _State | None:
-        entry = self._ledger.latest()
+        entry = self._replacement.latest() or self._ledger.latest()
         if entry is None:
             return None
         self.month_columns = tuple(entry["month_columns"])
@@ -180,6 +181,10 @@ class Table:
         state = self._last_state()
         if state is None:
             return None
+        if state.staged and self._replacement.latest():
+            self._overwrite(empty_frame(self.spark, state.columns))
+            self._ledger.record(asdict(state))
+            self._replacement.record(None)
         if not self._registered:
             self._register(state.columns)
         return self._finish(state) if state.staged else state
@@ -195,7 +200,7 @@ class Table:
     def _overwrite(self, rows: DataFrame) -> None:
         self._create_database()
         writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
-        if self._location:
+        if self._location or self._left_by_another_catalog():
             writer = writer.option("path", str(self.folder))
         writer.saveAsTable(self.name, mode="overwrite", partitionBy=self.month_columns or None)
         if rows.sparkSession is not self.spark:
@@ -203,23 +208,30 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         self._registered = True
 
-    def _change(self, state: _State, rows: DataFrame, months: Sequence[Month]) -> None:
+    def _left_by_another_catalog(self) -> bool:
+        """Whether a managed table's folder is there without this catalog owning it."""
+        catalog = self.spark.catalog
+        owned = catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED"
+        return self.folder.exists() and not owned
+
+    def _change(self, state: _State, rows: DataFrame, months: Sequence[Month], batch: StreamBatch | None) -> None:
+        if batch is not None:
+            if batch.number <= state.last_batches.get(batch.query_id, -1):
+                return
+            state = replace(state, last_batches={**state.last_batches, batch.query_id: batch.number})
         schema = _widened(state.columns, rows.schema)
         staged = self._stage(rows)
         emptied = [month for month in months if not (staged / self._subfolder(month)).exists()]
-        self._commit(replace(state, schema=schema.jsonValue(), replaced=months, emptied=emptied), staged)
+        noted = replace(state, schema=schema.jsonValue(), staged=staged.name, replaced=months, emptied=emptied)
+        self._ledger.record(asdict(noted))
+        self._finish(noted)
+        staged.remove()
 
     def _stage(self, rows: DataFrame) -> WorkFolder:
         staged = WorkFolder(self.folder.parent / _STAGING)
         rows.write.parquet(str(staged), partitionBy=self.month_columns or None)
         return staged
 
-    def _commit(self, state: _State, staged: WorkFolder) -> None:
-        noted = replace(state, staged=staged.name)
-        self._ledger.record(asdict(noted))
-        self._finish(noted)
-        staged.remove()
-
     def _finish(self, state: _State) -> _State:
         """Put a noted change in place. Every step can be repeated after a stop."""
         staged = self.folder.parent / _STAGING / state.staged

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.concurrency import together
+from farelake.functions import rules
+from farelake.operators.cleaning import in_pickup_order
 from farelake.operators.corrections import VERSION
 from farelake.operators.frames import stack
 from farelake.operators.joins import join_spread, new_rows, possible_matches
-from farelake.period import Month, Period, in_months, rows_per_month
+from farelake.period import Month, Period, in_months
 from farelake.schemas import DROPOFF, PICKUP, TRIP_KEY, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.tables import StreamBatch, Table
@@ -24,6 +27,16 @@ _RECORD = (*TRIP_KEY, "total_amount")
 _IN_TIME = f"issued_at BETWEEN {PICKUP} AND {PICKUP} + INTERVAL 90 DAYS"
 
 
+class _Reach(NamedTuple):
+    """A test for the pickup days on which part of a batch has rows, and how many rows those are."""
+
+    days: Column
+    rows: int
+
+    def matches(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+        return possible_matches(stored.where(self.days), offered, self.rows)
+
+
 def pair_corrections(
     lake: Lakehouse, bronze: DataFrame, corrections: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
@@ -32,22 +45,24 @@ def pair_corrections(
     Either may arrive first, by any margin, so a stream-stream join would keep every trip in its
     state store for ever. Each is stored in a table instead, once, with the batch that first brought
     it. A pair is written by the batch that brings its second half, which looks for the first half
-    only in the pickup months that it has rows for.
+    only on the pickup days that it has rows for, and shuffles only what a Bloom filter lets through.
     """
     known_records = lake.table("silver", "audit_records", TRIP_MONTH)
     known_messages = lake.table("silver", "audit_corrections", TRIP_MONTH)
     audit = lake.table("silver", PAIRS_TABLE)
 
     def pair(rows: DataFrame, batch: StreamBatch) -> None:
-        record_months, message_months = together(
+        remember = partial(_remember, lake.period)
+        of_records, of_messages = together(
             lake.spark,
-            partial(_remember, known_records, rows.where("correction_id IS NULL").drop(*VERSION), batch),
-            partial(_remember, known_messages, rows.where("correction_id IS NOT NULL"), batch),
+            partial(remember, known_records, rows.where("correction_id IS NULL").drop(*VERSION), batch),
+            partial(remember, known_messages, rows.where("correction_id IS NOT NULL"), batch),
         )
         records, messages = known_records.read(), known_messages.read()
         new = F.col("batch") == _mark(batch)
-        of_new_messages = _pairs(records, messages.where(new), message_months)
-        of_old_messages = _pairs(records.where(new), messages.where(~new), record_months)
+        new_records, new_messages = records.where(new & of_records.days), messages.where(new & of_messages.days)
+        of_new_messages = _pairs(of_messages.matches(records, new_messages.select(*TRIP_KEY)), new_messages)
+        of_old_messages = _pairs(new_records, of_records.matches(messages.where(~new), new_records.select(*TRIP_KEY)))
         audit.append(of_new_messages.union(of_old_messages), batch)
 
     both = stack(
@@ -69,22 +84,23 @@ def _mark(batch: StreamBatch) -> str:
     return f"{batch.query_id}/{batch.number}"
 
 
-def _remember(table: Table, rows: DataFrame, batch: StreamBatch) -> list[Month]:
-    """Store those of a batch's ``rows`` that the table lacks, and return the months of them all."""
-    mark = F.lit(_mark(batch))
-    if not table.exists():
-        table.append(rows.distinct().withColumn("batch", mark), batch)
-        return table.months()
-    counts = rows_per_month(rows, TRIP_MONTH)
-    stored = table.read().where(in_months(TRIP_MONTH, counts))
-    unseen = new_rows(rows, possible_matches(stored, rows, sum(counts.values())))
-    table.append(unseen.withColumn("batch", mark), batch)
-    return list(counts)
+def _remember(period: Period, table: Table, rows: DataFrame, batch: StreamBatch) -> _Reach:
+    """Store those of a batch's ``rows`` that the table lacks, and return the reach of them all."""
+    day = F.when(F.col("trip_month") > 0, F.col(PICKUP).cast("date")).alias("day")
+    counts = rows.groupBy(*TRIP_MONTH, day).count().collect()
+    days = rules.picked_up_on([row.day for row in counts if row.day])
+    if any(row.day is None for row in counts):
+        days |= ~period.contains(PICKUP)
+    months = in_months(TRIP_MONTH, {Month(*row[:2]) for row in counts})
+    reach = _Reach(months & days, sum(row["count"] for row in counts))
+
+    unseen = new_rows(rows, reach.matches(table.read(), rows)) if table.exists() else rows.distinct()
+    table.append(in_pickup_order(unseen.withColumn("batch", F.lit(_mark(batch)))), batch)
+    return reach
 
 
-def _pairs(records: DataFrame, messages: DataFrame, months: list[Month]) -> DataFrame:
-    reached = in_months(TRIP_MONTH, months)
-    amended = records.where(reached).selectExpr(*TRIP_KEY, "total_amount AS old_amount")
-    amending = messages.where(reached).selectExpr(*TRIP_KEY, *VERSION, "total_amount AS new_amount")
+def _pairs(records: DataFrame, messages: DataFrame) -> DataFrame:
+    amended = records.selectExpr(*TRIP_KEY, "total_amount AS old_amount")
+    amending = messages.selectExpr(*TRIP_KEY, *VERSION, "total_amount AS new_amount")
     pairs = join_spread(amended, amending, TRIP_KEY, "inner")
     return pairs.select("correction_id", *TRIP_KEY, "issued_at", "old_amount", "new_amount")

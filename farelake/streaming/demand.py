@@ -1,8 +1,9 @@
 """Streaming aggregations of demand, each kept as a gold table.
 
-The state of each has one row per slot of the period and place, so it stops growing however many
-trips arrive, and a trip that is months late still finds its row. Every batch replaces the table
-from the whole state, which is harmless to repeat.
+The state of the hourly and the district table has one row per slot of the period and district, so
+it stays small however many trips arrive, and a trip that is months late still finds its row. Every
+batch replaces those tables from the whole state, which is harmless to repeat. The spells of all
+zones are too many for that, so each batch is merged into the stored ones that it touches.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.cleaning import valid_trips
 from farelake.operators.joins import broadcast_if_small
-from farelake.schemas import LOADED_AT, PICKUP
+from farelake.period import months_of
+from farelake.schemas import LOADED_AT, PICKUP, TRIP_MONTH
 from farelake.session import setting
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.scratch import temporary_snapshot
+from farelake.sources.tables import StreamBatch
 from farelake.streaming.runner import start
 
 PASSENGERS_TABLE = "passengers_by_clock_hour"
@@ -78,39 +82,61 @@ def district_demand(
 def busy_spells(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Each zone's unbroken spells of pickups, in which no pause is longer than ten minutes.
 
-    The pickups of one ten-minute slot always share a spell, so the state holds slots and the
-    spells are strung together from them. A session window would instead sort all trips of the
-    busiest zone in one task.
+    The pickups of one ten-minute slot always share a spell, so a batch is reduced to slots. A
+    session window would instead sort all trips of the busiest zone in one task. The slots are
+    strung together with the stored spells near them, and only the months in which those begin
+    (``trip_year``, ``trip_month``) are rewritten. The table is the stream's only state.
     """
-    slots = (
-        valid_trips(bronze, lake.period)
-        .where("PULocationID IS NOT NULL")
-        .groupBy("PULocationID", F.window(PICKUP, _LONGEST_PAUSE))
+    table = lake.table("gold", SPELLS_TABLE, TRIP_MONTH)
+
+    def merge(trips: DataFrame, batch: StreamBatch) -> None:
+        single = trips.selectExpr(
+            "PULocationID", f"{PICKUP} AS first_pickup", f"{PICKUP} AS last_pickup", "1L AS trips", "total_amount AS revenue"
+        )
+        with temporary_snapshot(_merged(single, F.window("first_pickup", _LONGEST_PAUSE))) as slots:
+            if not table.exists():
+                table.append(_strung_together(slots), batch)
+                return
+            stretches = _merged(slots, F.col("first_pickup").cast("date")).selectExpr(
+                "PULocationID AS zone",
+                f"first_pickup - INTERVAL {_LONGEST_PAUSE} AS since",
+                f"last_pickup + INTERVAL {_LONGEST_PAUSE} AS until",
+            )
+            is_near = F.expr("PULocationID = zone AND first_pickup <= until AND last_pickup >= since")
+            touched, others = (table.read().join(stretches, is_near, how) for how in ("left_semi", "left_anti"))
+            with temporary_snapshot(touched.select(slots.columns).union(slots)) as pieces:
+                months = months_of(_with_month(pieces), TRIP_MONTH)
+                table.replace_months(others.unionByName(_strung_together(pieces)), months, batch)
+
+    trips = valid_trips(bronze, lake.period).where("PULocationID IS NOT NULL")
+    return start(lake, SPELLS_TABLE, trips.select("PULocationID", PICKUP, "total_amount"), merge, every=every)
+
+
+def _strung_together(pieces: DataFrame) -> DataFrame:
+    """The spells that some slots and spells make up, with the month in which each begins."""
+    in_order = Window.partitionBy("PULocationID").orderBy("first_pickup")
+    busy_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("first_pickup") > busy_until + F.expr(f"INTERVAL {_LONGEST_PAUSE}")
+    numbered = pieces.withColumn("after_pause", after_pause).withColumn("spell", F.count_if("after_pause").over(in_order))
+    return _with_month(_merged(numbered, F.col("spell")))
+
+
+def _merged(pieces: DataFrame, within: Column) -> DataFrame:
+    """One piece for all those of a zone that agree in ``within``."""
+    return (
+        pieces.groupBy("PULocationID", within.alias("within"))
         .agg(
-            F.min(PICKUP).alias("first"),
-            F.max(PICKUP).alias("last"),
-            F.count("*").alias("trips"),
-            F.sum("total_amount").alias("revenue"),
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            F.sum("trips").alias("trips"),
+            F.sum("revenue").alias("revenue"),
         )
+        .drop("within")
     )
 
-    def spells(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("PULocationID").orderBy("first")
-        after_pause = F.col("first") > F.lag("last").over(in_order) + F.expr(f"INTERVAL {_LONGEST_PAUSE}")
-        return (
-            rows.withColumn("after_pause", after_pause)
-            .withColumn("spell", F.count_if("after_pause").over(in_order))
-            .groupBy("PULocationID", "spell")
-            .agg(
-                F.min("first").alias("first_pickup"),
-                F.max("last").alias("last_pickup"),
-                F.sum("trips").alias("trips"),
-                F.sum("revenue").alias("revenue"),
-            )
-            .drop("spell")
-        )
 
-    return _maintain(lake, SPELLS_TABLE, slots, spells, every)
+def _with_month(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("*", "year(first_pickup) AS trip_year", "month(first_pickup) AS trip_month")
 
 
 def _maintain(

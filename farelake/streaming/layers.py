@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.concurrency import together
 from farelake.functions import rules
-from farelake.operators.cleaning import passing
 from farelake.operators.conform import as_bronze, load_time
 from farelake.operators.corrections import sound_corrections
-from farelake.plans import gold, silver
+from farelake.plans import gold, silver, totals
 from farelake.schemas import EXTENDED_SOURCE, FILE_MONTH, LOADED_AT
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.tables import StreamBatch, Table
@@ -38,17 +37,17 @@ def bronze_to_silver(lake: Lakehouse, bronze: DataFrame, *, every: str | None =
     def add(rows: DataFrame, _: StreamBatch) -> None:
         silver.add_trips(lake, rows)
 
-    return start(lake, "silver", passing(bronze, lake.period), add, every=every)
+    return start(lake, "silver", silver.admitted(lake, bronze), add, every=every)
 
 
 def bronze_to_gold(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Like :func:`bronze_to_silver`, then recompute the monthly means that the batch reaches."""
+    """Like :func:`bronze_to_silver`, then bring gold up to date from the totals of the new files."""
 
     def add(rows: DataFrame, _: StreamBatch) -> None:
-        reached = silver.add_trips(lake, rows)
-        gold.refresh_monthly_amount(lake, lake.silver.read(), reached)
+        silver.add_trips(lake, rows)
+        gold.publish_from_totals(lake, totals.by_hour(lake))
 
-    return start(lake, "gold", passing(bronze, lake.period), add, every=every)
+    return start(lake, "gold", silver.admitted(lake, bronze), add, every=every)
 
 
 def corrections_to_silver(

@@ -91,6 +91,7 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
             ),
             schemas.ZONES,
         ),
+        "source_files": _source_files(bronze[:20]),
     }
 
 
@@ -159,6 +160,19 @@ def _extended(rng: random.Random, rows: list[dict]) -> pa.Table:
     return table.add_column(table.column_names.index("file_path"), "booking_fee", fees)
 
 
+def _source_files(rows: list[dict]) -> pa.Table:
+    """One file that is first missing, then cut off and then whole."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(arrow(rows, schemas.SOURCE), sink)
+    whole = sink.getvalue().to_pybytes()
+    listed = {"url": "https://example.org/trips.parquet", "file_year": 2023, "file_month": 1}
+    versions = enumerate([None, whole[:99], whole], 1)
+    return arrow(
+        ({**listed, "version_id": run, "from_run": run, "content": content} for run, content in versions),
+        schemas.SOURCE_FILES,
+    )
+
+
 def _text(rng: random.Random, count: int = 300) -> pa.Table:
     names = ["vendorid", "passenger_count", "total_amount", "ratecodeid", "airport_fee"]
     columns = {name: rng.choices(_TEXT_NUMBERS, k=count) for name in names}

@@ -15,11 +15,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake import schemas
-from farelake.sources.storage import StoragePath
+from farelake.sources.storage import Ledger, StoragePath
 from farelake.sources.tables import Table
 
 DELIVERY = StructType([*schemas.SOURCE, *schemas.ORIGIN])
 
+# The calls before which the replacement of a stored table can be stopped, in their order.
+REPLACEMENT_STEPS = [
+    (Ledger, "record", 1),
+    (Table, "_overwrite", 1),
+    (Ledger, "record", 2),
+    (Ledger, "record", 3),
+    (StoragePath, "commit_output", 1),
+    (Ledger, "record", 4),
+]
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)

@@ -5,11 +5,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farelake import Lakehouse
 from farelake.session import create_session
-from tests import awkward
+from tests import awkward, compare
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all frames that the test writes, be it to a table or to scratch space."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(compare.plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse.sandbox(spark)
@@ -53,6 +66,8 @@ def lake(spark: SparkSession) -> Lakehouse:
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -39,6 +39,7 @@ def test_a_lakehouse_is_built_maintained_and_queried_by_separate_commands(spark,
 
     run("correct", data_dir / "trip_corrections.parquet")
     run("reissue", data_dir / "landing_reissue.parquet")
+    assert "file_path" in run("load")
     assert gold_is_current()
     findings = run("check")
     assert "true" in findings and "false" not in findings

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from operator import itemgetter
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +13,12 @@ from pyspark.sql import functions as F
 
 from farelake import Month, schemas
 from farelake.operators.conform import MissingColumnError
+from farelake.operators.frames import small_frame
 from farelake.plans import bronze, fetch, landing
 from farelake.quality import files
 from farelake.queries import checks, crosscheck, layers
 from farelake.schemas import DROPOFF, LOADED_AT, PICKUP
-from farelake.sources.landing import LandingZone
+from farelake.sources.landing import MANIFEST, LandingZone
 from farelake.sources.storage import StoragePath
 from farelake.streaming import layers as streaming_layers
 from tests import compare
@@ -66,13 +71,81 @@ def test_fetching_copies_whole_files_once_and_retries_the_others(lake, tmp_path,
     february.write_bytes(whole)
     fetch.fetch(lake, manifest)
     assert values(log.read().where("file_month < 3"), "file_month") == [1, 2, 2]
-    assert (local(lake.landing.folder(FEBRUARY)) / february.name).read_bytes() == whole
+    assert [file.read_bytes() for file in local(lake.landing.folder(FEBRUARY)).iterdir()] == [whole]
 
     bronze.load(lake)
     reconciled = files.reconcile(lake.bronze.read(), log.read())
     assert values(reconciled, "status", "loaded_rows") == [*[("not_loaded", 0)] * 3, ("ok", 1), ("ok", 2)]
 
 
+def test_source_files_of_the_same_name_all_land_and_are_all_logged(spark, lake, tmp_path):
+    names = ["a/trips.parquet", "b/trips.parquet", "b/Trips.parquet", "b/_trips [1].pq"]
+    for rows, name in enumerate(names, 1):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(arrow([trip()] * rows, schemas.SOURCE), tmp_path / name)
+    listed = [((tmp_path / name).as_uri(), *JANUARY) for name in names]
+
+    log = fetch.fetch(lake, small_frame(spark, [*listed, listed[0], (listed[0][0], *FEBRUARY)], MANIFEST))
+    assert values(log.read(), "file_month", "declared_rows") == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+    assert bronze.load(lake) == {JANUARY: 10, FEBRUARY: 1}
+
+
+def test_each_listed_file_is_tried_until_a_whole_version_is_served(spark, test_data):
+    versions = defaultdict(list)
+    for version in pq.read_table(test_data / "sf0.01" / "source_files.parquet").to_pylist():
+        versions[version["url"], version["file_month"]].append(version)
+    last_run = max(version["from_run"] for listed in versions.values() for version in listed)
+
+    def outcome(listed: list[dict]) -> tuple[int, int | None]:
+        runs = range(min(version["from_run"] for version in listed), last_run + 1)
+        for attempts, run in enumerate(runs, 1):
+            served = max((v for v in listed if v["from_run"] <= run), key=itemgetter("from_run", "version_id"))
+            content = served["content"] or b""
+            if content.endswith(b"PAR1") and served["expected_bytes"] in (None, len(content)):
+                return attempts, pq.read_metadata(pa.BufferReader(content)).num_rows
+        return len(runs), None
+
+    found = layers.landing_file_fetch(spark, str(test_data / "sf0.01")).collect()
+    assert len(found) == len(versions)
+    for file in found:
+        attempts, rows = outcome(versions[file.url, file.file_month])
+        assert (file.attempts, file.status == "not_landed") == (attempts, rows is None)
+        assert file.loaded_rows == (rows if file.status == "sound" else 0)
+
+
+def test_bad_files_are_set_aside_with_their_reason_and_affect_no_other(lake):
+    land(lake, JANUARY, "usual a")
+    land(lake, JANUARY, "usual b", VendorID=[2])
+    land(lake, JANUARY, "lower+case é", VendorID=None, vendorid=pa.array([3], pa.int32()))
+    land(lake, JANUARY, "lacking", total_amount=None, passenger_count=["1"])
+    land(lake, FEBRUARY, "text", **{PICKUP: ["2023-02-01 08:00:00"]})
+    folder = local(lake.landing.folder(JANUARY))
+    whole = (folder / "usual a.parquet").read_bytes()
+    # Spoiled on purpose: empty, cut off, and with a sound footer after overwritten pages.
+    for name, content in {"empty": b"", "cut%20off": whole[:100], "holed": whole[:4] + bytes(80) + whole[84:]}.items():
+        (folder / f"{name}.parquet").write_bytes(content)
+    before = {file: file.read_bytes() for file in folder.iterdir()}
+
+    assert bronze.load_sound_files(lake).count() == 8
+    assert values(lake.bronze.read(), "VendorID") == [1, 2, 3]
+    rejected = lake.table("bronze", bronze.REJECTED_FILES).read().collect()
+    assert {Path(file.file_path).stem: file.status for file in rejected} == {
+        **dict.fromkeys(["empty", "cut%20off", "holed"], "unreadable"),
+        "lacking": "missing_column",
+        "text": "wrong_type",
+    }
+    assert {file: file.read_bytes() for file in folder.iterdir()} == before
+
+
+def test_only_the_odd_files_of_a_mixed_month_are_named_one_by_one(lake):
+    for number in range(5):
+        land(lake, JANUARY, f"usual-{number}")
+    land(lake, JANUARY, "odd", passenger_count=[2])
+    deliveries = lake.landing.read([JANUARY])
+    assert sorted(len(delivery.collect()) for delivery in deliveries) == [1, 5]
+    assert not any("usual-" in compare.plan_of(delivery) for delivery in deliveries)
+
+
 def test_landed_files_keep_their_layout_and_complete_months_are_left_alone(spark, lake):
     delivery = frame(spark, [trip(), trip("2023-07-01")], DELIVERY)
     delivery = delivery.withColumnRenamed("airport_fee", "Airport_fee")
@@ -165,10 +238,10 @@ def test_known_files_are_skipped_whole_and_stored_files_stay(spark, lake):
     assert first < data_files(lake.bronze)
 
 
-def test_a_load_that_stops_between_two_months_loads_no_file_twice_or_in_part(spark, lake, monkeypatch):
+def test_a_load_that_stops_while_its_files_are_moved_loads_no_file_twice_or_in_part(spark, lake, monkeypatch):
     bronze.load_new_files(lake, [frame(spark, [trip(), trip(filed=2)], DELIVERY)])
     delivery = frame(spark, [trip(file="new"), trip(file="new", filed=2)], DELIVERY)
-    stop_at_call(monkeypatch, StoragePath, "move_data_into", 4)
+    stop_at_call(monkeypatch, StoragePath, "commit_output")
     with pytest.raises(SimulatedStop):
         bronze.load_new_files(lake, [delivery])
 

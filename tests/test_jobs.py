@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
-from farelake import Month
+from farelake import Lakehouse, Month
 from farelake.operators import joins
 from farelake.operators.cleaning import passing
 from farelake.operators.corrections import sound_corrections
-from farelake.plans import gates, gold, landing, pipeline, reissue, repair, silver
+from farelake.plans import gates, gold, landing, pipeline, reissue, repair, silver, totals
 from farelake.queries import layers, maintenance
 from farelake.schemas import CORRECTIONS, PICKUP, REQUIRED
 from farelake.sources.storage import StoragePath
 from tests import compare
 from tests.builders import (
     DELIVERY,
+    REPLACEMENT_STEPS,
     SimulatedStop,
     correction,
     data_files,
@@ -93,6 +96,90 @@ def test_the_same_trips_are_inserted_however_much_may_be_broadcast(spark, lake,
     assert amounts(lake) == [(1, 0.0), (1, 10.0), (2, 10.0)]
 
 
+def test_a_later_offer_reads_only_its_own_days_and_sieves_them_before_the_shuffle(
+    spark, lake, configure, monkeypatch, written_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    add(spark, lake, *(trip(f"2023-01-{day:02d} 08:00") for day in range(1, 32)))
+    add(spark, lake, trip("2023-01-10 08:00"), trip("2023-01-11 09:00"))
+
+    assert lake.silver.read().count() == 32
+    plan = written_plans[-1]
+    assert f"GreaterThanOrEqual({PICKUP},2023-01-10T00:00)" in plan
+    assert f"LessThan({PICKUP},2023-01-12T00:00)" in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_totals_follow_every_change_of_silver_and_read_no_file_twice(spark, lake):
+    def revenue() -> list[tuple]:
+        return values(totals.by_hour(lake), "trip_month", "trips", "revenue")
+
+    add(spark, lake, trip(), trip("2023-02-05 08:00"))
+    assert revenue() == [(1, 1, 10.0), (2, 1, 10.0)]
+    corrections = frame(spark, [correction(1, "2023-03-01", total_amount=30.0)], CORRECTIONS)
+    silver.merge_corrections(lake, sound_corrections(corrections, lake.period))
+    add(spark, lake, trip(VendorID=2))
+
+    # Spoiled on purpose, keeping its size and time: reading February again would fail.
+    (february,) = (local(lake.silver.folder) / "trip_year=2023/trip_month=2").glob("*.parquet")
+    before = february.stat()
+    february.write_bytes(bytes(before.st_size))
+    os.utime(february, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert revenue() == revenue() == [(1, 2, 40.0), (2, 1, 10.0)]
+
+
+@pytest.mark.parametrize(("owner", "step", "call"), REPLACEMENT_STEPS[1:4])
+def test_a_monthly_run_after_a_stopped_republish_finds_every_month(spark, lake, monkeypatch, owner, step, call):
+    bronze = frame(spark, [trip(), trip("2023-02-05"), trip("2023-03-05")])
+    silver.publish(lake, bronze)
+    stop_at_call(monkeypatch, owner, step, call)
+    with pytest.raises(SimulatedStop):
+        silver.publish(lake, bronze)
+
+    pipeline.run_file_month(lake, bronze, Month(2023, 3))
+    assert amounts(lake) == means(lake) == [(1, 10.0), (2, 10.0), (3, 10.0)]
+
+
+def test_routine_runs_undo_neither_a_reissue_nor_a_correction(spark, lake):
+    landing.fill(lake, [frame(spark, [trip(), trip("2023-03-05")], DELIVERY)])
+    pipeline.run_layers(lake)
+    reissue.apply(lake, frame(spark, [trip("2023-03-05", total_amount=12.0)], DELIVERY))
+    pipeline.run_month(lake, Month(2023, 3))
+    assert amounts(lake) == means(lake) == values(lake.bronze.read(), "_month", "total_amount") == [(1, 10.0), (3, 12.0)]
+
+    pipeline.apply_corrections(lake, frame(spark, [correction(1, "2023-03-01", total_amount=30.0)], CORRECTIONS))
+    pipeline.run_layers(lake)
+    assert amounts(lake) == means(lake) == [(1, 30.0), (3, 12.0)]
+    (archived,) = (local(lake.landing.root) / "_superseded").rglob("*.parquet")
+    assert pq.ParquetFile(archived).read()["total_amount"].to_pylist() == [10.0]
+
+
+def test_a_reissue_that_stops_between_two_editions_loses_no_landing_month(spark, lake, monkeypatch):
+    landing.fill(lake, [frame(spark, [trip()], DELIVERY)])
+    stop_at_call(monkeypatch, StoragePath, "rename", 3)
+    with pytest.raises(SimulatedStop):
+        reissue.apply(lake, frame(spark, [trip(total_amount=12.0)], DELIVERY))
+    assert not lake.landing.folder(Month(2023, 1)).exists()
+
+    pipeline.run_layers(lake)
+    assert amounts(lake) == [(1, 12.0)]
+
+
+def test_a_later_process_keeps_to_managed_silver_and_the_file_month_rule(spark, lake):
+    landing.fill(lake, [frame(spark, [trip(), trip(filed=2, total_amount=20.0)], DELIVERY)])
+    options = {"suffix": lake.suffix, "managed_silver": True, "strict_file_month": True}
+    first = pipeline.run(spark, str(lake.root), 2023, [1, 2], **options)
+    assert spark.catalog.getTable(first.silver.name).tableType == "MANAGED"
+
+    later = Lakehouse(spark, str(lake.root), first.period, suffix=f"{lake.suffix}_later")
+    assert later.silver.name in later.register()
+    pipeline.run_month(later, Month(2023, 2))
+    assert amounts(later) == [(1, 10.0)]
+    pipeline.run_layers(later)
+    assert amounts(later) == [(1, 10.0)] and str(later.silver.folder) == str(first.silver.folder)
+
+
 def test_corrections_replace_all_rows_of_a_key_and_the_newest_stays(spark, lake):
     same_key = [trip(VendorID=None), trip(VendorID=None, total_amount=11.0)]
     build_layers(spark, lake, [*same_key, trip("2023-02-05")])
@@ -168,7 +255,7 @@ def test_the_check_tells_which_layer_drifted_and_mending_rewrites_only_that(spar
     bronze = frame(spark, [trip(), trip("2023-02-05", VendorID=None), trip("2023-03-05"), trip("2023-05-05")])
     may = data_files(lake.silver, "trip_year=2023/trip_month=5")
 
-    found = [(1, True, True), (2, False, True), (3, False, True), (4, False, True), (5, True, False)]
+    found = [(1, True, True), (2, False, True), (3, False, False), (4, False, False), (5, True, False)]
     assert verdicts(repair.mend(lake, bronze)) == found
     assert verdicts(repair.check(lake, bronze)) == [(month, True, True) for month in (1, 2, 3, 5)]
     assert means(lake) == [(1, 30.0), (2, 10.0), (3, 10.0), (5, 10.0)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib import resources
 
 import pytest
@@ -17,14 +18,21 @@ WITH_SQL = [name for name in QUERIES if crosscheck.statement(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    assert not [node for node in UNSCALABLE if node in compare.plan_of(result)]
-    statement = crosscheck.statement(name)
-    if statement:
-        compare.assert_matches(result, compare.connect(data_dir), statement)
-    else:
-        result.toArrow()
+@pytest.fixture
+def check(spark, written_plans) -> Callable[[str, str], None]:
+    """Run a query, and look at its rows, its plan and the plans of all that it writes on the way."""
+
+    def run(name: str, data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        plans = "".join([*written_plans, compare.plan_of(result)])
+        assert not [node for node in UNSCALABLE if node in plans]
+        statement = crosscheck.statement(name)
+        if statement:
+            compare.assert_matches(result, compare.connect(data_dir), statement)
+        else:
+            result.toArrow()
+
+    return run
 
 
 def test_every_statement_belongs_to_a_query():
@@ -33,16 +41,23 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_usual_tables(spark, test_data, name):
-    check(spark, name, str(test_data / "sf0.001"))
+def test_usual_tables(check, test_data, name):
+    check(name, str(test_data / "sf0.001"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_in_a_zone_with_daylight_saving(spark, configure, awkward_dir, name):
+def test_awkward_tables_in_a_zone_with_daylight_saving(check, configure, awkward_dir, name):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    check(spark, name, awkward_dir)
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_empty_tables(check, empty_dir, name):
+    check(name, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if "hourly_avg_passengers" in name])
+def test_the_hourly_question_pushes_may_into_the_scan_of_bronze(spark, test_data, written_plans, name):
+    result = QUERIES[name](spark, str(test_data / "sf0.001"))
+    (plan,) = (plan for plan in (*written_plans, compare.plan_of(result)) if "bronze_trips" in plan)
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2023-05-01T00:00)" in plan

@@ -16,7 +16,7 @@ from farelake.sources.storage import Ledger
 from farelake.sources.tables import Table
 from farelake.streaming import demand, layers
 from tests import awkward, compare
-from tests.builders import at, drop_file, stop_at_call, trip, values
+from tests.builders import at, data_files, drop_file, stop_at_call, trip, values
 
 STREAMS = {name: query for name, query in queries.by_name().items() if name.startswith("stream_")}
 
@@ -64,6 +64,7 @@ def one_lake(spark, lake, awkward_dir, monkeypatch) -> None:
         ("stream_hourly_passengers", Ledger, "record", 1),
         ("stream_district_demand", Ledger, "record", 1),
         ("stream_zone_busy_spells", Ledger, "record", 1),
+        ("stream_zone_busy_spells", Ledger, "record", 2),
     ],
 )
 def test_a_stream_that_stops_inside_its_second_batch_resumes_to_the_same_result(
@@ -115,3 +116,7 @@ def test_a_late_trip_joins_two_spells(spark, lake, tmp_path):
     first, last = "2023-01-31 23:50", "2023-02-01 00:10"
     assert spells_after(first, last) == [(at(first), 1), (at(last), 1)]
     assert spells_after("2023-02-01 00:00") == [(at(first), 3)]
+
+    january = data_files(lake.table("gold", demand.SPELLS_TABLE))
+    assert spells_after("2023-03-01 00:00") == [(at(first), 3), (at("2023-03-01"), 1)]
+    assert january < data_files(lake.table("gold", demand.SPELLS_TABLE))

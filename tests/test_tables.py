@@ -11,7 +11,7 @@ from farelake.schemas import TRIP_MONTH
 from farelake.sources import scratch
 from farelake.sources.storage import Ledger, StoragePath
 from farelake.sources.tables import StreamBatch, Table
-from tests.builders import SimulatedStop, data_files, local, stop_at_call, values
+from tests.builders import REPLACEMENT_STEPS, SimulatedStop, data_files, local, stop_at_call, values
 
 
 @pytest.fixture
@@ -59,15 +59,17 @@ def test_a_replacement_that_fails_leaves_the_old_version(spark, table):
     assert stored(table) == stored(after_restart(table)) == [(1, 10)]
 
 
-def test_a_replacement_that_stops_while_clearing_leaves_no_table_until_repeated(spark, table, monkeypatch):
-    table.replace(rows(spark, (1, 10)))
-    stop_at_call(monkeypatch, Table, "_overwrite")
+@pytest.mark.parametrize(("owner", "step", "call"), REPLACEMENT_STEPS)
+def test_a_stopped_replacement_leaves_the_old_table_or_the_new_one(spark, table, monkeypatch, owner, step, call):
+    old, new = [(1, 10)], [(2, 20), (10, 100)]
+    table.replace(rows(spark, *old))
+    stop_at_call(monkeypatch, owner, step, call)
     with pytest.raises(SimulatedStop):
-        table.replace(rows(spark, (2, 20)))
-    assert not table.exists()
+        table.replace(rows(spark, *new))
+    assert stored(after_restart(table)) == (old if (step, call) == ("record", 1) else new)
 
-    table.replace(rows(spark, (2, 20), (10, 100)))
-    assert stored(table) == [(2, 20), (10, 100)]
+    table.replace(rows(spark, *new))
+    assert stored(table) == new
     assert table.months() == [Month(2023, 2), Month(2023, 10)]
 
 
