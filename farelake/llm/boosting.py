@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_BINS = 24
+_BINS, _QUANTILE_SAMPLE = 24, 20_000
 _SHRINKAGE = 3.0
 _MAX_STEP = 4.0
 
@@ -39,15 +39,17 @@ class BoostedTrees:
         Each tree's splits are chosen on about ``rows_per_tree`` examples, drawn in proportion to
         their error, and its leaves are then set from all examples.
         """
-        quantiles = np.quantile(columns[:, :: len(labels) // 20_000 + 1], np.linspace(0, 1, _BINS)[:-1], axis=1, method="lower").T
-        bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(quantiles, columns, strict=True)], np.uint8)
+        sample = columns[:, :: len(labels) // _QUANTILE_SAMPLE + 1]
+        quantiles = np.quantile(sample, np.linspace(0, 1, _BINS)[:-1], axis=1, method="lower").T
+        bins = np.array(list(map(np.searchsorted, quantiles, columns)), np.uint8)
         random, log_odds, grown = np.random.default_rng(0), np.zeros(len(labels)), []
         for _ in range(trees):
             chance = 1 / (1 + np.exp(-log_odds))
             slope, curve = labels - chance, chance * (1 - chance)
             odds_of_draw = np.minimum(np.abs(slope) * rows_per_tree / np.abs(slope).sum(), 1)
             drawn = np.flatnonzero(random.random(len(labels)) < odds_of_draw)
-            features, cuts = _splits(bins[:, drawn], *(part[drawn] / odds_of_draw[drawn] for part in (slope, curve)), depth)
+            weights = 1 / odds_of_draw[drawn]
+            features, cuts = _splits(bins[:, drawn], slope[drawn] * weights, curve[drawn] * weights, depth)
 
             leaf = _leaf_numbers(bins, features, cuts)
             steps = np.bincount(leaf, slope, 2**depth) / (np.bincount(leaf, curve, 2**depth) + _SHRINKAGE)
@@ -71,7 +73,9 @@ def _leaf_numbers(columns: np.ndarray, features: np.ndarray, thresholds: np.ndar
     return leaf
 
 
-def _splits(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int) -> tuple[list[int], list[int]]:
+def _splits(
+    bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int
+) -> tuple[list[int], list[int]]:
     """Level by level, the feature and bin whose split of all leaves gains most."""
     width = len(bins)
     cells, leaf = bins + _BINS * np.arange(width)[:, None], np.zeros(bins.shape[1], np.int64)
@@ -79,8 +83,9 @@ def _splits(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int)
     features, cuts = [], []
     for level in range(depth):
         keys = (cells + leaf * width * _BINS).ravel()
-        slopes, curves = (np.bincount(keys, part, 2**level * width * _BINS).reshape(-1, width, _BINS).cumsum(axis=2) for part in weights)
-        gains = slopes**2 / (curves + _SHRINKAGE) + (slopes[..., -1:] - slopes) ** 2 / (curves[..., -1:] - curves + _SHRINKAGE)
+        sums = np.array([np.bincount(keys, part, 2**level * width * _BINS) for part in weights])
+        left = sums.reshape(2, -1, width, _BINS).cumsum(axis=3)
+        gains = sum(slopes**2 / (curves + _SHRINKAGE) for slopes, curves in (left, left[..., -1:] - left))
         feature, cut = divmod(int(gains.sum(axis=0)[:, :-1].argmax()), _BINS - 1)
         leaf += leaf + (bins[feature] > cut)
         features.append(feature)

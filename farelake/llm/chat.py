@@ -50,20 +50,25 @@ class Template:
 
     def __post_init__(self) -> None:
         moves = [move for allowed in self.transitions.values() for move in allowed.items()]
-        if not moves or any(role not in self.styles or state not in self.transitions for role, state in moves):
+        if not moves or any(
+            role not in self.styles or state not in self.transitions for role, state in moves
+        ):
             raise ValueError("the transitions must lead by the template's roles to its states")
         if len({self.other[0], *(style.opening for style in self.styles.values())}) <= len(self.styles):
             raise ValueError("each role needs an opening of its own")
         for control in self.controls:
             tails = tuple(control[start:] for start in range(1, len(control)))
-            overlaps = (other.startswith(tails) or control != other and control in other for other in self.controls)
+            overlaps = (
+                other.startswith(tails) or control != other and control in other for other in self.controls
+            )
             if len(control) < 2 or _ESCAPE in control or any(overlaps):
                 raise ValueError(f"{control!r} is too short, holds a backslash or overlaps a control string")
 
     @property
     def controls(self) -> list[str]:
         """All strings that mark turns."""
-        return sorted({*self.other, *(mark for style in self.styles.values() for mark in (style.opening, style.closing))})
+        marks = (mark for style in self.styles.values() for mark in (style.opening, style.closing))
+        return sorted({*self.other, *marks})
 
 
 INSTRUCT = Template(
@@ -108,7 +113,9 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT, part_turns: in
     return parts.select("conv_id", "part", "parts", "status", segments.alias("segments"))
 
 
-def format_conversations(turns: DataFrame, template: Template = INSTRUCT, part_turns: int = 1024) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template = INSTRUCT, part_turns: int = 1024
+) -> DataFrame:
     """:func:`format_parts` with one row per conversation: ``conv_id``, ``status``, ``segments``, ``text``.
 
     Only conversations of several parts are shuffled again. Each must fit into one row.
@@ -144,7 +151,9 @@ def parse(formatted: Column, template: Template = INSTRUCT) -> Column:
 
     def read(marked: Column) -> Column:
         both = inside(marked, before_role, after_text)
-        found = turn(unescape(F.substring_index(both, before_text, 1)), F.substring_index(both, before_text, -1))
+        found = turn(
+            unescape(F.substring_index(both, before_text, 1)), F.substring_index(both, before_text, -1)
+        )
         for role, style in template.styles.items():
             own = turn(F.lit(role), inside(marked, style.opening, style.closing))
             found = F.when(marked.startswith(style.opening), own).otherwise(found)
@@ -158,11 +167,12 @@ def _validated(parts: DataFrame, template: Template) -> DataFrame:
     """Run the machine over each part's ``roles``, and number the parts of each conversation."""
     states = list(template.transitions)
     refused = len(states)
-    following = {
-        role: [states.index(allowed[role]) if role in allowed else refused for allowed in (*template.transitions.values(), {})]
-        for role in template.styles
-    }
-    table = F.create_map(*(F.lit(entry) for row in following.items() for entry in row))
+
+    def following(role: str) -> Column:
+        moves = (*template.transitions.values(), {})
+        return F.lit([states.index(allowed[role]) if role in allowed else refused for allowed in moves])
+
+    table = F.create_map(*(entry for role in template.styles for entry in (F.lit(role), following(role))))
 
     def run_from(state: Column) -> Column:
         return F.aggregate("roles", state, lambda now, role: F.coalesce(table[role][now], F.lit(refused)))
@@ -171,7 +181,9 @@ def _validated(parts: DataFrame, template: Template) -> DataFrame:
     chained = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(moves)).alias("chain"))
     last = F.aggregate("chain", F.lit(0), lambda now, part: part["moves"][now])
     statuses = F.lit([*(VALID if state in template.final else UNFINISHED for state in states), OUT_OF_ORDER])
-    judged = chained.select("conv_id", "chain.stretch", F.size("chain").alias("parts"), statuses[last].alias("status"))
+    judged = chained.select(
+        "conv_id", "chain.stretch", F.size("chain").alias("parts"), statuses[last].alias("status")
+    )
     return judged.select("conv_id", "parts", "status", F.posexplode("stretch").alias("part", "stretch"))
 
 
@@ -184,7 +196,10 @@ def _segments(role: Column, text: Column, template: Template) -> Column:
         return F.coalesce(F.create_map(*map(F.lit, values))[role], otherwise)
 
     pieces = (
-        (of_role("opening", F.concat(F.lit(before_role), escape(role, template), F.lit(before_text))), F.lit(False)),
+        (
+            of_role("opening", F.concat(F.lit(before_role), escape(role, template), F.lit(before_text))),
+            F.lit(False),
+        ),
         (escape(text, template), of_role("loss", F.lit(False))),
         (of_role("closing", F.lit(after_text)), of_role("closing_loss", F.lit(False))),
     )

@@ -56,7 +56,8 @@ KINDS = (
     Kind(
         "opaque",
         SECRET,
-        rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[0-9])(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])({_BASE64}+=?=?)",
+        rf"(?<!{_BASE64})(?={_BASE64}{{32}})"
+        rf"(?={_BASE64}*[0-9])(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])({_BASE64}+=?=?)",
         weak=True,
     ),
     Kind(
@@ -106,7 +107,9 @@ def find(
     overlap and are at most ``reach`` characters apart. Texts are searched whole. Null and empty
     ones have no spans, repeated rows give their spans once, and other columns are ignored.
     """
-    parts = snapshot(_parts(documents.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")), kinds))
+    parts = snapshot(
+        _parts(documents.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")), kinds)
+    )
 
     def in_stretches(rows: DataFrame, margin: int) -> DataFrame:
         first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
@@ -120,7 +123,8 @@ def find(
         f"""{same_stretch} AND (own.role = '{SECRET}') != (other.role = '{SECRET}')
         AND greatest(own.start - other.end, other.start - own.end) BETWEEN 0 AND {reach}"""
     )
-    linked = in_stretches(candidates, reach).alias("own").join(in_stretches(parts, 0).alias("other"), complements, "left_semi")
+    own, other = in_stretches(candidates, reach).alias("own"), in_stretches(parts, 0).alias("other")
+    linked = own.join(other, complements, "left_semi")
     return certain.select(*_TEXT, *_SPAN).union(linked.select(*_TEXT, *_SPAN).distinct())
 
 
@@ -149,19 +153,21 @@ def redact(
     placeholder: str = "<redacted>",
     id_col: str = "doc_id",
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """Every row, with ``placeholder`` in place of the secrets and identifiers that :func:`find` reports.
 
-    Spans that overlap or touch become one placeholder. Endpoints, null texts and all other columns
-    stay as they are.
+    Spans that overlap or touch become one placeholder, and ``length_col`` gets the new length.
+    Endpoints, rows without spans (null texts among them) and all other columns stay as they are.
     """
     joined, spans = _beside_spans(documents, kinds, reach, id_col, text_col)
     text = documents[text_col]
 
     def hide(done: Column, span: Column) -> Column:
         gap = span["start"] - done["end"]
-        more = F.when((gap > 0) | (done["end"] == 0), F.concat(text.substr(done["end"] + 1, gap), F.lit(placeholder)))
-        return F.struct(F.concat_ws("", done["text"], more).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        with_placeholder = F.concat(done["text"], text.substr(done["end"] + 1, gap), F.lit(placeholder))
+        so_far = F.when((gap > 0) | (done["end"] == 0), with_placeholder).otherwise(done["text"])
+        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     hidden = F.aggregate(
         F.filter(spans, lambda span: span["role"] != ENDPOINT),
@@ -169,9 +175,12 @@ def redact(
         hide,
         lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
     )
-    redacted = F.when(F.size(spans) > 0, hidden).otherwise(text).alias(text_col)
-    columns = zip(documents.columns, _columns(documents), strict=True)
-    return joined.select(*(redacted if name == text_col else column for name, column in columns))
+    new = {text_col: hidden, length_col: F.length(hidden)}
+    columns = (
+        F.when(F.size(spans) > 0, new[name]).otherwise(old).alias(name) if name in new else old
+        for name, old in zip(documents.columns, _columns(documents), strict=True)
+    )
+    return joined.select(*columns)
 
 
 def _columns(documents: DataFrame, without: str | None = None) -> list[Column]:
@@ -185,7 +194,9 @@ def _beside_spans(
     found = spans.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct(*_SPAN))).alias("spans"))
     if fits_broadcast(spans.count()):
         found = F.broadcast(found)
-    hashed = documents.select("*", F.xxhash64(text_of(text_col)).alias(key := "_" * max(map(len, documents.columns)) + "hash"))
+    # Hashing before the join lets Spark leave an unwanted text behind. No column has so long a name.
+    key = "_" * max(map(len, documents.columns)) + "hash"
+    hashed = documents.withColumn(key, F.xxhash64(text_of(text_col)))
     same_text = documents[id_col].eqNullSafe(found["doc_id"]) & (F.col(key) == found["text_hash"])
     return hashed.join(found, same_text, "left"), F.coalesce(found["spans"], F.array())
 
@@ -196,7 +207,9 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     # Binding the candidates to a variable computes them once; most texts need no scopes.
     with_scopes = F.transform(
         F.array(candidates),
-        lambda found: F.when(F.size(found) > 1, F.concat(found, _matches(_SCOPE_END, len(kinds)))).otherwise(found),
+        lambda found: F.when(
+            F.size(found) > 1, F.concat(found, _matches(_SCOPE_END, len(kinds)))
+        ).otherwise(found),
     )
     matches = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     matches = matches.select(*_TEXT, F.inline(with_scopes[0])).repartition(*_TEXT).distinct()
@@ -207,7 +220,9 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy(*_TEXT, "precedence").orderBy("number")).cast("int")
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     ends_scope = F.col("precedence") == len(kinds)
-    scoped = placed.withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy(*_TEXT).orderBy("start")))
+    scoped = placed.withColumn(
+        "scope", F.count_if(ends_scope).over(Window.partitionBy(*_TEXT).orderBy("start"))
+    )
     return scoped.where(~ends_scope & (F.col("length") >= of_kind("min_length"))).select(
         *_TEXT,
         "scope",

@@ -40,9 +40,9 @@ HINTS = {
     "furniture": (
         "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner bottom breadcrumb"
         " breadcrumbs colophon complementary consent contentinfo cookie cookies copyright dialog disclaimer"
-        " foot footer gdpr legal login menu modal nav navbar navigation newsletter notice notification overlay"
-        " pager pagination popular popup promo rail recommended related search share sharing side sidebar"
-        " signup social sponsor sponsored subscribe tags teaser toolbar trending widget"
+        " foot footer gdpr legal login menu modal nav navbar navigation newsletter notice notification"
+        " overlay pager pagination popular popup promo rail recommended related search share sharing side"
+        " sidebar signup social sponsor sponsored subscribe tags teaser toolbar trending widget"
     ),
     "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses",
     "hidden": "",
@@ -56,7 +56,14 @@ LABEL_ATTRIBUTE = "data-main"
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
 _HINT_OF_WORD = {word: HINT[name] for name, words in HINTS.items() for word in words.split()}
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
@@ -124,7 +131,7 @@ class _Builder:
         self._run: list[str] = []
         self._run_hints = self._run_link_chars = self._link_depth = 0
 
-        parts = _MARKUP.split(page.removeprefix("﻿"))
+        parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}"))
         for text, tag, attributes in zip(parts[::4], [*parts[2::4], None], [*parts[3::4], None], strict=True):
             if text and (self._run or not text.isspace()):
                 self._add_text(text)
@@ -136,7 +143,7 @@ class _Builder:
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._run.append(text)
         if self._link_depth:
             self._run_link_chars += len(text)
@@ -182,7 +189,8 @@ class _Builder:
     def _end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             parent, links = self._open[-1][1], min(self._run_link_chars, len(text))
-            self.nodes.append([parent, len(self.nodes) + 1, KIND["text"], self._run_hints, links, 0, self.nodes[parent][self._LABEL]])
+            label = self.nodes[parent][self._LABEL]
+            self.nodes.append([parent, len(self.nodes) + 1, KIND["text"], self._run_hints, links, 0, label])
             self.texts.append(text)
         self._run, self._run_hints, self._run_link_chars = [], 0, 0
 
@@ -190,9 +198,12 @@ class _Builder:
         """The hints in a tag's attributes, and its label if it has one."""
         if attributes not in self._described:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))
+            names = " ".join(
+                values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label")
+            )
             hints = {_HINT_OF_WORD.get(word.lower(), HINT["named"]) for word in _NAME_WORD.findall(names)}
-            if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
+            styled_away = _INVISIBLE.search(values.get("style", ""))
+            if styled_away or "hidden" in values or values.get("aria-hidden") == "true":
                 hints.add(HINT["hidden"])
             self._described[attributes] = sum(hints), {"yes": 1, "no": 0}.get(values.get(LABEL_ATTRIBUTE))
         return self._described[attributes]

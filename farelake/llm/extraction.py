@@ -7,8 +7,9 @@ all selections in which a kept node's parent is kept too, that with the greatest
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import text_of, text_slices
 from farelake.llm.boosting import BoostedTrees
-from farelake.llm.dom import HINT, KIND, Forest
+from farelake.llm.dom import KIND, Forest
+from farelake.llm.dom_features import node_features
 from farelake.llm.layouts import labelled_page
 
 
@@ -58,9 +60,9 @@ def main_texts(pages: Iterable[str], model: BoostedTrees) -> list[str]:
     kept = decode(forest.parent, model.log_odds(node_features(forest)))
     roots, leaves = forest.roots(), np.flatnonzero(forest.kind == KIND["text"])
     blocks: list[list[str]] = [[] for _ in roots]
-    for page, text, keep in zip(np.searchsorted(roots, leaves).tolist(), forest.texts, kept[leaves].tolist(), strict=True):
-        if keep:
-            blocks[page - 1].append(text)
+    placed = zip((np.searchsorted(roots, leaves) - 1).tolist(), forest.texts, strict=True)
+    for page, text in compress(placed, kept[leaves].tolist()):
+        blocks[page].append(text)
     return ["\n\n".join(texts) for texts in blocks]
 
 
@@ -76,79 +78,6 @@ def decode(parent: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     return np.array(kept, bool)
 
 
-def node_features(forest: Forest) -> np.ndarray:
-    """One row per feature and one column per node. No feature looks at the wording or at another page."""
-    nodes, parent, end, kind = np.arange(len(forest.parent)), forest.parent, forest.end, forest.kind
-    root = np.maximum.accumulate(np.where(parent == nodes, nodes, 0))
-    hinted = {name: forest.hints & bit > 0 for name, bit in HINT.items()}
-    is_text = kind == KIND["text"]
-    own_chars = np.zeros(len(nodes), np.int64)
-    own_chars[is_text] = list(map(len, forest.texts))
-
-    # Tags and attribute words, of the node itself and of the nodes above and below it.
-    content = hinted["content"] | (kind == KIND["article"]) | (kind == KIND["main"])
-    furniture = hinted["furniture"] | hinted["hidden"] | (kind == KIND["furniture"]) | (kind == KIND["form"]) | (kind == KIND["control"])
-    header = hinted["header"] | (kind == KIND["header"])
-    titles = forest.below(kind == KIND["title"])
-    chars, links, blocks = forest.below(own_chars), forest.below(forest.link_chars), forest.below(is_text)
-    wraps_page = ((titles > 0) | (forest.below(content) > content)) & (2 * chars > chars[root]) & (kind != KIND["furniture"])
-    set_aside = forest.above(furniture & ~wraps_page | hinted["comments"]) > 0
-    marks = [furniture, header, content, hinted["comments"], kind == KIND["article"], kind == KIND["title"], kind == KIND["list"], kind == KIND["table"]]
-
-    # The core of a page is the element whose own paragraphs hold the most text that is not set aside.
-    own_prose = np.where(set_aside, 0, own_chars - forest.link_chars)
-    prose = forest.below(own_prose)
-    holder = np.where((blocks[parent] == 1) & ~content[parent], parent[parent], parent)
-    held = np.bincount(holder, own_prose, len(nodes))
-    by_merit = np.lexsort((-held, root))
-    core = by_merit[root]
-    is_core = nodes == core
-    depth = forest.above(np.ones(len(nodes), bool))
-    on_core_path = forest.below(is_core) > 0
-    shared_depth = forest.above(on_core_path)
-    branch = np.maximum.accumulate(np.where(on_core_path[parent], nodes, 0))
-
-    # Density of the subtree, and the same for the parent, the branch off the core's path and the siblings.
-    link_share, block_chars = links / np.maximum(chars, 1), chars / np.maximum(blocks, 1)
-    inputs = forest.below(forest.inputs + (kind == KIND["control"]))
-    has_next = end < end[parent]
-    following, preceding = np.where(has_next, end, nodes), nodes.copy()
-    preceding[end[has_next]] = nodes[has_next]
-    same_kind = np.bincount(parent * len(KIND) + kind)[parent * len(KIND) + kind]
-    blocks_before, titles_before = np.cumsum(is_text) - is_text, np.cumsum(kind == KIND["title"])
-    return np.array(
-        [
-            *(np.where(is_text, kind[parent], kind) == number for number in KIND.values() if number),
-            is_text,
-            *hinted.values(),
-            *map(forest.above, marks),
-            set_aside,
-            wraps_page,
-            *(measure[of] for measure in (chars, link_share, block_chars, blocks, inputs, titles) for of in (nodes, parent, branch)),
-            *(measure[of] for measure in (chars, link_share) for of in (preceding, following)),
-            chars / (end - nodes),
-            *(prose[of] / np.maximum(prose[root], 1) for of in (nodes, parent, branch, core)),
-            held[holder] / np.maximum(held[core], 1),
-            held[core],
-            forest.below(content)[root],
-            forest.above(content)[core] - forest.above(content & on_core_path),
-            forest.above(content & on_core_path),
-            titles[parent[branch]] - titles[core],
-            kind[branch] == kind[core],
-            depth,
-            depth - shared_depth,
-            depth[core] - shared_depth,
-            same_kind,
-            same_kind[parent],
-            blocks_before - blocks_before[core],
-            blocks_before[root] + blocks[root] - blocks_before - blocks,
-            titles_before - titles_before[root],
-            titles[root],
-        ],
-        np.float32,
-    )
-
-
 def _fit(pages: Iterable[str]) -> BoostedTrees:
     forest = Forest.parse(pages)
     holds_main_text = forest.below((forest.kind == KIND["text"]) & (forest.label == 1)) > 0

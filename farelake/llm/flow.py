@@ -49,7 +49,8 @@ def _shortest_path(
     while len(changed):
         forward = to_source[changed, None] + costs[changed]
         nearer = forward.min(axis=0) < to_target
-        to_target[nearer], before_target[nearer] = forward.min(axis=0)[nearer], changed[forward.argmin(axis=0)][nearer]
+        to_target[nearer] = forward.min(axis=0)[nearer]
+        before_target[nearer] = changed[forward.argmin(axis=0)][nearer]
 
         back = to_target[shipped_to] - costs[shipped_from, shipped_to]
         undone = np.flatnonzero(back < to_source[shipped_from])

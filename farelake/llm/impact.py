@@ -57,7 +57,9 @@ def top_inner_products(
         scaled = F.transform("vector", lambda component: F.floor(component * scale))
         return finite_vectors(rows, id_col, vector_col).withColumn("vector", scaled)
 
-    def search(shard: np.ndarray, asked: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(
+        shard: np.ndarray, asked: np.ndarray, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         index, matches = ImpactIndex(shard), []
         for first in range(0, len(asked), _QUERIES_AT_ONCE):
             batch = slice(first, first + _QUERIES_AT_ONCE)
@@ -67,7 +69,9 @@ def top_inner_products(
                 matches.append((np.full(len(best), first + query), rows[best], scores[best]))
         return tuple(map(np.concatenate, zip(*matches, strict=True)))
 
-    return ranked(search_tiles(integers(vectors), integers(queries), search, "long", tiling), F.desc("score"), k)
+    return ranked(
+        search_tiles(integers(vectors), integers(queries), search, "long", tiling), F.desc("score"), k
+    )
 
 
 class ImpactIndex:
@@ -86,7 +90,9 @@ class ImpactIndex:
             unread = _norms(values - np.where(np.abs(impacts) > level, impacts, 0))
             self._stages.append((segments, (unread + rounding).astype(np.float32)))
 
-    def possible_members(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+    def possible_members(
+        self, queries: np.ndarray, own: np.ndarray, k: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each query's number, with rows that provably include its ``k`` best other than its ``own``."""
         open_queries = np.arange(len(queries))
         weights = np.ascontiguousarray((queries / np.maximum(_norms(queries), 1)[:, None]).T, np.float32)
@@ -115,7 +121,9 @@ def _segments(impacts: np.ndarray, chosen: np.ndarray) -> list[tuple[int, int, n
     order = np.lexsort((dimensions, values, -np.abs(values)))
     rows, dimensions, values = rows[order], dimensions[order], values[order]
     starts = np.flatnonzero((np.diff(dimensions, prepend=-1) != 0) | (np.diff(values, prepend=0) != 0))
-    return list(zip(values[starts].tolist(), dimensions[starts].tolist(), np.split(rows, starts)[1:], strict=True))
+    return list(
+        zip(values[starts].tolist(), dimensions[starts].tolist(), np.split(rows, starts)[1:], strict=True)
+    )
 
 
 def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from functools import partial
 
 from farelake.llm.dom import LABEL_ATTRIBUTE
 
+Part = Callable[[], str]
+
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="yes"', f' {LABEL_ATTRIBUTE}="no"'
 _FILLER = "lorem ipsum dolor sit amet " * 200
+# The chances that a box of a page has a semantic tag, and that it has a telling name.
+_STYLES = [(1, 1), (1, 1), (1, 0.6), (0.5, 0.8), (0, 1), (0, 0.5), (0, 0)]
 
 
 def labelled_page(seed: int) -> str:
@@ -24,133 +29,158 @@ def labelled_page(seed: int) -> str:
 class _Layout:
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
-        self._semantic, self._telling = self._random.choice([(1, 1), (1, 1), (1, 0.6), (0.5, 0.8), (0, 1), (0, 0.5), (0, 0)])
-        self._paragraph = self._random.choice(["p"] * 7 + ["div"])
-        self._longest = self._random.choice([120, 400, 600, 900, 1500, 4000])
+        self._pick = self._random.choice
+        self._semantic, self._telling = self._pick(_STYLES)
+        self._paragraph = self._pick(["p"] * 7 + ["div"])
+        self._longest = self._pick([120, 400, 600, 900, 1500, 4000])
 
     def page(self) -> str:
         if self._chance(0.04):
             return f"<div{_MAIN}>{self._some(self._block, 1, 4)}</div>"
-        story = self._maybe(0.96, self._article) + self._maybe(0.2, self._links) + self._maybe(0.25, self._teasers)
-        story = self._maybe(0.15, self._links) + self._maybe(0.1, self._notice) + story + self._maybe(0.45, self._comments)
+        top = [(0.6, self._header), (0.7, self._menu), (0.5, self._notice), (0.15, self._notice)]
+        bottom = [(0.2, self._form), (0.2, self._notice), (0.85, self._footer), (0.15, self._notice)]
+        self._random.shuffle(top)
+        wrappers = ["{}"] * 12 + ["<div>{}</div>", '<div id="page">{}</div>'] * 2 + ["<form>{}</form>"]
+        return self._pick(wrappers).format(self._maybe(*top, (1, self._columns), *bottom))
+
+    def _columns(self) -> str:
+        story = self._maybe((0.15, self._links), (0.1, self._notice), (0.96, self._article))
+        story += self._maybe((0.2, self._links), (0.25, self._teasers), (0.45, self._comments))
         if self._chance(0.4):
             story = self._box("main", "main", story)
-        columns = [self._maybe(0.2, self._sidebar), story, self._maybe(0.4, self._sidebar)]
-        middle = "".join(columns)
+        columns = [self._maybe((0.2, self._sidebar)), story, self._maybe((0.4, self._sidebar))]
         if self._chance(0.12):
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
-        elif self._chance(0.4):
-            middle = self._box("div", self._random.choice(["row", "content", "layout with-sidebar"]), middle)
-
-        top = [self._maybe(0.6, self._header), self._maybe(0.7, self._menu), self._maybe(0.5, self._notice), self._maybe(0.15, self._notice)]
-        bottom = [self._maybe(0.2, self._form), self._maybe(0.2, self._notice), self._maybe(0.85, self._footer), self._maybe(0.15, self._notice)]
-        self._random.shuffle(top)
-        wrapper = self._random.choice(["{}"] * 12 + ["<div>{}</div>", '<div id="page">{}</div>'] * 2 + ["<form>{}</form>"])
-        return wrapper.format("".join([*top, middle, *bottom]))
+            return "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
+        if self._chance(0.4):
+            names = ["row", "row", "content", "content", "with-sidebar", "has-comments"]
+            return self._box("div", self._pick(names), "".join(columns))
+        return "".join(columns)
 
     def _article(self) -> str:
-        title = self._maybe(0.85, lambda: self._element(self._random.choice(["h1"] * 5 + ["h2"]), 3, 100))
-        title += self._maybe(0.15, lambda: f'<p class="byline">{self._text(10, 50)}</p>')
-        if title and self._chance(0.2):
-            title = self._box("header", "entry-header", title)
-
-        def passage() -> str:
-            return self._prose() + self._some(self._block, 0, self._random.choice([1, 4, 8, 16]))
+        def section() -> str:
+            return self._box("section", "part", self._passage()) + self._maybe((0.3, self._intruder))
 
-        body = self._some(lambda: self._box("section", "part", passage()) + self._maybe(0.3, self._intruder), 2, 4) if self._chance(0.25) else passage()
+        body = self._some(section, 2, 4) if self._chance(0.25) else self._passage()
         if self._chance(0.25):
             body = self._box("div", "entry-content", body)
         if self._telling == 1:
-            body += self._maybe(0.15, self._footer) + self._maybe(0.15, self._comments)
+            body += self._maybe((0.15, self._footer), (0.15, self._comments))
         if self._chance(0.1):
-            return f"<div{_MAIN}>{title}</div>" + self._box("article", "post", body, _MAIN)
-        return self._box("article", "post", title + self._maybe(0.08, self._intruder) + body, _MAIN)
+            return f"<div{_MAIN}>{self._title()}</div>" + self._box("article", "post", body, _MAIN)
+        return self._box("article", "post", self._title() + self._maybe((0.08, self._intruder)) + body, _MAIN)
+
+    def _title(self) -> str:
+        heading = self._element(self._pick(["h1"] * 5 + ["h2"]), 3, 100)
+        title = self._maybe((0.85, heading), (0.15, lambda: f'<p class="byline">{self._text(10, 50)}</p>'))
+        return self._box("header", "entry-header", title) if title and self._chance(0.2) else title
+
+    def _passage(self) -> str:
+        return self._prose() + self._some(self._block, 0, self._pick([1, 4, 8, 16]))
 
     def _block(self) -> str:
-        def table() -> str:
-            cells = self._random.randint(2, 4)
-            return "<table>" + self._some(lambda: "<tr>" + self._some(lambda: self._element("td", 1, 40), cells, cells), 1, 4) + "</table>"
+        def item() -> str:
+            return f"<li>{self._text(5, 200)}{self._maybe((0.1, self._link))}</li>"
+
+        def row() -> str:
+            return f"<tr>{self._some(self._element('td', 1, 40), 2, 4)}</tr>"
 
-        blocks = {
+        weights = {
             self._prose: 24,
-            lambda: self._element("p", 1, 30): 3,
-            lambda: self._element("h2", 5, 70): 3,
-            lambda: "<ul>" + self._some(lambda: f"<li>{self._text(5, 200)}{self._maybe(0.1, self._link)}</li>", 2, 5) + "</ul>": 2,
-            lambda: self._element("pre", 20, 400): 1,
+            self._element("p", 1, 30): 3,
+            self._element("h2", 5, 70): 3,
+            self._element("pre", 20, 400): 1,
+            lambda: f"<ul>{self._some(item, 2, 5)}</ul>": 2,
+            lambda: f"<table>{self._some(row, 1, 4)}</table>": 0.7,
             lambda: f"<blockquote>{self._prose()}</blockquote>": 1,
-            lambda: f"<figure>{self._element('figcaption', 10, 120)}</figure>": 1,
-            lambda: self._text(20, self._longest) + "<hr>": 1,
-            table: 0.7,
+            lambda: f"<figure><figcaption>{self._text(10, 120)}</figcaption></figure>": 1,
+            lambda: f"{self._text(20, self._longest)}<hr>": 1,
             self._intruder: 2,
         }
-        return self._random.choices(list(blocks), list(blocks.values()))[0]()
+        return self._random.choices(list(weights), list(weights.values()))[0]()
 
     def _prose(self) -> str:
         links = self._some(self._link, 1, 4) if self._chance(0.2) else ""
-        return f"<{self._paragraph}>{self._text(self._longest // 12, self._longest)}{links}</{self._paragraph}>"
+        text = self._text(self._longest // 12, self._longest)
+        return f"<{self._paragraph}>{text}{links}</{self._paragraph}>"
 
     def _intruder(self) -> str:
         """Furniture within the article, which only its tag, its name or its links can give away."""
-        advert = self._random.choice(['<div class="ad"{}>{}</div>', '<div class="x promo"{}>{}</div>', "<aside{}>{}</aside>", "<div hidden{}>{}</div>"])
-        notice = f'<p class="notice"{_NOT_MAIN}>{self._text(10, 300)}</p>'
-        return self._random.choice([advert.format(_NOT_MAIN, self._blurb())] * 4 + [notice, self._links(), self._menu(), self._form()])
+
+        def advert() -> str:
+            opening = self._pick(['div class="ad"', 'div class="x promo"', "aside", "div hidden"])
+            return f"<{opening}{_NOT_MAIN}>{self._blurb()}</{opening.split()[0]}>"
+
+        def notice() -> str:
+            return f'<p class="notice"{_NOT_MAIN}>{self._text(10, 300)}</p>'
+
+        return self._pick([advert] * 4 + [notice, self._links, self._menu, self._form])()
 
     def _header(self) -> str:
-        name = self._random.choice([self._link(), self._element("div", 5, 40), self._element("h1", 5, 30), f"<h1>{self._link()}</h1>"])
-        return self._box("header", "masthead", name + self._maybe(0.4, lambda: self._element("p", 15, 200)) + self._maybe(0.4, self._menu))
+        names = [self._link, self._element("div", 5, 40), self._element("h1", 5, 30)]
+        name = self._pick([*names, lambda: f"<h1>{self._link()}</h1>"])
+        inner = self._maybe((1, name), (0.4, self._element("p", 15, 200)), (0.4, self._menu))
+        return self._box("header", "masthead", inner)
 
     def _menu(self) -> str:
-        return self._box("nav", "menu", "<ul>" + self._some(lambda: f"<li>{self._link()}</li>", 1, 8) + "</ul>", _NOT_MAIN)
+        items = self._some(lambda: f"<li>{self._link()}</li>", 1, 8)
+        return self._box("nav", "menu", f"<ul>{items}</ul>", _NOT_MAIN)
 
     def _links(self) -> str:
-        return self._box(self._random.choice(["div", "nav"]), "share", self._maybe(0.3, lambda: self._text(4, 12)) + self._some(self._link, 2, 7), _NOT_MAIN)
+        inner = self._maybe((0.3, partial(self._text, 4, 12))) + self._some(self._link, 2, 7)
+        return self._box(self._pick(["div", "nav"]), "share", inner, _NOT_MAIN)
 
     def _notice(self) -> str:
-        return self._box("div", self._random.choice(["ad", "cookie-bar", "cookie-text"]), self._blurb() + self._maybe(0.25, lambda: self._element("button", 2, 12)))
+        inner = self._maybe((1, self._blurb), (0.25, self._element("button", 2, 12)))
+        return self._box("div", self._pick(["ad", "cookie-bar", "cookie-text"]), inner)
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._maybe(0.3, self._menu) + self._blurb() + self._maybe(0.3, self._links), _NOT_MAIN)
+        inner = self._maybe((0.3, self._menu), (1, self._blurb), (0.3, self._links))
+        return self._box("footer", "footer", inner, _NOT_MAIN)
 
     def _form(self) -> str:
-        fields = self._maybe(0.5, self._blurb) + self._maybe(0.5, lambda: self._element("label", 4, 40)) + "<input>"
-        return f"<form{_NOT_MAIN}>{fields}{self._maybe(0.7, lambda: self._element('button', 2, 12))}</form>"
+        prompt = self._maybe((0.5, self._blurb), (0.5, self._element("label", 4, 40)))
+        return f"<form{_NOT_MAIN}>{prompt}<input>{self._maybe((0.7, self._element('button', 2, 12)))}</form>"
 
     def _sidebar(self) -> str:
         def widget() -> str:
-            return self._maybe(0.6, lambda: self._element("h3", 5, 30)) + self._random.choice([self._menu, self._menu, self._blurb, self._teasers])()
+            inner = self._pick([self._menu, self._menu, self._blurb, self._teasers])
+            return self._maybe((0.6, self._element("h3", 5, 30)), (1, inner))
 
         return self._box("aside", "sidebar", self._some(widget, 1, 3))
 
     def _teasers(self) -> str:
         def teaser() -> str:
-            return self._box("article", "card", f"<h3>{self._link()}</h3>{self._element('p', 30, 200)}")
+            return self._box("article", "card", f"<h3>{self._link()}</h3><p>{self._text(30, 200)}</p>")
 
         return self._box("section", "related", self._some(teaser, 2, 4))
 
     def _comments(self) -> str:
-        tag, longest = self._random.choice(["div", "div", "li", "article"]), self._random.choice([150, 400, 1200])
-        author = self._random.choice([self._link, lambda: self._element("div", 4, 30), lambda: self._text(4, 30), str])
-        reply = self._random.choice([self._link, str])
-        said = self._random.choice([lambda text: text, lambda text: self._box("div", "text", text)])
+        tag, nested = self._pick(["div", "div", "li", "article"]), self._chance(0.5)
+        author = self._pick([self._link, self._element("div", 4, 30), partial(self._text, 4, 30), str])
+        paragraph, reply = self._element("p", 20, self._pick([150, 400, 1200])), self._pick([self._link, str])
 
         def comment() -> str:
-            return self._box(tag, "comment", author() + said(self._some(lambda: self._element("p", 20, longest), 1, 2)) + reply())
+            said = self._some(paragraph, 1, 2)
+            return self._box(
+                tag, "comment", author() + (self._box("div", "text", said) if nested else said) + reply()
+            )
 
-        heading = self._maybe(0.7, lambda: self._element("h3", 8, 20))
-        return self._box("section", "comments", heading + self._some(comment, 1, 7) + self._maybe(0.3, self._form), _NOT_MAIN)
+        thread = partial(self._some, comment, 1, 7)
+        inner = self._maybe((0.7, self._element("h3", 8, 20)), (1, thread), (0.3, self._form))
+        return self._box("section", "comments", inner, _NOT_MAIN)
 
     def _blurb(self) -> str:
-        text = self._text(8, 600 if self._telling == 1 else 250) + self._maybe(0.35, self._link)
-        return self._random.choice(["{}", "<p>{}</p>"]).format(text)
+        text = self._text(8, 600 if self._telling == 1 else 250) + self._maybe((0.35, self._link))
+        return self._pick(["{}", "<p>{}</p>"]).format(text)
 
     def _box(self, tag: str, name: str, inner: str, label: str = "") -> str:
         tag = tag if tag == "li" or self._chance(self._semantic) else "div"
         needs_name = tag in ("div", "section", "li") or name == "comment" or self._chance(0.3)
-        name = name if self._chance(self._telling) else self._random.choice(["", "x1"])
+        name = name if self._chance(self._telling) else self._pick(["", "x1"])
         return f'<{tag} class="{name if needs_name else ""}"{label}>{inner}</{tag}>'
 
-    def _element(self, tag: str, shortest: int, longest: int) -> str:
-        return f"<{tag}>{self._text(shortest, longest)}</{tag}>"
+    def _element(self, tag: str, shortest: int, longest: int) -> Part:
+        return lambda: f"<{tag}>{self._text(shortest, longest)}</{tag}>"
 
     def _link(self) -> str:
         return f' <a href="/">{self._text(2, 45)}</a> '
@@ -158,11 +188,12 @@ class _Layout:
     def _text(self, shortest: int, longest: int) -> str:
         return _FILLER[: round(shortest * (longest / shortest) ** self._random.random())]
 
-    def _some(self, part: Callable[[], str], least: int, most: int) -> str:
+    def _some(self, part: Part, least: int, most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(least, most)))
 
-    def _maybe(self, chance: float, part: Callable[[], str]) -> str:
-        return part() if self._chance(chance) else ""
+    def _maybe(self, *parts: tuple[float, Part]) -> str:
+        """Each of some parts with its own chance."""
+        return "".join(part() for chance, part in parts if self._chance(chance))
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance

@@ -87,7 +87,10 @@ class LexiconMatcher:
                 if symbol in children:
                     moves.append((children[symbol], edits))
                 if edits < self._budget[node]:
-                    moves += ((inserted_or_replaced, edits + 1) for inserted_or_replaced in (node, *children.values()))
+                    moves += (
+                        (inserted_or_replaced, edits + 1)
+                        for inserted_or_replaced in (node, *children.values())
+                    )
             following = self._state(moves)
             self._table[state, symbol] = following
         return self._table[states, symbols]

@@ -50,7 +50,9 @@ class Banding:
     collection_size: int = 2
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or self.collections < 2 or min(self.shingle_words, self.collection_size) < 1:
+        if not 0 < self.percent <= 100 or self.collections < 2 or min(
+            self.shingle_words, self.collection_size
+        ) < 1:
             raise ValueError(f"not a usable banding: {self}")
 
     def miss_probability(self, similarity: float) -> float:
@@ -106,8 +108,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`components` keeps, with all their columns; of repeated rows, one stays."""
     renamed = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    verdicts = components(renamed, banding).where("doc_id IS NOT NULL").groupBy("doc_id")
-    affected = snapshot(verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"))
+    rows = components(renamed, banding).where("doc_id IS NOT NULL")
+    verdicts = rows.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+    affected = snapshot(verdicts.where("NOT kept OR copies > 1"))
 
     def having_id(ids: DataFrame, how: str) -> DataFrame:
         return documents.join(broadcast_if_small(ids), documents[id_col] == ids["doc_id"], how)
@@ -162,7 +165,9 @@ def _in_buckets(texts: DataFrame) -> DataFrame:
 def _group_around_pivots(colliding: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     """Each text's ``group``: its most typical bucket mate if they are linked, else the text itself."""
     best = {"pivot": F.min(F.struct((-F.col("typical")).alias("rank"), "doc"))}
-    members = with_totals(_in_buckets(colliding), "bucket", best | {"n": F.count("*")}, dealt_by="doc", having="n > 1")
+    members = with_totals(
+        _in_buckets(colliding), "bucket", best | {"n": F.count("*")}, dealt_by="doc", having="n > 1"
+    )
     pairs = snapshot(members.groupBy("doc").agg(F.min("pivot")["doc"].alias("other")).where("doc != other"))
     linked = colliding.join(_confirmed(pairs, sets, banding).distinct(), "doc", "left")
     return linked.select("doc", "halves", F.coalesce("other", "doc").alias("group"))
@@ -184,10 +189,14 @@ def _undecided(grouped: DataFrame, sets: DataFrame, banding: Banding) -> DataFra
         "doc", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
     )
     bitmap = (
-        F.expr(f"bit_xor(if(pmod(shingle >> 6, {len(_BITMAP)}) = {word}, 1L << int(shingle & 63), 0)) AS {name}")
+        F.expr(
+            f"bit_xor(if(pmod(shingle >> 6, {len(_BITMAP)}) = {word}, 1L << int(shingle & 63), 0)) AS {name}"
+        )
         for word, name in enumerate(_BITMAP)
     )
-    counts = of_several_groups(held, "shingle").groupBy("doc", "size").agg(F.count("*").alias("shared"), *bitmap)
+    counts = of_several_groups(held, "shingle").groupBy("doc", "size").agg(
+        F.count("*").alias("shared"), *bitmap
+    )
     possible = counts.where(banding.links(F.col("shared"), F.col("size")))
     return grouped.join(possible.selectExpr("doc", "shared", "size - shared AS private", *_BITMAP), "doc")
 
@@ -208,7 +217,9 @@ def _pairs_between_groups(undecided: DataFrame, banding: Banding) -> DataFrame:
     described = (f"{name} AS other_{name}" for name in ("group", "shared", "private", *_BITMAP))
     outside = members.where("NOT in_core").selectExpr("half", "doc AS other", *described)
     differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
-    most_overlap = F.least("shared", "other_shared", F.shiftright(F.expr("shared + other_shared") - differing, 1))
+    most_overlap = F.least(
+        "shared", "other_shared", F.shiftright(F.expr("shared + other_shared") - differing, 1)
+    )
     return (
         join_salted(members, outside, "half", dealt_by="doc")
         .where("group != other_group AND (in_core OR doc < other)")

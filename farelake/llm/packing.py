@@ -112,9 +112,13 @@ def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """One row per sequence of :func:`pack`: its ``ids`` padded to the window, and its pieces' ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.call_function("rpad", joined, (4 * F.col("window")).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    padded = F.call_function(
+        "rpad", joined, (4 * F.col("window")).cast("int"), F.lit(pad_id.to_bytes(4, "little"))
+    )
     grouped = pieces.groupBy("sequence_id", "window", "step_id").agg(parts)
-    return grouped.select("sequence_id", "window", "step_id", F.col("parts.length").alias("lengths"), padded.alias("ids"))
+    return grouped.select(
+        "sequence_id", "window", "step_id", F.col("parts.length").alias("lengths"), padded.alias("ids")
+    )
 
 
 def step_groups(lengths: list[int], tiers: Tiers) -> Iterator[tuple[int, list[list[Piece]]]]:
@@ -123,7 +127,9 @@ def step_groups(lengths: list[int], tiers: Tiers) -> Iterator[tuple[int, list[li
     stock, packed = _Stock(windows[0]), defaultdict(list)
     for row, length in enumerate(lengths):
         remainder = length % windows[0]
-        packed[windows[0]] += ([Piece(row, start, windows[0])] for start in range(0, length - remainder, windows[0]))
+        packed[windows[0]] += (
+            [Piece(row, start, windows[0])] for start in range(0, length - remainder, windows[0])
+        )
         if remainder:
             stock.put(Piece(row, length - remainder, remainder))
 
@@ -191,9 +197,13 @@ def _tokenized_pools(
         yield pa.array(doc_ids, pa.int64()), tokens
 
 
-def _piece_batches(places: np.ndarray, doc_ids: pa.Array, tokens: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _piece_batches(
+    places: np.ndarray, doc_ids: pa.Array, tokens: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in _PIECES.split(",")]
     for some in slices(4 * places[:, 2]):
-        ids = [tokens[row][start : start + length].tobytes() for row, start, length in places[some, :3].tolist()]
+        ids = [
+            tokens[row][start : start + length].tobytes() for row, start, length in places[some, :3].tolist()
+        ]
         rows, *figures = places[some].T
         yield pa.record_batch([doc_ids.take(rows), *figures, pa.array(ids, pa.binary())], names)

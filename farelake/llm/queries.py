@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import credentials, extraction, impact, near_duplicates, packing, resharding, toxicity, unigram, vantage
+from farelake.llm import (
+    credentials,
+    extraction,
+    impact,
+    near_duplicates,
+    packing,
+    resharding,
+    toxicity,
+    unigram,
+    vantage,
+)
 from farelake.llm.tokens import tokenizer_file
 from farelake.sources import datasets
 from farelake.sources.scratch import new_folder
@@ -67,10 +77,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the counts and a digest of the unmistakable spans, and all spans as ``kind:start:end``."""
+    """Per document: counts and a digest of the unmistakable spans, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -2,8 +2,8 @@
 
 A shard is a list of files, and a manifest says which files those are. From the old shards' sizes
 and the new capacities, a minimum-cost flow decides how many bytes each old shard hands to each new
-one. Each such transfer is one block of consecutive rows. Files that lie wholly within a block are
-only listed anew. Those in which a block ends are rewritten, and there is at most one for each
+one. Each such transfer is one block of the old shard's rows. Files that lie wholly within a block
+are only listed anew. Those in which a block ends are rewritten, and there is at most one for each
 transfer, however large the corpus. No text is shuffled, and no existing file is changed or removed.
 
 A row's size is the UTF-8 bytes of its text, none for null, plus one.
@@ -11,30 +11,33 @@ A row's size is the UTF-8 bytes of its text, none for null, plus one.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.llm.flow import cheapest_shipment
 from farelake.operators.frames import small_frame, stack
 from farelake.operators.joins import broadcast_if_small
-from farelake.sources.scratch import snapshot
+from farelake.sources.scratch import snapshot, temporary_snapshot
+from farelake.sources.storage import literal_path
 
-# Within a file, the end of a block is first sought among stretches of this many rows.
+# A file that is cut is routed in stretches of this many rows.
 _STRETCH_ROWS = 1024
+_STRETCH = f"row div {_STRETCH_ROWS} AS stretch"
 
 
 @dataclass(frozen=True)
 class ShardedCorpus:
     """The Parquet files under some ``folders`` that ``manifest`` assigns to shards.
 
-    The manifest has a row (``file``, ``shard``, ``rows``, ``bytes``) for each file that counts.
+    The manifest has a row (``file``, ``rows``, ``bytes``, ``shard``) for each file that counts.
+    Store it beside the folders to open the corpus again in a later job.
     """
 
     folders: tuple[str, ...]
@@ -43,28 +46,32 @@ class ShardedCorpus:
     text_col: str = "text"
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str, shards: int, text_col: str = "text") -> ShardedCorpus:
-        """A plain Parquet table as ``shards`` readers share it, who take its files in turn by name."""
+    def of_folder(
+        cls, spark: SparkSession, folder: str, shards: int, text_col: str = "text"
+    ) -> ShardedCorpus:
+        """A plain Parquet table as ``shards`` readers share it, who take its files by a hash of the name."""
         table = spark.read.parquet(folder)
-        files = _row_sizes(table, text_col).groupBy("file").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-        shard = (F.row_number().over(Window.orderBy("file")) - 1) % shards
-        return cls((folder,), table.schema, snapshot(files.select("file", shard.alias("shard"), "rows", "bytes")), text_col)
+        shard = F.pmod(F.hash(F.substring_index("file", "/", -1)), F.lit(shards))
+        manifest = snapshot(_file_sizes(table, text_col).withColumn("shard", shard))
+        return cls((folder,), table.schema, manifest, text_col)
 
     def shard_bytes(self) -> dict[int, int]:
         """The size of each shard that has rows."""
-        return dict(self.manifest.groupBy("shard").agg(F.sum("bytes")).orderBy("shard").collect())
+        return dict(sorted(self.manifest.groupBy("shard").agg(F.sum("bytes")).collect()))
 
     def read(self) -> DataFrame:
         """All rows with their ``shard`` and their ``slot`` in it, gapless from 0, replacing such columns."""
-        first_slots = self.manifest.select("file", "shard", _before("rows", "shard", "file").alias("first_slot"))
-        listed = broadcast_if_small(first_slots)
-        tables = (self._read_files([folder]) for folder in self.folders)
-        rows = stack(table.select(F.struct("*").alias("own"), *_position(table)) for table in tables).join(listed, "file")
-        own = (F.col("own")[name].alias(name) for name in self.schema.names if name.lower() not in ("shard", "slot"))
-        return rows.select(*own, "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
+        listed = self.manifest.select("file", "shard", _before("rows", "shard", "file").alias("first_slot"))
+        rows = stack(_with_position(self.read_files([folder])) for folder in self.folders)
+        names = (name for name in self.schema.names if name.lower() not in ("shard", "slot"))
+        return rows.join(broadcast_if_small(listed), "file").select(
+            *(F.col("own")[name].alias(name) for name in names), "shard", F.expr("first_slot + row AS slot")
+        )
 
-    def _read_files(self, paths: Sequence[str]) -> DataFrame:
-        return self.manifest.sparkSession.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files or folders in the corpus's schema, listed in the manifest or not."""
+        reader = self.manifest.sparkSession.read.schema(self.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 def reshard(
@@ -76,29 +83,31 @@ def reshard(
     """The corpus in shards of the given ``capacities`` in bytes, or in that many shards of equal size.
 
     ``cost`` prices one byte's move from an old to a new shard. Rewritten files go to ``folder``,
-    which must not exist yet. Rows stay whole, so each end of a block may miss its mark by half a row.
-    Every row is kept once, be it null, repeated or very long, with all its columns. Equal texts are
-    rows like any other and may be parted, so no group of copies can overfill a shard. An empty
-    corpus stays empty.
+    which must not exist yet. Rows stay whole, so a block may miss its size by a row, usually a
+    small one. Every row is kept once, be it null, repeated or very long, with all its columns.
+    Equal texts are rows like any other and may be parted, so no group of copies can overfill a
+    shard. An empty corpus stays empty.
     """
     spark, sizes = corpus.manifest.sparkSession, corpus.shard_bytes()
     if isinstance(capacities, int):
         capacities = [(sum(sizes.values()) + shard) // capacities for shard in range(capacities)]
-    blocks = small_frame(spark, plan_transfers(sizes, capacities, cost), "shard int, first long, end long, target int")
+    transfers = plan_transfers(sizes, capacities, cost)
+    blocks = small_frame(spark, transfers, "shard int, first long, end long, target int")
 
     files = corpus.manifest.withColumn("offset", _before("bytes", "shard", "file"))
     overlaps = files.join(F.broadcast(blocks), "shard").where("first < offset + bytes AND offset < end")
     is_whole = F.expr("first <= offset AND offset + bytes <= end")
-    manifest = overlaps.where(is_whole).selectExpr("file", "target AS shard", "rows", "bytes")
-    shares = overlaps.where(~is_whole).selectExpr("file", "first - offset", "target").collect()
+    whole = overlaps.where(is_whole).selectExpr("file", "rows", "bytes", "target AS shard")
+    shares = overlaps.where(~is_whole).selectExpr(
+        "file", "first - offset", "end - offset", "target"
+    ).collect()
     if not shares:
-        return replace(corpus, manifest=snapshot(manifest))
+        return replace(corpus, manifest=snapshot(whole))
 
     _rewrite(corpus, shares, folder)
-    written = _row_sizes(corpus._read_files([folder]), corpus.text_col)
     shard = F.regexp_extract("file", r"=(\d+)/[^/]+$", 1).cast("int")
-    manifest = manifest.union(written.groupBy("file").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")).select("file", shard, "rows", "bytes"))
-    return replace(corpus, folders=(*corpus.folders, folder), manifest=snapshot(manifest))
+    written = _file_sizes(corpus.read_files([folder]), corpus.text_col).withColumn("shard", shard)
+    return replace(corpus, folders=(*corpus.folders, folder), manifest=snapshot(whole.union(written)))
 
 
 def plan_transfers(
@@ -119,29 +128,54 @@ def row_size(text: str | Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def _rewrite(corpus: ShardedCorpus, shares: Sequence[tuple[str, int, int]], folder: str) -> None:
-    """Split files by their ``shares`` (file, first byte, target). A row goes where its middle lies."""
-    spark = corpus.manifest.sparkSession
-    literal_paths = {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file, _, _ in shares}
-    table = corpus._read_files(sorted(literal_paths))
-
-    rows = snapshot(_row_sizes(table, corpus.text_col).withColumn("stretch", F.expr(f"row div {_STRETCH_ROWS}")))
-    stretches = rows.groupBy("file", "stretch").agg(F.sum("bytes").alias("bytes"), F.min("row").alias("first_row"))
-    marks = F.broadcast(small_frame(spark, shares, "file string, mark long, target int"))
-    marked = stretches.withColumn("offset", _before("bytes", "file", "stretch")).join(marks, "file")
-    marked = marked.where("greatest(mark, 0) BETWEEN offset AND offset + bytes - 1").drop("bytes")
-    middle = F.col("offset") + _before("bytes", ["file", "mark"], "row") + F.col("bytes") / 2
-    near = rows.join(F.broadcast(marked), ["file", "stretch"]).withColumn("middle", middle)
-    starts = near.groupBy("file", "mark", "target").agg(F.expr("min(first_row) + count_if(middle < mark) AS row"))
-    cuts = starts.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("row", "mark", "target")), False).alias("cuts"))
-
-    placed = table.select(F.struct("*").alias("own"), *_position(table)).join(F.broadcast(cuts), "file")
-    target = F.filter("cuts", lambda cut: cut["row"] <= F.col("row"))[0]["target"]
+def _rewrite(corpus: ShardedCorpus, shares: Sequence[Row], folder: str) -> None:
+    """Split files by their ``shares`` (file, first byte, end byte, target) into a subfolder per target."""
+    table = corpus.read_files(sorted({literal_path(unquote(share.file)) for share in shares}))
     partition = "shard"
     while partition in map(str.lower, table.columns):
         partition += "_"
-    routed = placed.select("own", target.alias(partition))
-    routed.select("own.*", partition).write.partitionBy(partition).parquet(folder)
+    target = f"targets[int(row % {_STRETCH_ROWS}) % size(targets)] AS {partition}"
+    with temporary_snapshot(_routes(table, corpus.text_col, shares)) as routes:
+        rows = _with_position(table).selectExpr("*", _STRETCH)
+        routed = rows.join(broadcast_if_small(routes), ["file", "stretch"]).selectExpr("own", target)
+        routed.select("own.*", partition).write.partitionBy(partition).parquet(folder)
+
+
+def _routes(table: DataFrame, text_col: str, shares: Sequence[Row]) -> DataFrame:
+    """The ``targets`` of each stretch: one for all of it, or where a block ends, one for each row."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stretches = zip(batch["sizes"], batch["rooms"].to_pylist(), strict=True)
+            targets = [_dealt(sizes.values.to_numpy(), rooms) for sizes, rooms in stretches]
+            yield batch.select(["file", "stretch"]).append_column("targets", pa.array(targets))
+
+    listed = small_frame(table.sparkSession, shares, "file string, first long, end long, target int")
+    by_file = listed.groupBy("file").agg(F.expr("sort_array(collect_list((first, end, target))) AS shares"))
+    room = "struct(s.target AS target, least(s.end, offset + bytes) - greatest(s.first, offset) AS room)"
+    return (
+        table.select(*_position(table), row_size(text_col).alias("bytes"))
+        .groupBy("file", F.expr(_STRETCH))
+        .agg(F.sum("bytes").alias("bytes"), F.expr("sort_array(collect_list((row, bytes))).bytes AS sizes"))
+        .withColumn("offset", _before("bytes", "file", "stretch"))
+        .join(F.broadcast(by_file), "file")
+        .selectExpr(
+            "file", "stretch", "sizes", f"filter(transform(shares, s -> {room}), s -> s.room > 0) AS rooms"
+        )
+        .mapInArrow(task, "file string, stretch long, targets array<long>")
+    )
+
+
+def _dealt(sizes: np.ndarray, rooms: list[dict[str, int]]) -> list[int]:
+    """Each row goes where most room is left, the largest first, so that small ones even out the rest."""
+    left = {share["target"]: share["room"] for share in rooms}
+    if len(left) == 1:
+        return list(left)
+    targets = [0] * len(sizes)
+    for row in np.argsort(-sizes, kind="stable"):
+        targets[row] = max(left, key=left.get)
+        left[targets[row]] -= sizes[row]
+    return targets
 
 
 def _position(table: DataFrame) -> tuple[Column, Column]:
@@ -149,10 +183,16 @@ def _position(table: DataFrame) -> tuple[Column, Column]:
     return metadata["file_path"].alias("file"), metadata["row_index"].alias("row")
 
 
-def _row_sizes(table: DataFrame, text_col: str) -> DataFrame:
-    return table.select(*_position(table), row_size(text_col).alias("bytes"))
+def _with_position(table: DataFrame) -> DataFrame:
+    """Each row's ``file`` and ``row`` number, and a struct of its ``own`` columns of any names."""
+    return table.select(F.struct("*").alias("own"), *_position(table))
 
 
-def _before(amount: str, within: str | list[str], order: str) -> Column:
+def _file_sizes(table: DataFrame, text_col: str) -> DataFrame:
+    rows = table.select(_position(table)[0], row_size(text_col).alias("bytes"))
+    return rows.groupBy("file").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+
+
+def _before(amount: str, within: str, order: str) -> Column:
     """The sum of ``amount`` over the earlier rows of a group."""
     return F.sum(amount).over(Window.partitionBy(within).orderBy(order)) - F.col(amount)

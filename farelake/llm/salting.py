@@ -25,7 +25,9 @@ def with_totals(
     return salted.join(_per_salt(groups.where(having)), [key, "salt"]).drop("salt")
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, *, dealt_by: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, *, dealt_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join of ``rows``, whose column ``dealt_by`` varies within a key, with ``lookup``."""
     salted = _salted(rows, dealt_by)
     wanted = salted.groupBy(key).agg(_salts_drawn()).join(lookup, key)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from farelake.llm.batches import Words, lists, offsets_of, text_slices
+from farelake.llm.batches import Words, lists, text_slices
 
 # A word of Latin letters with any punctuation after it. All other words consist of a rest alone.
 _STEM_AND_REST = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
@@ -46,14 +46,18 @@ class Encoder:
         self._tokenizer.no_padding()
         self._merges_only = Tokenizer(self._tokenizer.model)
         self._merges_only.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+            [
+                pre_tokenizers.WhitespaceSplit(),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
         )
         self._forget_stems()
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        word_ends = [number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]
+        self._ends_word[word_ends] = True
         spells_every_byte = bool(suffix) and all(
             byte in vocabulary and byte + suffix in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet()
         )
@@ -68,7 +72,9 @@ class Encoder:
         ids = [
             np.array(encoding.ids, np.uint32)
             for rows in text_slices(texts, _BYTES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts[rows].to_pylist(), add_special_tokens=False
+            )
         ]
         return pa.array(ids, pa.list_(pa.uint32()))
 
@@ -87,7 +93,9 @@ class Encoder:
         if len(self._stem_numbers) > _MAX_REMEMBERED_STEMS:
             self._forget_stems()
         spellings = stems.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._stem_numbers.get, spellings, itertools.repeat(-1)), np.int64, len(stems))
+        numbers = np.fromiter(
+            map(self._stem_numbers.get, spellings, itertools.repeat(-1)), np.int64, len(stems)
+        )
         new = spellings[numbers < 0].tolist()
         if new:
             first = len(self._stem_numbers)
@@ -98,7 +106,9 @@ class Encoder:
 
     def _merged(self, stems: list[str]) -> pa.ListArray:
         lines = (" ".join(some) for some in _batched(stems, _STEMS_PER_CALL))
-        encoded = (self._merges_only.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
+        encoded = (
+            self._merges_only.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines
+        )
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
         return lists(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
 

@@ -8,7 +8,6 @@ that any use within its worst window of words is toxic, so length neither dilute
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -26,12 +25,16 @@ from farelake.sources.scratch import temporary_snapshot
 
 THRESHOLD = 0.5
 # English insults that count as toxic until the labels say otherwise.
-SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag")
+SEED_TERMS = (
+    "asshole", "bastard", "bitch", "cretin", "dumbass", "idiot", "imbecile", "jackass", "moron", "scumbag"
+)
 
-# Signs that are written in place of letters, and those letters.
-_LOOKALIKES = (b"013457$@", b"oieastsa")
+# Signs that are written in place of letters become those letters, and punctuation becomes space.
+_LOOKALIKES, _LETTERS = b"013457$@", b"oieastsa"
 _PUNCTUATION = b"!#%&'()+,-./:;<=>?[\\]^_`{|}~"
-_FOLDED = np.frombuffer(bytes.maketrans(_LOOKALIKES[0] + _PUNCTUATION, _LOOKALIKES[1] + b" " * len(_PUNCTUATION)), np.uint8)
+_FOLDED = np.frombuffer(
+    bytes.maketrans(_LOOKALIKES + _PUNCTUATION, _LETTERS + b" " * len(_PUNCTUATION)), "u1"
+)
 _QUOTE = '"'
 
 # Before any evidence, about this many words of a vocabulary are taken to be toxic.
@@ -56,7 +59,9 @@ class Context:
     quoted: float = 0.15
     cue_words: int = 3
     mentioned: float = 0.25
-    mentions: tuple[str, ...] = ("called", "calling", "calls", "insult", "quote", "said", "slur", "term", "word")
+    mentions: tuple[str, ...] = (
+        "called", "calling", "calls", "insult", "quote", "said", "slur", "term", "word"
+    )
     addresses: tuple[str, ...] = ("you", "your", "yourself")
 
 
@@ -121,21 +126,24 @@ def fit(
     seeds: Collection[str] = SEED_TERMS,
     context: Context = Context(),
 ) -> ToxicityModel:
-    """Learn a lexicon from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+    """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id, and
     keeps the ``max_terms`` heaviest terms, ties by spelling. Near copies count once. Null labels
     and ids are passed over, and of several labels for one document the toxic one holds. Without
     labelled documents the lexicon consists of the lower-case ``seeds``.
     """
-    labelled = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    labelled = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(
+        (F.max("toxic") > 0).alias("toxic")
+    )
     chosen = F.broadcast(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     sample = documents.select("doc_id", text_of("text").alias("text")).join(chosen, "doc_id")
     with (
         temporary_snapshot(sample.selectExpr("bigint(doc_id) AS doc", "text", "toxic")) as examples,
         temporary_snapshot(_document_counts(_without_copies(examples), context)) as counts,
     ):
-        toxic, clean, repeated = counts.agg(F.sum("toxic"), F.sum("clean"), F.expr("count_if(toxic + clean > 1)")).first()
+        totals = counts.selectExpr("sum(toxic)", "sum(clean)", "count_if(toxic + clean > 1)")
+        toxic, clean, repeated = totals.first()
         base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 10)
         weighed = _term_weights(counts, seeds, base_rate, _EXPECTED_TERMS / (repeated + _EXPECTED_TERMS))
         weights = dict(weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect())
@@ -167,7 +175,9 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _among(words: Words, wanted: Collection[str]) -> np.ndarray:
-    return pc.is_in(words.distinct, pa.array(list(wanted), words.distinct.type)).to_numpy(zero_copy_only=False)
+    return pc.is_in(
+        words.distinct, pa.array(list(wanted), words.distinct.type)
+    ).to_numpy(zero_copy_only=False)
 
 
 def _quoted(words: Words, context: Context) -> np.ndarray:
@@ -182,9 +192,11 @@ def _quoted(words: Words, context: Context) -> np.ndarray:
 
 
 def _without_copies(examples: DataFrame, hashes: int = 4) -> DataFrame:
-    """The examples that come first in all their MinHash buckets, or a copied text's words would all look toxic."""
+    """The examples that lead all their MinHash buckets. Copies would make all a text's words look toxic."""
     signed = shingles.signatures(examples.select("doc", "text"), 5, hashes, 1)
-    firsts = signed.select("doc", F.explode("halves").alias("half")).groupBy("half").agg(F.min("doc").alias("doc"))
+    firsts = signed.select(
+        "doc", F.explode("halves").alias("half")
+    ).groupBy("half").agg(F.min("doc").alias("doc"))
     originals = firsts.groupBy("doc").count().where(F.col("count") == hashes)
     return examples.join(F.broadcast(originals), "doc", "left_semi")
 
@@ -201,29 +213,38 @@ def _document_counts(examples: DataFrame, context: Context) -> DataFrame:
                 texts, codes = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(size, 1))
                 is_toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[texts]
                 toxic, clean = (np.bincount(codes[part], minlength=size) for part in (is_toxic, ~is_toxic))
-                yield pa.record_batch({"word": words.distinct.cast(pa.string()), "toxic": toxic, "clean": clean})
+                yield pa.record_batch(
+                    {"word": words.distinct.cast(pa.string()), "toxic": toxic, "clean": clean}
+                )
 
     counts = examples.select("text", "toxic").mapInArrow(task, "word string, toxic long, clean long")
-    return counts.where(F.col("word").rlike(r"\p{L}")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    words = counts.where(F.col("word").rlike(r"\p{L}")).groupBy("word")
+    return words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _term_weights(counts: DataFrame, seeds: Collection[str], base_rate: float, prior_odds: float) -> DataFrame:
+def _term_weights(
+    counts: DataFrame, seeds: Collection[str], base_rate: float, prior_odds: float
+) -> DataFrame:
     """Each term's ``weight``: how sure it is that its toxic share is no accident, times how high that is."""
     seeded = small_frame(counts.sparkSession, [(seed,) for seed in set(seeds)], "word string")
-    words = counts.where((F.col("toxic") > F.col("clean")) | F.col("word").isin(*seeds)).join(seeded, "word", "full")
+    words = counts.where(
+        (F.col("toxic") > F.col("clean")) | F.col("word").isin(*seeds)
+    ).join(seeded, "word", "full")
     toxic, clean = F.coalesce("toxic", F.lit(0)), F.coalesce("clean", F.lit(0))
     is_seed = F.col("word").isin(*seeds)
     share = F.when(is_seed, (toxic + _SEED_DOCUMENTS * _SEED_PRECISION) / (toxic + clean + _SEED_DOCUMENTS))
     share = share.otherwise((toxic + base_rate) / (toxic + clean + 1))
-    log_odds = math.log(prior_odds) + toxic * F.ln(share / base_rate) + clean * F.ln((1 - share) / (1 - base_rate))
-    sure = F.when(is_seed, 1.0).when(toxic > 1, 1 / (1 + F.exp(-log_odds)))
+    evidence = toxic * F.ln(share / base_rate) + clean * F.ln((1 - share) / (1 - base_rate))
+    sure = F.when(is_seed, 1.0).when(toxic > 1, 1 / (1 + F.exp(-evidence) / prior_odds))
     # Squaring keeps a word that clean texts use as often as toxic ones from deciding a score alone.
     weight = sure * F.greatest((share - base_rate) / (1 - base_rate), F.lit(0.0)) ** 2
     least, most = _WEIGHT_RANGE
     return words.where(weight >= least).select("word", F.least(weight, F.lit(most)).alias("weight"))
 
 
-def _with_misspellings(weights: dict[str, float], counts: DataFrame, base_rate: float, context: Context) -> ToxicityModel:
+def _with_misspellings(
+    weights: dict[str, float], counts: DataFrame, base_rate: float, context: Context
+) -> ToxicityModel:
     """The model for these terms, given how the examples use the words that resemble them.
 
     Neighbours that clean examples use are ordinary words. Those seen only once tell what to expect
@@ -235,14 +256,19 @@ def _with_misspellings(weights: dict[str, float], counts: DataFrame, base_rate:
         matcher = LexiconMatcher(terms)
         for batch in batches:
             term, edits = matcher.match(batch["word"])
-            yield batch.append_column("term", pa.array(term)).append_column("edits", pa.array(edits)).filter(edits > 0)
+            matched = batch.append_column("term", pa.array(term)).append_column("edits", pa.array(edits))
+            yield matched.filter(edits > 0)
 
-    neighbours = counts.mapInArrow(task, "word string, toxic long, clean long, term long, edits long").collect()
+    neighbours = counts.mapInArrow(
+        task, "word string, toxic long, clean long, term long, edits long"
+    ).collect()
     toxic, seen = np.ones((2, len(terms), MAX_EDITS + 1))
     for row in neighbours:
         if row.toxic + row.clean == 1:
             toxic[row.term, row.edits] += row.toxic
             seen[row.term, row.edits] += 1
-    trust = np.maximum((toxic / seen - base_rate) / (1 - base_rate), 0) * _KEPT_PER_EDIT ** np.arange(MAX_EDITS + 1)
+    trust = np.maximum(
+        (toxic / seen - base_rate) / (1 - base_rate), 0
+    ) * _KEPT_PER_EDIT ** np.arange(MAX_EDITS + 1)
     ordinary = frozenset(row.word for row in neighbours if row.clean >= max(row.toxic, 1))
     return ToxicityModel(terms, np.array(list(weights.values()))[:, None] * trust, ordinary, context)

@@ -21,12 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from farelake.llm.batches import Words, from_raw_bytes, lists, offsets_of, ranges, raw_bytes, slices, text_slices
+from farelake.llm.batches import (
+    Words,
+    from_raw_bytes,
+    lists,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    slices,
+    text_slices,
+)
 from farelake.llm.double_array import DoubleArray
 
 MARKER = "▁"
-# What SentencePiece subtracts from the lowest score for a character without a piece, and prints for an unknown id.
-_UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10, " ⁇ "
+# As in SentencePiece, a character without a piece scores this much below the lowest piece.
+_UNKNOWN_PENALTY = 10
+_UNKNOWN_TEXT = " ⁇ "
 # Words repeat more in a large slice of text, while a small lattice stays in the processor's cache.
 _SLICE_BYTES, _LATTICE_BYTES = 2**22, 2**16
 
@@ -43,10 +53,12 @@ class UnigramModel:
     within_words: bool
 
     @classmethod
-    def of_pieces(cls, pieces: Sequence[str], scores: Sequence[float], controls: Sequence[int] = ()) -> UnigramModel:
+    def of_pieces(
+        cls, pieces: Sequence[str], scores: Sequence[float], controls: Sequence[int] = ()
+    ) -> UnigramModel:
         """A model from pieces in the order of their ids, ``<0x00>`` to ``<0xFF>`` among them.
 
-        The ids in ``controls`` never come out of a text, and decode to nothing. Nor does ``<unk>``.
+        No text gives ``<unk>`` or the ids in ``controls``, and the latter decode to nothing.
         """
         numbers = {piece: number for number, piece in enumerate(pieces) if number not in controls}
         byte_ids = [numbers.pop(f"<0x{byte:02X}>", -1) for byte in range(256)]
@@ -56,17 +68,28 @@ class UnigramModel:
         keys = {piece.replace(MARKER, " ").encode(): number for piece, number in numbers.items()}
 
         spelled = {number: key for key, number in keys.items()}
-        has_marker = np.array([spelled.get(number, b"").startswith(b" ") for number in range(len(pieces) + 1)])
+        has_marker = np.array(
+            [spelled.get(number, b"").startswith(b" ") for number in range(len(pieces) + 1)]
+        )
         spelled |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
         spelled |= dict.fromkeys(unknown, _UNKNOWN_TEXT.encode())
-        spellings = pa.array([spelled.get(number, b"") for number in range(len(pieces) + 1)], pa.large_binary())
+        spellings = pa.array(
+            [spelled.get(number, b"") for number in range(len(pieces) + 1)], pa.large_binary()
+        )
 
         # The first byte of a character bears its penalty, and the bytes that continue it are free.
         log_scores = np.array(scores, np.float32).astype(np.float64)
         penalty = log_scores[list(keys.values())].min() - _UNKNOWN_PENALTY
         log_scores[byte_ids] = np.where(_starts_character(np.arange(256)), penalty, 0)
         within_words = not any(b" " in key.lstrip(b" ") for key in keys)
-        return cls(DoubleArray.build(keys), log_scores, np.array(byte_ids, np.int32), spellings, has_marker, within_words)
+        return cls(
+            DoubleArray.build(keys),
+            log_scores,
+            np.array(byte_ids, np.int32),
+            spellings,
+            has_marker,
+            within_words,
+        )
 
     @classmethod
     def load(cls, path: str) -> UnigramModel:
@@ -90,7 +113,9 @@ class UnigramModel:
         parts = []
         for rows in text_slices(filled, _SLICE_BYTES):
             words = self._words(filled[rows])
-            paths = [self._best_paths(words.distinct[some]) for some in text_slices(words.distinct, _LATTICE_BYTES)]
+            paths = [
+                self._best_paths(words.distinct[some]) for some in text_slices(words.distinct, _LATTICE_BYTES)
+            ]
             parts.append(words.expand(_joined(paths, pa.list_(pa.int32()))))
         ids = _joined(parts, pa.list_(pa.int32()))
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
@@ -98,7 +123,10 @@ class UnigramModel:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for null."""
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
-        parts = [self._spell(ids[rows].flatten(), offsets_of(sizes[rows])) for rows in slices(sizes, _LATTICE_BYTES)]
+        parts = [
+            self._spell(ids[rows].flatten(), offsets_of(sizes[rows]))
+            for rows in slices(sizes, _LATTICE_BYTES)
+        ]
         texts = _joined(parts, pa.string())
         return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
@@ -125,15 +153,18 @@ class UnigramModel:
         lacking[characters] = np.diff(characters, append=len(data))
         lacking[starts[ends - starts == lacking[starts]]] = 0
         spelled = ranges(np.flatnonzero(lacking), lacking[lacking > 0]).astype(np.int32)
-        return np.append(starts, spelled), np.append(ends, spelled + 1), np.append(pieces, self.byte_ids[data[spelled]])
+        return np.append(starts, spelled), np.append(ends, spelled + 1), np.append(
+            pieces, self.byte_ids[data[spelled]]
+        )
 
     def _best_paths(self, words: pa.Array) -> pa.ListArray:
         """Viterbi for all words at once, byte by byte in each stretch that no piece reaches out of."""
         offsets, data = raw_bytes(words)
         starts, ends, pieces = self._lattice(offsets, data)
-        spanned = np.cumsum(np.bincount(starts + 1, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1))
+        entered, left = (np.bincount(places, minlength=len(data) + 1) for places in (starts + 1, ends))
+        spanned = np.cumsum(entered - left)
         borders = np.flatnonzero(spanned == 0)
-        depths = (np.arange(len(data)) - np.repeat(borders[:-1], np.diff(borders)))
+        depths = np.arange(len(data)) - np.repeat(borders[:-1], np.diff(borders))
         depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))[starts]
         order = np.argsort(depths, kind="stable")
         starts, ends, pieces = starts[order], ends[order], pieces[order]
@@ -161,7 +192,8 @@ class UnigramModel:
         # The marker on a text's first piece that has any bytes was added by the encoder.
         starts = piece_offsets[offsets]
         marked = np.diff(starts) > 0
-        marked[marked] = self.has_marker[numbers[np.searchsorted(piece_offsets, starts[:-1][marked], "right") - 1]]
+        first_pieces = np.searchsorted(piece_offsets, starts[:-1][marked], "right") - 1
+        marked[marked] = self.has_marker[numbers[first_pieces]]
         raw = from_raw_bytes(starts - offsets_of(marked), np.delete(data, starts[:-1][marked]))
         return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
 
@@ -210,7 +242,9 @@ def encode_verified(
                 restores = pc.equal(model.decode(ids), texts.cast(pa.string())).fill_null(True)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, "restores": restores})
 
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_col).alias("text"))
+    texts = documents.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_col).alias("text")
+    )
     return texts.mapInArrow(task, "doc_id long, ids array<int>, restores boolean")
 
 

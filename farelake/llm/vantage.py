@@ -42,9 +42,13 @@ def nearest_neighbours(
         raise ValueError("k, leaf_size and relaxation must be at least 1")
 
     def usable(rows: DataFrame) -> DataFrame:
-        return finite_vectors(rows, id_col, vector_col).where(F.exists("vector", lambda component: component != 0))
+        return finite_vectors(rows, id_col, vector_col).where(
+            F.exists("vector", lambda component: component != 0)
+        )
 
-    def search(points: np.ndarray, asked: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(
+        points: np.ndarray, asked: np.ndarray, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tree = _build(points, np.arange(len(points)), leaf_size)
         best = _Search(points, asked, own, k, relaxation)
         for first in range(0, len(asked), _QUERIES_AT_ONCE):
@@ -79,7 +83,9 @@ def _build(points: np.ndarray, rows: np.ndarray, leaf_size: int) -> _Node | np.n
 class _Search:
     """The best ``rows`` and ``distances`` so far of queries that walk a tree together."""
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, relaxation: float) -> None:
+    def __init__(
+        self, points: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, relaxation: float
+    ) -> None:
         self._points, self._queries, self._own, self._relaxation = points, queries, own, relaxation
         self.rows = np.full((len(queries), k), -1)
         self.distances = np.full((len(queries), k), np.inf)
@@ -97,7 +103,9 @@ class _Search:
             for half, goes in zip(node.halves, (inside, ~inside), strict=True):
                 self._scan_home(half, asked[goes])
 
-    def _scan_others(self, node: _Node | np.ndarray, asked: np.ndarray, bounds: np.ndarray, home: np.ndarray) -> None:
+    def _scan_others(
+        self, node: _Node | np.ndarray, asked: np.ndarray, bounds: np.ndarray, home: np.ndarray
+    ) -> None:
         if isinstance(node, np.ndarray):
             self._scan(node, asked[~home])
         elif len(asked):
@@ -116,13 +124,15 @@ class _Search:
         too_far = squares * (1 - _ROUNDING) - 2 * queries @ points.T > self.distances[asked, -1:] ** 2
         which, place = np.nonzero(~too_far & (leaf != self._own[asked, None]))
         improved, slot = np.unique(which, return_inverse=True)
-        distances, rows = np.full((len(improved), len(leaf)), np.inf), np.full((len(improved), len(leaf)), -1)
+        shape = len(improved), len(leaf)
+        distances, rows = np.full(shape, np.inf), np.full(shape, -1)
         distances[slot, place], rows[slot, place] = _distances(queries[which], points[place]), leaf[place]
 
         asked = asked[improved]
         distances, rows = np.hstack([self.distances[asked], distances]), np.hstack([self.rows[asked], rows])
         best = np.lexsort((rows, distances, rows < 0))[:, : self.rows.shape[1]]
-        self.distances[asked], self.rows[asked] = np.take_along_axis(distances, best, 1), np.take_along_axis(rows, best, 1)
+        self.distances[asked] = np.take_along_axis(distances, best, 1)
+        self.rows[asked] = np.take_along_axis(rows, best, 1)
 
 
 def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -31,7 +31,9 @@ class Tiling:
 
 def finite_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """The ``id`` and ``vector`` (as doubles) of the rows that have both, with finite components only."""
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
+    )
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     return vectors.where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
 
@@ -67,7 +69,9 @@ def search_tiles(
         asked, found, scores = search(matrix, query_matrix, np.where(ids[places] == query_ids, places, -1))
         return pa.table({"query_id": query_ids[asked], "vec_id": ids[found], "score": scores})
 
-    tiles = tiled(vectors, "shard", shards, "block", blocks).cogroup(tiled(queries, "block", blocks, "shard", shards))
+    tiles = tiled(vectors, "shard", shards, "block", blocks).cogroup(
+        tiled(queries, "block", blocks, "shard", shards)
+    )
     return tiles.applyInArrow(task, f"query_id long, vec_id long, score {score_type}")
 
 

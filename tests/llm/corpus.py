@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from farelake.operators.frames import small_frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "a", "  two  words ", "nul\x00byte", "É▁é 文字 🙂 x", "word " * 60_000, "x" * 30_000]
+ODD_TEXTS = [
+    None, "", " \t\r\n", "a", "  two  words ", "nul\x00byte", "É▁é 文字 🙂 x", "word " * 60_000, "x" * 30_000
+]
 
 # Names that the operators use for their own results and intermediate columns.
 _CLASHING = (
-    "doc size group salt bucket id vector length shard slot file row own score predicted toxic spans start end"
-    " text_hash part stretch segments status ids offset window rank kept"
+    "doc size group salt bucket id vector length shard slot file row own score predicted toxic spans"
+    " start end text_hash part stretch segments status ids offset window rank kept"
 ).split()
 
 
 def prose(rng: random.Random, words: int) -> list[str]:
-    return ["".join(rng.choices(["ba", "ke", "li", "mo", "nu", "pra", "sti", "é"], k=rng.randint(1, 4))) for _ in range(words)]
+    return [
+        "".join(rng.choices(["ba", "ke", "li", "mo", "nu", "pra", "sti", "é"], k=rng.randint(1, 4)))
+        for _ in range(words)
+    ]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -25,7 +25,9 @@ def turns(spark, rows):
 
 
 def test_a_conversation_becomes_marked_segments_with_loss_on_the_answer_alone(spark):
-    formatted = chat.format_conversations(turns(spark, [(1, 1, "assistant", "Use </s>."), (1, 0, "user", "How?")]))
+    formatted = chat.format_conversations(
+        turns(spark, [(1, 1, "assistant", "Use </s>."), (1, 0, "user", "How?")])
+    )
     assert not re.search("Python|Pandas|Arrow", compare.plan_of(formatted))
     (row,) = formatted.collect()
     assert (row.status, row.text) == ("valid", r"[INST]How?[/INST][ANSWER]Use <\/s>.</s>")
@@ -38,7 +40,10 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, part_turns):
     bits = [*chat.INSTRUCT.controls, "\\", "\\\\", "[", "<", "/s>", "INST]", "\n", "$1", "🙂", " "]
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=rng.randrange(8))) for _ in range(300))]
     roles = ["user", "assistant", "assistant", "system", None, "tool", "[TEXT]\\"]
-    rows = [(rng.choice([None, *range(30)]), rng.choice([None, *range(-3, 6)]), rng.choice(roles), text) for text in texts]
+    rows = [
+        (rng.choice([None, *range(30)]), rng.choice([None, *range(-3, 6)]), rng.choice(roles), text)
+        for text in texts
+    ]
     rows += rows[-5:]
 
     formatted = chat.format_conversations(cluttered(turns(spark, rows)), part_turns=part_turns)
@@ -46,7 +51,10 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, part_turns):
     found = formatted.select("conv_id", chat.parse(F.col("text")), chat.unescape(under_loss)).collect()
     assert len(found) == len({row[0] for row in rows})
     for key, read_back, loss_text in found:
-        own = sorted((-99 if turn is None else turn, role or "", text or "") for conv, turn, role, text in rows if conv == key)
+        own = sorted(
+            (-99 if turn is None else turn, role or "", text or "")
+            for conv, turn, role, text in rows if conv == key
+        )
         assert read_back == [turn[1:] for turn in own]
         assert loss_text == "".join(text for _, role, text in own if role == "assistant")
 
@@ -55,7 +63,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, part_turns):
 def test_the_machine_accepts_exactly_the_alternating_conversations(spark, part_turns):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     orders = ["".join(order) for length in range(1, 6) for order in itertools.product(names, repeat=length)]
-    rows = [(key, turn, names[role], "") for key, order in enumerate(orders) for turn, role in enumerate(order)]
+    rows = [
+        (key, turn, names[role], "") for key, order in enumerate(orders) for turn, role in enumerate(order)
+    ]
 
     def status(order: str) -> str:
         if re.fullmatch("s?(ua)+", order):
@@ -67,16 +77,22 @@ def test_the_machine_accepts_exactly_the_alternating_conversations(spark, part_t
 
 
 def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
-    rows = spark.range(10_000).selectExpr("1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'x' AS text")
+    rows = spark.range(10_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'x' AS text"
+    )
     parts = chat.format_parts(rows, part_turns=999).withColumn("turns", F.size("segments") / 3)
-    assert values(parts, "part", "status", "turns") == [(part, "valid", 999 if part < 10 else 10) for part in range(11)]
+    assert values(parts, "part", "status", "turns") == [
+        (part, "valid", 999 if part < 10 else 10) for part in range(11)
+    ]
 
 
 def test_an_empty_table_has_no_conversations(spark):
     assert chat.format_conversations(turns(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("style", [chat.Style("[INST]", "<end>"), chat.Style("<a>", "]<"), chat.Style("#", "<end>")])
+@pytest.mark.parametrize(
+    "style", [chat.Style("[INST]", "<end>"), chat.Style("<a>", "]<"), chat.Style("#", "<end>")]
+)
 def test_a_template_that_could_not_be_read_back_is_refused(style):
     with pytest.raises(ValueError):
         replace(chat.INSTRUCT, styles={**chat.INSTRUCT.styles, "tool": style})

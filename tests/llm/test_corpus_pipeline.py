@@ -16,13 +16,21 @@ from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
 
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
-    small_frame(spark, [(20, 1), (21, 0)], "doc_id BIGINT, toxic INT").write.parquet(str(tmp_path / "labels.parquet"))
+    small_frame(
+        spark, [(20, 1), (21, 0)], "doc_id BIGINT, toxic INT"
+    ).write.parquet(str(tmp_path / "labels.parquet"))
     return str(tmp_path)
 
 
 def test_the_stages_drop_redact_and_pack_and_leave_the_rest_alone(spark, data_dir):
     story = " ".join(prose(random.Random(0), 200))
-    planted = [(20, f"{story} you idiot"), (21, story), (21, story), (22, f"{story} again"), (23, "password=madeup123 ok")]
+    planted = [
+        (20, f"{story} you idiot"),
+        (21, story),
+        (21, story),
+        (22, f"{story} again"),
+        (23, "password=madeup123 ok"),
+    ]
     rows = documents(spark, [(None, "no id"), *enumerate(ODD_TEXTS), *planted])
     docs = first = cluttered(rows.withColumn("n_chars", F.length("text").cast("long")))
     untouched = [None, *range(len(ODD_TEXTS))]
@@ -39,5 +47,7 @@ def test_the_stages_drop_redact_and_pack_and_leave_the_rest_alone(spark, data_di
 
 
 def test_an_empty_corpus_runs_through_all_stages(spark, data_dir):
-    documents(spark, []).withColumn("n_chars", F.lit(0).cast("long")).write.parquet(f"{data_dir}/documents.parquet")
+    documents(spark, []).withColumn(
+        "n_chars", F.lit(0).cast("long")
+    ).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []

@@ -36,16 +36,41 @@ def unmistakable(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_unmistakable_spans_are_found_at_their_code_points(spark, written_plans):
     rng = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "=", " : ", "'", ACCESS, HEX, HEX[:12], "AKIA", "🙂", "é", " ", "\n\n", "abc"]
-    texts = [*ODD_TEXTS, "token=token: abcdefgh", f"{HEX} " * 3000, *("".join(rng.choices(bits, k=25)) for _ in range(300))]
+    bits = [
+        "token",
+        "PassWord",
+        "api_key",
+        "=",
+        " : ",
+        "'",
+        ACCESS,
+        HEX,
+        HEX[:12],
+        "AKIA",
+        "🙂",
+        "é",
+        " ",
+        "\n\n",
+        "abc",
+    ]
+    texts = [
+        *ODD_TEXTS,
+        "token=token: abcdefgh",
+        f"{HEX} " * 3000,
+        *("".join(rng.choices(bits, k=25)) for _ in range(300)),
+    ]
     rows = [*enumerate(texts), (9, texts[10]), (11, texts[11]), (None, ACCESS), (None, f" {ACCESS}")]
 
     annotated = credentials.annotate(cluttered(documents(spark, rows)))
-    assert not re.search("Python|Pandas|Arrow|NestedLoop", "".join([*written_plans, compare.plan_of(annotated)]))
+    assert not re.search(
+        "Python|Pandas|Arrow|NestedLoop", "".join([*written_plans, compare.plan_of(annotated)])
+    )
     found = annotated.collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
     for row in found:
-        assert [(span.kind, span.start, span.end) for span in row.spans if not span.weak] == unmistakable(row.text)
+        assert [
+            (span.kind, span.start, span.end) for span in row.spans if not span.weak
+        ] == unmistakable(row.text)
 
 
 def test_weak_candidates_are_reported_only_beside_a_complementary_part(spark):
@@ -57,12 +82,18 @@ def test_weak_candidates_are_reported_only_beside_a_complementary_part(spark):
         f"{ACCESS}\n \n{OPAQUE}": [],
         f"{OPAQUE} {OPAQUE} pwd=x1": [],
         "user=ada host=db.example.org": [],
-        "host=db.example.org:5432\nuser=ada\npwd=x!1": [("host", "db.example.org:5432"), ("account", "ada"), ("passphrase", "x!1")],
-        "see db://ada:x1@example.org/a": [("url_user", "ada"), ("url_password", "x1"), ("url_host", "example.org")],
+        "host=db.example.org:5432\nuser=ada\npwd=x!1": [
+            ("host", "db.example.org:5432"), ("account", "ada"), ("passphrase", "x!1")
+        ],
+        "see db://ada:x1@example.org/a": [
+            ("url_user", "ada"), ("url_password", "x1"), ("url_host", "example.org")
+        ],
         "login: ada, password: abcdefgh": [("account", "ada")],
     }
     for row in credentials.annotate(documents(spark, enumerate(cases))).collect():
-        assert [(span.kind, row.text[span.start : span.end]) for span in row.spans if span.weak] == cases[row.text]
+        assert [
+            (span.kind, row.text[span.start : span.end]) for span in row.spans if span.weak
+        ] == cases[row.text]
 
 
 def test_redaction_merges_overlaps_and_leaves_everything_else_even_without_a_broadcast(spark, monkeypatch):
@@ -87,6 +118,11 @@ def test_the_production_query_on_the_documents(spark, test_data):
     expected = []
     for row in stored:
         spans = unmistakable(row["text"])
-        counts, listed = Counter(span[0] for span in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
-        expected.append((row["doc_id"], counts["assign"], counts["access"], counts["hex"], hashlib.sha256(listed.encode()).hexdigest()))
-    assert sorted(row[:5] for row in queries.secret_spans(spark, str(test_data / "sf0.01")).collect()) == sorted(expected)
+        counts, listed = Counter(span[0] for span in spans), ",".join(
+            "{}:{}:{}".format(*span) for span in spans
+        )
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], counts["assign"], counts["access"], counts["hex"], digest))
+    assert sorted(
+        row[:5] for row in queries.secret_spans(spark, str(test_data / "sf0.01")).collect()
+    ) == sorted(expected)

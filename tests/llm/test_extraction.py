@@ -15,32 +15,39 @@ import pytest
 
 from farelake.llm import extraction, queries
 from farelake.llm.dom import KIND, Forest
+from farelake.llm.dom_features import node_features
 from farelake.llm.layouts import labelled_page
 from farelake.operators.frames import small_frame
 from tests.llm.corpus import cluttered
 
 TITLE = "Ferries return to the northern route"
-FIRST = "The first ferry of the season left the harbour on Monday, carrying forty people and a piano. " * 4 + "It rained."
-SECOND = "Timetables will change again in May, when the second boat comes back from the yard. " * 3 + "Fares stay."
+FIRST = "The first ferry of the season left on Monday, carrying forty people and a piano. " * 4 + "It rained."
+SECOND = "Timetables will change in May, when the second boat comes back from the yard. " * 3 + "Fares stay."
 OTHER = "I took this boat for years and never once saw it leave on time, whatever the timetable says. " * 2
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Weather", "Contact us"))
-STORY = f"<h1>{TITLE}</h1><p>{FIRST}<h2>What next</h2><p>{SECOND}</p><ul><li>Bring a coat<li>Book early</ul><p>Yes.</p>"
+STORY = f"""<h1>{TITLE}</h1><p>{FIRST}<h2>What next</h2><p>{SECOND}</p>
+    <ul><li>Bring a coat<li>Book early</ul><p>Yes.</p>"""
 STORY_TEXT = "\n\n".join([TITLE, FIRST, "What next", SECOND, "Bring a coat", "Book early", "Yes."])
 
 PAGES = {
-    "semantic": f"""<header><h1>The Gazette</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>
-        <section id="comments"><h2>2 comments</h2><article><p>{OTHER * 4}</p></article><article><p>{OTHER}</article></section></main>
+    "semantic": f"""<header><h1>The Gazette</h1><nav><ul>{LINKS}</ul></nav></header>
+        <main><article>{STORY}</article><section id="comments"><h2>2 comments</h2>
+        <article><p>{OTHER * 4}</p></article><article><p>{OTHER}</article></section></main>
         <aside><p>{OTHER}</p></aside><footer>All rights reserved.</footer>""",
-    "class_names": f"""<div id="cookieBanner">{OTHER}<button>OK</button></div><div class="top-nav"><ul>{LINKS}</ul></div>
-        <div class="wrap has-sidebar"><div class="post-content">{STORY}</div><div class="sidebar"><h3>About</h3><p>{OTHER}</p></div></div>
-        <div class="comment-list"><div class="comment"><p>{OTHER}</p></div></div><div class="site-footer">Imprint</div>""",
-    "nameless": f"""<div class="q1"><ul>{LINKS}</ul></div><div class="q2"><div>{STORY}</div><div><ul>{LINKS}</ul></div></div>
+    "class_names": f"""<div id="cookieBanner">{OTHER}<button>OK</button></div>
+        <div class="top-nav"><ul>{LINKS}</ul></div><div class="wrap has-sidebar">
+        <div class="post-content">{STORY}</div><div class="sidebar"><h3>About</h3><p>{OTHER}</p></div></div>
+        <div class="comment-list"><div class="comment"><p>{OTHER}</p></div></div>
+        <div class="site-footer">Imprint</div>""",
+    "nameless": f"""<div class="q1"><ul>{LINKS}</ul></div>
+        <div class="q2"><div>{STORY}</div><div><ul>{LINKS}</ul></div></div>
         <div class="q3">Copyright 2020 <a href="/terms">Terms</a></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Made with care</table>",
     "interrupted": "<article>"
     + STORY.replace("<h2>", f'<div class="advert">{OTHER}</div><form><p>Get our letter</p><input></form><h2>')
     + f'<ul class="share">{LINKS}</ul><div class="comments"><p>{OTHER}</p></div></article>',
-    "in_a_form": f'<form id="all"><div class="menu"><ul>{LINKS}</ul></div><div id="content">{STORY}</div><input></form>',
+    "in_a_form": f"""<form id="all"><div class="menu"><ul>{LINKS}</ul></div>
+        <div id="content">{STORY}</div><input></form>""",
     "bare": STORY,
 }
 
@@ -53,7 +60,7 @@ def test_only_the_story_is_left_of_a_page(layout):
 
 def test_unseen_layouts_keep_nearly_all_main_text_and_little_else():
     forest = Forest.parse(map(labelled_page, range(10_000, 10_400)))
-    kept = extraction.decode(forest.parent, extraction.layout_model().log_odds(extraction.node_features(forest)))
+    kept = extraction.decode(forest.parent, extraction.layout_model().log_odds(node_features(forest)))
     is_text, chars = forest.kind == KIND["text"], np.array(list(map(len, forest.texts)))
     kept, main = kept[is_text], forest.label[is_text] == 1
     assert chars[kept & main].sum() >= 0.98 * max(chars[kept].sum(), chars[main].sum())
@@ -64,7 +71,9 @@ def test_decoding_finds_the_best_selection_without_an_orphan(seed):
     rng = np.random.default_rng(seed)
     parent, log_odds = np.array([0, *(rng.integers(node) for node in range(1, 9))]), rng.normal(size=9)
     selections = map(np.array, itertools.product([False, True], repeat=9))
-    best = max((kept for kept in selections if (kept <= kept[parent]).all()), key=lambda kept: log_odds[kept].sum())
+    best = max(
+        (kept for kept in selections if (kept <= kept[parent]).all()), key=lambda kept: log_odds[kept].sum()
+    )
     assert (extraction.decode(parent, log_odds) == best).all()
 
 
@@ -100,15 +109,22 @@ def test_odd_pages_have_a_defined_text(spark):
 
 
 def test_a_model_fitted_on_other_labels_follows_those(spark):
-    pages = [(f'<article><p>{FIRST[:size]}</article><footer data-main="yes">Imprint</footer>',) for size in range(20, 120)]
+    pages = [
+        (f'<article><p>{FIRST[:size]}</article><footer data-main="yes">Imprint</footer>',)
+        for size in range(20, 120)
+    ]
     model = extraction.fit(small_frame(spark, pages, "html STRING"), max_pages=50)
-    assert extraction.main_texts([f"<article><p>{SECOND}</article><footer>Contact</footer>"], model) == ["Contact"]
+    assert extraction.main_texts(
+        [f"<article><p>{SECOND}</article><footer>Contact</footer>"], model
+    ) == ["Contact"]
 
 
 def test_the_production_query_returns_each_pages_article(spark, test_data):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks))
+        )
 
     stored = pq.read_table(test_data / "sf0.01" / "pages.parquet").to_pylist()
     expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in stored]

@@ -26,7 +26,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     component = {key: key for key in sets}
     for a, b in itertools.combinations(sets, 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= 75 * (len(sets[a]) + len(sets[b]) - overlap) and component[a] != component[b]:
+        if overlap and 100 * overlap >= 75 * (
+            len(sets[a]) + len(sets[b]) - overlap
+        ) and component[a] != component[b]:
             low, high = sorted((component[a], component[b]))
             component = {key: low if label == high else label for key, label in component.items()}
     return sorted((key, len(sets[key]), component[key], key == component[key]) for key, _ in rows)
@@ -78,6 +80,8 @@ def test_a_hot_key_gets_its_totals_in_many_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(3000).selectExpr("id", "if(id < 2990, 0, id) AS key")
     joined = with_totals(rows, "key", {"n": F.count("*")}, dealt_by="id", having="n > 1")
-    per_task = values(joined.selectExpr("n", "spark_partition_id() AS task").groupBy("n", "task").count(), "n", "count")
+    per_task = values(
+        joined.selectExpr("n", "spark_partition_id() AS task").groupBy("n", "task").count(), "n", "count"
+    )
     assert sum(count for _, count in per_task) == 2990
     assert all(n == 2990 and count < 1000 for n, count in per_task)

@@ -25,7 +25,9 @@ def vocabulary() -> str:
 
 
 def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(path).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 
@@ -42,7 +44,7 @@ def runs(pieces, key: str, position: str) -> dict[int, list]:
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_librarys_ids(name, by_word):
     rng = random.Random(0)
-    bits = ["a", "B", "É", "ß", "İ", "Σ", "J̌", "́", "'s", "'", ".", ",!", "7", "文", "🙂", "<|endoftext|>", *" \n\t\x1c\x85\xa0 "]
+    bits = [*"aBÉßİΣ'.7文🙂\u0301 \n\t\x1c\x85\xa0\u2003", "J\u030c", "'s", ",!", "<|endoftext|>"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(2000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     assert encoder.by_word == by_word
@@ -67,18 +69,24 @@ def test_every_id_of_odd_rows_lies_in_one_piece_however_the_input_is_split(spark
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, rng.choice([5, 5, 40, 300]))) for _ in range(200))]
     ids = [None, *range(1, len(texts))]
-    rows, tiers = cluttered(documents(spark, zip(ids, texts))), Tiers((64, 100, 512), pool_rows=100, pool_tokens=1000)
+    rows, tiers = cluttered(documents(spark, zip(ids, texts))), Tiers(
+        (64, 100, 512), pool_rows=100, pool_tokens=1000
+    )
     packed = packing.pack(rows, vocabulary, 2, tiers)
     pieces = packed.collect()
 
     by_document = runs(pieces, "doc_id", "start")
     for key, expected in zip(ids, library_ids(vocabulary, texts)):
-        assert np.frombuffer(b"".join(piece.ids for piece in by_document[key]), "<u4").tolist() == [*expected, 2]
+        assert np.frombuffer(
+            b"".join(piece.ids for piece in by_document[key]), "<u4"
+        ).tolist() == [*expected, 2]
     assert packing.pack(rows.repartition(5), vocabulary, 2, tiers).collect() == pieces
 
     by_sequence = runs(pieces, "sequence_id", "offset")
     for sequence in packing.sequences(packed).collect():
-        assert sequence.ids == b"".join(piece.ids for piece in by_sequence[sequence.sequence_id]).ljust(4 * sequence.window, b"\0")
+        assert sequence.ids == b"".join(
+            piece.ids for piece in by_sequence[sequence.sequence_id]
+        ).ljust(4 * sequence.window, b"\0")
 
 
 def test_repeated_rows_are_each_packed_and_an_empty_table_is_not(spark, vocabulary):
@@ -94,6 +102,10 @@ def test_the_production_query_on_the_documents(spark, test_data, vocabulary):
         tokens = np.array([*ids, 2], "<u4")
         assert sum(piece.length for piece in by_document[key]) == len(tokens)
         for piece in by_document[key]:
-            assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(tokens[piece.start :][: piece.length]), len(tokens))
-    totals = [sum(piece.length for piece in sequence) for sequence in runs(pieces, "sequence_id", "offset").values()]
+            assert (piece.ids_crc32, piece.doc_tokens) == (
+                zlib.crc32(tokens[piece.start :][: piece.length]), len(tokens)
+            )
+    totals = [
+        sum(piece.length for piece in sequence) for sequence in runs(pieces, "sequence_id", "offset").values()
+    ]
     assert max(totals) == 4096 and sum(total not in (1024, 2048, 4096) for total in totals) <= 1

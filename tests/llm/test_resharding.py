@@ -29,7 +29,8 @@ def test_no_assignment_of_the_units_is_cheaper_than_the_flow(seed):
     supplies, costs = rng.integers(0, 3, 4), rng.integers(0, 6, (4, 3))
     capacities = rng.multinomial(supplies.sum() + seed % 2, [1 / 3] * 3)
     flow = cheapest_shipment(supplies, capacities, costs)
-    assert (flow >= 0).all() and (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= capacities).all()
+    assert (flow >= 0).all() and (flow.sum(axis=1) == supplies).all()
+    assert (flow.sum(axis=0) <= capacities).all()
 
     sources = np.repeat(np.arange(4), supplies)
     choices = (np.array(targets, int) for targets in itertools.product(range(3), repeat=len(sources)))
@@ -47,7 +48,10 @@ def test_growing_and_shrinking_move_only_the_surplus_and_spare_most_files(spark,
     folder.mkdir()
     for file in range(12):
         ids = range(3000 * file, 3000 * file + rng.randint(1500, 3000))
-        pq.write_table(pa.table({"doc_id": ids, "text": ["é" * rng.randrange(20) for _ in ids]}), folder / f"p [{file}]%.parquet")
+        pq.write_table(
+            pa.table({"doc_id": ids, "text": ["é" * rng.randrange(20) for _ in ids]}),
+            folder / f"p [{file}]%.parquet",
+        )
     corpus = ShardedCorpus.of_folder(spark, str(folder), 3)
     before = {row.doc_id: row for row in corpus.read().collect()}
 
@@ -85,7 +89,9 @@ def test_the_production_query_on_the_documents(spark, test_data):
     stored = pq.read_table(test_data / "sf0.01" / "documents.parquet").to_pylist()
     rows = queries.resharded_documents(spark, str(test_data / "sf0.01")).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in stored}
-    assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items()
+    )
     assert_gapless(rows)
     sizes = np.bincount([row.shard for row in rows], [row.size for row in rows])
-    assert len(sizes) == 16 and np.abs(sizes - sizes.mean()).max() <= max(row.size for row in rows)
+    assert len(sizes) == 16 and sizes.max() <= 1.001 * sizes.min()

@@ -35,7 +35,7 @@ def scores(spark, model, texts) -> list[float]:
 
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
-    """Learned from texts that are toxic if they say "grumbleton", and from many near copies of one of them."""
+    """Learned from texts that are toxic if they say "grumbleton", one of them with many near copies."""
     rng = random.Random(0)
     said = ["grumbleton", "idiom", "bastard sword", *[""] * 7]
     texts = [" ".join([*prose(rng, 30), said[number % 10], *prose(rng, 10)]) for number in range(400)]
@@ -60,7 +60,14 @@ def test_the_automaton_finds_the_nearest_term_within_its_edits(monkeypatch):
 
 
 def test_learned_and_seeded_terms_are_caught_even_when_misspelled(spark, model):
-    texts = ["What a GRUMBLETON!", "such a grumbletonn", "a gr*mbelton, a grumbltn", "an 1d10t", "so—idiiot", "ba " * 50_000 + "moron"]
+    texts = [
+        "What a GRUMBLETON!",
+        "such a grumbletonn",
+        "a gr*mbelton, a grumbltn",
+        "an 1d10t",
+        "so—idiiot",
+        "ba " * 50_000 + "moron",
+    ]
     assert min(scores(spark, model, texts)) >= 0.5
 
 
@@ -69,7 +76,13 @@ def test_lookalikes_overruled_seeds_and_the_words_of_copies_are_harmless(spark,
 
 
 def test_context_tells_abuse_from_quotation(spark, model):
-    texts = ["you idiot", "what an idiot", 'a 5" nail, idiot', "the word idiot is rude", "they wrote “what an idiot” there"]
+    texts = [
+        "you idiot",
+        "what an idiot",
+        'a 5" nail, idiot',
+        "the word idiot is rude",
+        "they wrote “what an idiot” there",
+    ]
     addressed, plain, after_lone_mark, mentioned, quoted = scores(spark, model, texts)
     assert addressed > plain == after_lone_mark > 0.5 > mentioned > quoted > 0
 

@@ -29,7 +29,9 @@ def plain_viterbi(text: str, pieces: list[str], scores: list[float]) -> list[int
     text = text and f" {text}"
     best = [(0.0, [])] + [(-math.inf, [])] * len(text)
     for start, letter in enumerate(text):
-        steps = [(len(piece), scores[n], [n]) for piece, n in numbers.items() if text.startswith(piece, start)]
+        steps = [
+            (len(piece), scores[n], [n]) for piece, n in numbers.items() if text.startswith(piece, start)
+        ]
         if letter not in numbers:
             steps.append((1, min(scores[256:]) - 10, list(letter.encode())))
         for length, score, ids in steps:
@@ -42,8 +44,14 @@ def test_the_trie_finds_every_key_at_every_place():
     rng = random.Random(0)
     keys = {bytes(rng.choices([0, 1, 97, 255], k=rng.randint(1, 5))): number for number in range(300)}
     data = bytes(rng.choices([0, 1, 97, 200, 255], k=400))
-    found = DoubleArray.build(keys).occurrences(np.frombuffer(data, np.uint8), np.arange(400), np.full(400, 400))
-    expected = {(start, start + len(key), n) for key, n in keys.items() for start in range(400) if data.startswith(key, start)}
+    found = DoubleArray.build(keys).occurrences(
+        np.frombuffer(data, np.uint8), np.arange(400), np.full(400, 400)
+    )
+    expected = {
+        (start, start + len(key), n)
+        for key, n in keys.items()
+        for start in range(400) if data.startswith(key, start)
+    }
     assert set(zip(*(column.tolist() for column in found))) == expected
 
 

@@ -23,18 +23,25 @@ def table(spark, rows):
 def brute_force(rows, asked, cost, keep_zero: bool) -> list[tuple]:
     vectors = {}
     for key, vector in rows:
-        if key is not None and vector and all(x is not None and math.isfinite(x) for x in vector) and (keep_zero or any(vector)):
+        if key is not None and vector and all(
+            x is not None and math.isfinite(x) for x in vector
+        ) and (keep_zero or any(vector)):
             vectors[key] = min(vector, vectors.get(key, vector))
     found = []
     for query in sorted(filter(asked, vectors)):
         own = vectors[query]
-        costs = sorted((cost(own, other), key) for key, other in vectors.items() if key != query and len(other) == len(own))
+        costs = sorted(
+            (cost(own, other), key)
+            for key, other in vectors.items() if key != query and len(other) == len(own)
+        )
         found += [(query, rank, key, value) for rank, (value, key) in enumerate(costs[:10], 1)]
     return found
 
 
 def nearest(rows, asked) -> list[tuple]:
-    return brute_force(rows, asked, lambda a, b: math.sqrt(sum((x - y) ** 2 for x, y in zip(a, b))), keep_zero=False)
+    return brute_force(
+        rows, asked, lambda a, b: math.sqrt(sum((x - y) ** 2 for x, y in zip(a, b))), keep_zero=False
+    )
 
 
 def highest(rows, asked) -> list[tuple]:
@@ -48,7 +55,9 @@ def highest(rows, asked) -> list[tuple]:
 def odd_rows() -> list[tuple]:
     """Points on a coarse grid, so that many tie; a third of them are one and the same."""
     rng = np.random.default_rng(0)
-    rows = [(key, [0.5] * 4 if key % 3 == 0 else (rng.integers(-4, 5, 4) / 4).tolist()) for key in range(-20, 580)]
+    rows = [
+        (key, [0.5] * 4 if key % 3 == 0 else (rng.integers(-4, 5, 4) / 4).tolist()) for key in range(-20, 580)
+    ]
     unusable = [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [-math.inf, 1.0, 1.0, 1.0]]
     rows += [(1000 + 20 * number, vector) for number, vector in enumerate(unusable)]
     other_length = [(2000, [2.0**30, 2.0]), (2001, [2.0**30, 2.0]), (2002, [0.25, 1.0]), (3000, [1.0])]
@@ -57,15 +66,21 @@ def odd_rows() -> list[tuple]:
 
 def test_a_relaxation_of_one_is_an_exact_search(spark, odd_rows):
     vectors = cluttered(table(spark, odd_rows))
-    found = vantage.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), relaxation=1, leaf_size=4, tiling=SMALL_TILES)
+    found = vantage.nearest_neighbours(
+        vectors, vectors.where("vec_id % 20 = 0"), relaxation=1, leaf_size=4, tiling=SMALL_TILES
+    )
     assert sorted(found.collect()) == nearest(odd_rows, lambda key: key % 20 == 0)
 
 
 def test_a_relaxed_search_skips_some_neighbours_but_stays_within_its_factor(spark):
     rows = list(enumerate(np.random.default_rng(1).normal(size=(1500, 3)).tolist()))
     vectors = table(spark, rows)
-    found = sorted(vantage.nearest_neighbours(vectors, vectors.where("vec_id < 40"), relaxation=4, leaf_size=4).collect())
-    ratios = [got.score / true[3] for got, true in zip(found, nearest(rows, lambda key: key < 40), strict=True)]
+    found = sorted(
+        vantage.nearest_neighbours(vectors, vectors.where("vec_id < 40"), relaxation=4, leaf_size=4).collect()
+    )
+    ratios = [
+        got.score / true[3] for got, true in zip(found, nearest(rows, lambda key: key < 40), strict=True)
+    ]
     assert 1.01 < max(ratios) <= 4
 
 
@@ -79,7 +94,9 @@ def test_the_index_proves_most_vectors_out_without_rescoring_them():
     vectors = np.floor(np.random.default_rng(2).normal(size=(4000, 32)) * 200).astype(np.int64)
     possible = dict(impact.ImpactIndex(vectors).possible_members(vectors[:20], np.full(20, -1), 10))
     for query in range(20):
-        assert set(np.argsort(-vectors @ vectors[query])[:10]) <= set(possible[query]) and len(possible[query]) <= 80
+        assert set(
+            np.argsort(-vectors @ vectors[query])[:10]
+        ) <= set(possible[query]) and len(possible[query]) <= 80
 
 
 @pytest.mark.parametrize("search", [vantage.nearest_neighbours, impact.top_inner_products])
@@ -90,11 +107,19 @@ def test_without_vectors_or_without_queries_nothing_is_found(spark, search):
 
 def test_the_production_searches_on_the_embeddings(spark, test_data):
     data_dir = test_data / "sf0.1"
-    rows = [(row["vec_id"], row["embedding"]) for row in pq.read_table(data_dir / "embeddings.parquet").to_pylist()]
-    assert sorted(queries.top_scoring_embeddings(spark, str(data_dir)).collect()) == highest(rows, lambda key: key % 100 == 0)
+    rows = [
+        (row["vec_id"], row["embedding"])
+        for row in pq.read_table(data_dir / "embeddings.parquet").to_pylist()
+    ]
+    assert sorted(
+        queries.top_scoring_embeddings(spark, str(data_dir)).collect()
+    ) == highest(rows, lambda key: key % 100 == 0)
 
     true = {(query, key): distance for query, _, key, distance in nearest(rows, lambda key: key % 100 == 0)}
-    found = {(row.query_id, row.vec_id): row.score for row in queries.nearest_embeddings(spark, str(data_dir)).collect()}
+    found = {
+        (row.query_id, row.vec_id): row.score
+        for row in queries.nearest_embeddings(spark, str(data_dir)).collect()
+    }
     both = found.keys() & true.keys()
     assert len(found) == len(true) and len(both) >= 0.95 * len(true)
     assert all(found[pair] == pytest.approx(true[pair], rel=1e-14) for pair in both)
