@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.llm import credentials, near_duplicates, queries, toxicity
 from farelake.session import create_session
@@ -30,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a placeholder for each credential and ``n_chars`` counted anew."""
-    return credentials.redact(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """All documents, with a placeholder for each credential and ``n_chars`` of those texts counted anew."""
+    return credentials.redact(docs, length_col="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
