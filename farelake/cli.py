@@ -111,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--year", type=int, default=DEFAULT_PERIOD.year)
             sub.add_argument("--months", type=int, nargs="+", default=DEFAULT_PERIOD.months)
             sub.add_argument("--suffix", default="", help="added to the three database names")
-            sub.add_argument("--managed-silver", action="store_true", help="let the catalog own silver's files")
+            sub.add_argument(
+                "--managed-silver", action="store_true", help="let the catalog own silver's files"
+            )
             sub.add_argument(
                 "--strict-file-month",
                 action=argparse.BooleanOptionalAction,

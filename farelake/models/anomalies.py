@@ -111,8 +111,10 @@ def score(trips: DataFrame, norms: DataFrame) -> DataFrame:
     def shrunk(name: str, figure: str) -> str:
         of_all = overall.get(SIGNALS[name].peers)
         prior = of_all and of_all[f"{name}_{figure}"]
+        if prior is None:
+            return "double(NULL)"
         own, size = f"coalesce({name}_size * {name}_{figure}, 0)", f"coalesce({name}_size, 0)"
-        return "double(NULL)" if prior is None else f"(({own} + {_PRIOR_PEERS * prior}D) / ({size} + {_PRIOR_PEERS}))"
+        return f"(({own} + {_PRIOR_PEERS * prior}D) / ({size} + {_PRIOR_PEERS}))"
 
     rows, norms = _with_signals(trips), broadcast_if_small(norms)
     for peers in PEERS:
@@ -123,7 +125,9 @@ def score(trips: DataFrame, norms: DataFrame) -> DataFrame:
             *(f"{name}_{figure}" for name in names for figure in _FIGURES),
         )
         rows = rows.join(lookup, [f"{peers}_a", f"{peers}_b"], "left")
-    deviations = (f"abs({name} - {shrunk(name, 'centre')}) / {shrunk(name, 'spread')} AS {name}" for name in SIGNALS)
+    deviations = (
+        f"abs({name} - {shrunk(name, 'centre')}) / {shrunk(name, 'spread')} AS {name}" for name in SIGNALS
+    )
     counted = (f"if({name} < double('inf'), {name}, 0)" for name in SIGNALS)
     length = f"sqrt({' + '.join(f'pow(deviations[{number}], 2)' for number in range(len(SIGNALS)))})"
     strongest = "int(array_position(deviations, array_max(deviations)))"

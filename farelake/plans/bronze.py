@@ -46,7 +46,9 @@ def load_sound_files(
     return files.drop("layout")
 
 
-def _publish(lake: Lakehouse, deliveries: Sequence[DataFrame], loaded_at: datetime | None) -> dict[Month, int]:
+def _publish(
+    lake: Lakehouse, deliveries: Sequence[DataFrame], loaded_at: datetime | None
+) -> dict[Month, int]:
     if deliveries:
         rows = as_bronze(deliveries, EXTENDED_SOURCE, loaded_at)
     else:

@@ -60,6 +60,8 @@ def fetch(lake: Lakehouse, manifest: DataFrame, *, verify: bool = True) -> Table
     if log.exists():
         wanted = wanted.join(files.landed(log.read()), "file_path", "left_anti")
     spread = wanted.repartition(lake.spark.sparkContext.defaultParallelism, "file_path")
-    attempts = spread.dropDuplicates(["file_path"]).mapInArrow(partial(copy_files, verify=verify), FETCH_ATTEMPTS)
+    attempts = spread.dropDuplicates(["file_path"]).mapInArrow(
+        partial(copy_files, verify=verify), FETCH_ATTEMPTS
+    )
     log.append(attempts.withColumn("attempt_id", F.xxhash64("file_path", "started_at")))
     return log

@@ -79,9 +79,13 @@ def publish_from_totals(lake: Lakehouse, hours: DataFrame) -> None:
     """Replace both gold tables from :func:`farelake.plans.totals.by_hour`, without reading a trip."""
 
     def mean(total: str, name: str) -> list[Column]:
-        return [F.expr(f"round(sum({total}) / sum(trips), 2) AS {name}"), F.sum("trips").alias("qtd_corridas")]
+        return [
+            F.expr(f"round(sum({total}) / sum(trips), 2) AS {name}"), F.sum("trips").alias("qtd_corridas")
+        ]
 
     months = hours.groupBy(*TRIP_MONTH).agg(*mean("revenue", "media_total_amount"))
     may = hours.where(in_months(TRIP_MONTH, [questions.may_of(lake.period)]))
     may = may.groupBy("trip_hour").agg(*mean("passengers", "media_passenger_count"))
-    together(lake.spark, partial(lake.monthly_amount.replace, months), partial(lake.hourly_passengers.replace, may))
+    together(
+        lake.spark, partial(lake.monthly_amount.replace, months), partial(lake.hourly_passengers.replace, may)
+    )

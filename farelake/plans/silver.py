@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from farelake.concurrency import together
 from farelake.functions import rules
 from farelake.operators import corrections
-from farelake.operators.cleaning import clean_all_columns, distinct_trips, in_pickup_order, passing, with_calendar
+from farelake.operators.cleaning import (
+    clean_all_columns,
+    distinct_trips,
+    in_pickup_order,
+    passing,
+    with_calendar,
+)
 from farelake.operators.frames import stack
 from farelake.operators.joins import join_spread, new_rows, possible_matches
 from farelake.period import Month, in_months, months_of, rows_per_month
@@ -49,12 +55,12 @@ class CleaningReport:
 
 
 def admitted(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    """The typed bronze rows that count under the lakehouse's rules, repeats included. Works on streams as well."""
+    """The typed rows that count under the lakehouse's rules, repeats included. Works on streams as well."""
     return passing(bronze.where(rules.in_own_file_month()) if lake.strict_file_month else bronze, lake.period)
 
 
 def publish(lake: Lakehouse, bronze: DataFrame) -> None:
-    """Replace silver with the cleaned trips of ``bronze`` and the corrections so far: one scan, one shuffle."""
+    """Replace silver with the cleaned trips of ``bronze``, and apply the corrections kept so far."""
     lake.silver.replace(in_pickup_order(_corrected(lake, admitted(lake, bronze), list(lake.period))))
 
 
@@ -124,11 +130,16 @@ def _comparable(silver: Table, stored: DataFrame, offered: DataFrame, counts: di
     A month that is smaller than its part of the offer is taken whole. From the others, such as
     those that a file month reaches with its strays, a Bloom filter picks the possible matches.
     """
-    few = {month: rows for month, rows in counts.items() if silver.month_bytes(month) > rows * _BYTES_WORTH_A_LOOKUP}
+    few = {
+        month: rows
+        for month, rows in counts.items() if silver.month_bytes(month) > rows * _BYTES_WORTH_A_LOOKUP
+    }
     if not few:
         return stored
     reached = in_months(TRIP_MONTH, few)
-    matches = possible_matches(stored.where(reached), offered.where(rules.picked_up_in(few)), sum(few.values()))
+    matches = possible_matches(
+        stored.where(reached), offered.where(rules.picked_up_in(few)), sum(few.values())
+    )
     return stored.where(~reached).unionByName(matches)
 
 

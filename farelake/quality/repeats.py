@@ -101,7 +101,9 @@ def _runs(records: DataFrame, tolerance: int) -> DataFrame:
     block = Window.partitionBy(*_LANE, "pickup_block", "dropoff_block").orderBy("pickup", "dropoff")
     after_previous = pickup - F.lag(pickup).over(block) <= tolerance
     before_next = F.lead(pickup).over(block) - pickup <= tolerance
-    inside = [F.pmod(time, F.lit(_BLOCK)).between(tolerance, _BLOCK - tolerance - 1) for time in (pickup, dropoff)]
+    inside = [
+        F.pmod(time, F.lit(_BLOCK)).between(tolerance, _BLOCK - tolerance - 1) for time in (pickup, dropoff)
+    ]
     at_edge = ~(inside[0] & inside[1])
     continues = after_previous & (F.abs(dropoff - F.lag(dropoff).over(block)) <= tolerance)
     head = F.when(~F.col("continues").eqNullSafe(True), F.struct(*_LANE, "pickup", "dropoff"))

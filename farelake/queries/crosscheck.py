@@ -57,7 +57,7 @@ DEFINITIONS = {
     "delivered_silver": _SILVER.format("delivered"),
     "landed": "SELECT * FROM delivered WHERE file_year = 2023 AND file_month BETWEEN 1 AND 5",
     "landed_silver": _SILVER.format("landed"),
-    "strict_landed_silver": _SILVER.format("landed") + "AND (trip_year, trip_month) = (file_year, file_month)",
+    "strict_landed_silver": _SILVER.format("landed") + "AND trip_month = file_month",
     "reissued": """
         SELECT *, false AS replaced FROM bronze_trips
         WHERE NOT EXISTS (FROM landing_reissue WHERE file_year = _year AND file_month = _month)

@@ -27,7 +27,9 @@ def landing_file_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
         log = fetch.fetch(lake, fetch.served_in_run(versions, run))
     inspected = bronze.load_sound_files(lake, months_of(versions, DELIVERY_MONTH))
 
-    listed = versions.select("url", *DELIVERY_MONTH).distinct().withColumn("file_path", fetch.landing_path(lake))
+    listed = versions.select("url", *DELIVERY_MONTH).distinct().withColumn(
+        "file_path", fetch.landing_path(lake)
+    )
     loads = files.reconcile(lake.bronze.read(), log.read()).select("file_path", "attempts", "loaded_rows")
     return (
         listed.join(loads, "file_path")
@@ -175,7 +177,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_sql_handover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all layers by the file-month rule with managed silver, and read each in SQL as a later process would."""
+    """Run all layers by the file-month rule with managed silver, and query them as a later process would."""
     landed = inputs.lake_with_landing(spark, data_dir)
     root, period = str(landed.root), landed.period
     options = {"suffix": landed.suffix, "managed_silver": True, "strict_file_month": True}
@@ -192,5 +194,6 @@ def medallion_sql_handover(spark: SparkSession, data_dir: str) -> DataFrame:
         UNION ALL
         SELECT 'gold_month', trip_month, qtd_corridas, media_total_amount FROM gold{later}.{MONTHLY_AMOUNT}
         UNION ALL
-        SELECT 'gold_hour', trip_hour, qtd_corridas, media_passenger_count FROM gold{later}.{HOURLY_PASSENGERS}
+        SELECT 'gold_hour', trip_hour, qtd_corridas, media_passenger_count
+        FROM gold{later}.{HOURLY_PASSENGERS}
     """)

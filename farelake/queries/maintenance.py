@@ -19,7 +19,15 @@ from farelake.operators.frames import small_frame, stack
 from farelake.period import DEFAULT_PERIOD, in_months, months_of, rows_per_month
 from farelake.plans import bronze, gold, landing, pipeline, reissue, repair, silver
 from farelake.queries import inputs
-from farelake.schemas import DELIVERY_COLUMNS, DELIVERY_MONTH, FILE_MONTH, LOADED_AT, REQUIRED, SILVER, TRIP_MONTH
+from farelake.schemas import (
+    DELIVERY_COLUMNS,
+    DELIVERY_MONTH,
+    FILE_MONTH,
+    LOADED_AT,
+    REQUIRED,
+    SILVER,
+    TRIP_MONTH,
+)
 from farelake.sources import datasets
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.scratch import snapshot
@@ -78,7 +86,7 @@ def medallion_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_amended_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all layers, then the reissue, its monthly runs, the corrections and all layers again; return silver."""
+    """Silver after a full run, the reissue, its monthly runs, the corrections and another full run."""
     lake = Lakehouse.sandbox(spark)
     origin = dict(zip(("_source_file", *FILE_MONTH), DELIVERY_COLUMNS, strict=True))
     landing.fill(lake, [datasets.bronze(spark, data_dir).drop(LOADED_AT).withColumnsRenamed(origin)])

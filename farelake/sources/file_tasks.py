@@ -40,12 +40,14 @@ _TIMEOUT_SECONDS = 120
 
 
 def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each ``folder`` by the ``file_path`` of its Parquet files. Unlike Spark, this sees empty ones."""
+    """Replace each ``folder`` by the ``file_path`` of its Parquet files. Spark would skip empty ones."""
     for batch in batches:
         for row, folder in enumerate(batch["folder"].to_pylist()):
             storage, path = _open(folder)
             names = (entry.base_name for entry in storage.get_file_info(FileSelector(path)) if entry.is_file)
-            paths = [f"{folder}/{name}" for name in names if name.endswith(".parquet") and name[0] not in "_."]
+            paths = [
+                f"{folder}/{name}" for name in names if name.endswith(".parquet") and name[0] not in "_."
+            ]
             if paths:
                 yield batch.take([row] * len(paths)).set_column(0, "file_path", pa.array(paths))
 

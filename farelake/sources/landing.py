@@ -109,9 +109,13 @@ class LandingZone:
         and only its other files are named one by one. Every row gets its file's path and month.
         """
         files = files.withColumn("layout", F.when(F.expr(wanted), F.col("layout")))
-        groups = files.groupBy(*DELIVERY_MONTH, "layout").agg(F.count("*").alias("n"), F.min("file_path")).collect()
+        groups = files.groupBy(*DELIVERY_MONTH, "layout").agg(
+            F.count("*").alias("n"), F.min("file_path")
+        ).collect()
         usual, examples = {}, {}
-        for year, month, layout, _, example in sorted(groups, key=lambda group: (group.n, group.layout or "")):
+        for year, month, layout, _, example in sorted(
+            groups, key=lambda group: (group.n, group.layout or "")
+        ):
             if layout:
                 usual[Month(year, month)], examples[layout] = layout, example
 
@@ -119,12 +123,19 @@ class LandingZone:
         for month, layout in usual.items():
             paths[layout].append(str(self.folder(month)))
         if usual and len(groups) > len(usual):
-            is_odd = (in_months(DELIVERY_MONTH, [month]) & ~files.layout.eqNullSafe(usual[month]) for month in usual)
-            odd = files.where(F.array_contains(F.array(*is_odd), True)).select("file_path", *DELIVERY_MONTH, "layout")
+            is_odd = (
+                in_months(DELIVERY_MONTH, [month]) & ~files.layout.eqNullSafe(usual[month]) for month in usual
+            )
+            odd = files.where(
+                F.array_contains(F.array(*is_odd), True)
+            ).select("file_path", *DELIVERY_MONTH, "layout")
             for path, year, month, layout in odd.collect():
                 skipped[usual[Month(year, month)]].append("/".join(path.split("/")[-3:]))
                 paths[layout].append(path)
-        scans = (partial(self._scan, examples[layout], paths[layout], skipped[layout]) for layout in sorted(examples))
+        scans = (
+            partial(self._scan, examples[layout], paths[layout], skipped[layout])
+            for layout in sorted(examples)
+        )
         return together(self.spark, *scans)
 
     def stream(self, layout: StructType, file_names: str = "*.parquet") -> DataFrame:

@@ -149,7 +149,9 @@ class Table:
         state = self._open() or self._create(rows.schema)
         self._change(state, rows, [], batch)
 
-    def replace_months(self, rows: DataFrame, months: Iterable[Month], batch: StreamBatch | None = None) -> None:
+    def replace_months(
+        self, rows: DataFrame, months: Iterable[Month], batch: StreamBatch | None = None
+    ) -> None:
         """Make ``months`` hold just their part of ``rows``, which may read the table itself.
 
         The files of other months are not touched, and a month left without rows is dropped. A
@@ -214,7 +216,9 @@ class Table:
         owned = catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED"
         return self.folder.exists() and not owned
 
-    def _change(self, state: _State, rows: DataFrame, months: Sequence[Month], batch: StreamBatch | None) -> None:
+    def _change(
+        self, state: _State, rows: DataFrame, months: Sequence[Month], batch: StreamBatch | None
+    ) -> None:
         if batch is not None:
             if batch.number <= state.last_batches.get(batch.query_id, -1):
                 return
@@ -222,7 +226,9 @@ class Table:
         schema = _widened(state.columns, rows.schema)
         staged = self._stage(rows)
         emptied = [month for month in months if not (staged / self._subfolder(month)).exists()]
-        noted = replace(state, schema=schema.jsonValue(), staged=staged.name, replaced=months, emptied=emptied)
+        noted = replace(
+            state, schema=schema.jsonValue(), staged=staged.name, replaced=months, emptied=emptied
+        )
         self._ledger.record(asdict(noted))
         self._finish(noted)
         staged.remove()

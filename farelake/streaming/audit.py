@@ -60,9 +60,12 @@ def pair_corrections(
         )
         records, messages = known_records.read(), known_messages.read()
         new = F.col("batch") == _mark(batch)
-        new_records, new_messages = records.where(new & of_records.days), messages.where(new & of_messages.days)
+        new_records = records.where(new & of_records.days)
+        new_messages = messages.where(new & of_messages.days)
         of_new_messages = _pairs(of_messages.matches(records, new_messages.select(*TRIP_KEY)), new_messages)
-        of_old_messages = _pairs(new_records, of_records.matches(messages.where(~new), new_records.select(*TRIP_KEY)))
+        of_old_messages = _pairs(
+            new_records, of_records.matches(messages.where(~new), new_records.select(*TRIP_KEY))
+        )
         audit.append(of_new_messages.union(of_old_messages), batch)
 
     both = stack(

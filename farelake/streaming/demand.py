@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,9 +90,8 @@ def busy_spells(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None)
     table = lake.table("gold", SPELLS_TABLE, TRIP_MONTH)
 
     def merge(trips: DataFrame, batch: StreamBatch) -> None:
-        single = trips.selectExpr(
-            "PULocationID", f"{PICKUP} AS first_pickup", f"{PICKUP} AS last_pickup", "1L AS trips", "total_amount AS revenue"
-        )
+        ends = (f"{PICKUP} AS {end}_pickup" for end in ("first", "last"))
+        single = trips.selectExpr("PULocationID", *ends, "1L AS trips", "total_amount AS revenue")
         with temporary_snapshot(_merged(single, F.window("first_pickup", _LONGEST_PAUSE))) as slots:
             if not table.exists():
                 table.append(_strung_together(slots), batch)
@@ -103,7 +102,9 @@ def busy_spells(lake: Lakehouse, bronze: DataFrame, *, every: str | None = None)
                 f"last_pickup + INTERVAL {_LONGEST_PAUSE} AS until",
             )
             is_near = F.expr("PULocationID = zone AND first_pickup <= until AND last_pickup >= since")
-            touched, others = (table.read().join(stretches, is_near, how) for how in ("left_semi", "left_anti"))
+            touched, others = (
+                table.read().join(stretches, is_near, how) for how in ("left_semi", "left_anti")
+            )
             with temporary_snapshot(touched.select(slots.columns).union(slots)) as pieces:
                 months = months_of(_with_month(pieces), TRIP_MONTH)
                 table.replace_months(others.unionByName(_strung_together(pieces)), months, batch)
@@ -117,7 +118,8 @@ def _strung_together(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("PULocationID").orderBy("first_pickup")
     busy_until = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("first_pickup") > busy_until + F.expr(f"INTERVAL {_LONGEST_PAUSE}")
-    numbered = pieces.withColumn("after_pause", after_pause).withColumn("spell", F.count_if("after_pause").over(in_order))
+    spell = F.count_if("after_pause").over(in_order)
+    numbered = pieces.withColumn("after_pause", after_pause).withColumn("spell", spell)
     return _with_month(_merged(numbered, F.col("spell")))
 
 

@@ -99,7 +99,9 @@ def test_each_listed_file_is_tried_until_a_whole_version_is_served(spark, test_d
     def outcome(listed: list[dict]) -> tuple[int, int | None]:
         runs = range(min(version["from_run"] for version in listed), last_run + 1)
         for attempts, run in enumerate(runs, 1):
-            served = max((v for v in listed if v["from_run"] <= run), key=itemgetter("from_run", "version_id"))
+            served = max(
+                (v for v in listed if v["from_run"] <= run), key=itemgetter("from_run", "version_id")
+            )
             content = served["content"] or b""
             if content.endswith(b"PAR1") and served["expected_bytes"] in (None, len(content)):
                 return attempts, pq.read_metadata(pa.BufferReader(content)).num_rows
@@ -122,7 +124,9 @@ def test_bad_files_are_set_aside_with_their_reason_and_affect_no_other(lake):
     folder = local(lake.landing.folder(JANUARY))
     whole = (folder / "usual a.parquet").read_bytes()
     # Spoiled on purpose: empty, cut off, and with a sound footer after overwritten pages.
-    for name, content in {"empty": b"", "cut%20off": whole[:100], "holed": whole[:4] + bytes(80) + whole[84:]}.items():
+    for name, content in {
+        "empty": b"", "cut%20off": whole[:100], "holed": whole[:4] + bytes(80) + whole[84:]
+    }.items():
         (folder / f"{name}.parquet").write_bytes(content)
     before = {file: file.read_bytes() for file in folder.iterdir()}
 

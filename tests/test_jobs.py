@@ -130,7 +130,9 @@ def test_totals_follow_every_change_of_silver_and_read_no_file_twice(spark, lake
 
 
 @pytest.mark.parametrize(("owner", "step", "call"), REPLACEMENT_STEPS[1:4])
-def test_a_monthly_run_after_a_stopped_republish_finds_every_month(spark, lake, monkeypatch, owner, step, call):
+def test_a_monthly_run_after_a_stopped_republish_finds_every_month(
+    spark, lake, monkeypatch, owner, step, call
+):
     bronze = frame(spark, [trip(), trip("2023-02-05"), trip("2023-03-05")])
     silver.publish(lake, bronze)
     stop_at_call(monkeypatch, owner, step, call)
@@ -146,9 +148,13 @@ def test_routine_runs_undo_neither_a_reissue_nor_a_correction(spark, lake):
     pipeline.run_layers(lake)
     reissue.apply(lake, frame(spark, [trip("2023-03-05", total_amount=12.0)], DELIVERY))
     pipeline.run_month(lake, Month(2023, 3))
-    assert amounts(lake) == means(lake) == values(lake.bronze.read(), "_month", "total_amount") == [(1, 10.0), (3, 12.0)]
+    assert amounts(lake) == means(lake) == values(
+        lake.bronze.read(), "_month", "total_amount"
+    ) == [(1, 10.0), (3, 12.0)]
 
-    pipeline.apply_corrections(lake, frame(spark, [correction(1, "2023-03-01", total_amount=30.0)], CORRECTIONS))
+    pipeline.apply_corrections(
+        lake, frame(spark, [correction(1, "2023-03-01", total_amount=30.0)], CORRECTIONS)
+    )
     pipeline.run_layers(lake)
     assert amounts(lake) == means(lake) == [(1, 30.0), (3, 12.0)]
     (archived,) = (local(lake.landing.root) / "_superseded").rglob("*.parquet")

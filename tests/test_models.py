@@ -74,7 +74,9 @@ def test_imputed_passengers_beat_the_mean_count(spark, test_data):
 def test_one_absurd_count_does_not_spoil_the_imputation(spark, lake, test_data, absurd):
     data_dir = str(test_data / "sf0.01")
     known = compare.expected_frame(data_dir, "FROM valid")
-    bronze = datasets.bronze(spark, data_dir).union(frame(spark, [trip("2023-03-07", passenger_count=absurd)]))
+    bronze = datasets.bronze(spark, data_dir).union(
+        frame(spark, [trip("2023-03-07", passenger_count=absurd)])
+    )
     may = trips.impute_passengers(lake, bronze).where("kind = 'holdout'").toPandas()
     mean = known.passengers[known.trip_month < 5].mean()
     assert error_ratio(may.passenger_count, may.expected_passengers, mean, power=2) <= 0.97
@@ -82,12 +84,17 @@ def test_one_absurd_count_does_not_spoil_the_imputation(spark, lake, test_data,
 
 def test_every_copy_of_a_record_counts_and_unseen_zones_borrow_no_effect(spark, lake):
     model = linear.LinearModel("total_amount", {}, {"origin": "PULocationID"}, (), prior_trips=1e-3)
-    training = [*[trip(PULocationID=77, total_amount=30.0)] * 5000, *(trip(PULocationID=zone) for zone in (1, 2))]
+    training = [
+        *[trip(PULocationID=77, total_amount=30.0)] * 5000, *(trip(PULocationID=zone) for zone in (1, 2))
+    ]
     asked = frame(spark, (trip(PULocationID=zone) for zone in (1, 77, 77 + 272, 2**40)))
 
     def predicted(fitted: linear.LinearModel) -> list[float]:
         fitted.fit(frame(spark, training), lake.root / "model")
-        return [value for _, value in values(fitted.predict(asked, lake.root / "model"), "PULocationID", "prediction")]
+        return [
+            value
+            for _, value in values(fitted.predict(asked, lake.root / "model"), "PULocationID", "prediction")
+        ]
 
     cheap, dear, unseen, also_unseen = predicted(model)
     assert (cheap, dear) == pytest.approx((10, 30), abs=0.1) and 15 < unseen == also_unseen < 25
@@ -159,8 +166,12 @@ def test_the_forecast_beats_each_zones_mean(spark, test_data, copies):
 
 def test_a_surge_that_returns_every_week_is_forecast_in_full(spark):
     zones = spark.range(1).toDF("location_id")
-    counts = spark.range(4 * 168).selectExpr("0L AS location_id", "id AS slot", "if(id % 168 = 5, 9000, 10) AS count")
-    assert values(demand.weekly_rates(counts, zones, list(range(4 * 168))), "rate") == pytest.approx([10] * 167 + [9000])
+    counts = spark.range(4 * 168).selectExpr(
+        "0L AS location_id", "id AS slot", "if(id % 168 = 5, 9000, 10) AS count"
+    )
+    assert values(
+        demand.weekly_rates(counts, zones, list(range(4 * 168))), "rate"
+    ) == pytest.approx([10] * 167 + [9000])
 
 
 def test_mays_trips_do_not_move_the_forecast(spark, awkward_dir):
@@ -204,7 +215,9 @@ def test_implausible_trips_rank_high_and_name_what_is_wrong(spark, lake, test_da
         trip(**usual | {"VendorID": 101, "total_amount": 12_000.0}),
         trip(**usual | {"VendorID": 102, "fare_amount": 9000.0, "total_amount": 9000.0}),
         trip(**usual | {"VendorID": 103, "tip_amount": 5000.0, "total_amount": 5012.0}),
-        trip(None, VendorID=104, PULocationID=901, DOLocationID=902, trip_distance=90_000.0, total_amount=0.0),
+        trip(
+            None, VendorID=104, PULocationID=901, DOLocationID=902, trip_distance=90_000.0, total_amount=0.0
+        ),
     ]
     valid = inputs.valid_trips(spark, str(test_data / "sf0.01")).union(frame(spark, planted))
     ranking = anomalies.rank_trips(lake, valid)
@@ -214,7 +227,9 @@ def test_implausible_trips_rank_high_and_name_what_is_wrong(spark, lake, test_da
     assert len(ranked) == valid.count()
     assert (ranked.anomaly_rank == ranked.anomaly_score.rank(method="min", ascending=False)).all()
     found = ranked[ranked.VendorID > 100].sort_values("VendorID")
-    assert list(found.main_signal) == ["total_for_charges", "fare_for_distance", "tip_for_fare", "distance_for_route"]
+    assert list(found.main_signal) == [
+        "total_for_charges", "fare_for_distance", "tip_for_fare", "distance_for_route"
+    ]
     assert found.anomaly_rank.max() <= len(ranked) / 100
 
 

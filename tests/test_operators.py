@@ -113,7 +113,9 @@ def test_one_giant_component_is_labelled_by_many_tasks(spark, configure, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_COLD_ROWS", 20)
     chain = (trip(at("2023-02-01") + timedelta(seconds=second)) for second in range(1000))
-    found = repeats.resent_clusters(frame(spark, chain)).selectExpr("cluster_size", "spark_partition_id() AS task")
+    found = repeats.resent_clusters(frame(spark, chain)).selectExpr(
+        "cluster_size", "spark_partition_id() AS task"
+    )
     per_task = values(found.groupBy("cluster_size", "task").count(), "cluster_size", "count")
     assert sum(rows for _, rows in per_task) == 1000
     assert all(size == 1000 and rows < 1000 / 3 for size, rows in per_task)
@@ -169,7 +171,9 @@ def test_resent_clusters_in_a_crowded_lane_match_a_comparison_of_all_pairs(spark
 def test_page_rank_with_a_loop_and_a_dead_end(spark):
     edges = [(1, 1, 2), (1, 2, 5), (2, 3, 1), (2, 1, 1), (-4, 3, 7)]
     graph = small_frame(spark, edges, "source BIGINT, target BIGINT, weight BIGINT")
-    assert dict(networks.page_rank(graph).collect()) == pytest.approx(stationary_shares(edges, 0.85), abs=1e-11)
+    assert dict(networks.page_rank(graph).collect()) == pytest.approx(
+        stationary_shares(edges, 0.85), abs=1e-11
+    )
 
 
 def test_shortest_paths_prefer_less_time_and_then_fewer_hops(spark):

@@ -60,7 +60,9 @@ def test_a_replacement_that_fails_leaves_the_old_version(spark, table):
 
 
 @pytest.mark.parametrize(("owner", "step", "call"), REPLACEMENT_STEPS)
-def test_a_stopped_replacement_leaves_the_old_table_or_the_new_one(spark, table, monkeypatch, owner, step, call):
+def test_a_stopped_replacement_leaves_the_old_table_or_the_new_one(
+    spark, table, monkeypatch, owner, step, call
+):
     old, new = [(1, 10)], [(2, 20), (10, 100)]
     table.replace(rows(spark, *old))
     stop_at_call(monkeypatch, owner, step, call)
