@@ -8,8 +8,8 @@ with adaptive skew handling.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,13 @@ def temporary_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def temporary_snapshots() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`snapshot`, all of whose stored results are removed when the block ends."""
+    with ExitStack() as stored:
+        yield lambda rows: stored.enter_context(temporary_snapshot(rows))
+
+
 class SnapshotSeries:
     """The versions of a result that an iteration refines. Only the latest one stays stored."""
 
