@@ -2,14 +2,14 @@
 
 The lexicon is learned from labelled documents, in whatever language they are. Each term has a
 weight: the chance that one use of it makes a text toxic. A use counts for less if it is misspelled,
-quoted or merely mentioned, and for more if it is aimed at the reader. A text's score is the chance
-that any use within its worst window of words is toxic, so length neither dilutes nor inflates it.
+quoted or merely mentioned, and for more if it is aimed at the reader. A text's score follows the
+chance that any use within its worst window of words is toxic, so length neither dilutes nor inflates it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,8 @@ _EXPECTED_TERMS = 30
 _SEED_DOCUMENTS, _SEED_PRECISION = 2, 0.95
 _WEIGHT_RANGE = (0.05, 0.99)
 _KEPT_PER_EDIT = 0.8
+# The chances, in percent, from which a text may be called toxic. One plain insult reaches them all.
+_DECISIVE_PERCENTS = range(50, 86)
 
 
 @dataclass(frozen=True)
@@ -67,15 +69,19 @@ class Context:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, their ``weights`` by number of edits, and the ``ordinary`` words that only resemble one."""
+    """Terms, their ``weights`` by number of edits, and the ``ordinary`` words that only resemble one.
+
+    Scores are scaled so that a text reaches the threshold when its chance reaches ``decisive``.
+    """
 
     terms: tuple[str, ...]
     weights: np.ndarray
     ordinary: frozenset[str]
     context: Context = Context()
+    decisive: float = THRESHOLD
 
     def score(self, text: str | Column) -> Column:
-        """The chance from 0 to 1 that a whole text is toxic; 0 for a null or empty one."""
+        """A whole text's score from 0 to 1; 0 for a null or empty one."""
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -114,7 +120,7 @@ class ToxicityModel:
         window_ends = np.searchsorted(uses, np.minimum(uses + self.context.window, words.offsets[texts + 1]))
         worst = np.zeros(len(words.offsets) - 1)
         np.maximum.at(worst, texts, evidence[window_ends] - evidence[:-1])
-        return 1 - np.exp(-worst / 1e6)
+        return 1 - (1 - THRESHOLD) ** (worst / (-1e6 * np.log(1 - self.decisive)))
 
 
 def fit(
@@ -147,7 +153,7 @@ def fit(
         base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 10)
         weighed = _term_weights(counts, seeds, base_rate, _EXPECTED_TERMS / (repeated + _EXPECTED_TERMS))
         weights = dict(weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect())
-        return _with_misspellings(weights, counts, base_rate, context)
+        return _calibrated(_with_misspellings(weights, counts, base_rate, context), examples)
 
 
 def score(documents: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -272,3 +278,14 @@ def _with_misspellings(
     ) * _KEPT_PER_EDIT ** np.arange(MAX_EDITS + 1)
     ordinary = frozenset(row.word for row in neighbours if row.clean >= max(row.toxic, 1))
     return ToxicityModel(terms, np.array(list(weights.values()))[:, None] * trust, ordinary, context)
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """The model with the lowest decisive chance that misjudges the fewest examples."""
+    percent = F.floor(100 * model.score("text")).alias("percent")
+    histogram = examples.select("toxic", percent).groupBy("toxic", "percent").count().collect()
+
+    def mistakes(decisive: int) -> int:
+        return sum(texts for toxic, percent, texts in histogram if toxic != (percent >= decisive))
+
+    return replace(model, decisive=min(_DECISIVE_PERCENTS, key=mistakes) / 100)

@@ -110,4 +110,4 @@ def test_the_production_query_is_accurate_on_the_held_out_labels(spark, test_dat
     data_dir = str(test_data / "sf0.1")
     held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
     rows = held_out.join(datasets.read(spark, data_dir, "labels"), "doc_id").toPandas()
-    assert rows.predicted[rows.toxic == 1].mean() >= 0.9 and rows.predicted[rows.toxic == 0].mean() <= 0.02
+    assert rows.predicted[rows.toxic == 1].mean() >= 0.9 and rows.predicted[rows.toxic == 0].mean() <= 0.005
