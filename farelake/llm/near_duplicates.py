@@ -20,6 +20,7 @@ The bounds are proofs, so steps 2 and 3 only save work: no link between bucket m
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,7 @@ from farelake.llm.batches import text_of
 from farelake.llm.salting import join_salted, with_totals
 from farelake.operators.components import connected_components
 from farelake.operators.joins import broadcast_if_small
-from farelake.sources.scratch import snapshot
+from farelake.sources.scratch import snapshot, temporary_snapshots
 
 # The columns that hold a text's bitmap, 64 bits each.
 _BITMAP = [f"bits_{word}" for word in range(16)]
@@ -83,16 +84,8 @@ def components(
     signed = snapshot(
         shingles.signatures(texts, banding.shingle_words, banding.collections, banding.collection_size)
     )
-    classes = snapshot(
-        signed.where("size > 0 AND doc IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
-    )
-    merged = (
-        classes.join(_linked_representatives(classes, texts, banding), "doc", "left")
-        .where("copies > 1 OR smallest IS NOT NULL")
-        .select("fingerprint", F.coalesce("smallest", "doc").alias("smallest"))
-    )
+    with temporary_snapshots() as store:
+        merged = snapshot(_Linker(texts, signed, banding, store).smallest_ids())
     rows = join_salted(signed.drop("halves"), merged, "fingerprint", dealt_by="doc", how="left")
     component = F.when(F.col("doc").isNotNull(), F.coalesce("smallest", "doc"))
     return rows.select(
@@ -121,25 +114,106 @@ def drop_near_duplicates(
     return untouched.union(having_id(repeated, "left_semi").dropDuplicates([id_col]))
 
 
-def _linked_representatives(classes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The representatives (``doc``) that have a link, with the ``smallest`` id of their component."""
-    colliding = snapshot(_colliding(classes))
-    candidates = texts.join(broadcast_if_small(colliding.select("doc")), "doc", "left_semi")
-    sets = snapshot(shingles.shingle_sets(candidates.distinct(), banding.shingle_words))
+class _Linker:
+    """The steps from signatures to components. They work on one text (``doc``) of each distinct set."""
 
-    grouped = snapshot(_group_around_pivots(colliding, sets, banding))
-    undecided = snapshot(_undecided(grouped, sets, banding))
-    bridges = _confirmed(snapshot(_pairs_between_groups(undecided, banding)), sets, banding)
+    def __init__(
+        self, texts: DataFrame, signed: DataFrame, banding: Banding, store: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self._banding, self._store = banding, store
+        self._classes = store(
+            signed.where("size > 0 AND doc IS NOT NULL")
+            .groupBy("fingerprint")
+            .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
+        )
+        self._colliding = store(_colliding(self._classes))
+        candidates = texts.join(broadcast_if_small(self._colliding.select("doc")), "doc", "left_semi")
+        self._sets = store(shingles.shingle_sets(candidates.distinct(), banding.shingle_words))
+
+    def smallest_ids(self) -> DataFrame:
+        """The ``smallest`` id in the component of each ``fingerprint`` that has a copy or a link."""
+        grouped = self._store(self._grouped_around_pivots())
+        undecided = self._store(self._undecided(grouped))
+        bridges = self._confirmed(self._pairs_between_groups(undecided))
+
+        # A pivot may itself have joined the group of a still more typical text.
+        pivots = grouped.join(grouped.select(F.col("group").alias("doc")).distinct(), "doc")
+        edges = bridges.select("group", "other_group").union(pivots.select("doc", "group"))
+        merges = connected_components(edges.toDF("a", "b")).toDF("group", "component")
+        members = join_salted(grouped.select("doc", "group"), merges, "group", dealt_by="doc", how="left")
+        members = members.select("doc", F.coalesce("component", "group").alias("component"))
+        totals = {"smallest": F.min("doc"), "members": F.count("*")}
+        named = with_totals(members, "component", totals, dealt_by="doc", having="members > 1")
+        return (
+            self._classes.join(named, "doc", "left")
+            .where("copies > 1 OR smallest IS NOT NULL")
+            .select("fingerprint", F.coalesce("smallest", "doc").alias("smallest"))
+        )
 
-    # A pivot may itself have joined the group of a still more typical text.
-    joined_pivots = grouped.join(grouped.select(F.col("group").alias("doc")).distinct(), "doc")
-    edges = bridges.select("group", "other_group").union(joined_pivots.select("doc", "group"))
-    merges = connected_components(edges.toDF("a", "b")).toDF("group", "component")
-    members = join_salted(grouped.select("doc", "group"), merges, "group", dealt_by="doc", how="left")
-    members = members.select("doc", F.coalesce("component", "group").alias("component"))
-    totals = {"smallest": F.min("doc"), "members": F.count("*")}
-    named = with_totals(members, "component", totals, dealt_by="doc", having="members > 1")
-    return named.select("doc", "smallest")
+    def _grouped_around_pivots(self) -> DataFrame:
+        """Each text's ``group``: its most typical bucket mate if they are linked, else the text itself."""
+        totals = {"pivot": F.min(F.struct((-F.col("typical")).alias("rank"), "doc")), "texts": F.count("*")}
+        in_buckets = _in_buckets(self._colliding)
+        members = with_totals(in_buckets, "bucket", totals, dealt_by="doc", having="texts > 1")
+        pairs = members.groupBy("doc").agg(F.min("pivot")["doc"].alias("other")).where("doc != other")
+        linked = self._colliding.join(self._confirmed(pairs).distinct(), "doc", "left")
+        return linked.select("doc", "halves", F.coalesce("other", "doc").alias("group"))
+
+    def _undecided(self, grouped: DataFrame) -> DataFrame:
+        """The texts that may have a link into another group.
+
+        Each has the number of its shingles that are ``private`` to its group, and the number and
+        the bitmap of those that are ``shared``.
+        """
+        contested = _of_several_groups(_in_buckets(grouped), "bucket").select("doc", "group").distinct()
+        held = self._sets.join(self._store(contested), "doc").selectExpr(
+            "doc", "group", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+        )
+        word, bit = f"pmod(shingle >> 6, {len(_BITMAP)})", "1L << int(shingle & 63)"
+        bitmap = (F.expr(f"bit_xor(if({word} = {n}, {bit}, 0)) AS {name}") for n, name in enumerate(_BITMAP))
+        return (
+            _of_several_groups(held, "shingle")
+            .groupBy("doc", "size")
+            .agg(F.count("*").alias("shared"), *bitmap)
+            .where(self._banding.links(F.col("shared"), F.col("size")))
+            .selectExpr("doc", "shared", "size - shared AS private", *_BITMAP)
+            .join(grouped, "doc")
+        )
+
+    def _pairs_between_groups(self, undecided: DataFrame) -> DataFrame:
+        """The bucket mates from different groups whose private shingles and bitmaps leave room for a link.
+
+        The few texts left meet by half key, which covers all tables that the half is part of at
+        once. There, the group of the text with the fewest private shingles is the core. Every pair
+        has a text from outside the core, so the members of a large group never meet one another.
+        """
+        halves = undecided.withColumn("half", F.explode("halves")).drop("halves")
+        members = self._store(
+            _of_several_groups(halves, "half", core=F.min(F.struct("private", "group")))
+            .where(self._banding.links(F.col("shared"), F.expr("shared + private + core.private")))
+            .selectExpr(*halves.columns, "group = core.group AS in_core")
+        )
+        described = (f"{name} AS other_{name}" for name in ("group", "shared", "private", *_BITMAP))
+        outside = members.where("NOT in_core").selectExpr("half", "doc AS other", *described)
+
+        differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
+        most_overlap = F.expr(f"least(shared, other_shared, (shared + other_shared - ({differing})) div 2)")
+        sizes = F.expr("shared + private + other_shared + other_private")
+        return (
+            join_salted(members, outside, "half", dealt_by="doc")
+            .where("group != other_group AND (in_core OR doc < other)")
+            .where(self._banding.links_sets(most_overlap, sizes))
+            .select("doc", "other", "group", "other_group")
+            .distinct()
+        )
+
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` (``doc``, ``other``) whose full sets are similar enough."""
+        others = self._sets.toDF("other", "other_shingles")
+        both = join_salted(self._store(pairs), others, "other", dealt_by="doc").join(self._sets, "doc")
+        overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+        sizes = F.size("shingles").cast("long") + F.size("other_shingles")
+        return both.where(self._banding.links_sets(overlap, sizes)).select(pairs.columns)
 
 
 def _colliding(classes: DataFrame) -> DataFrame:
@@ -162,76 +236,7 @@ def _in_buckets(texts: DataFrame) -> DataFrame:
     return both.select(*texts.drop("halves").columns, F.xxhash64("first", "second").alias("bucket"))
 
 
-def _group_around_pivots(colliding: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """Each text's ``group``: its most typical bucket mate if they are linked, else the text itself."""
-    best = {"pivot": F.min(F.struct((-F.col("typical")).alias("rank"), "doc"))}
-    members = with_totals(
-        _in_buckets(colliding), "bucket", best | {"n": F.count("*")}, dealt_by="doc", having="n > 1"
-    )
-    pairs = snapshot(members.groupBy("doc").agg(F.min("pivot")["doc"].alias("other")).where("doc != other"))
-    linked = colliding.join(_confirmed(pairs, sets, banding).distinct(), "doc", "left")
-    return linked.select("doc", "halves", F.coalesce("other", "doc").alias("group"))
-
-
-def _undecided(grouped: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """The texts that may have a link into another group.
-
-    Each has the number of its shingles that are ``private`` to its group, and the number and the
-    bitmap of those that are ``shared``.
-    """
-
-    def of_several_groups(rows: DataFrame, key: str) -> DataFrame:
-        ends = {"low": F.min("group"), "high": F.max("group")}
-        return with_totals(rows, key, ends, dealt_by="doc", having="low < high")
-
-    contested = snapshot(of_several_groups(_in_buckets(grouped), "bucket").select("doc", "group").distinct())
-    held = sets.join(contested, "doc").select(
-        "doc", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    bitmap = (
-        F.expr(
-            f"bit_xor(if(pmod(shingle >> 6, {len(_BITMAP)}) = {word}, 1L << int(shingle & 63), 0)) AS {name}"
-        )
-        for word, name in enumerate(_BITMAP)
-    )
-    counts = of_several_groups(held, "shingle").groupBy("doc", "size").agg(
-        F.count("*").alias("shared"), *bitmap
-    )
-    possible = counts.where(banding.links(F.col("shared"), F.col("size")))
-    return grouped.join(possible.selectExpr("doc", "shared", "size - shared AS private", *_BITMAP), "doc")
-
-
-def _pairs_between_groups(undecided: DataFrame, banding: Banding) -> DataFrame:
-    """The bucket mates from different groups whose private shingles and bitmaps leave room for a link.
-
-    The few texts left meet by half key, which covers all tables that the half is part of at once.
-    There, the group of the text with the fewest private shingles is the core. Every pair has a
-    text from outside the core, so the members of a large group never meet one another.
-    """
-    halves = undecided.withColumn("half", F.explode("halves")).drop("halves")
-    totals = {"core": F.min(F.struct("private", "group")), "low": F.min("group"), "high": F.max("group")}
-    members = with_totals(halves, "half", totals, dealt_by="doc", having="low < high")
-    members = members.where(banding.links(F.col("shared"), F.expr("shared + private + core.private")))
-    members = snapshot(members.selectExpr(*halves.columns, "group = core.group AS in_core"))
-
-    described = (f"{name} AS other_{name}" for name in ("group", "shared", "private", *_BITMAP))
-    outside = members.where("NOT in_core").selectExpr("half", "doc AS other", *described)
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
-    most_overlap = F.least(
-        "shared", "other_shared", F.shiftright(F.expr("shared + other_shared") - differing, 1)
-    )
-    return (
-        join_salted(members, outside, "half", dealt_by="doc")
-        .where("group != other_group AND (in_core OR doc < other)")
-        .where(banding.links_sets(most_overlap, F.expr("shared + private + other_shared + other_private")))
-        .select("doc", "other", "group", "other_group")
-        .distinct()
-    )
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """The stored ``pairs`` (``doc``, ``other``) whose full sets are similar enough."""
-    with_other = join_salted(pairs, sets.toDF("other", "other_shingles"), "other", dealt_by="doc")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-    return with_other.join(sets, "doc").where(banding.links_sets(overlap, sizes)).select(pairs.columns)
+def _of_several_groups(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """The ``rows`` whose key occurs in more than one ``group``, with any ``totals`` of that key."""
+    ends = {"low": F.min("group"), "high": F.max("group")}
+    return with_totals(rows, key, ends | totals, dealt_by="doc", having="low < high")
