@@ -232,18 +232,19 @@ def _term_weights(
     counts: DataFrame, seeds: Collection[str], base_rate: float, prior_odds: float
 ) -> DataFrame:
     """Each term's ``weight``: how sure it is that its toxic share is no accident, times how high that is."""
+    toxic, clean, is_seed = F.col("toxic"), F.col("clean"), F.col("word").isin(*seeds)
     seeded = small_frame(counts.sparkSession, [(seed,) for seed in set(seeds)], "word string")
-    words = counts.where(
-        (F.col("toxic") > F.col("clean")) | F.col("word").isin(*seeds)
-    ).join(seeded, "word", "full")
-    toxic, clean = F.coalesce("toxic", F.lit(0)), F.coalesce("clean", F.lit(0))
-    is_seed = F.col("word").isin(*seeds)
-    share = F.when(is_seed, (toxic + _SEED_DOCUMENTS * _SEED_PRECISION) / (toxic + clean + _SEED_DOCUMENTS))
-    share = share.otherwise((toxic + base_rate) / (toxic + clean + 1))
+    words = counts.where((toxic > clean) | is_seed).join(seeded, "word", "full").fillna(0)
+
+    seeds_share = (toxic + _SEED_DOCUMENTS * _SEED_PRECISION) / (toxic + clean + _SEED_DOCUMENTS)
+    share = F.when(is_seed, seeds_share).otherwise((toxic + base_rate) / (toxic + clean + 1))
     evidence = toxic * F.ln(share / base_rate) + clean * F.ln((1 - share) / (1 - base_rate))
-    sure = F.when(is_seed, 1.0).when(toxic > 1, 1 / (1 + F.exp(-evidence) / prior_odds))
+    posterior = 1 / (1 + F.exp(-evidence) / prior_odds)
+    sure = F.when(is_seed, 1.0).when((toxic > 1) & (share > base_rate), posterior)
+
     # Squaring keeps a word that clean texts use as often as toxic ones from deciding a score alone.
-    weight = sure * F.greatest((share - base_rate) / (1 - base_rate), F.lit(0.0)) ** 2
+    neutral = min(base_rate, THRESHOLD)
+    weight = sure * F.greatest((share - neutral) / (1 - neutral), F.lit(0.0)) ** 2
     least, most = _WEIGHT_RANGE
     return words.where(weight >= least).select("word", F.least(weight, F.lit(most)).alias("weight"))
 
