@@ -23,10 +23,21 @@ TileSearch = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many vectors make a shard, and how many queries a block."""
+    """How large the shards and the blocks may be.
 
-    shard_rows: int = 8192
-    block_rows: int = 8192
+    Each holds about ``components`` numbers at most, which bounds a task's memory. The larger they
+    are, the fewer copies of them travel. A table that would make fewer than ``min_shards`` shards
+    is split further, down to ``min_rows`` rows a shard, so that it still keeps many cores busy.
+    """
+
+    components: int = 2**22
+    min_shards: int = 16
+    min_rows: int = 2048
+
+    def parts(self, vectors: DataFrame, at_least: int = 1) -> int:
+        """Into how many parts some vectors are dealt."""
+        rows, components = vectors.selectExpr("count(*)", "coalesce(sum(size(vector)), 0)").first()
+        return max(math.ceil(components / self.components), min(at_least, rows // self.min_rows + 1))
 
 
 def finite_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -45,8 +56,7 @@ def search_tiles(
 
     Only vectors of the same length meet. Of rows that share an id, the smallest vector counts.
     """
-    shards = max(math.ceil(vectors.count() / tiling.shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / tiling.block_rows), 1)
+    shards, blocks = tiling.parts(vectors, tiling.min_shards), tiling.parts(queries)
     # A fixed number of partitions keeps adaptive execution from merging tiles, which are small but costly.
     partitions = min(shards * blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -55,8 +65,8 @@ def search_tiles(
             F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
             F.size("vector").alias("length"),
-            F.col("id").alias("id"),
-            F.col("vector").alias("vector"),
+            # Fresh names keep the two sides apart where the queries are rows of the same table.
+            *(F.col(name).alias(name) for name in ("id", "vector")),
         )
         return placed.repartition(partitions, "shard", "block", "length").groupBy("shard", "block", "length")
 

@@ -13,7 +13,7 @@ from farelake.llm.vectors import Tiling
 from farelake.operators.frames import small_frame
 from tests.llm.corpus import cluttered
 
-SMALL_TILES = Tiling(shard_rows=150, block_rows=8)
+EACH_TILING = pytest.mark.parametrize("tiling", [Tiling(), Tiling(components=100)], ids=["one", "many"])
 
 
 def table(spark, rows):
@@ -64,10 +64,11 @@ def odd_rows() -> list[tuple]:
     return [*rows, *rows[:30], (21, [-1.0] * 4), (None, [0.5] * 4), *other_length]
 
 
-def test_a_relaxation_of_one_is_an_exact_search(spark, odd_rows):
+@EACH_TILING
+def test_a_relaxation_of_one_is_an_exact_search(spark, odd_rows, tiling):
     vectors = cluttered(table(spark, odd_rows))
     found = vantage.nearest_neighbours(
-        vectors, vectors.where("vec_id % 20 = 0"), relaxation=1, leaf_size=4, tiling=SMALL_TILES
+        vectors, vectors.where("vec_id % 20 = 0"), relaxation=1, leaf_size=4, tiling=tiling
     )
     assert sorted(found.collect()) == nearest(odd_rows, lambda key: key % 20 == 0)
 
@@ -84,9 +85,10 @@ def test_a_relaxed_search_skips_some_neighbours_but_stays_within_its_factor(spar
     assert 1.01 < max(ratios) <= 4
 
 
-def test_inner_products_are_exact_with_ties_odd_rows_and_overflow(spark, odd_rows):
+@EACH_TILING
+def test_inner_products_are_exact_with_ties_odd_rows_and_overflow(spark, odd_rows, tiling):
     vectors = cluttered(table(spark, odd_rows))
-    found = impact.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), tiling=SMALL_TILES)
+    found = impact.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), tiling=tiling)
     assert sorted(found.collect()) == highest(odd_rows, lambda key: key % 20 == 0)
 
 
