@@ -7,6 +7,8 @@ copies collapse inside each task first, however many there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,9 @@ def with_calendar(trips: DataFrame) -> DataFrame:
     )
 
 
-def in_pickup_order(trips: DataFrame) -> DataFrame:
+def in_pickup_order(trips: DataFrame, partitions: Sequence[str] = TRIP_MONTH) -> DataFrame:
     """Trips as they are stored: each file sorted by pickup, so a scan for some days skips its other pages."""
-    return trips.sortWithinPartitions(*TRIP_MONTH, PICKUP)
+    return trips.sortWithinPartitions(*partitions, PICKUP)
 
 
 def passing(rows: DataFrame, period: Period, *keep: Column | str) -> DataFrame:

@@ -74,14 +74,19 @@ class Period:
 DEFAULT_PERIOD = Period(2023, range(1, 6))
 
 
-def in_months(columns: Sequence[str], months: Iterable[Month]) -> Column:
-    """Whether a pair of year and month columns names one of ``months``; prunes partitions."""
-    year, month = columns
-    by_year: dict[int, list[str]] = {}
-    for wanted in sorted(months):
-        by_year.setdefault(wanted.year, []).append(str(wanted.month))
-    tests = [f"({year} = {y} AND {month} IN ({', '.join(ms)}))" for y, ms in by_year.items()]
-    return F.expr(" OR ".join(tests) or "false")
+def in_months(columns: Sequence[str], months: Iterable[Sequence[int]]) -> Column:
+    """Whether year and month columns name one of ``months``; prunes partitions.
+
+    With a third column, a month may be narrowed to one part of it by a third number.
+    """
+    by_start: dict[tuple[int, ...], list[str]] = {}
+    for *start, last in sorted(months):
+        by_start.setdefault(tuple(start), []).append(str(last))
+    tests = (
+        [*map("{} = {}".format, columns, start), f"{columns[len(start)]} IN ({', '.join(lasts)})"]
+        for start, lasts in by_start.items()
+    )
+    return F.expr(" OR ".join(f"({' AND '.join(test)})" for test in tests) or "false")
 
 
 def rows_per_month(rows: DataFrame, columns: Sequence[str]) -> dict[Month, int]:

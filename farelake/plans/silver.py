@@ -24,8 +24,8 @@ from farelake.operators.cleaning import (
 )
 from farelake.operators.frames import stack
 from farelake.operators.joins import join_spread, new_rows, possible_matches
-from farelake.period import Month, in_months, months_of, rows_per_month
-from farelake.schemas import PICKUP, REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER
+from farelake.period import Month, in_months, rows_per_month
+from farelake.schemas import PICKUP, REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER, TRIP_WEEK
 from farelake.sources.lakehouse import TRIPS, Lakehouse
 from farelake.sources.scratch import snapshot, temporary_snapshot
 from farelake.sources.tables import Table
@@ -61,7 +61,7 @@ def admitted(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 
 def publish(lake: Lakehouse, bronze: DataFrame) -> None:
     """Replace silver with the cleaned trips of ``bronze``, and apply the corrections kept so far."""
-    lake.silver.replace(in_pickup_order(_corrected(lake, admitted(lake, bronze), list(lake.period))))
+    lake.silver.replace(_as_stored(lake, _corrected(lake, admitted(lake, bronze), list(lake.period))))
 
 
 def publish_counting_copies(lake: Lakehouse, bronze: DataFrame) -> tuple[int, int]:
@@ -72,7 +72,7 @@ def publish_counting_copies(lake: Lakehouse, bronze: DataFrame) -> tuple[int, in
     written = Observation()
     groups = admitted(lake, bronze).groupBy(*REQUIRED.names).count()
     trips = groups.observe(written, F.expr("sum(count - 1) AS copies")).drop("count")
-    lake.silver.replace(in_pickup_order(with_calendar(trips)))
+    lake.silver.replace(_as_stored(lake, with_calendar(trips)))
     stored = lake.silver.read().count()
     # Spark drops the observation from a plan that turns out to be empty.
     copies = written.get["copies"] if stored else 0
@@ -108,7 +108,7 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
     rewritten. A trip that a correction has replaced does not come back.
     """
     if not lake.silver.exists():
-        lake.silver.append(in_pickup_order(distinct_trips(offered)))
+        lake.silver.append(_as_stored(lake, distinct_trips(offered)))
         return lake.silver.months()
     days = dict(offered.groupBy(F.col(PICKUP).cast("date")).count().collect())
     counts: Counter[Month] = Counter()
@@ -120,7 +120,7 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
         if "correction_id" in stored.columns:
             corrected = stored.where("correction_id IS NOT NULL").select(*TRIP_KEY)
             new = join_spread(new, corrected, TRIP_KEY, "left_anti", like=offered)
-        lake.silver.append(in_pickup_order(with_calendar(new)))
+        lake.silver.append(_as_stored(lake, with_calendar(new)))
     return sorted(counts)
 
 
@@ -148,15 +148,19 @@ def merge_corrections(lake: Lakehouse, sound: DataFrame) -> list[Month]:
 
     They are first kept in a table of their own, from which every rebuild applies them again. Each
     corrected row remembers its correction, so an older or repeated one changes nothing. A
-    correction cannot move a trip to another month, because the pickup is part of the trip's key.
+    correction cannot move a trip to another month, because the pickup is part of the trip's key,
+    so only the months that it names are rewritten, or of a weekly silver only the weeks.
     """
     stored = lake.silver.read()
     with temporary_snapshot(corrections.superseding(sound, stored)) as updates:
-        keep = partial(_kept_corrections(lake).append, updates)
-        merge = partial(corrections.upsert, stored, updates)
-        months, merged, _ = together(lake.spark, partial(months_of, updates, TRIP_MONTH), merge, keep)
-        lake.silver.replace_months(in_pickup_order(merged), months)
-    return months
+        reached, merged, _ = together(
+            lake.spark,
+            _as_stored(lake, updates).select(*lake.silver.month_columns).distinct().collect,
+            partial(corrections.upsert, stored, updates),
+            partial(_kept_corrections(lake).append, updates),
+        )
+        lake.silver.replace_months(_as_stored(lake, merged), map(tuple, reached))
+    return sorted({Month(*partition[:2]) for partition in reached})
 
 
 def rebuilt(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> DataFrame:
@@ -170,7 +174,13 @@ def rebuilt(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> Da
 def reprocess(lake: Lakehouse, bronze: DataFrame, months: Collection[Month]) -> None:
     """Rewrite some trip months from all of ``bronze``, keeping the corrections they had received."""
     if months:
-        lake.silver.replace_months(in_pickup_order(rebuilt(lake, bronze, months)), months)
+        lake.silver.replace_months(_as_stored(lake, rebuilt(lake, bronze, months)), months)
+
+
+def _as_stored(lake: Lakehouse, trips: DataFrame) -> DataFrame:
+    if lake.silver.month_columns == TRIP_WEEK:
+        trips = trips.withColumn("trip_week", F.expr(f"int((day({PICKUP}) + 6) div 7)"))
+    return in_pickup_order(trips, lake.silver.month_columns)
 
 
 def _kept_corrections(lake: Lakehouse) -> Table:
@@ -193,17 +203,17 @@ def compact(lake: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Mont
     rows are distinct, which keeps the stretches even however many trips share a pickup time.
     """
     needed = {}
-    for year, month, _, files, size in lake.silver.file_sizes().collect():
+    for *month, _, files, size in lake.silver.file_sizes().collect():
         if files >= 2 * math.ceil(size / target_bytes):
-            needed[Month(year, month)] = math.ceil(size / target_bytes)
+            needed[tuple(month)] = math.ceil(size / target_bytes)
     if needed:
-        stored = lake.silver.read()
+        stored, partitions = lake.silver.read(), lake.silver.month_columns
         stretches = stack(
-            stored.where(in_months(TRIP_MONTH, [month])).repartitionByRange(files, *TRIP_ORDER)
+            stored.where(in_months(partitions, [month])).repartitionByRange(files, *TRIP_ORDER)
             for month, files in needed.items()
         )
-        lake.silver.replace_months(stretches.sortWithinPartitions(*TRIP_MONTH, *TRIP_ORDER), needed)
-    return sorted(needed)
+        lake.silver.replace_months(stretches.sortWithinPartitions(*partitions, *TRIP_ORDER), needed)
+    return sorted({Month(*month[:2]) for month in needed})
 
 
 def month_counts(silver: DataFrame) -> DataFrame:

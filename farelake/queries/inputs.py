@@ -41,8 +41,8 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+def lake_with_silver(spark: SparkSession, data_dir: str, **options: bool) -> Lakehouse:
     """A sandbox whose silver table holds the cleaned trips of the rows loaded so far."""
-    lake = Lakehouse.sandbox(spark)
+    lake = Lakehouse.sandbox(spark, **options)
     silver_jobs.publish(lake, datasets.bronze(spark, data_dir))
     return lake

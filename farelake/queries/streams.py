@@ -45,8 +45,8 @@ def stream_gold_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a stream of corrections into stored silver, and return it."""
-    lake = inputs.lake_with_silver(spark, data_dir)
+    """Merge a stream of corrections into the weeks of stored silver that they reach, and return it."""
+    lake = inputs.lake_with_silver(spark, data_dir, weekly_silver=True)
     corrections = datasets.stream(spark, data_dir, "trip_corrections")
     layers.corrections_to_silver(lake, corrections).awaitTermination()
     return with_versions(lake.silver.read()).select(*SILVER.names, "correction_id")

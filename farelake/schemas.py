@@ -37,6 +37,8 @@ FILE_MONTH = ("_year", "_month")
 TRIP_MONTH = ("trip_year", "trip_month")
 DELIVERY_MONTH = ("file_year", "file_month")
 DELIVERY_COLUMNS = ("file_path", *DELIVERY_MONTH)
+# Silver that is corrected often is split further, by the week of the month.
+TRIP_WEEK = (*TRIP_MONTH, "trip_week")
 
 # The charges whose sum should be a trip's total amount.
 CHARGES = (
@@ -193,6 +195,7 @@ COLUMN_COMMENTS = {
     "_month": "Month of the file's month folder; not always the pickup's",
     "trip_year": "Year of the pickup",
     "trip_month": "Month of the pickup, 1 to 12",
+    "trip_week": "Week of the pickup's month, 1 to 5; the first has the days 1 to 7",
     "trip_hour": "Hour of day of the pickup, 0 to 23",
     "correction_id": "Correction that set the row's values; null if none did",
     "issued_at": "Time at which the correction was issued",

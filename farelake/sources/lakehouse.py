@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.period import DEFAULT_PERIOD, Period
-from farelake.schemas import FILE_MONTH, TRIP_MONTH
+from farelake.schemas import FILE_MONTH, TRIP_MONTH, TRIP_WEEK
 from farelake.sources import scratch
 from farelake.sources.landing import LandingZone
 from farelake.sources.storage import Ledger, StoragePath
@@ -29,6 +29,8 @@ class Lakehouse:
     With ``managed_silver`` the catalog chooses and owns the folder of the silver trip table; once
     that table is stored, it is found without being asked for. With ``strict_file_month``, silver
     counts a row only in a file of its own pickup month; by default, if the last full run did.
+    With ``weekly_silver``, a new silver table splits its months into weeks, so that corrections
+    rewrite only the weeks that they reach.
     """
 
     def __init__(
@@ -39,6 +41,7 @@ class Lakehouse:
         *,
         suffix: str = "",
         managed_silver: bool = False,
+        weekly_silver: bool = False,
         strict_file_month: bool | None = None,
     ) -> None:
         self.spark = spark
@@ -53,18 +56,17 @@ class Lakehouse:
         self._tables: dict[tuple[str, str], Table] = {}
         self.landing = LandingZone(spark, str(self.root / "landing" / TRIPS))
         self.bronze = self.table("bronze", TRIPS, FILE_MONTH)
-        self.silver = self.table("silver", TRIPS, TRIP_MONTH, managed=managed_silver)
+        partitions = TRIP_WEEK if weekly_silver else TRIP_MONTH
+        self.silver = self.table("silver", TRIPS, partitions, managed=managed_silver)
         self.monthly_amount = self.table("gold", MONTHLY_AMOUNT)
         self.hourly_passengers = self.table("gold", HOURLY_PASSENGERS)
 
     @classmethod
-    def sandbox(
-        cls, spark: SparkSession, period: Period = DEFAULT_PERIOD, *, managed_silver: bool = False
-    ) -> Lakehouse:
+    def sandbox(cls, spark: SparkSession, period: Period = DEFAULT_PERIOD, **options: bool) -> Lakehouse:
         """An empty lakehouse in the shared checkpoint folder, with database names of its own."""
         folder = scratch.new_folder(spark)
         suffix = f"_{folder.name[:12]}"
-        return cls(spark, str(folder), period, suffix=suffix, managed_silver=managed_silver)
+        return cls(spark, str(folder), period, suffix=suffix, **options)
 
     def table(
         self, layer: str, name: str, month_columns: Sequence[str] = (), *, managed: bool = False

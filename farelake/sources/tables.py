@@ -26,6 +26,9 @@ from farelake.sources.storage import Ledger, StoragePath, WorkFolder
 
 _STAGING = "_staged"
 
+# A year and a month, and in a table that splits its months, perhaps the number of one part.
+Partition = Sequence[int]
+
 
 class StreamBatch(NamedTuple):
     """Names one micro-batch of one streaming query, so that a replay of it can be recognised."""
@@ -42,8 +45,8 @@ class _State:
     month_columns: Sequence[str]
     last_batches: dict[str, int] = field(default_factory=dict)
     staged: str | None = None
-    replaced: Sequence[Month] = ()
-    emptied: Sequence[Month] = ()
+    replaced: Sequence[Partition] = ()
+    emptied: Sequence[Partition] = ()
 
     @property
     def columns(self) -> StructType:
@@ -53,6 +56,7 @@ class _State:
 class Table:
     """A Parquet table in the catalog, either unpartitioned or partitioned by year and month.
 
+    A third partition column may split the months into parts, which can then be replaced alone.
     With a ``location`` the table is external; without one the catalog manages its files. One
     job at a time may change a table.
     """
@@ -69,7 +73,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.name = f"{database}.{name}"
-        self.month_columns = tuple(month_columns)
+        self._declared_months = tuple(month_columns)
         self._database = database
         self._location = location
         self._database_location = database_location
@@ -84,6 +88,12 @@ class Table:
         home = self.spark.catalog.getDatabase(self._database).locationUri
         return StoragePath(self.spark, home) / self.name.split(".")[1]
 
+    @cached_property
+    def month_columns(self) -> tuple[str, ...]:
+        """The partition columns: those with which the table is stored, or else those declared for it."""
+        state = self._last_state()
+        return tuple(state.month_columns) if state else self._declared_months
+
     def exists(self) -> bool:
         """Whether the table was written to the end. That its folder holds files proves nothing."""
         return self._last_state() is not None
@@ -120,7 +130,7 @@ class Table:
         return (self.folder / self._subfolder(month)).size()
 
     def file_sizes(self) -> DataFrame:
-        """Per month, the number of stored rows (``qtd``), of ``files`` and of their ``bytes``."""
+        """Per partition, the number of stored rows (``qtd``), of ``files`` and of their ``bytes``."""
         per_file = self.read().groupBy(*self.month_columns, "_metadata.file_name", "_metadata.file_size")
         return (
             per_file.count()
@@ -150,7 +160,7 @@ class Table:
         self._change(state, rows, [], batch)
 
     def replace_months(
-        self, rows: DataFrame, months: Iterable[Month], batch: StreamBatch | None = None
+        self, rows: DataFrame, months: Iterable[Partition], batch: StreamBatch | None = None
     ) -> None:
         """Make ``months`` hold just their part of ``rows``, which may read the table itself.
 
@@ -173,10 +183,7 @@ class Table:
 
     def _last_state(self) -> _State | None:
         entry = self._replacement.latest() or self._ledger.latest()
-        if entry is None:
-            return None
-        self.month_columns = tuple(entry["month_columns"])
-        return _State(**entry)
+        return None if entry is None else _State(**entry)
 
     def _open(self) -> _State | None:
         """Bring the catalog and the files in line with the ledger, and return its last entry."""
@@ -217,7 +224,7 @@ class Table:
         return self.folder.exists() and not owned
 
     def _change(
-        self, state: _State, rows: DataFrame, months: Sequence[Month], batch: StreamBatch | None
+        self, state: _State, rows: DataFrame, months: Sequence[Partition], batch: StreamBatch | None
     ) -> None:
         if batch is not None:
             if batch.number <= state.last_batches.get(batch.query_id, -1):
@@ -225,6 +232,7 @@ class Table:
             state = replace(state, last_batches={**state.last_batches, batch.query_id: batch.number})
         schema = _widened(state.columns, rows.schema)
         staged = self._stage(rows)
+        months = sorted({part for month in months for part in self._parts(month, staged)})
         emptied = [month for month in months if not (staged / self._subfolder(month)).exists()]
         noted = replace(
             state, schema=schema.jsonValue(), staged=staged.name, replaced=months, emptied=emptied
@@ -242,9 +250,9 @@ class Table:
         """Put a noted change in place. Every step can be repeated after a stop."""
         staged = self.folder.parent / _STAGING / state.staged
         self._add_columns(state.columns)
-        for month in (Month(*month) for month in state.emptied):
+        for month in state.emptied:
             self._drop_month(month, state.columns)
-        for month in (Month(*month) for month in state.replaced):
+        for month in state.replaced:
             if (staged / self._subfolder(month)).exists():
                 self._empty_month(month, state.columns)
                 (staged / self._subfolder(month)).rename(self.folder / self._subfolder(month))
@@ -254,13 +262,20 @@ class Table:
         self._ledger.record(asdict(state))
         return state
 
-    def _subfolder(self, month: Month) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.month_columns, month, strict=True))
+    def _parts(self, month: Partition, staged: StoragePath) -> list[Partition]:
+        """The stored or staged partitions that make up a month."""
+        if len(month) == len(self.month_columns):
+            return [month]
+        folders = (root / self._subfolder(month) for root in (self.folder, staged))
+        return [(*month, int(name.partition("=")[2])) for folder in folders for name in folder.data_names()]
+
+    def _subfolder(self, month: Partition) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.month_columns, month, strict=False))
 
-    def _partition(self, month: Month) -> str:
+    def _partition(self, month: Partition) -> str:
         return f"PARTITION ({self._subfolder(month).replace('/', ', ')})"
 
-    def _empty_month(self, month: Month, schema: StructType) -> None:
+    def _empty_month(self, month: Partition, schema: StructType) -> None:
         """Overwrite a month with no rows, upon which Spark removes its folder."""
         if not (self.folder / self._subfolder(month)).exists():
             return
@@ -269,7 +284,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}")
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
 
-    def _drop_month(self, month: Month, schema: StructType) -> None:
+    def _drop_month(self, month: Partition, schema: StructType) -> None:
         self._empty_month(month, schema)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition(month)}")
 

@@ -206,6 +206,23 @@ def test_corrections_replace_all_rows_of_a_key_and_the_newest_stays(spark, lake)
     assert data_files(lake.silver) == stored
 
 
+def test_a_weekly_silver_rewrites_only_the_weeks_that_corrections_reach(spark):
+    lake = Lakehouse.sandbox(spark, weekly_silver=True)
+    build_layers(spark, lake, [trip(f"2023-01-{day:02d} 08:00") for day in (7, 10, 31)])
+    other_weeks = {file for file in data_files(lake.silver) if "trip_week=2" not in file}
+
+    later = Lakehouse(spark, str(lake.root), suffix=lake.suffix)
+    corrections = frame(spark, [correction(1, "2023-03-01", total_amount=40.0)], CORRECTIONS)
+    pipeline.apply_corrections(later, corrections)
+    assert len(other_weeks) == 2 and other_weeks < data_files(later.silver)
+    assert means(later) == [(1, 20.0)]
+
+    reissue.apply(later, frame(spark, [trip("2023-01-20 08:00")], DELIVERY))
+    pipeline.run_month(later, Month(2023, 1))
+    assert values(later.silver.read(), "trip_week", "total_amount") == [(2, 40.0), (3, 10.0)]
+    assert means(later) == [(1, 25.0)] and silver.compact(later) == []
+
+
 def test_a_merge_that_stops_loses_no_row(spark, lake, monkeypatch):
     build_layers(spark, lake, [trip(), trip(VendorID=2)])
     corrections = frame(spark, [correction(1, "2023-03-01", total_amount=30.0)], CORRECTIONS)

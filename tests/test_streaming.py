@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from functools import cache, partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,16 +40,11 @@ def deliver_half(tmp_path) -> Callable[[int], str]:
 
 
 @pytest.fixture
-def one_lake(spark, lake, awkward_dir, monkeypatch) -> None:
+def one_lake(awkward_dir, monkeypatch) -> None:
     """Make successive runs of a query use the same lakehouse, as a restarted job would."""
-
-    def lake_with_silver(*_) -> Lakehouse:
-        if not lake.silver.exists():
-            lake.silver.replace(inputs.silver(spark, awkward_dir))
-        return lake
-
-    monkeypatch.setattr(Lakehouse, "sandbox", lambda _: lake)
-    monkeypatch.setattr(inputs, "lake_with_silver", lake_with_silver)
+    with_silver = cache(partial(inputs.lake_with_silver, data_dir=awkward_dir))
+    monkeypatch.setattr(Lakehouse, "sandbox", cache(Lakehouse.sandbox))
+    monkeypatch.setattr(inputs, "lake_with_silver", lambda spark, _, **options: with_silver(spark, **options))
 
 
 @pytest.mark.usefixtures("one_lake")
