@@ -10,8 +10,9 @@ import numpy as np
 def cheapest_shipment(supplies: Sequence[int], capacities: Sequence[int], costs: np.ndarray) -> np.ndarray:
     """How much goes from each source to each target, if a unit costs the integer ``costs[source, target]``.
 
-    All supplies are shipped and no capacity is exceeded. Free routes are filled first. The rest goes
-    along successive shortest paths, which may take back what was shipped before.
+    All supplies are shipped and no capacity is exceeded. They go along successive shortest paths,
+    which may take back what was shipped before. Those paths never get shorter, so after each, all
+    direct routes of its cost are filled at once: if every move costs the same, one search is enough.
     """
     left, room = np.array(supplies, np.int64), np.array(capacities, np.int64)
     if left.sum() > room.sum():
@@ -20,18 +21,24 @@ def cheapest_shipment(supplies: Sequence[int], capacities: Sequence[int], costs:
         raise ValueError("supplies, capacities and costs must not be negative")
     flow = np.zeros(costs.shape, np.int64)
 
-    def augment(sources: list[int], targets: list[int]) -> None:
+    def fill_direct_routes(cost: int) -> None:
+        for source in np.flatnonzero(left):
+            offered = np.where(costs[source] == cost, room, 0)
+            amounts = np.diff(np.minimum(np.cumsum(offered), left[source]), prepend=0)
+            flow[source] += amounts
+            room[:] -= amounts
+            left[source] -= amounts.sum()
+
+    fill_direct_routes(0)
+    while left.any():
+        sources, targets = _shortest_path(flow, costs, left > 0, room > 0)
         taken_back = sources[:-1], targets[1:]
         amount = min(left[sources[-1]], room[targets[0]], *flow[taken_back])
         flow[sources, targets] += amount
         flow[taken_back] -= amount
         left[sources[-1]] -= amount
         room[targets[0]] -= amount
-
-    for source, target in np.argwhere(costs == 0).tolist():
-        augment([source], [target])
-    while left.any():
-        augment(*_shortest_path(flow, costs, left > 0, room > 0))
+        fill_direct_routes(costs[sources, targets].sum() - costs[taken_back].sum())
     return flow
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import operator
 import random
 import zlib
 from collections import Counter
@@ -14,7 +15,7 @@ import pytest
 
 from farelake.llm import queries
 from farelake.llm.flow import cheapest_shipment
-from farelake.llm.resharding import ShardedCorpus, reshard
+from farelake.llm.resharding import ShardedCorpus, plan_transfers, reshard
 from tests.llm.corpus import ODD_TEXTS, cluttered, documents
 
 
@@ -38,6 +39,14 @@ def test_no_assignment_of_the_units_is_cheaper_than_the_flow(seed):
     assert (flow * costs).sum() == min(costs[sources, targets].sum() for targets in feasible)
 
 
+def test_thousands_of_shards_are_planned_at_once():
+    sizes = dict(enumerate(np.random.default_rng(0).integers(10**9, 10**11, 2000).tolist()))
+    capacity = sum(sizes.values()) // 2500 + 1
+    blocks = plan_transfers(sizes, [capacity] * 2500, operator.ne)
+    moved = sum(end - first for old, first, end, new in blocks if old != new)
+    assert moved == sum(max(size - capacity, 0) for size in sizes.values()) and len(blocks) < 4500
+
+
 def test_capacities_must_hold_the_corpus():
     with pytest.raises(ValueError, match="hold 3 of 4"):
         cheapest_shipment([4], [1, 2], np.ones((1, 2), int))
