@@ -26,7 +26,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,24 +87,20 @@ def pack(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     pools = max(math.ceil(texts.count() / tiers.pool_rows), 1)
-    dealt = texts.repartition(pools, F.coalesce("doc_id", F.xxhash64("text")))
+    pool = F.pmod(F.hash(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(pools))
+    tasks = min(pools, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = texts.withColumn("pool", pool).repartitionById(tasks, "pool")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, so the library is not to start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        first_id = TaskContext.get().partitionId() << 32
-        sequence_ids, step_ids = itertools.count(first_id), itertools.count(first_id)
-        for doc_ids, tokens in _tokenized_pools(batches, Encoder(definition), end_id, tiers.pool_tokens):
-            places = []
-            for window, step in step_groups([len(ids) for ids in tokens], tiers):
-                step_id = next(step_ids)
-                for sequence, sequence_id in zip(step, sequence_ids, strict=False):
-                    offsets = itertools.accumulate((piece.length for piece in sequence[:-1]), initial=0)
-                    for piece, offset in zip(sequence, offsets, strict=True):
-                        places.append((*piece, len(tokens[piece.row]), sequence_id, offset, window, step_id))
-            yield from _piece_batches(np.array(places), doc_ids, tokens)
+        encoder = Encoder(definition)
+        for number, rows in itertools.groupby(
+            _cut_between_pools(batches), lambda rows: rows["pool"][0].as_py()
+        ):
+            yield from _packed(_tokenized(rows, encoder, end_id, tiers.pool_tokens), number << 32, tiers)
 
-    return dealt.sortWithinPartitions("doc_id", "text").mapInArrow(task, _PIECES)
+    return dealt.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(task, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -178,9 +173,16 @@ class _Stock:
         return int(completed_by_another[-1]) if len(completed_by_another) > 1 else self.longest(gap)
 
 
-def _tokenized_pools(
+def _cut_between_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["pool"].to_numpy(), prepend=-1)).tolist()
+        yield from (batch[start:end] for start, end in itertools.pairwise([*starts, len(batch)]))
+
+
+def _tokenized(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, pool_tokens: int
 ) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The ids and tokens of a pool's documents, in loads of about ``pool_tokens`` at most."""
     doc_ids, tokens, held = [], [], 0
     for batch in batches:
         for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
@@ -197,6 +199,23 @@ def _tokenized_pools(
         yield pa.array(doc_ids, pa.int64()), tokens
 
 
+def _packed(
+    loads: Iterator[tuple[pa.Array, list[np.ndarray]]], first_id: int, tiers: Tiers
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of one pool, whose sequences and step groups are numbered from ``first_id`` on."""
+    sequence_ids, step_ids = itertools.count(first_id), itertools.count(first_id)
+    for doc_ids, tokens in loads:
+        places = []
+        for window, step in step_groups([len(ids) for ids in tokens], tiers):
+            step_id = next(step_ids)
+            for sequence in step:
+                sequence_id, offset = next(sequence_ids), 0
+                for piece in sequence:
+                    places.append((*piece, len(tokens[piece.row]), sequence_id, offset, window, step_id))
+                    offset += piece.length
+        yield from _piece_batches(np.array(places), doc_ids, tokens)
+
+
 def _piece_batches(
     places: np.ndarray, doc_ids: pa.Array, tokens: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
