@@ -75,6 +75,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A line break is white space, but a second one in a row ends the block.
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -114,6 +116,13 @@ class Forest:
         """How many of each node and its ancestors are flagged."""
         return np.cumsum(flags - np.bincount(self.end[flags], minlength=len(flags) + 1)[:-1])
 
+    def nearest_above(self, flags: np.ndarray) -> np.ndarray:
+        """Each node's nearest flagged ancestor, or else its root."""
+        nearest = np.where(flags, np.arange(len(flags)), self.parent)
+        while (nearest[nearest] != nearest).any():
+            nearest = nearest[nearest]
+        return nearest[self.parent]
+
 
 class _Builder:
     """Turns tags and texts into rows of :class:`Forest`'s fields."""
@@ -159,10 +168,10 @@ class _Builder:
                     pass
         elif name == "a":
             self._link_depth = len(self._open) if name == tag and "href" in attributes.lower() else 0
-        elif name == "br" and self._run:
-            self._run.append(" ")
-        elif name == "hr":
+        elif name == "hr" or name == "br" and "".join(self._run[-2:]).rstrip(" \t\r\n").endswith(_LINE_BREAK):
             self._end_run()
+        elif name == "br" and self._run:
+            self._run.append(_LINE_BREAK)
         elif name == "input":
             self.nodes[self._open[-1][1]][self._INPUTS] += 1
         elif attributes and not self._run and name in ("span", "ins", "small"):

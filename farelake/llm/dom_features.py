@@ -36,11 +36,13 @@ class _Nodes:
         self.wraps_page = holds_most & ((self.titles > 0) | holds_content)
         self.set_aside = forest.above((self.furniture | self.hinted("comments")) & ~self.wraps_page) > 0
 
-        # The core of a page is the element whose own paragraphs hold the most text that is not set aside.
+        # A block's holder is the nearest element with further blocks, however often each is wrapped.
+        # The core of a page is the element that holds the most text that is not set aside.
         own_prose = np.where(self.set_aside, 0, own_chars - forest.link_chars)
         self.prose = forest.below(own_prose)
-        is_paragraph = (self.blocks == 1) & ~self.content
-        self.holder = np.where(is_paragraph[self.parent], self.parent[self.parent], self.parent)
+        self.holder = forest.nearest_above((self.blocks > 1) | self.are("article", "main"))
+        is_held = self.parent == self.holder
+        self.outermost = np.where(is_held, self.own, forest.nearest_above(is_held))
         self.held = np.bincount(self.holder, own_prose, len(self.own))
         self.core = np.lexsort((-self.held, self.root))[self.root]
         self.leads_to_core = forest.below(self.own == self.core) > 0
@@ -63,34 +65,40 @@ class _Nodes:
         yield from (self.forest.above(self.are(kind)) for kind in ("article", "title", "list", "table"))
 
     def density(self) -> Iterator[np.ndarray]:
-        """Text, links, blocks and form fields in the subtrees of the node, its parent and its branch."""
+        """Text, links, blocks and form fields in the subtrees of the node, its holder and its branch."""
         fields = self.forest.below(self.forest.inputs + self.are("control"))
         per_block = self.chars / np.maximum(self.blocks, 1)
         share_of_page = self.prose / np.maximum(self.prose[self.root], 1)
         for measure in (
             self.chars, self.link_share, per_block, self.blocks, fields, self.titles, share_of_page
         ):
-            yield from (measure, measure[self.parent], measure[self.branch])
+            yield from (measure, measure[self.holder], measure[self.branch])
         yield from (self.chars / (self.forest.end - self.own), share_of_page[self.core], self.held[self.core])
         yield self.held[self.holder] / np.maximum(self.held[self.core], 1)
 
     def siblings(self) -> Iterator[np.ndarray]:
-        """The text and links of the two neighbours, and how many siblings are of the same kind."""
+        """The text and links beside the node's outermost wrapper, and its siblings of the same kind."""
         end = self.forest.end
         has_next = end < end[self.parent]
         following, preceding = np.where(has_next, end, self.own), self.own.copy()
         preceding[end[has_next]] = self.own[has_next]
-        for neighbour in (preceding, following):
+        outermost = self.outermost
+        for neighbour in (preceding[outermost], following[outermost]):
             yield from (self.chars[neighbour], self.link_share[neighbour])
         family = self.parent * len(KIND) + self.forest.kind
         alike = np.bincount(family)[family]
-        yield from (alike, alike[self.parent])
+        yield from (alike[outermost], alike[self.holder])
+        yield np.bincount(family, self.chars)[family[outermost]] / np.maximum(self.chars[self.holder], 1)
 
     def position(self) -> Iterator[np.ndarray]:
         """The node's depth, and where it stands towards the core, the title and the end of the page."""
         forest, root, core = self.forest, self.root, self.core
         depth, shared_depth = forest.above(self.own >= 0), forest.above(self.leads_to_core)
         yield from (depth, depth - shared_depth, depth[core] - shared_depth)
+        forks = np.bincount(self.parent, self.blocks > 0, len(self.own)) > 1
+        shared_forks, own_forks = forest.above(forks & self.leads_to_core), forest.above(forks)
+        yield from (own_forks - shared_forks, own_forks[core] - shared_forks)
+        yield self.link_share[self.parent[self.branch]]
         shared_content = forest.above(self.content & self.leads_to_core)
         yield from (shared_content, forest.above(self.content)[core] - shared_content)
         yield from (forest.below(self.content)[root], forest.kind[self.branch] == forest.kind[core])

@@ -49,7 +49,7 @@ def fit(labelled: DataFrame, *, max_pages: int = 2_000, html_col: str = "html")
 
 
 @cache
-def layout_model(pages: int = 1_500) -> BoostedTrees:
+def layout_model(pages: int = 2_000) -> BoostedTrees:
     """A model trained on so many ``pages`` of :mod:`farelake.llm.layouts`, which takes a few seconds."""
     return _fit(map(labelled_page, range(pages)))
 

@@ -1,13 +1,15 @@
 """Labelled pages from a grammar of common web layouts, to train on where no labelled crawl exists.
 
 The extractor looks at structure and never at wording, so the text is filler. A page is written in
-one of several styles: with semantic tags, with telling class names, with meaningless ones, or as a
-table. Each part of it may be absent, and furniture also turns up in the middle of the article.
+one of several styles: with semantic tags, with telling class names, with meaningless ones, as a table
+or with no box around the article. Each part may be absent or wrapped in idle boxes, and furniture
+also turns up in the middle of the article.
 """
 
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -26,12 +28,17 @@ def labelled_page(seed: int) -> str:
     return _Layout(seed).page()
 
 
+def _wrapped(inner: str, times: int) -> str:
+    return "<div>" * times + inner + "</div>" * times
+
+
 class _Layout:
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
         self._pick = self._random.choice
         self._semantic, self._telling = self._pick(_STYLES)
         self._paragraph = self._pick(["p"] * 7 + ["div"])
+        self._wrappers = self._pick([0, 0, 0, 0, 1, 2])
         self._longest = self._pick([120, 400, 600, 900, 1500, 4000])
 
     def page(self) -> str:
@@ -44,7 +51,8 @@ class _Layout:
         return self._pick(wrappers).format(self._maybe(*top, (1, self._columns), *bottom))
 
     def _columns(self) -> str:
-        story = self._maybe((0.15, self._links), (0.1, self._notice), (0.96, self._article))
+        article = self._unboxed_article if self._paragraph == "p" and self._chance(0.12) else self._article
+        story = self._maybe((0.15, self._links), (0.1, self._notice), (0.96, article))
         story += self._maybe((0.2, self._links), (0.25, self._teasers), (0.45, self._comments))
         if self._chance(0.4):
             story = self._box("main", "main", story)
@@ -57,17 +65,30 @@ class _Layout:
         return "".join(columns)
 
     def _article(self) -> str:
-        def section() -> str:
-            return self._box("section", "part", self._passage()) + self._maybe((0.3, self._intruder))
+        def section(title: str = "") -> str:
+            return self._box("section", "part", title + self._passage()) + self._maybe((0.4, self._intruder))
 
-        body = self._some(section, 2, 4) if self._chance(0.25) else self._passage()
+        title = self._title()
+        if self._chance(0.1):
+            title, body = "", section(title) + self._some(section, 1, 3)
+        else:
+            body = self._some(section, 2, 4) if self._chance(0.2) else self._passage()
         if self._chance(0.25):
             body = self._box("div", "entry-content", body)
         if self._telling == 1:
             body += self._maybe((0.15, self._footer), (0.15, self._comments))
         if self._chance(0.1):
-            return f"<div{_MAIN}>{self._title()}</div>" + self._box("article", "post", body, _MAIN)
-        return self._box("article", "post", self._title() + self._maybe((0.08, self._intruder)) + body, _MAIN)
+            return f"<div{_MAIN}>{title}</div>" + self._box("article", "post", body, _MAIN)
+        return self._box("article", "post", title + self._maybe((0.08, self._intruder)) + body, _MAIN)
+
+    def _unboxed_article(self) -> str:
+        """Blocks that stand among the furniture, each with a label of its own."""
+        blocks = [self._element("h1", 3, 100)(), self._prose()]
+        blocks += (self._block() for _ in range(self._random.randrange(10)))
+        tagged = (block for block in blocks if block.startswith("<"))
+        return "".join(
+            block if _NOT_MAIN in block else re.sub(r"^<\w+", rf"\g<0>{_MAIN}", block) for block in tagged
+        )
 
     def _title(self) -> str:
         heading = self._element(self._pick(["h1"] * 5 + ["h2"]), 3, 100)
@@ -101,7 +122,7 @@ class _Layout:
     def _prose(self) -> str:
         links = self._some(self._link, 1, 4) if self._chance(0.2) else ""
         text = self._text(self._longest // 12, self._longest)
-        return f"<{self._paragraph}>{text}{links}</{self._paragraph}>"
+        return _wrapped(f"<{self._paragraph}>{text}{links}</{self._paragraph}>", self._wrappers)
 
     def _intruder(self) -> str:
         """Furniture within the article, which only its tag, its name or its links can give away."""
@@ -177,6 +198,7 @@ class _Layout:
         tag = tag if tag == "li" or self._chance(self._semantic) else "div"
         needs_name = tag in ("div", "section", "li") or name == "comment" or self._chance(0.3)
         name = name if self._chance(self._telling) else self._pick(["", "x1"])
+        inner = _wrapped(inner, self._pick([0] * 6 + [1, 2]))
         return f'<{tag} class="{name if needs_name else ""}"{label}>{inner}</{tag}>'
 
     def _element(self, tag: str, shortest: int, longest: int) -> Part:

@@ -48,6 +48,10 @@ PAGES = {
     + f'<ul class="share">{LINKS}</ul><div class="comments"><p>{OTHER}</p></div></article>',
     "in_a_form": f"""<form id="all"><div class="menu"><ul>{LINKS}</ul></div>
         <div id="content">{STORY}</div><input></form>""",
+    "wrapped": f"<div><ul>{LINKS}</ul></div><div>"
+    + STORY.replace(f"<p>{FIRST}", f"<div><div><p>{FIRST}</div></div>")
+    + "</div><div>Made with care</div>",
+    "unboxed": f"<ul>{LINKS}</ul><div>Welcome back</div>{STORY}<ul>{LINKS}</ul><div>Made with care</div>",
     "bare": STORY,
 }
 
@@ -80,7 +84,7 @@ def test_decoding_finds_the_best_selection_without_an_orphan(seed):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<P>a <B>b</B>c<br>d\n\t e</P>f", ["a bc d e", "f"]),
+        ("<P>a <B>b</B>c<br>d\n\t e</P>f<br/> <br>g", ["a bc d e", "f", "g"]),
         ("1 < 2 &amp;amp; &#x1F642;&nbsp;&eacute; &bogus;", ["1 < 2 &amp; 🙂 é &bogus;"]),
         ('<script>"</p><p>x"</script><!-- <p>y --><p title="a>b">z</div></p>', ["z"]),
         ("a<script>never closed", ["a"]),
