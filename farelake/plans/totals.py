@@ -16,25 +16,30 @@ from farelake.sources.lakehouse import Lakehouse
 TOTALS_TABLE = "file_totals"
 
 _FILE = [*TRIP_MONTH, "file_name"]
+_WRITTEN_AT = "_metadata.file_modification_time"
 _HOURS = "trip_year INT, trip_month INT, trip_hour INT, trips BIGINT, passengers BIGINT, revenue DOUBLE"
 
 
 def by_hour(lake: Lakehouse) -> DataFrame:
     """Stored silver's ``trips``, ``passengers`` and ``revenue`` per month and hour of the day."""
-    table, unread = lake.table("silver", TOTALS_TABLE), lake.silver.read()
-    if table.exists() and lake.silver.months():
-        listing = lake.spark.read.load(str(lake.silver.folder), "binaryFile", pathGlobFilter="*.parquet")
-        files = listing.select(*TRIP_MONTH, "_metadata.file_name", "_metadata.file_modification_time")
-        new = files.join(table.read(), _FILE, "left_anti")
-        since = new.agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
-        cutoff = F.timestamp_micros(F.lit(since).cast("long"))
-
-        older = files if since is None else files.where(F.col("file_modification_time") < cutoff)
-        fresh = _per_file(unread.where(F.col("_metadata.file_modification_time") >= cutoff))
-        table.replace(table.read().join(older, _FILE, "left_semi").unionByName(fresh))
+    table, silver = lake.table("silver", TOTALS_TABLE), lake.silver.read()
+    if not lake.silver.months():
+        return small_frame(lake.spark, [], _HOURS)
+    listing = lake.spark.read.load(str(lake.silver.folder), "binaryFile", pathGlobFilter="*.parquet")
+    files = listing.select(*TRIP_MONTH, "_metadata.file_name", F.col(_WRITTEN_AT).alias("written_at"))
+
+    if not table.exists():
+        table.append(_per_file(silver))
     else:
-        table.replace(_per_file(unread))
-    hours = table.read().groupBy(*TRIP_MONTH, "trip_hour").sum("trips", "passengers", "revenue")
+        # A bound on the files' age lets the scan skip the known ones without a list of their names.
+        known = table.read()
+        since = files.join(known, _FILE, "left_anti").agg(F.unix_micros(F.min("written_at"))).first()[0]
+        if since is not None:
+            recent = silver.where(F.col(_WRITTEN_AT) >= F.timestamp_micros(F.lit(since)))
+            table.append(_per_file(recent).join(known, _FILE, "left_anti"))
+
+    current = table.read().join(files, _FILE, "left_semi")
+    hours = current.groupBy(*TRIP_MONTH, "trip_hour").sum("trips", "passengers", "revenue")
     return small_frame(lake.spark, hours.collect(), _HOURS).coalesce(1)
 
 
