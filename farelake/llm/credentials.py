@@ -204,15 +204,15 @@ def _beside_spans(
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """All candidate parts with their positions and scope. No text leaves the task that reads it."""
     candidates = F.concat(*(_matches(kind, number) for number, kind in enumerate(kinds)))
+    scope_ends = _matches(_SCOPE_END, len(kinds))
+
+    def with_scopes(found: Column) -> Column:
+        return F.when(F.size(found) > 1, F.concat(found, scope_ends)).otherwise(found)
+
     # Binding the candidates to a variable computes them once; most texts need no scopes.
-    with_scopes = F.transform(
-        F.array(candidates),
-        lambda found: F.when(
-            F.size(found) > 1, F.concat(found, _matches(_SCOPE_END, len(kinds)))
-        ).otherwise(found),
-    )
-    matches = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    matches = matches.select(*_TEXT, F.inline(with_scopes[0])).repartition(*_TEXT).distinct()
+    everything = F.inline(F.transform(F.array(candidates), with_scopes)[0])
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    matches = hashed.select(*_TEXT, everything).repartition(*_TEXT).distinct()
 
     def of_kind(field: str) -> Column:
         return F.lit([getattr(kind, field) for kind in (*kinds, _SCOPE_END)])[F.col("precedence")]

@@ -98,9 +98,8 @@ def reshard(
     overlaps = files.join(F.broadcast(blocks), "shard").where("first < offset + bytes AND offset < end")
     is_whole = F.expr("first <= offset AND offset + bytes <= end")
     whole = overlaps.where(is_whole).selectExpr("file", "rows", "bytes", "target AS shard")
-    shares = overlaps.where(~is_whole).selectExpr(
-        "file", "first - offset", "end - offset", "target"
-    ).collect()
+    cut = overlaps.where(~is_whole)
+    shares = cut.selectExpr("file", "first - offset", "end - offset", "target").collect()
     if not shares:
         return replace(corpus, manifest=snapshot(whole))
 

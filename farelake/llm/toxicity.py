@@ -181,9 +181,8 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _among(words: Words, wanted: Collection[str]) -> np.ndarray:
-    return pc.is_in(
-        words.distinct, pa.array(list(wanted), words.distinct.type)
-    ).to_numpy(zero_copy_only=False)
+    spellings = pa.array(list(wanted), words.distinct.type)
+    return pc.is_in(words.distinct, spellings).to_numpy(zero_copy_only=False)
 
 
 def _quoted(words: Words, context: Context) -> np.ndarray:
@@ -200,9 +199,8 @@ def _quoted(words: Words, context: Context) -> np.ndarray:
 def _without_copies(examples: DataFrame, hashes: int = 4) -> DataFrame:
     """The examples that lead all their MinHash buckets. Copies would make all a text's words look toxic."""
     signed = shingles.signatures(examples.select("doc", "text"), 5, hashes, 1)
-    firsts = signed.select(
-        "doc", F.explode("halves").alias("half")
-    ).groupBy("half").agg(F.min("doc").alias("doc"))
+    buckets = signed.select("doc", F.explode("halves").alias("half")).groupBy("half")
+    firsts = buckets.agg(F.min("doc").alias("doc"))
     originals = firsts.groupBy("doc").count().where(F.col("count") == hashes)
     return examples.join(F.broadcast(originals), "doc", "left_semi")
 
@@ -266,17 +264,15 @@ def _with_misspellings(
             matched = batch.append_column("term", pa.array(term)).append_column("edits", pa.array(edits))
             yield matched.filter(edits > 0)
 
-    neighbours = counts.mapInArrow(
-        task, "word string, toxic long, clean long, term long, edits long"
-    ).collect()
+    columns = "word string, toxic long, clean long, term long, edits long"
+    neighbours = counts.mapInArrow(task, columns).collect()
     toxic, seen = np.ones((2, len(terms), MAX_EDITS + 1))
     for row in neighbours:
         if row.toxic + row.clean == 1:
             toxic[row.term, row.edits] += row.toxic
             seen[row.term, row.edits] += 1
-    trust = np.maximum(
-        (toxic / seen - base_rate) / (1 - base_rate), 0
-    ) * _KEPT_PER_EDIT ** np.arange(MAX_EDITS + 1)
+    excess = np.maximum((toxic / seen - base_rate) / (1 - base_rate), 0)
+    trust = excess * _KEPT_PER_EDIT ** np.arange(MAX_EDITS + 1)
     ordinary = frozenset(row.word for row in neighbours if row.clean >= max(row.toxic, 1))
     return ToxicityModel(terms, np.array(list(weights.values()))[:, None] * trust, ordinary, context)
 

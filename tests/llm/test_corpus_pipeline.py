@@ -16,9 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose
 
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
-    small_frame(
-        spark, [(20, 1), (21, 0)], "doc_id BIGINT, toxic INT"
-    ).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = small_frame(spark, [(20, 1), (21, 0)], "doc_id BIGINT, toxic INT")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     return str(tmp_path)
 
 
@@ -47,7 +46,6 @@ def test_the_stages_drop_redact_and_pack_and_leave_the_rest_alone(spark, data_di
 
 
 def test_an_empty_corpus_runs_through_all_stages(spark, data_dir):
-    documents(spark, []).withColumn(
-        "n_chars", F.lit(0).cast("long")
-    ).write.parquet(f"{data_dir}/documents.parquet")
+    nothing = documents(spark, []).withColumn("n_chars", F.lit(0).cast("long"))
+    nothing.write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []

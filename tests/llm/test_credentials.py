@@ -68,9 +68,8 @@ def test_unmistakable_spans_are_found_at_their_code_points(spark, written_plans)
     found = annotated.collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
     for row in found:
-        assert [
-            (span.kind, span.start, span.end) for span in row.spans if not span.weak
-        ] == unmistakable(row.text)
+        certain = [(span.kind, span.start, span.end) for span in row.spans if not span.weak]
+        assert certain == unmistakable(row.text)
 
 
 def test_weak_candidates_are_reported_only_beside_a_complementary_part(spark):
@@ -91,9 +90,8 @@ def test_weak_candidates_are_reported_only_beside_a_complementary_part(spark):
         "login: ada, password: abcdefgh": [("account", "ada")],
     }
     for row in credentials.annotate(documents(spark, enumerate(cases))).collect():
-        assert [
-            (span.kind, row.text[span.start : span.end]) for span in row.spans if span.weak
-        ] == cases[row.text]
+        weak = [(span.kind, row.text[span.start : span.end]) for span in row.spans if span.weak]
+        assert weak == cases[row.text]
 
 
 def test_redaction_merges_overlaps_and_leaves_everything_else_even_without_a_broadcast(spark, monkeypatch):
@@ -123,6 +121,5 @@ def test_the_production_query_on_the_documents(spark, test_data):
         )
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((row["doc_id"], counts["assign"], counts["access"], counts["hex"], digest))
-    assert sorted(
-        row[:5] for row in queries.secret_spans(spark, str(test_data / "sf0.01")).collect()
-    ) == sorted(expected)
+    found = queries.secret_spans(spark, str(test_data / "sf0.01")).collect()
+    assert sorted(row[:5] for row in found) == sorted(expected)

@@ -118,9 +118,8 @@ def test_a_model_fitted_on_other_labels_follows_those(spark):
         for size in range(20, 120)
     ]
     model = extraction.fit(small_frame(spark, pages, "html STRING"), max_pages=50)
-    assert extraction.main_texts(
-        [f"<article><p>{SECOND}</article><footer>Contact</footer>"], model
-    ) == ["Contact"]
+    unseen = f"<article><p>{SECOND}</article><footer>Contact</footer>"
+    assert extraction.main_texts([unseen], model) == ["Contact"]
 
 
 def test_the_production_query_returns_each_pages_article(spark, test_data):

@@ -26,9 +26,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     component = {key: key for key in sets}
     for a, b in itertools.combinations(sets, 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= 75 * (
-            len(sets[a]) + len(sets[b]) - overlap
-        ) and component[a] != component[b]:
+        union = len(sets[a]) + len(sets[b]) - overlap
+        if overlap and 100 * overlap >= 75 * union and component[a] != component[b]:
             low, high = sorted((component[a], component[b]))
             component = {key: low if label == high else label for key, label in component.items()}
     return sorted((key, len(sets[key]), component[key], key == component[key]) for key, _ in rows)

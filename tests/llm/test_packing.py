@@ -77,16 +77,14 @@ def test_every_id_of_odd_rows_lies_in_one_piece_however_the_input_is_split(spark
 
     by_document = runs(pieces, "doc_id", "start")
     for key, expected in zip(ids, library_ids(vocabulary, texts)):
-        assert np.frombuffer(
-            b"".join(piece.ids for piece in by_document[key]), "<u4"
-        ).tolist() == [*expected, 2]
+        joined = b"".join(piece.ids for piece in by_document[key])
+        assert np.frombuffer(joined, "<u4").tolist() == [*expected, 2]
     assert packing.pack(rows.repartition(5), vocabulary, 2, tiers).collect() == pieces
 
     by_sequence = runs(pieces, "sequence_id", "offset")
     for sequence in packing.sequences(packed).collect():
-        assert sequence.ids == b"".join(
-            piece.ids for piece in by_sequence[sequence.sequence_id]
-        ).ljust(4 * sequence.window, b"\0")
+        joined = b"".join(piece.ids for piece in by_sequence[sequence.sequence_id])
+        assert sequence.ids == joined.ljust(4 * sequence.window, b"\0")
 
 
 def test_repeated_rows_are_each_packed_and_an_empty_table_is_not(spark, vocabulary):

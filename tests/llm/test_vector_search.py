@@ -23,9 +23,8 @@ def table(spark, rows):
 def brute_force(rows, asked, cost, keep_zero: bool) -> list[tuple]:
     vectors = {}
     for key, vector in rows:
-        if key is not None and vector and all(
-            x is not None and math.isfinite(x) for x in vector
-        ) and (keep_zero or any(vector)):
+        is_finite = vector and all(x is not None and math.isfinite(x) for x in vector)
+        if key is not None and is_finite and (keep_zero or any(vector)):
             vectors[key] = min(vector, vectors.get(key, vector))
     found = []
     for query in sorted(filter(asked, vectors)):
@@ -96,9 +95,8 @@ def test_the_index_proves_most_vectors_out_without_rescoring_them():
     vectors = np.floor(np.random.default_rng(2).normal(size=(4000, 32)) * 200).astype(np.int64)
     possible = dict(impact.ImpactIndex(vectors).possible_members(vectors[:20], np.full(20, -1), 10))
     for query in range(20):
-        assert set(
-            np.argsort(-vectors @ vectors[query])[:10]
-        ) <= set(possible[query]) and len(possible[query]) <= 80
+        best = np.argsort(-vectors @ vectors[query])[:10]
+        assert set(best) <= set(possible[query]) and len(possible[query]) <= 80
 
 
 @pytest.mark.parametrize("search", [vantage.nearest_neighbours, impact.top_inner_products])
@@ -113,9 +111,8 @@ def test_the_production_searches_on_the_embeddings(spark, test_data):
         (row["vec_id"], row["embedding"])
         for row in pq.read_table(data_dir / "embeddings.parquet").to_pylist()
     ]
-    assert sorted(
-        queries.top_scoring_embeddings(spark, str(data_dir)).collect()
-    ) == highest(rows, lambda key: key % 100 == 0)
+    scored = queries.top_scoring_embeddings(spark, str(data_dir)).collect()
+    assert sorted(scored) == highest(rows, lambda key: key % 100 == 0)
 
     true = {(query, key): distance for query, _, key, distance in nearest(rows, lambda key: key % 100 == 0)}
     found = {
