@@ -12,7 +12,7 @@ from farelake.operators.cleaning import with_calendar
 from farelake.operators.corrections import sound_corrections
 from farelake.operators.frames import small_frame, stack
 from farelake.period import Month, Period, in_months, months_of, rows_per_month
-from farelake.plans import bronze, gold, silver, totals
+from farelake.plans import bronze, gold, reissue, silver, totals
 from farelake.schemas import FILE_MONTH, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
 
@@ -94,7 +94,11 @@ def layer_counts(lake: Lakehouse) -> DataFrame:
 
 
 def run_month(lake: Lakehouse, file_month: Month) -> DataFrame:
-    """Load a month's new landing files into bronze, and then :func:`run_file_month`."""
+    """Load a month's new landing files into bronze, and then :func:`run_file_month`.
+
+    A reissue that was stopped is finished first, or its files would pass for additions to the month.
+    """
+    reissue.finish(lake)
     bronze.load_new_files(lake, lake.landing.read([file_month]))
     return run_file_month(lake, lake.bronze.read(), file_month)
 

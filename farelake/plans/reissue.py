@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.cleaning import passing, with_calendar
-from farelake.operators.conform import as_bronze
+from farelake.operators.conform import as_bronze, conform, conformed_columns
 from farelake.operators.frames import stack
 from farelake.operators.joins import join_null_safe, possible_matches
 from farelake.period import Month, Period, in_months, months_of
@@ -17,6 +17,7 @@ from farelake.plans import gold, silver
 from farelake.schemas import DELIVERY_MONTH, FILE_MONTH, PICKUP, REQUIRED, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
 from farelake.sources.scratch import snapshot
+from farelake.sources.storage import Ledger
 
 
 class Reissue:
@@ -73,17 +74,33 @@ def apply(lake: Lakehouse, delivery: DataFrame) -> list[Month]:
     """Apply a reissue to all layers, and return the trip months it reached.
 
     It first supersedes the earlier edition in the landing zone, so that no later run loads that
-    again. Bronze changes last: only its old rows can tell which trip months lose trips, so a run
-    that stops earlier finds the same months when it is repeated.
+    again. A delivery without the required columns fails before it can displace anything.
     """
+    conformed_columns(delivery.schema, REQUIRED)
+    finish(lake)
     file_months = months_of(delivery, DELIVERY_MONTH)
-    if not file_months:
-        return []
-    # Fails for a delivery without the required columns, before it can displace a sound edition.
-    as_bronze([delivery])
+    _under_way(lake).record({"file_months": file_months})
     lake.landing.supersede(delivery, file_months)
-    (delivery,) = lake.landing.read(file_months)
-    months = reprocess_silver(lake, lake.bronze.read(), delivery)
-    gold.refresh(lake, months)
-    bronze_jobs.overwrite_months(lake, delivery)
+    return finish(lake)
+
+
+def finish(lake: Lakehouse) -> list[Month]:
+    """Carry a reissue that is under way, or was stopped, from the landing zone through the layers.
+
+    Bronze changes last. Only its old rows can tell which trip months lose trips, so a run that
+    stops earlier finds the same months when it is repeated.
+    """
+    entry, months = _under_way(lake).latest(), []
+    if entry is None:
+        return months
+    if deliveries := lake.landing.read(Month(*month) for month in entry["file_months"]):
+        edition = conform(deliveries)
+        months = reprocess_silver(lake, lake.bronze.read(), edition)
+        gold.refresh(lake, months)
+        bronze_jobs.overwrite_months(lake, edition)
+    _under_way(lake).record(None)
     return months
+
+
+def _under_way(lake: Lakehouse) -> Ledger:
+    return Ledger(lake.root / "_reissues")

@@ -108,7 +108,7 @@ def add_trips(lake: Lakehouse, offered: DataFrame) -> list[Month]:
     rewritten. A trip that a correction has replaced does not come back.
     """
     if not lake.silver.exists():
-        lake.silver.append(_as_stored(lake, distinct_trips(offered)))
+        lake.silver.append(_as_stored(lake, _corrected(lake, offered, list(lake.period))))
         return lake.silver.months()
     days = dict(offered.groupBy(F.col(PICKUP).cast("date")).count().collect())
     counts: Counter[Month] = Counter()

@@ -109,26 +109,18 @@ class LandingZone:
         and only its other files are named one by one. Every row gets its file's path and month.
         """
         files = files.withColumn("layout", F.when(F.expr(wanted), F.col("layout")))
-        groups = files.groupBy(*DELIVERY_MONTH, "layout").agg(
-            F.count("*").alias("n"), F.min("file_path")
-        ).collect()
-        usual, examples = {}, {}
-        for year, month, layout, _, example in sorted(
-            groups, key=lambda group: (group.n, group.layout or "")
-        ):
-            if layout:
-                usual[Month(year, month)], examples[layout] = layout, example
-
-        paths, skipped = defaultdict(list), defaultdict(list)
+        summary = F.count("*").alias("files"), F.min("file_path")
+        groups = files.groupBy(*DELIVERY_MONTH, "layout").agg(*summary).collect()
+        groups.sort(key=lambda group: (group.files, group.layout or ""))
+        usual = {Month(year, month): layout for year, month, layout, *_ in groups if layout}
+        examples = {layout: example for *_, layout, _, example in groups if layout}
+
+        paths, skipped, is_odd = defaultdict(list), defaultdict(list), F.lit(False)
         for month, layout in usual.items():
             paths[layout].append(str(self.folder(month)))
-        if usual and len(groups) > len(usual):
-            is_odd = (
-                in_months(DELIVERY_MONTH, [month]) & ~files.layout.eqNullSafe(usual[month]) for month in usual
-            )
-            odd = files.where(
-                F.array_contains(F.array(*is_odd), True)
-            ).select("file_path", *DELIVERY_MONTH, "layout")
+            is_odd |= in_months(DELIVERY_MONTH, [month]) & ~files.layout.eqNullSafe(layout)
+        if len(groups) > len(usual):
+            odd = files.where(is_odd).select("file_path", *DELIVERY_MONTH, "layout")
             for path, year, month, layout in odd.collect():
                 skipped[usual[Month(year, month)]].append("/".join(path.split("/")[-3:]))
                 paths[layout].append(path)

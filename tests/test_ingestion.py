@@ -124,9 +124,8 @@ def test_bad_files_are_set_aside_with_their_reason_and_affect_no_other(lake):
     folder = local(lake.landing.folder(JANUARY))
     whole = (folder / "usual a.parquet").read_bytes()
     # Spoiled on purpose: empty, cut off, and with a sound footer after overwritten pages.
-    for name, content in {
-        "empty": b"", "cut%20off": whole[:100], "holed": whole[:4] + bytes(80) + whole[84:]
-    }.items():
+    spoiled = {"empty": b"", "cut%20off": whole[:100], "holed": whole[:4] + bytes(80) + whole[84:]}
+    for name, content in spoiled.items():
         (folder / f"{name}.parquet").write_bytes(content)
     before = {file: file.read_bytes() for file in folder.iterdir()}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,14 +144,17 @@ def test_a_monthly_run_after_a_stopped_republish_finds_every_month(
     assert amounts(lake) == means(lake) == [(1, 10.0), (2, 10.0), (3, 10.0)]
 
 
-def test_routine_runs_undo_neither_a_reissue_nor_a_correction(spark, lake):
+@pytest.mark.parametrize("stopped", [False, True])
+def test_routine_runs_undo_neither_a_reissue_nor_a_correction(spark, lake, monkeypatch, stopped):
     landing.fill(lake, [frame(spark, [trip(), trip("2023-03-05")], DELIVERY)])
     pipeline.run_layers(lake)
-    reissue.apply(lake, frame(spark, [trip("2023-03-05", total_amount=12.0)], DELIVERY))
+    if stopped:
+        stop_at_call(monkeypatch, silver, "reprocess")
+    with pytest.raises(SimulatedStop) if stopped else nullcontext():
+        reissue.apply(lake, frame(spark, [trip("2023-03-05", total_amount=12.0)], DELIVERY))
     pipeline.run_month(lake, Month(2023, 3))
-    assert amounts(lake) == means(lake) == values(
-        lake.bronze.read(), "_month", "total_amount"
-    ) == [(1, 10.0), (3, 12.0)]
+    loaded = values(lake.bronze.read(), "_month", "total_amount")
+    assert amounts(lake) == means(lake) == loaded == [(1, 10.0), (3, 12.0)]
 
     pipeline.apply_corrections(
         lake, frame(spark, [correction(1, "2023-03-01", total_amount=30.0)], CORRECTIONS)
@@ -163,7 +167,7 @@ def test_routine_runs_undo_neither_a_reissue_nor_a_correction(spark, lake):
 
 def test_a_reissue_that_stops_between_two_editions_loses_no_landing_month(spark, lake, monkeypatch):
     landing.fill(lake, [frame(spark, [trip()], DELIVERY)])
-    stop_at_call(monkeypatch, StoragePath, "rename", 3)
+    stop_at_call(monkeypatch, StoragePath, "rename", 4)
     with pytest.raises(SimulatedStop):
         reissue.apply(lake, frame(spark, [trip(total_amount=12.0)], DELIVERY))
     assert not lake.landing.folder(Month(2023, 1)).exists()

@@ -169,9 +169,8 @@ def test_a_surge_that_returns_every_week_is_forecast_in_full(spark):
     counts = spark.range(4 * 168).selectExpr(
         "0L AS location_id", "id AS slot", "if(id % 168 = 5, 9000, 10) AS count"
     )
-    assert values(
-        demand.weekly_rates(counts, zones, list(range(4 * 168))), "rate"
-    ) == pytest.approx([10] * 167 + [9000])
+    rates = demand.weekly_rates(counts, zones, list(range(4 * 168)))
+    assert values(rates, "rate") == pytest.approx([10] * 167 + [9000])
 
 
 def test_mays_trips_do_not_move_the_forecast(spark, awkward_dir):
