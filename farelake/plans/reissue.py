@@ -77,9 +77,9 @@ def apply(lake: Lakehouse, delivery: DataFrame) -> list[Month]:
     again. A delivery without the required columns fails before it can displace anything.
     """
     conformed_columns(delivery.schema, REQUIRED)
-    finish(lake)
     file_months = months_of(delivery, DELIVERY_MONTH)
-    _under_way(lake).record({"file_months": file_months})
+    unfinished = (_under_way(lake).latest() or {}).get("file_months", [])
+    _under_way(lake).record({"file_months": sorted({*map(tuple, unfinished), *file_months})})
     lake.landing.supersede(delivery, file_months)
     return finish(lake)
 
