@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import shingles
 from farelake.llm.batches import text_of
-from farelake.llm.salting import join_salted, with_totals
+from farelake.llm.salting import join_salted, pair_up, salts_drawn, with_totals
 from farelake.operators.components import connected_components
 from farelake.operators.joins import broadcast_if_small
 from farelake.sources.scratch import snapshot, temporary_snapshots
@@ -189,18 +189,20 @@ class _Linker:
         """
         halves = undecided.withColumn("half", F.explode("halves")).drop("halves")
         members = self._store(
-            _of_several_groups(halves, "half", core=F.min(F.struct("private", "group")))
+            _of_several_groups(halves, "half", core=F.min(F.struct("private", "group")), drawn=salts_drawn())
             .where(self._banding.links(F.col("shared"), F.expr("shared + private + core.private")))
-            .selectExpr(*halves.columns, "group = core.group AS in_core")
+            .selectExpr(*halves.columns, "drawn", "group = core.group AS in_core")
         )
         described = (f"{name} AS other_{name}" for name in ("group", "shared", "private", *_BITMAP))
-        outside = members.where("NOT in_core").selectExpr("half", "doc AS other", *described)
+        outside = members.where("NOT in_core").selectExpr(
+            "half", "drawn AS salts", "doc AS other", *described
+        )
 
         differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
         most_overlap = F.expr(f"least(shared, other_shared, (shared + other_shared - ({differing})) div 2)")
         sizes = F.expr("shared + private + other_shared + other_private")
         return (
-            join_salted(members, outside, "half", dealt_by="doc")
+            pair_up(members, outside, "half", dealt_by="doc")
             .where("group != other_group AND (in_core OR doc < other)")
             .where(self._banding.links_sets(most_overlap, sizes))
             .select("doc", "other", "group", "other_group")

@@ -21,7 +21,8 @@ def with_totals(
 ) -> DataFrame:
     """The ``rows`` of the keys whose ``totals`` meet the condition ``having``, with those totals."""
     salted = _salted(rows, dealt_by)
-    groups = salted.groupBy(key).agg(_salts_drawn(), *(total.alias(name) for name, total in totals.items()))
+    named = (total.alias(name) for name, total in {"salts": salts_drawn(), **totals}.items())
+    groups = salted.groupBy(key).agg(*named)
     return salted.join(_per_salt(groups.where(having)), [key, "salt"]).drop("salt")
 
 
@@ -30,16 +31,25 @@ def join_salted(
 ) -> DataFrame:
     """An inner or left join of ``rows``, whose column ``dealt_by`` varies within a key, with ``lookup``."""
     salted = _salted(rows, dealt_by)
-    wanted = salted.groupBy(key).agg(_salts_drawn()).join(lookup, key)
+    wanted = salted.groupBy(key).agg(salts_drawn().alias("salts")).join(lookup, key)
     return salted.join(_per_salt(wanted), [key, "salt"], how).drop("salt")
 
 
-def _salted(rows: DataFrame, dealt_by: str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(dealt_by), F.lit(_SALTS)).cast("int"))
+def pair_up(rows: DataFrame, others: DataFrame, key: str, *, dealt_by: str) -> DataFrame:
+    """An inner join in which a key may be hot on both sides.
+
+    ``others`` must carry the :func:`salts_drawn` by ``rows`` as ``salts``, from :func:`with_totals`.
+    """
+    return _salted(rows, dealt_by).join(_per_salt(others), [key, "salt"]).drop("salt")
+
 
+def salts_drawn() -> Column:
+    """The total that says which salts the rows of a key drew."""
+    return F.expr("bit_or(shiftleft(1L, salt))")
 
-def _salts_drawn() -> Column:
-    return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+
+def _salted(rows: DataFrame, dealt_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(dealt_by), F.lit(_SALTS)).cast("int"))
 
 
 def _per_salt(groups: DataFrame) -> DataFrame:
