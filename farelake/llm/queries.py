@@ -27,6 +27,8 @@ PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 OLD_SHARDS, NEW_SHARDS = 12, 16
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings found for each one whose id is divisible by 100."""
@@ -61,19 +63,19 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether decoding them restores its text."""
     model = unigram.UnigramModel.load(tokenizer_file(PIECE_VOCABULARY))
-    encoded = unigram.encode_verified(datasets.read(spark, data_dir, "documents"), model)
+    encoded = unigram.encode_verified(_texts(spark, data_dir, "documents"), model)
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
-    pages = extraction.extract(datasets.read(spark, data_dir, "pages"))
+    pages = extraction.extract(_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies (five-word shingles, similarity 0.75), and which one stays."""
-    return near_duplicates.components(datasets.read(spark, data_dir, "documents"))
+    return near_duplicates.components(_texts(spark, data_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +99,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
-    documents = datasets.read(spark, data_dir, "documents")
+    documents = _texts(spark, data_dir, "documents")
     scored = toxicity.score(documents, toxicity.fit(documents, training_labels(spark, data_dir)))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return packed(datasets.read(spark, data_dir, "documents")).drop("ids")
+    return packed(_texts(spark, data_dir, "documents")).drop("ids")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +120,20 @@ def packed(documents: DataFrame) -> DataFrame:
     return pieces.select(*pieces.columns[:3], F.crc32("ids").alias("ids_crc32"), *pieces.columns[3:])
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python tasks 4 MB at a time rather than 64, unless it has a size of its own.
+
+    A task holds several copies of its batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def _texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    use_small_batches(spark)
+    return datasets.read(spark, data_dir, table)
+
+
 def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     embeddings = datasets.read(spark, data_dir, "embeddings")
     return embeddings, embeddings.where("vec_id % 100 = 0")
