@@ -20,11 +20,13 @@ from farelake.sources.scratch import SnapshotSeries
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a lexicon, learned from the labelled ones among them, does not reject."""
+    queries.use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit(docs, queries.training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of exact and near copies: that with the smallest id."""
+    queries.use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -35,6 +37,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in the training sequences."""
+    queries.use_small_batches(spark)
     return queries.packed(docs)
 
 
