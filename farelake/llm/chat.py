@@ -18,8 +18,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import join_null_safe
-
 VALID, UNFINISHED, OUT_OF_ORDER = "valid", "unfinished", "out_of_order"
 _ESCAPE = "\\"
 
@@ -99,16 +97,16 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT, part_turns: in
     empty, and the rows without a ``conv_id`` form one conversation. Texts are never cut, other
     columns are ignored, and an empty table gives an empty result.
     """
+    # Structs are equal even where they hold nulls, so the join needs no shuffle beyond the aggregation's.
     rows = turns.select(
-        "conv_id",
-        F.expr(f"bigint(turn) div {part_turns}").alias("stretch"),
+        F.expr(f"struct(conv_id, bigint(turn) div {part_turns} AS stretch) AS key"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).groupBy("conv_id", "stretch")
+    ).groupBy("key")
     spoken = rows.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     roles = rows.agg(F.sort_array(F.collect_list(F.struct("turn", "role")))["role"].alias("roles"))
-    parts = join_null_safe(spoken, _validated(roles, template), ["conv_id", "stretch"], "inner")
+    parts = spoken.join(_validated(roles, template), "key")
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
     return parts.select("conv_id", "part", "parts", "status", segments.alias("segments"))
 
@@ -177,14 +175,14 @@ def _validated(parts: DataFrame, template: Template) -> DataFrame:
     def run_from(state: Column) -> Column:
         return F.aggregate("roles", state, lambda now, role: F.coalesce(table[role][now], F.lit(refused)))
 
-    moves = F.struct("stretch", F.transform(F.lit(list(range(refused + 1))), run_from).alias("moves"))
-    chained = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(moves)).alias("chain"))
+    moves = F.struct("key", F.transform(F.lit(list(range(refused + 1))), run_from).alias("moves"))
+    chained = parts.groupBy("key.conv_id").agg(F.sort_array(F.collect_list(moves)).alias("chain"))
     last = F.aggregate("chain", F.lit(0), lambda now, part: part["moves"][now])
     statuses = F.lit([*(VALID if state in template.final else UNFINISHED for state in states), OUT_OF_ORDER])
     judged = chained.select(
-        "conv_id", "chain.stretch", F.size("chain").alias("parts"), statuses[last].alias("status")
+        "conv_id", "chain.key", F.size("chain").alias("parts"), statuses[last].alias("status")
     )
-    return judged.select("conv_id", "parts", "status", F.posexplode("stretch").alias("part", "stretch"))
+    return judged.select("conv_id", "parts", "status", F.posexplode("key").alias("part", "key"))
 
 
 def _segments(role: Column, text: Column, template: Template) -> Column:
