@@ -30,7 +30,7 @@ from farelake.llm import shingles
 from farelake.llm.batches import text_of
 from farelake.llm.salting import join_salted, pair_up, salts_drawn, with_totals
 from farelake.operators.components import connected_components
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, possible_matches
 from farelake.sources.scratch import snapshot, temporary_snapshots
 
 # The columns that hold a text's bitmap, 64 bits each.
@@ -166,7 +166,7 @@ class _Linker:
         the bitmap of those that are ``shared``.
         """
         contested = _of_several_groups(_in_buckets(grouped), "bucket").select("doc", "group").distinct()
-        held = self._sets.join(self._store(contested), "doc").selectExpr(
+        held = self._sets.join(broadcast_if_small(self._store(contested)), "doc").selectExpr(
             "doc", "group", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
         )
         word, bit = f"pmod(shingle >> 6, {len(_BITMAP)})", "1L << int(shingle & 63)"
@@ -210,9 +210,12 @@ class _Linker:
         )
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` (``doc``, ``other``) whose full sets are similar enough."""
-        others = self._sets.toDF("other", "other_shingles")
-        both = join_salted(self._store(pairs), others, "other", dealt_by="doc").join(self._sets, "doc")
+        """The ``pairs`` (``doc``, ``other``) whose full sets are similar enough. Other sets stay put."""
+        pairs = self._store(pairs)
+        count = pairs.count()
+        own = possible_matches(self._sets, pairs.select("doc"), count)
+        others = possible_matches(self._sets.toDF("other", "other_shingles"), pairs.select("other"), count)
+        both = join_salted(pairs, others, "other", dealt_by="doc").join(own, "doc")
         overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
         sizes = F.size("shingles").cast("long") + F.size("other_shingles")
         return both.where(self._banding.links_sets(overlap, sizes)).select(pairs.columns)
