@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, which bounds its scratch arrays.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def text_of(column: str | Column) -> Column:
@@ -21,6 +25,24 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task hand its freed memory back to the system when it ends.
+
+    Spark reuses its Python workers, and their allocators would each keep the peak of any earlier stage.
+    """
+
+    @wraps(task)
+    def tidy_task(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library needs this, and only it has it.
+        with suppress(OSError, AttributeError):
+            ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+    return tidy_task
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows whose ``sizes`` add up to at most ``limit`` and one more row."""
     if len(sizes):

@@ -29,14 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import slices, text_of, text_slices
+from farelake.llm.batches import releasing_memory, slices, text_of, text_slices
 from farelake.llm.tokens import Encoder
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " window long, step_id long, ids binary"
 )
-_TEXT_BYTES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -91,6 +90,7 @@ def pack(
     tasks = min(pools, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = texts.withColumn("pool", pool).repartitionById(tasks, "pool")
 
+    @releasing_memory
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, so the library is not to start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -185,10 +185,11 @@ def _tokenized(
     """The ids and tokens of a pool's documents, in loads of about ``pool_tokens`` at most."""
     doc_ids, tokens, held = [], [], 0
     for batch in batches:
-        for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+        for rows in text_slices(batch["text"]):
             encoded = encoder.encode(batch["text"][rows])
             ends = encoded.offsets.to_numpy()[1:]
-            ids = np.insert(encoded.values.to_numpy(), ends, end_id).astype("<u4", copy=False)
+            ids = np.insert(encoded.values.to_numpy(), ends, end_id)
+            ids = ids.astype(np.min_scalar_type(ids.max()))
             tokens += np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
             doc_ids += batch["doc_id"][rows].to_pylist()
             held += len(ids)
@@ -221,8 +222,7 @@ def _piece_batches(
 ) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in _PIECES.split(",")]
     for some in slices(4 * places[:, 2]):
-        ids = [
-            tokens[row][start : start + length].tobytes() for row, start, length in places[some, :3].tolist()
-        ]
+        pieces = (tokens[row][start : start + length] for row, start, length in places[some, :3].tolist())
+        ids = [piece.astype("<u4").tobytes() for piece in pieces]
         rows, *figures = places[some].T
         yield pa.record_batch([doc_ids.take(rows), *figures, pa.array(ids, pa.binary())], names)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from farelake.llm.batches import Words, lists, offsets_of, ranges, text_slices
+from farelake.llm.batches import Words, lists, offsets_of, ranges, releasing_memory, text_slices
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -24,6 +24,7 @@ _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     """For each row of (``doc``, ``text``), the sorted array of its ``shingles``."""
 
+    @releasing_memory
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, offsets, hashes in _sets(batches, width):
             yield pa.record_batch({"doc": ids, "shingles": lists(offsets, hashes.view(np.int64))})
@@ -38,6 +39,7 @@ def signatures(texts: DataFrame, width: int, collections: int, collection_size:
     collection of ``collection_size`` minhashes, and two of them make the key of a hash table.
     """
 
+    @releasing_memory
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, offsets, hashes in _sets(batches, width):
             halves = _half_keys(offsets, hashes, collections, collection_size)

@@ -18,7 +18,7 @@ _PROBES = [
     " ".join(f"{letter}a{letter}{letter}, a{letter}?!" for letter in map(chr, range(33, 256))),
     " It's  two\tLINES,\r\n\x0b\x0cisn't it... 12 ½ é ΟΔΟΣ 文字 ",
 ]
-_MAX_REMEMBERED_STEMS = 500_000
+_MAX_REMEMBERED_STEMS = 200_000
 _STEMS_PER_CALL = 256
 # The library needs about a hundred times a text's size while it encodes it.
 _BYTES_PER_CALL = 2**16

@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import shingles
-from farelake.llm.batches import Words, from_raw_bytes, ranges, raw_bytes, text_of, text_slices
+from farelake.llm.batches import (
+    Words,
+    from_raw_bytes,
+    ranges,
+    raw_bytes,
+    releasing_memory,
+    text_of,
+    text_slices,
+)
 from farelake.llm.lexicon import MAX_EDITS, LexiconMatcher
 from farelake.operators.frames import small_frame
 from farelake.sources.scratch import temporary_snapshot
@@ -84,6 +92,7 @@ class ToxicityModel:
         """A whole text's score from 0 to 1; 0 for a null or empty one."""
 
         @F.arrow_udf("double")
+        @releasing_memory
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             matcher = LexiconMatcher(self.terms)
             for texts in batches:
@@ -208,6 +217,7 @@ def _without_copies(examples: DataFrame, hashes: int = 4) -> DataFrame:
 def _document_counts(examples: DataFrame, context: Context) -> DataFrame:
     """For each ``word``, how many ``toxic`` and ``clean`` examples use it outside of quotations."""
 
+    @releasing_memory
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"]):
@@ -257,6 +267,7 @@ def _with_misspellings(
     """
     terms = tuple(weights)
 
+    @releasing_memory
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = LexiconMatcher(terms)
         for batch in batches:
