@@ -8,6 +8,7 @@ stands nearby in the same scope, which is a run of lines without a blank one.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -141,7 +142,8 @@ def annotate(
     The array is empty where nothing was found, and replaces a column of that name. Repeated rows
     and rows without an id get their spans like any other.
     """
-    joined, spans = _beside_spans(documents, kinds, reach, id_col, text_col)
+    found = find(documents, kinds, reach, id_col=id_col, text_col=text_col)
+    joined, spans = _beside_spans(documents, found, id_col, text_col)
     return joined.select(*_columns(documents, without="spans"), spans.alias("spans"))
 
 
@@ -159,22 +161,14 @@ def redact(
 
     Spans that overlap or touch become one placeholder, and ``length_col`` gets the new length.
     Endpoints, rows without spans (null texts among them) and all other columns stay as they are.
+    In a text with spans, broken UTF-8 becomes U+FFFD. The work is linear in the length of the text,
+    however many spans it has.
     """
-    joined, spans = _beside_spans(documents, kinds, reach, id_col, text_col)
-    text = documents[text_col]
-
-    def hide(done: Column, span: Column) -> Column:
-        gap = span["start"] - done["end"]
-        with_placeholder = F.concat(done["text"], text.substr(done["end"] + 1, gap), F.lit(placeholder))
-        so_far = F.when((gap > 0) | (done["end"] == 0), with_placeholder).otherwise(done["text"])
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    hidden = F.aggregate(
-        F.filter(spans, lambda span: span["role"] != ENDPOINT),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        hide,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    found = find(documents, kinds, reach, id_col=id_col, text_col=text_col).where(F.col("role") != ENDPOINT)
+    earlier = Window.partitionBy(*_TEXT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    placed = found.select(*_TEXT, "start", "end", F.max("end").over(earlier).alias("covered"))
+    joined, spans = _beside_spans(documents, placed, id_col, text_col)
+    hidden = F.array_join(_outside(text_of(documents[text_col]), spans), placeholder)
     new = {text_col: hidden, length_col: F.length(hidden)}
     columns = (
         F.when(F.size(spans) > 0, new[name]).otherwise(old).alias(name) if name in new else old
@@ -187,11 +181,30 @@ def _columns(documents: DataFrame, without: str | None = None) -> list[Column]:
     return [documents[f"`{name.replace('`', '``')}`"] for name in documents.columns if name != without]
 
 
+def _outside(text: Column, spans: Column) -> Column:
+    """The pieces of a text around its sorted spans, each of which says how far earlier ones ``covered`` it.
+
+    Spark finds a position in a string by counting from its start. In UTF-32 it is a plain offset.
+    """
+    apart = F.filter(spans, lambda span: span["covered"].isNull() | (span["start"] > span["covered"]))
+
+    def before(span: Column, wide: Column) -> Column:
+        first = F.coalesce(span["covered"], F.lit(0))
+        piece = F.substring(wide, 4 * first + 1, 4 * (span["start"] - first))
+        # Decoding drops one leading byte order mark, which must not be the piece's own.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+
+    encoded_once = F.array(F.encode(text, "UTF-32"))
+    pieces = F.transform(encoded_once, lambda wide: F.transform(apart, lambda span: before(span, wide)))[0]
+    return F.concat(pieces, F.array(F.substr(text, F.array_max(spans["end"]) + 1)))
+
+
 def _beside_spans(
-    documents: DataFrame, kinds: Sequence[Kind], reach: int, id_col: str, text_col: str
+    documents: DataFrame, spans: DataFrame, id_col: str, text_col: str
 ) -> tuple[DataFrame, Column]:
-    spans = snapshot(find(documents, kinds, reach, id_col=id_col, text_col=text_col))
-    found = spans.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(F.struct(*_SPAN))).alias("spans"))
+    spans = snapshot(spans)
+    span = F.struct(*spans.drop(*_TEXT).columns)
+    found = spans.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(span)).alias("spans"))
     if fits_broadcast(spans.count()):
         found = F.broadcast(found)
     # Hashing before the join lets Spark leave an unwanted text behind. No column has so long a name.

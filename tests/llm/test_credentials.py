@@ -123,3 +123,17 @@ def test_the_production_query_on_the_documents(spark, test_data):
         expected.append((row["doc_id"], counts["assign"], counts["access"], counts["hex"], digest))
     found = queries.secret_spans(spark, str(test_data / "sf0.01")).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
+
+
+def test_a_long_list_of_secrets_is_redacted_whole_with_every_other_character_kept(spark):
+    # The keys are made up for the test.
+    around = ["\ufeff 🙂 ", "\ufffe文\n", "\x00", " é "] * 5_000
+    text = "".join(f"{number:032x}{after}" for number, after in enumerate(around))
+    (row,) = credentials.redact(documents(spark, [(1, text)])).collect()
+    assert row.text.split("<redacted>") == ["", *around]
+
+
+def test_broken_utf8_does_not_shift_a_redaction(spark):
+    # The cut-off character and the password are made up for the test.
+    broken = spark.sql("SELECT 1L AS doc_id, concat(string(x'f0'), ' password=hunter22 end') AS text")
+    assert credentials.redact(broken).first().text == "\ufffd password=<redacted> end"
