@@ -15,9 +15,10 @@ from farelake.functions.quoting import quoted
 from farelake.functions.times import whole_seconds
 from farelake.operators.cleaning import with_calendar
 from farelake.operators.frames import small_frame, stack
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import join_null_safe, possible_matches
 from farelake.period import Period
 from farelake.schemas import DELIVERY_COLUMNS, FILE_MONTH, PICKUP, SOURCE, TRIP_KEY, TRIP_MONTH
+from farelake.sources.scratch import snapshot
 from farelake.sources.tables import Table
 
 
@@ -95,19 +96,22 @@ def numeric_profile(bronze: DataFrame) -> DataFrame:
 def month_spill(bronze: DataFrame) -> DataFrame:
     """Rows per file month and pickup month, and the strays that their own month's files lack.
 
-    Rows filed in their own month lose their key before they are counted, so only strays are joined.
+    Rows filed in their own month lose their key before they are counted. Only the strays, and the
+    few other rows that may share a key with one, are shuffled.
     """
     months = (*FILE_MONTH, *TRIP_MONTH)
     rows = with_calendar(bronze.where(F.isnotnull(PICKUP))).withColumn("home", rules.in_own_file_month())
-    homeless = rows.groupBy(*TRIP_KEY).agg(F.expr("NOT bool_or(home) AS homeless")).where("homeless")
     stray_key = (F.expr(f"if(home, NULL, {name}) AS {name}") for name in TRIP_KEY)
+    counts = snapshot(rows.groupBy(*months, "home", *stray_key).count())
+    strays = counts.where("NOT home").select(*TRIP_KEY)
+    at_home = possible_matches(rows.where("home").select(*TRIP_KEY), strays, strays.count()).distinct()
     return (
-        join_null_safe(rows.groupBy(*months, *stray_key).count(), homeless, TRIP_KEY, "left")
+        join_null_safe(counts, at_home.withColumn("also_home", F.lit(True)), TRIP_KEY, "left")
         .groupBy(*months)
         .agg(
             F.expr("(trip_year - _year) * 12 + trip_month - _month").alias("month_offset"),
             F.sum("count").alias("qtd"),
-            F.expr("sum(if(homeless, count, 0))").alias("only_stray"),
+            F.expr("sum(if(NOT home AND also_home IS NULL, count, 0))").alias("only_stray"),
         )
     )
 

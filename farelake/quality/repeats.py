@@ -9,7 +9,7 @@ from farelake.functions.numbers import is_finite
 from farelake.functions.times import MINUTE, SECOND, from_micros, micros, slot
 from farelake.operators.cleaning import typed
 from farelake.operators.components import connected_components
-from farelake.operators.joins import join_spread, rows_of_groups
+from farelake.operators.joins import join_spread, possible_matches, rows_of_groups
 from farelake.schemas import DROPOFF, LOADED_AT, PICKUP, REQUIRED, ROUTE, SOURCE, TRIP_KEY
 from farelake.sources.scratch import snapshot
 
@@ -44,17 +44,23 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
 def refunds(bronze: DataFrame) -> DataFrame:
     """Each distinct refund, and whether and when a charge of the opposite amount was loaded.
 
+    Refunds are few, so they are stored first, and only the charges that may mirror one are shuffled.
     A refund and its charges share the absolute amount, so one aggregation brings them together.
     """
-    amount = F.col("total_amount")
-    usable = F.isnotnull(PICKUP) & F.isnotnull(DROPOFF) & is_finite("total_amount")
+    key, amount = (*TRIP_KEY, *ROUTE, "total_amount"), F.col("total_amount")
+    usable = bronze.where(F.isnotnull(PICKUP) & F.isnotnull(DROPOFF) & is_finite("total_amount"))
+    columns = *TRIP_KEY, *ROUTE, LOADED_AT, (-F.abs(amount)).alias("total_amount")
+    refunded = snapshot(usable.where(amount < 0).select(*columns))
+    charges = usable.where(amount > 0).select(*columns)
+    mirrored = possible_matches(charges, refunded.select(*key), refunded.count())
     return (
-        bronze.where(usable)
-        .groupBy(*TRIP_KEY, *ROUTE, (-F.abs(amount)).alias("total_amount"))
+        refunded.selectExpr("*", "false AS is_charge")
+        .union(mirrored.selectExpr("*", "true"))
+        .groupBy(*key)
         .agg(
-            F.bool_or(amount > 0).alias("matched"),
-            F.min(F.when(amount < 0, F.col(LOADED_AT))).alias("refund_loaded_at"),
-            F.min(F.when(amount > 0, F.col(LOADED_AT))).alias("charge_loaded_at"),
+            F.bool_or("is_charge").alias("matched"),
+            F.min(F.when(~F.col("is_charge"), F.col(LOADED_AT))).alias("refund_loaded_at"),
+            F.min(F.when(F.col("is_charge"), F.col(LOADED_AT))).alias("charge_loaded_at"),
         )
         .where("refund_loaded_at IS NOT NULL")
     )

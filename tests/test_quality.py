@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
+import pytest
+
 from farelake import Period
-from farelake.quality import profiles
+from farelake.operators import joins
+from farelake.quality import profiles, repeats
 from tests.builders import at, frame, trip, values
 
+PICKUPS = [at("2023-01-10 08:00") + timedelta(minutes=number) for number in range(3000)]
+
 
 def test_volume_alerts_name_a_missing_and_a_doubled_day_but_no_quiet_weekend(spark):
     days = [at("2023-02-01 12:00") + timedelta(days=number) for number in range(28)]
@@ -19,3 +25,40 @@ def test_volume_alerts_name_a_missing_and_a_doubled_day_but_no_quiet_weekend(spa
     alerts = profiles.volume_alerts(bronze, Period(2023, [2]))
     expected = [(date(2023, 2, 7), "shortfall"), (date(2023, 2, 16), "surplus")]
     assert values(alerts, "trip_date", "kind") == expected
+
+
+@pytest.fixture(params=["roomy", "saturated"])
+def sieved(request, monkeypatch) -> Iterator[None]:
+    """Run with a Bloom filter that must hold back nearly all ordinary trips, and with one of a single word."""
+    passed = []
+
+    def counted(*arguments):
+        rows = joins.possible_matches(*arguments)
+        passed.append(rows.count())
+        return rows
+
+    for module in (profiles, repeats):
+        monkeypatch.setattr(module, "possible_matches", counted)
+    if request.param == "saturated":
+        monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 1)
+    yield
+    (rows,) = passed
+    assert rows < 100 if request.param == "roomy" else rows > 1000
+
+
+def test_refunds_meet_only_the_charges_that_may_mirror_them(spark, sieved):
+    charges = [trip(pickup, VendorID=None) for pickup in PICKUPS]
+    mirrors = [trip(pickup, VendorID=None, total_amount=-10.0) for pickup in PICKUPS[:30]]
+    unmatched = [trip(pickup, VendorID=None, total_amount=-7.0) for pickup in PICKUPS[:20]]
+
+    refunds = repeats.refunds(frame(spark, charges + 2 * mirrors + unmatched))
+    assert values(refunds, "total_amount", "matched") == 30 * [(-10.0, True)] + 20 * [(-7.0, False)]
+
+
+def test_strays_meet_only_the_trips_that_may_share_their_key(spark, sieved):
+    at_home = [trip(pickup, VendorID=None) for pickup in PICKUPS]
+    also_at_home = [trip(pickup, VendorID=None, filed=2) for pickup in PICKUPS[:30]]
+    only_stray = [trip(pickup, filed=2) for pickup in PICKUPS[:20]]
+
+    spill = profiles.month_spill(frame(spark, at_home + also_at_home + 2 * only_stray))
+    assert values(spill, "month_offset", "qtd", "only_stray") == [(-1, 70, 40), (0, len(PICKUPS), 0)]
