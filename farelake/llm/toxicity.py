@@ -21,6 +21,7 @@ from farelake.llm import shingles
 from farelake.llm.batches import (
     Words,
     from_raw_bytes,
+    offsets_of,
     ranges,
     raw_bytes,
     releasing_memory,
@@ -43,7 +44,8 @@ _PUNCTUATION = b"!#%&'()+,-./:;<=>?[\\]^_`{|}~"
 _FOLDED = np.frombuffer(
     bytes.maketrans(_LOOKALIKES + _PUNCTUATION, _LETTERS + b" " * len(_PUNCTUATION)), "u1"
 )
-_QUOTE = '"'
+# A quotation mark becomes one of these words: it can only open, can only close, or can do either.
+_OPENING, _CLOSING, _QUOTE = "(", ")", '"'
 
 # Before any evidence, about this many words of a vocabulary are taken to be toxic.
 _EXPECTED_TERMS = 30
@@ -59,9 +61,10 @@ _DECISIVE_PERCENTS = range(50, 86)
 class Context:
     """How the words around a term change what it counts for.
 
-    A term between two quotation marks at most ``quote_words`` apart keeps the share ``quoted`` of
-    its weight. Otherwise the ``cue_words`` before it are looked at: after an address it counts
-    twice, and else after a mention it keeps the share ``mentioned``. Uses add up within ``window`` words.
+    A term between an opening and a closing quotation mark at most ``quote_words`` apart keeps the
+    share ``quoted`` of its weight; a stray mark, such as an inch sign, quotes nothing. Otherwise the
+    ``cue_words`` before it are looked at: after an address it counts twice, and else after a
+    mention it keeps the share ``mentioned``. Uses add up within ``window`` words.
     """
 
     window: int = 200
@@ -184,22 +187,47 @@ def _words(texts: pa.Array) -> Words:
     """Lower-case words without punctuation, and each quotation mark as a word of its own."""
     texts = pc.replace_substring_regex(texts, '["“”„«»]', f" {_QUOTE} ")
     offsets, data = raw_bytes(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM]", " "))
-    cased = Words.between_spaces(from_raw_bytes(offsets, _FOLDED[data]).view(pa.large_string()))
-    lower = pc.utf8_lower(pc.ascii_trim(cased.distinct, "*")).dictionary_encode()
+    folded, marks = _FOLDED[data], np.flatnonzero(data == ord(_QUOTE))
+    folded[marks] = _directed(marks, offsets, data)
+    cased = Words.between_spaces(from_raw_bytes(offsets, folded).view(pa.large_string()))
+    lower = _squeezed(pc.utf8_lower(pc.ascii_trim(cased.distinct, "*"))).dictionary_encode()
     return Words(cased.offsets, lower.indices.to_numpy()[cased.codes], lower.dictionary)
 
 
+def _directed(marks: np.ndarray, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """What each quotation mark can do, going by the side to which it clung before it was set in spaces."""
+    texts, space = np.searchsorted(offsets, marks, "right"), ord(" ")
+    before = np.where(marks - 2 >= offsets[texts - 1], data.take(marks - 2, mode="clip"), space)
+    after = np.where(marks + 2 < offsets[texts], data.take(marks + 2, mode="clip"), space)
+    word_before, word_after = _FOLDED[before] > space, _FOLDED[after] > space
+    sides = [word_after & ~word_before, (before > space) & ~word_after]
+    return np.select(sides, [ord(_OPENING), ord(_CLOSING)], ord(_QUOTE))
+
+
+def _squeezed(words: pa.Array) -> pa.Array:
+    """The words with each run of one letter from a to z cut to two, so that drawing it out is one edit."""
+    offsets, data = raw_bytes(words)
+    again = np.zeros(len(data) + 1, bool)
+    again[1:-1] = (data[1:] == data[:-1]) & (data[1:] >= ord("a")) & (data[1:] <= ord("z"))
+    again[offsets] = False
+    kept = ~(again & np.roll(again, 1))[:-1]
+    return from_raw_bytes(offsets_of(kept)[offsets], data[kept]).view(pa.large_string())
+
+
 def _among(words: Words, wanted: Collection[str]) -> np.ndarray:
     spellings = pa.array(list(wanted), words.distinct.type)
     return pc.is_in(words.distinct, spellings).to_numpy(zero_copy_only=False)
 
 
 def _quoted(words: Words, context: Context) -> np.ndarray:
-    """Which words stand between an odd quotation mark of their text and a close enough next one."""
-    marks = np.flatnonzero(_among(words, [_QUOTE])[words.codes])
+    """Which words stand between a mark that can open a quotation and a near enough one that can close it."""
+    marks = np.flatnonzero(_among(words, [_OPENING, _CLOSING, _QUOTE])[words.codes])
     texts = np.searchsorted(words.offsets, marks, "right")
-    opening = (np.arange(len(marks)) - np.searchsorted(texts, texts)) % 2 == 0
-    closed = opening[:-1] & (np.diff(texts) == 0) & (np.diff(marks) <= context.quote_words)
+    opens, closes = (~_among(words, [opposite])[words.codes[marks]] for opposite in (_CLOSING, _OPENING))
+    fits = opens[:-1] & closes[1:] & (np.diff(texts) == 0) & (np.diff(marks) <= context.quote_words)
+    # A mark serves one quotation, so of gaps that fit one after another, every second lies outside.
+    gaps = np.arange(len(fits))
+    closed = (gaps - np.maximum.accumulate(np.where(fits, -1, gaps))) % 2 == 1
     inside = np.zeros(len(words.codes), bool)
     inside[ranges(marks[:-1][closed], np.diff(marks)[closed])] = True
     return inside

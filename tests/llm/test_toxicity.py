@@ -87,6 +87,18 @@ def test_context_tells_abuse_from_quotation(spark, model):
     assert addressed > plain == after_lone_mark > 0.5 > mentioned > quoted > 0
 
 
+def test_a_stray_mark_neither_hides_abuse_nor_exposes_a_quotation(spark, model):
+    abuse = ['a 5" nail, idiot, not a 6" one', '"never closed, idiot, and "this" is', "« ba » idiot « ba »."]
+    quotations = ['a 5" nail, and "what an idiot!" on it', "ba „ein Idiot“ ba", "ba « un idiot ».", '"idiot"']
+    found = scores(spark, model, abuse + quotations)
+    assert [score >= 0.5 for score in found] == [True] * len(abuse) + [False] * len(quotations)
+
+
+def test_a_drawn_out_term_counts_as_one_misspelling(spark, model):
+    doubled, drawn_out, harmless = scores(spark, model, ["idioot", "IDIOoooooOT", "sooooo goooood"])
+    assert doubled == drawn_out >= 0.5 and harmless == 0
+
+
 def test_uses_add_up_only_within_a_window_and_never_across_texts(spark, model):
     once = 'ba "idiot" ba '
     one, near, far, again = scores(spark, model, [once, 2 * once, once + "ba " * 300 + once, once])
