@@ -99,7 +99,11 @@ def components(
 def drop_near_duplicates(
     documents: DataFrame, banding: Banding = Banding(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`components` keeps, with all their columns; of repeated rows, one stays."""
+    """The rows that :func:`components` keeps, with all their columns.
+
+    Of rows with the same id and text, one stays. Different texts under one id all stay if any of
+    them is kept, so a reused id never costs a document.
+    """
     renamed = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = components(renamed, banding).where("doc_id IS NOT NULL")
     verdicts = rows.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
@@ -111,7 +115,7 @@ def drop_near_duplicates(
     untouched, repeated = having_id(affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(having_id(repeated, "left_semi").dropDuplicates([id_col]))
+    return untouched.union(having_id(repeated, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 class _Linker:

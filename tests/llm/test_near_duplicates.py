@@ -65,6 +65,12 @@ def test_the_production_query_on_the_documents(spark, test_data):
     assert sorted(queries.near_duplicate_components(spark, str(data_dir)).collect()) == brute_force(rows)
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(1, "one text"), (1, "quite another"), (1, "one text"), (1, None), (2, "quite another")]
+    kept = near_duplicates.drop_near_duplicates(cluttered(documents(spark, rows)))
+    assert values(kept, "doc_id", "text") == [(1, None), (1, "one text"), (1, "quite another")]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_duplicates.components(documents(spark, [])).collect() == []
 
