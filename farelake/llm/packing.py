@@ -1,7 +1,7 @@
 """Hierarchical multi-length packing of documents into training sequences (Yao et al., 2025).
 
-Documents are dealt into pools by a hash of their id, which mixes all sources evenly, and each pool
-is tokenized and packed by one task:
+Documents are dealt into pools by a hash of their id and text, which spreads every source, reused id
+and group of copies evenly, and each pool is tokenized and packed by one task:
 
 1. A document is routed to the smallest context size, or tier, that holds it. A longer one is cut
    into full windows of the largest tier, and its remainder is routed like a document.
@@ -86,7 +86,7 @@ def pack(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     pools = max(math.ceil(texts.count() / tiers.pool_rows), 1)
-    pool = F.pmod(F.hash(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(pools))
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int")
     tasks = min(pools, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = texts.withColumn("pool", pool).repartitionById(tasks, "pool")
 

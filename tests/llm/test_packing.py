@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -92,6 +92,13 @@ def test_repeated_rows_are_each_packed_and_an_empty_table_is_not(spark, vocabula
     assert packing.pack(documents(spark, []), vocabulary, 2).collect() == []
 
 
+def test_rows_that_share_an_id_are_dealt_to_all_pools(spark, vocabulary):
+    rows = documents(spark, [(7, f"text {number}") for number in range(400)])
+    pieces = packing.pack(rows, vocabulary, 2, Tiers(pool_rows=100)).collect()
+    per_pool = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert per_pool.total() == 400 and max(per_pool.values()) < 150
+
+
 def test_the_production_query_on_the_documents(spark, test_data, vocabulary):
     stored = pq.read_table(test_data / "sf0.001" / "documents.parquet").to_pydict()
     pieces = queries.packed_pieces(spark, str(test_data / "sf0.001")).collect()
