@@ -1,7 +1,7 @@
 """A forgiving reading of HTML into flat arrays of nodes.
 
 The nodes are the block elements, and as their leaves the runs of text between block tags. Inline
-markup leaves only its link text and hints behind. Scripts, styles and comments leave nothing.
+markup leaves only its link text and hints behind. Scripts, styles, drawings and comments leave nothing.
 """
 
 from __future__ import annotations
@@ -68,6 +68,7 @@ _ENDED_BY = {
 _MARKUP = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
         | (script|style|title|textarea|noscript|iframe|noembed|noframes) (?=[\s/>]) .*? (?:</\1\s*>|\Z)
+        | svg (?=[\s/>]) [^>]*+ (?: (?<=/) > | > (?: [^<]++ | <(?!/?svg) )*+ </svg\s*> )
         | (/?[a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) (?:>|\Z)
         | [!?/] [^>]*+ >? )""",
     re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,

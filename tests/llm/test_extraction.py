@@ -53,6 +53,7 @@ PAGES = {
     + "</div><div>Made with care</div>",
     "unboxed": f"<ul>{LINKS}</ul><div>Welcome back</div>{STORY}<ul>{LINKS}</ul><div>Made with care</div>",
     "bare": STORY,
+    "with_a_self_closed_icon": f"<article>{STORY.replace('<h2>', '<svg width=9 /><h2>')}</article>",
 }
 
 
@@ -91,8 +92,10 @@ def test_decoding_finds_the_best_selection_without_an_orphan(seed):
         ("a<p class='", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        ('<p>an <SVG><path d="M0"/><text>x</text></SVG> icon</p>', ["an icon"]),
+        ("<svg>" * 20_000 + "never closed", ["never closed"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_would(page, blocks):
     assert Forest.parse([page]).texts == blocks
