@@ -90,7 +90,7 @@ KINDS = (
 _SCOPE_END = Kind("scope_end", "scope_end", r"(\n[\x20\t\r]*+\n)")
 # A text is known by its id and its hash, so rows that share an id keep their own spans.
 _TEXT = ["doc_id", "text_hash"]
-_SPAN = ["start", "precedence", "end", "kind", "role", "weak"]
+_SPAN = ["start", "precedence", "end", "kind", "role", "weak", "match_start"]
 
 
 def find(
@@ -107,6 +107,8 @@ def find(
     ``kinds``. A secret complements an identifier or an endpoint, and the reverse, if the two do not
     overlap and are at most ``reach`` characters apart. Texts are searched whole. Null and empty
     ones have no spans, repeated rows give their spans once, and other columns are ignored.
+
+    A span covers the part alone. Its whole match, with a label such as ``token=``, begins at ``match_start``.
     """
     parts = snapshot(
         _parts(documents.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")), kinds)
@@ -245,11 +247,12 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         of_kind("name").alias("kind"),
         of_kind("role").alias("role"),
         of_kind("weak").alias("weak"),
+        (F.col("end") - F.col("match_length")).alias("match_start"),
     )
 
 
 def _matches(kind: Kind, precedence: int) -> Column:
-    """For each match in ``text``, the part's ``length`` and how far its end is from the one before."""
+    """For each match in ``text``, its length, the part's, and how far its end is from the one before."""
     text, pattern = F.col("text"), F.lit(kind.pattern)
     pieces = F.arrays_zip(
         F.split(text, kind.pattern).alias("gap"),
@@ -263,6 +266,7 @@ def _matches(kind: Kind, precedence: int) -> Column:
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             F.length(piece["part"]).alias("length"),
+            F.length(piece["match"]).alias("match_length"),
         ),
     )
     hinted = reduce(lambda so_far, hint: so_far | text.contains(hint), kind.hints, F.lit(not kind.hints))

@@ -22,11 +22,11 @@ OPAQUE = "MadeUp/0" * 5
 HEX = "0123456789abcdef" * 2
 
 
-def unmistakable(text: str | None) -> list[tuple[str, int, int]]:
+def unmistakable(text: str | None, *, whole: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = (
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -115,7 +115,7 @@ def test_the_production_query_on_the_documents(spark, test_data):
     stored = pq.read_table(test_data / "sf0.01" / "documents.parquet").to_pylist()
     expected = []
     for row in stored:
-        spans = unmistakable(row["text"])
+        spans = unmistakable(row["text"], whole=True)
         counts, listed = Counter(span[0] for span in spans), ",".join(
             "{}:{}:{}".format(*span) for span in spans
         )
@@ -137,3 +137,14 @@ def test_broken_utf8_does_not_shift_a_redaction(spark):
     # The cut-off character and the password are made up for the test.
     broken = spark.sql("SELECT 1L AS doc_id, concat(string(x'f0'), ' password=hunter22 end') AS text")
     assert credentials.redact(broken).first().text == "\ufffd password=<redacted> end"
+
+
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(spark, tmp_path):
+    # The token and the password are made up for the test.
+    rows = documents(spark, [(1, f"🙂 token = '{HEX}'"), (2, "user=ada password:abcdefgh")])
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+
+    first, second = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert (first.spans, second.spans) == ("assign:2:43,hex:11:43", "account:5:8,assign:9:26")
+    assert second.base_sha256 == hashlib.sha256(b"assign:9:26").hexdigest()
+    assert min(credentials.redact(rows).collect()).text == "🙂 token = '<redacted>'"
