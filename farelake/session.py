@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Enough for all weeks of a year's months. A task that meets more partitions sorts its remaining rows.
+MAX_OPEN_FILES = 64
+
+# Per session and key, the value to restore and those of the open blocks, the latest first.
+_changed: dict[tuple[SparkSession, str], tuple[str, list[str]]] = {}
+_changing = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` or the local one is used."""
@@ -18,10 +26,28 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting another value until the block ends."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Give a session setting another value until the block ends.
+
+    The blocks of jobs that run side by side may overlap. The old value returns when the last one ends.
+    """
+    with _changing:
+        current = spark.conf.get(key)
+        spark.conf.set(key, value)
+        before, wanted = _changed.setdefault((spark, key), (current, []))
+        wanted.insert(0, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _changing:
+            wanted.remove(value)
+            if not wanted:
+                del _changed[spark, key]
+            spark.conf.set(key, wanted[0] if wanted else before)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a file open per partition and write its rows as they come.
+
+    Otherwise it first holds all of them, uncompressed, to sort them by partition.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))

@@ -22,6 +22,7 @@ from farelake.functions.quoting import quoted, text_literal
 from farelake.operators.frames import empty_frame
 from farelake.period import Month, in_months
 from farelake.schemas import with_comments
+from farelake.session import unsorted_writes
 from farelake.sources.storage import Ledger, StoragePath, WorkFolder
 
 _STAGING = "_staged"
@@ -243,7 +244,8 @@ class Table:
 
     def _stage(self, rows: DataFrame) -> WorkFolder:
         staged = WorkFolder(self.folder.parent / _STAGING)
-        rows.write.parquet(str(staged), partitionBy=self.month_columns or None)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.parquet(str(staged), partitionBy=self.month_columns or None)
         return staged
 
     def _finish(self, state: _State) -> _State:
