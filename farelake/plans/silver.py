@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,16 +26,21 @@ from farelake.operators.frames import stack
 from farelake.operators.joins import join_spread, new_rows, possible_matches
 from farelake.period import Month, in_months, rows_per_month
 from farelake.schemas import PICKUP, REQUIRED, TRIP_KEY, TRIP_MONTH, TRIP_ORDER, TRIP_WEEK
+from farelake.session import setting
 from farelake.sources.lakehouse import TRIPS, Lakehouse
-from farelake.sources.scratch import snapshot, temporary_snapshot
+from farelake.sources.scratch import snapshot, temporary_snapshot, temporary_snapshots
 from farelake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
+# A trip takes about ten times as many bytes in a sort as in a file.
+MAX_SORTED_ROWS = 2_000_000
 CORRECTIONS_TABLE = "trip_corrections"
 # A month with more bytes than this per offered row holds about as many trips as the offer, or more.
 _BYTES_WORTH_A_LOOKUP = 10
+# By default a union zips frames that are partitioned alike, which hands all months to the same task.
+_SEPARATE_PARTITIONS = ("spark.sql.unionOutputPartitioning", "false")
 
 
 @dataclass(frozen=True)
@@ -203,19 +208,36 @@ def compact(lake: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[Mont
     rows are distinct, which keeps the stretches even however many trips share a pickup time.
     """
     needed = {}
-    for *month, _, files, size in lake.silver.file_sizes().collect():
+    for *month, rows, files, size in lake.silver.file_sizes().collect():
         if files >= 2 * math.ceil(size / target_bytes):
-            needed[tuple(month)] = math.ceil(size / target_bytes)
+            needed[tuple(month)] = rows, math.ceil(size / target_bytes)
     if needed:
         stored, partitions = lake.silver.read(), lake.silver.month_columns
-        stretches = stack(
-            stored.where(in_months(partitions, [month])).repartitionByRange(files, *TRIP_ORDER)
-            for month, files in needed.items()
-        )
-        lake.silver.replace_months(stretches.sortWithinPartitions(*partitions, *TRIP_ORDER), needed)
+        with temporary_snapshots() as store, setting(lake.spark, *_SEPARATE_PARTITIONS):
+            months = (
+                partial(_stretches, stored.where(in_months(partitions, [month])), rows, files, store)
+                for month, (rows, files) in needed.items()
+            )
+            lake.silver.replace_months(stack(together(lake.spark, *months)), needed)
     return sorted({Month(*month[:2]) for month in needed})
 
 
+def _stretches(trips: DataFrame, rows: int, files: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A month's ``rows`` trips in order, with one partition for each of its new ``files``.
+
+    A file with more trips than a task should sort is sorted in consecutive runs by several tasks.
+    The runs are stored, and the file's own task only copies one after the other.
+    """
+    per_file = math.ceil(rows / files / MAX_SORTED_ROWS)
+    ordered = trips.repartitionByRange(files * per_file, *TRIP_ORDER).sortWithinPartitions(*TRIP_ORDER)
+    if per_file == 1:
+        return ordered
+    stored = store(ordered)
+    names = sorted(path.rpartition("/")[2] for path in stored.inputFiles())
+    runs = [stored.where(F.col("_metadata.file_name") == name) for name in names]
+    return stack(stack(runs[first : first + per_file]).coalesce(1) for first in range(0, len(runs), per_file))
+
+
 def month_counts(silver: DataFrame) -> DataFrame:
     """Silver rows per trip month."""
     return silver.groupBy(*TRIP_MONTH).agg(F.count("*").alias("qtd")).orderBy(*TRIP_MONTH)

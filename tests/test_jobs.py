@@ -343,3 +343,21 @@ def test_the_catalog_describes_every_column_of_silver_and_gold(spark, awkward_di
     for role, source in sources.items():
         expected = len(compare.expected_frame(awkward_dir, f"FROM {source}"))
         assert {column.table_rows for column in columns if column.table_role == role} == {expected}
+
+
+@pytest.mark.parametrize(("sorted_rows", "files", "tasks"), [(100, 1, 1), (10, 1, 8), (10, 2, 8)])
+def test_compaction_sorts_in_bounded_runs_and_gives_each_file_a_task(
+    spark, lake, monkeypatch, written_plans, sorted_rows, files, tasks
+):
+    monkeypatch.setattr(silver, "MAX_SORTED_ROWS", sorted_rows)
+    for hour in (13, 11, 14, 12):
+        pickups = (f"2023-0{month}-{day:02d} {hour}:00" for month in (1, 2) for day in range(1, 21))
+        add(spark, lake, *map(trip, pickups))
+    before = values(lake.silver.read(), PICKUP)
+    target = max(values(lake.silver.file_sizes(), "bytes")) // files + 1
+
+    assert silver.compact(lake, target) == [Month(2023, 1), Month(2023, 2)]
+    assert f", {tasks}), REPARTITION_BY_NUM" in "".join(written_plans) or tasks == 1
+    paths = [local(lake.silver.folder) / file for file in sorted(data_files(lake.silver))]
+    assert len({path.name.split("-")[1] for path in paths}) == len(paths) == 2 * files
+    assert [pickup for path in paths for pickup in pq.ParquetFile(path).read()[PICKUP].to_pylist()] == before
