@@ -42,3 +42,8 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark, config
 def test_routing_a_stream_sorts_neither_table(spark, awkward_dir, sorts):
     queries.streams.stream_quality_routing(spark, awkward_dir)
     assert sorts == [False, False]
+
+
+def test_storing_bronze_and_loading_new_files_sorts_nothing(spark, awkward_dir, sorts):
+    queries.maintenance.bronze_incremental_load(spark, awkward_dir)
+    assert sorts == [False, False]
