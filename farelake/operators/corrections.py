@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import finite
 from farelake.operators.cleaning import passing, with_calendar
-from farelake.operators.joins import join_null_safe, join_spread
+from farelake.operators.joins import join_null_safe, join_spread, without_keys
 from farelake.operators.ordered import in_sequence
 from farelake.period import Period
 from farelake.schemas import REQUIRED, SILVER, TRIP_KEY, TRIP_MONTH
@@ -54,7 +54,7 @@ def upsert(silver: DataFrame, updates: DataFrame, *, like: DataFrame | None = No
 
     For a silver that is still to be computed, a stored version ``like`` it tells the hot keys.
     """
-    untouched = join_spread(silver, updates.select(*TRIP_KEY), TRIP_KEY, "left_anti", like=like)
+    untouched = without_keys(silver, updates.select(*TRIP_KEY), like=like)
     return untouched.unionByName(updates, allowMissingColumns=True)
 
 

@@ -25,6 +25,7 @@ _MAX_SALTS = 10_000
 # A Bloom filter has a 64-bit word for every few keys, each of which sets four of its bits.
 _KEYS_PER_WORD = 4
 MAX_FILTER_WORDS = 2**22
+_FILTER_COLUMNS = ("_hash", "_word", "_bits", "_set")
 
 
 def fits_broadcast(rows: int) -> bool:
@@ -104,16 +105,41 @@ def possible_matches(stored: DataFrame, offered: DataFrame, offered_rows: int) -
     It lets about one other row in two hundred through. Its size is bounded, so beyond 16 million
     offered rows that share grows; no copy is ever missed.
     """
-    hashed = f"xxhash64({', '.join(offered.columns)})"
-    word = f"pmod(_hash >> 24, {min(offered_rows // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)}) AS _word"
+    words = F.broadcast(_filter_words(offered, offered_rows))
+    located = _in_filter(stored, offered.columns, offered_rows)
+    return located.join(words, "_word").where("(_bits & _set) = _bits").drop(*_FILTER_COLUMNS)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+    """The distinct ``rows`` that have none of some stored ``unwanted`` keys; null matches null.
+
+    If the keys are too many to broadcast, their Bloom filter is. Only the rows that it lets through
+    are shuffled for :func:`join_spread`, and all others stay in the tasks that hold them.
+    """
+    keys, count = unwanted.columns, unwanted.count()
+    if fits_broadcast(count):
+        return join_null_safe(rows, F.broadcast(unwanted), keys, "left_anti")
+
+    # Equal values have the same hash only if they have the same type.
+    typed = unwanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    words = F.broadcast(snapshot(_filter_words(typed, count)))
+    located = _in_filter(rows, keys, count).join(words, "_word", "left")
+    passes = F.expr("(_bits & _set) <=> _bits")
+    doubtful, clear = (located.where(side).drop(*_FILTER_COLUMNS) for side in (passes, ~passes))
+    return clear.unionByName(join_spread(doubtful, unwanted, keys, "left_anti", like=like))
+
+
+def _in_filter(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Add the ``_word`` and the ``_bits`` of each row's key in a Bloom filter for ``size`` keys."""
+    word = f"pmod(_hash >> 24, {min(size // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)}) AS _word"
     bits = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in range(0, 24, 6))
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _hash")
+    return hashed.selectExpr("*", word, f"{bits} AS _bits")
 
-    def located(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{hashed} AS _hash").selectExpr("*", word, f"{bits} AS _bits")
 
-    words = located(offered).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    passed = located(stored).join(F.broadcast(words), "_word").where("(_bits & _set) = _bits")
-    return passed.drop("_hash", "_word", "_bits", "_set")
+def _filter_words(keys: DataFrame, size: int) -> DataFrame:
+    """The Bloom filter of ``size`` keys: the bits that are ``_set`` in each ``_word``."""
+    return _in_filter(keys, keys.columns, size).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
 
 
 def new_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from farelake.functions.quoting import text_literal
 from farelake.operators.frames import small_frame
 from farelake.period import Month, in_months
 from farelake.schemas import DELIVERY_COLUMNS, DELIVERY_MONTH
-from farelake.session import setting
+from farelake.session import setting, unsorted_writes
 from farelake.sources.datasets import file_stream
 from farelake.sources.file_tasks import FILES, inspect_files, list_files
 from farelake.sources.storage import StoragePath, WorkFolder, literal_path
@@ -57,13 +57,14 @@ class LandingZone:
         if not months:
             return
         folders = {"year": F.col("file_year"), "month": F.format_string("%02d", "file_month")}
-        (
-            delivery.where(in_months(DELIVERY_MONTH, months))
-            .withColumns(folders)
-            .drop(*DELIVERY_COLUMNS)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(str(self.root), "overwrite" if overwrite else "append", list(folders))
-        )
+        with unsorted_writes(delivery.sparkSession):
+            (
+                delivery.where(in_months(DELIVERY_MONTH, months))
+                .withColumns(folders)
+                .drop(*DELIVERY_COLUMNS)
+                .write.option("partitionOverwriteMode", "dynamic")
+                .parquet(str(self.root), "overwrite" if overwrite else "append", list(folders))
+            )
 
     def supersede(self, delivery: DataFrame, months: Collection[Month]) -> None:
         """Make a delivery the only edition of its ``months``. The earlier files are archived, not removed.

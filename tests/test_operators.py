@@ -10,7 +10,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from farelake.operators import joins, networks
+from farelake.operators import corrections, joins, networks
 from farelake.operators.components import connected_components
 from farelake.operators.frames import small_frame
 from farelake.operators.ordered import in_sequence, order_statistics
@@ -206,3 +206,15 @@ def test_travel_times_chain_the_median_legs(spark, each_data_dir):
     times = sorted(analyses.zone_travel_times(spark, each_data_dir).collect())
     assert [row[:4] for row in times] == floyd_warshall(edges)
     assert [(*row[:2], row.direct_seconds) for row in times if row.direct_seconds] == edges
+
+
+def test_many_corrections_leave_the_other_trips_in_their_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    times = [f"TIMESTAMP_NTZ '2023-01-10' AS {name}" for name in (PICKUP, DROPOFF)]
+    trips = spark.range(4000, numPartitions=1).selectExpr("nullif(id % 2000, 0) AS VendorID", *times, "id")
+    updates = spark.range(100).selectExpr("int(nullif(id, 0)) AS VendorID", *times, "-1L AS id")
+
+    merged = corrections.upsert(trips, updates)
+    assert values(merged, "id") == [-1] * 100 + [n for n in range(4000) if n % 2000 >= 100]
+    assert max(map(len, merged.rdd.glom().collect())) > 3700

@@ -47,3 +47,8 @@ def test_routing_a_stream_sorts_neither_table(spark, awkward_dir, sorts):
 def test_storing_bronze_and_loading_new_files_sorts_nothing(spark, awkward_dir, sorts):
     queries.maintenance.bronze_incremental_load(spark, awkward_dir)
     assert sorts == [False, False]
+
+
+def test_filling_the_landing_zone_sorts_nothing(spark, awkward_dir, sorts):
+    queries.layers.landing_zone_fill(spark, awkward_dir)
+    assert set(sorts) == {False}
