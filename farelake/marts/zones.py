@@ -72,18 +72,20 @@ def next_pickup_wait(trips: DataFrame) -> DataFrame:
 
     This is an as-of join done as a sweep. A pickup within an hour of a dropoff lies in the same
     clock hour or the next, so each zone's clock hours are swept apart, each with the first pickup
-    of the next hour added at its end. Events at the same instant are merged beforehand.
+    of the next hour added at its end. Events at the same instant are merged beforehand. Dropoffs
+    and pickups are read by separate tasks, so that merging holds one entry per trip rather than two.
     """
     times = trips.select(*ROUTE, micros(PICKUP).alias("pickup"), micros(DROPOFF).alias("dropoff"))
-    events = times.selectExpr(
-        f"""stack(3,
-            DOLocationID, dropoff div {HOUR}, dropoff, 1, CAST(NULL AS BIGINT),
+    arrivals = times.selectExpr("DOLocationID", f"dropoff div {HOUR}", "dropoff", "1", "CAST(NULL AS BIGINT)")
+    departures = times.selectExpr(
+        f"""stack(2,
             PULocationID, pickup div {HOUR}, pickup, 0, pickup,
             PULocationID, pickup div {HOUR} - 1, pickup div {HOUR} * {HOUR}, 0, pickup
         ) AS (location_id, slot, instant, dropoffs, pickup)"""
     )
     instants = (
-        events.where("location_id IS NOT NULL")
+        departures.union(arrivals)
+        .where("location_id IS NOT NULL")
         .groupBy("location_id", "slot", "instant")
         .agg(F.sum("dropoffs").alias("dropoffs"), F.min("pickup").alias("pickup"))
     )

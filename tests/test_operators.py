@@ -218,3 +218,10 @@ def test_many_corrections_leave_the_other_trips_in_their_tasks(spark, configure,
     merged = corrections.upsert(trips, updates)
     assert values(merged, "id") == [-1] * 100 + [n for n in range(4000) if n % 2000 >= 100]
     assert max(map(len, merged.rdd.glom().collect())) > 3700
+
+
+def test_dropoffs_and_pickups_are_merged_by_separate_tasks(spark, awkward_dir):
+    plan = compare.plan_of(analyses.zone_next_pickup_wait(spark, awkward_dir))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    zones = sorted(("PULocationID" in scan, "DOLocationID" in scan) for scan in scans)
+    assert zones == [(False, True), (True, False)]
