@@ -54,6 +54,11 @@ def test_storing_bronze_and_overwriting_a_month_sorts_nothing(spark, awkward_dir
     assert sorts == [False, False]
 
 
+def test_storing_bronze_and_adding_a_column_sorts_nothing(spark, awkward_dir, sorts):
+    queries.maintenance.bronze_schema_evolution(spark, awkward_dir)
+    assert sorts == [False, False]
+
+
 def test_filling_the_landing_zone_sorts_nothing(spark, awkward_dir, sorts):
     queries.layers.landing_zone_fill(spark, awkward_dir)
     assert set(sorts) == {False}
