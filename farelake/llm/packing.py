@@ -36,6 +36,8 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " window long, step_id long, ids binary"
 )
+# The more text is encoded at a time, the smaller the share of its words that are distinct.
+_BYTES_PER_ENCODING = 2**22
 
 
 @dataclass(frozen=True)
@@ -185,14 +187,12 @@ def _tokenized(
     """The ids and tokens of a pool's documents, in loads of about ``pool_tokens`` at most."""
     doc_ids, tokens, held = [], [], 0
     for batch in batches:
+        encoded = _document_ids(batch["text"], encoder, end_id)
         for rows in text_slices(batch["text"]):
-            encoded = encoder.encode(batch["text"][rows])
-            ends = encoded.offsets.to_numpy()[1:]
-            ids = np.insert(encoded.values.to_numpy(), ends, end_id)
-            ids = ids.astype(np.min_scalar_type(ids.max()))
-            tokens += np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
+            some = list(itertools.islice(encoded, rows.stop - rows.start))
+            tokens += some
             doc_ids += batch["doc_id"][rows].to_pylist()
-            held += len(ids)
+            held += sum(map(len, some))
             if held >= pool_tokens:
                 yield pa.array(doc_ids, pa.int64()), tokens
                 doc_ids, tokens, held = [], [], 0
@@ -200,6 +200,15 @@ def _tokenized(
         yield pa.array(doc_ids, pa.int64()), tokens
 
 
+def _document_ids(texts: pa.Array, encoder: Encoder, end_id: int) -> Iterator[np.ndarray]:
+    for rows in text_slices(texts, _BYTES_PER_ENCODING):
+        encoded = encoder.encode(texts[rows])
+        ends = encoded.offsets.to_numpy()[1:]
+        ids = np.insert(encoded.values.to_numpy(), ends, end_id)
+        ids = ids.astype(np.min_scalar_type(ids.max()))
+        yield from np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
+
+
 def _packed(
     loads: Iterator[tuple[pa.Array, list[np.ndarray]]], first_id: int, tiers: Tiers
 ) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import itertools
 import os
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,17 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from farelake.llm.batches import Words, lists, text_slices
 
-# A word of Latin letters with any punctuation after it. All other words consist of a rest alone.
-_STEM_AND_REST = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[.,;:!?]*)$"
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+# Latin letters, up to the word's end or an ASCII sign or digit. All other words consist of a rest alone.
+_STEM_AND_REST = rf"^(?P<stem>{_LETTER}+)(?P<rest>(?:[[:punct:][:digit:]].*)?)$"
 _PROBES = [
-    " ".join(f"{letter}a{letter}{letter}, a{letter}?!" for letter in map(chr, range(33, 256))),
+    " ".join(f"{letter}a{letter}{letter}, a{letter}?! a{letter}a" for letter in map(chr, range(33, 256))),
     " It's  two\tLINES,\r\n\x0b\x0cisn't it... 12 ½ é ΟΔΟΣ 文字 ",
 ]
-_MAX_REMEMBERED_STEMS = 200_000
+# A byte-level vocabulary spells a visible byte as its Latin-1 character, and the others from U+0100 on.
+_INVISIBLE = sorted({*range(256)} - {*map(ord, pre_tokenizers.ByteLevel.alphabet())})
+_BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
+_MAX_REMEMBERED_BYTES = 2**20
 _STEMS_PER_CALL = 256
 # The library needs about a hundred times a text's size while it encodes it.
 _BYTES_PER_CALL = 2**16
@@ -45,13 +52,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merges_only = Tokenizer(self._tokenizer.model)
-        self._merges_only.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.WhitespaceSplit(),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
-        )
-        self._forget_stems()
+        self._merges_only.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(_BYTE_SYMBOLS[ord(" ")])
+        self._stems, self._rests = _Memo(self._merged), _Memo(self._whole)
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
@@ -61,8 +63,10 @@ class Encoder:
         spells_every_byte = bool(suffix) and all(
             byte in vocabulary and byte + suffix in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet()
         )
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        cuts_added = any(re.search(rf"^{_LETTER}|\s", token.content) or token.single_word for token in added)
         probes = pa.array(_PROBES)
-        self.by_word = spells_every_byte and self._by_word(probes) == self._whole(probes)
+        self.by_word = spells_every_byte and not cuts_added and self._by_word(probes) == self._whole(probes)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some texts without nulls."""
@@ -81,41 +85,37 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.between_spaces(texts)
         stems, rests = pc.extract_regex(words.distinct, _STEM_AND_REST).flatten()
-        stems = pc.utf8_lower(stems.fill_null("")).dictionary_encode()
-        rests = pc.coalesce(rests, words.distinct).dictionary_encode()
+        stems, stem_ids = self._stems.look_up(pc.utf8_lower(stems.fill_null("")))
+        rests, rest_ids = self._rests.look_up(pc.coalesce(rests, words.distinct))
 
-        part_ids = pa.concat_arrays([self._stem_ids(stems.dictionary), self._whole(rests.dictionary)])
-        parts = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
-        joined = part_ids.take(parts.ravel())
+        parts = np.column_stack([stems, rests + len(stem_ids)])
+        joined = pa.concat_arrays([stem_ids, rest_ids]).take(parts.ravel())
         return words.expand(lists(joined.offsets.to_numpy()[::2], joined.values))
 
-    def _stem_ids(self, stems: pa.Array) -> pa.ListArray:
-        if len(self._stem_numbers) > _MAX_REMEMBERED_STEMS:
-            self._forget_stems()
-        spellings = stems.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(
-            map(self._stem_numbers.get, spellings, itertools.repeat(-1)), np.int64, len(stems)
-        )
-        new = spellings[numbers < 0].tolist()
-        if new:
-            first = len(self._stem_numbers)
-            numbers[numbers < 0] = np.arange(first, first + len(new))
-            self._stem_numbers.update(zip(new, itertools.count(first)))
-            self._known_ids = pa.concat_arrays([self._known_ids, self._merged(new)])
-        return self._known_ids.take(numbers)
-
-    def _merged(self, stems: list[str]) -> pa.ListArray:
-        lines = (" ".join(some) for some in _batched(stems, _STEMS_PER_CALL))
+    def _merged(self, stems: pa.Array) -> pa.ListArray:
+        starts = np.arange(0, len(stems), _STEMS_PER_CALL)
+        joined = pc.binary_join(lists(np.append(starts, len(stems)), stems), " ")
+        lines = (codecs.charmap_decode(line.as_buffer(), "strict", _BYTE_SYMBOLS)[0] for line in joined)
         encoded = (
             self._merges_only.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines
         )
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
         return lists(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
 
-    def _forget_stems(self) -> None:
-        self._stem_numbers = {"": 0}
-        self._known_ids = pa.array([[]], pa.list_(pa.uint32()))
 
+class _Memo:
+    """The ids of the parts of words met so far. Once full it keeps the earliest, among them the frequent."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._encode = encode
+        self._parts = pa.array([""])
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
 
-def _batched(items: list[str], size: int) -> list[list[str]]:
-    return [items[start : start + size] for start in range(0, len(items), size)]
+    def look_up(self, parts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Each part's row in a table of ids, and that table. Only parts that are new are encoded."""
+        known = len(self._parts)
+        coded = pa.concat_arrays([self._parts, parts.cast(pa.string())]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
+        kept = np.count_nonzero(np.cumsum(pc.binary_length(coded.dictionary)) <= _MAX_REMEMBERED_BYTES)
+        self._parts, self._ids = coded.dictionary[:kept], ids[:kept]
+        return coded.indices.to_numpy()[known:], ids

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -52,6 +54,46 @@ def test_the_encoder_gives_the_librarys_ids(name, by_word):
         assert encoder.encode(pa.array(some)).to_pylist() == library_ids(tokenizer_file(name), some)
 
 
+@pytest.fixture
+def library_texts(monkeypatch) -> list[str]:
+    """All texts that the test's encoders hand to the library."""
+    texts, encode = [], Tokenizer.encode_batch_fast
+
+    def record(tokenizer: Tokenizer, batch: list[str], **options):
+        texts.extend(batch)
+        return encode(tokenizer, batch, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", record)
+    return texts
+
+
+def test_a_word_is_not_encoded_anew_for_each_sign_after_it(vocabulary, library_texts):
+    endings = [*string.punctuation, *string.digits, "'s", "'LL", "-like", "<\u0338", "<|endoftext|>"]
+    texts = [" ".join(word + ending for ending in endings) for word in prose(random.Random(2), 200)]
+    encoder = Encoder(Path(vocabulary).read_text(encoding="utf-8"))
+    library_texts.clear()
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(vocabulary, texts)
+    assert len(library_texts) <= len(endings) + 1
+
+
+def test_a_flood_of_rare_words_does_not_displace_the_usual_ones(vocabulary, library_texts):
+    usual = ["The café isn't (always) открыто"]
+    rare = [" ".join(map("".join, itertools.product("abcdefghijkl", repeat=5)))]
+    encoder = Encoder(Path(vocabulary).read_text(encoding="utf-8"))
+    for texts in (usual, rare, rare):
+        assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(vocabulary, texts)
+    library_texts.clear()
+    assert encoder.encode(pa.array(usual)).to_pylist() == library_ids(vocabulary, usual)
+    assert library_texts == []
+
+
+def test_an_added_token_is_not_cut_at_its_signs(vocabulary):
+    tokenizer, text = Tokenizer.from_file(vocabulary), "see end_of_turn here"
+    tokenizer.add_special_tokens(["end_of_turn"])
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert Encoder(tokenizer.to_str()).encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_documents_go_to_their_tier_and_step_groups_are_even():
     lengths = np.random.default_rng(0).lognormal(6.5, 1, 5000).astype(int).clip(1).tolist()
     steps = list(packing.step_groups(lengths, Tiers()))
