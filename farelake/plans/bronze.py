@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from farelake.operators.conform import as_bronze
 from farelake.operators.frames import empty_frame
 from farelake.operators.joins import rows_of_groups
-from farelake.period import Month, months_of, rows_per_month
+from farelake.period import Month, in_months, months_of, rows_per_month
 from farelake.schemas import AUDIT, DELIVERY_MONTH, EXTENDED_SOURCE, FILE_MONTH
 from farelake.sources.file_tasks import SOUND
 from farelake.sources.lakehouse import Lakehouse
@@ -71,12 +71,17 @@ def append(
 
 
 def load_new_files(
-    lake: Lakehouse, deliveries: Sequence[DataFrame], loaded_at: datetime | None = None
+    lake: Lakehouse,
+    deliveries: Sequence[DataFrame],
+    loaded_at: datetime | None = None,
+    *,
+    file_months: Collection[Month] | None = None,
 ) -> None:
     """Append the rows of the delivered files that bronze does not hold yet.
 
     Bronze's own ``_source_file`` column is the record of what was loaded. The append is all or
-    nothing, so after a stop a file is either there in full or is loaded again.
+    nothing, so after a stop a file is either there in full or is loaded again. Files whose path
+    fixes their month, as in the landing zone, need only be sought in their ``file_months``.
     """
     if not deliveries:
         return
@@ -84,17 +89,27 @@ def load_new_files(
     if not lake.bronze.exists():
         lake.bronze.append(rows)
         return
-    known = lake.bronze.read().select("_source_file").distinct()
+    stored = lake.bronze.read()
+    if file_months is not None:
+        stored = stored.where(in_months(FILE_MONTH, file_months))
+    known = stored.select("_source_file").distinct()
     new_files = rows.groupBy("_source_file").count().join(known, "_source_file", "left_anti")
     with temporary_snapshot(new_files) as files:
         lake.bronze.append(rows_of_groups(rows, files, ["_source_file"], "count"))
 
 
 def overwrite_months(
-    lake: Lakehouse, reissue: DataFrame, loaded_at: datetime | None = None
+    lake: Lakehouse,
+    reissue: DataFrame,
+    loaded_at: datetime | None = None,
+    *,
+    file_months: list[Month] | None = None,
 ) -> list[Month]:
-    """Replace each file month that ``reissue`` has rows for, and return those months."""
-    months = months_of(reissue, DELIVERY_MONTH)
+    """Replace each file month that ``reissue`` has rows for, and return those months.
+
+    A caller who knows these ``file_months`` saves the scan for them.
+    """
+    months = file_months or months_of(reissue, DELIVERY_MONTH)
     lake.bronze.replace_months(as_bronze([reissue], _source_schema(lake), loaded_at), months)
     return months
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from farelake.sources.lakehouse import Lakehouse
 log = logging.getLogger(__name__)
 
 # The layers in the order in which they are built, each from the published one before it.
-LAYERS: dict[str, Callable[[Lakehouse], object]] = {
-    "bronze": bronze.load,
-    "silver": lambda lake: silver.build(lake, lake.bronze.read()),
-    "gold": gold.build,
+# Each also gets the report of that one, or None if this run has not built it.
+LAYERS: dict[str, Callable[[Lakehouse, Any], object]] = {
+    "bronze": lambda lake, _: bronze.load(lake),
+    "silver": lambda lake, loaded: silver.build(lake, lake.bronze.read(), loaded=loaded),
+    "gold": lambda lake, _: gold.build(lake),
 }
 
 RUN_REPORT = (
@@ -71,8 +73,9 @@ def run_layers(lake: Lakehouse, through: str = "gold") -> list[str]:
         ledger.record(entry)
 
     built = [name for name in wanted if name not in entry["finished"]]
+    report = None
     for name in built:
-        LAYERS[name](lake)
+        report = LAYERS[name](lake, report)
         entry["finished"].append(name)
         ledger.record(entry)
     return built
@@ -99,7 +102,7 @@ def run_month(lake: Lakehouse, file_month: Month) -> DataFrame:
     A reissue that was stopped is finished first, or its files would pass for additions to the month.
     """
     reissue.finish(lake)
-    bronze.load_new_files(lake, lake.landing.read([file_month]))
+    bronze.load_new_files(lake, lake.landing.read([file_month]), file_months=[file_month])
     return run_file_month(lake, lake.bronze.read(), file_month)
 
 

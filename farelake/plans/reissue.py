@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,15 @@ from farelake.sources.storage import Ledger
 
 
 class Reissue:
-    """A second edition of whole file months, seen against the bronze rows that it will replace."""
+    """A second edition of whole file months, seen against the bronze rows that it will replace.
 
-    def __init__(self, bronze: DataFrame, delivery: DataFrame, period: Period) -> None:
-        reissued = in_months(FILE_MONTH, months_of(delivery, DELIVERY_MONTH))
+    A caller who knows the delivery's ``file_months`` saves the scan for them.
+    """
+
+    def __init__(
+        self, bronze: DataFrame, delivery: DataFrame, period: Period, file_months: list[Month] | None = None
+    ) -> None:
+        reissued = in_months(FILE_MONTH, file_months or months_of(delivery, DELIVERY_MONTH))
         self._period = period
         self._kept = bronze.where(~reissued)
         self._old = bronze.where(reissued)
@@ -63,9 +69,11 @@ class Reissue:
         )
 
 
-def reprocess_silver(lake: Lakehouse, bronze: DataFrame, delivery: DataFrame) -> list[Month]:
+def reprocess_silver(
+    lake: Lakehouse, bronze: DataFrame, delivery: DataFrame, file_months: list[Month] | None = None
+) -> list[Month]:
     """Rewrite the silver months that a reissue of ``bronze`` reaches, and return them."""
-    reissue = Reissue(bronze, delivery, lake.period)
+    reissue = Reissue(bronze, delivery, lake.period, file_months)
     silver.reprocess(lake, reissue.bronze_after, reissue.trip_months)
     return reissue.trip_months
 
@@ -81,23 +89,28 @@ def apply(lake: Lakehouse, delivery: DataFrame) -> list[Month]:
     unfinished = (_under_way(lake).latest() or {}).get("file_months", [])
     _under_way(lake).record({"file_months": sorted({*map(tuple, unfinished), *file_months})})
     lake.landing.supersede(delivery, file_months)
-    return finish(lake)
+    return finish(lake, landed=file_months)
 
 
-def finish(lake: Lakehouse) -> list[Month]:
+def finish(lake: Lakehouse, *, landed: Collection[Month] = ()) -> list[Month]:
     """Carry a reissue that is under way, or was stopped, from the landing zone through the layers.
 
     Bronze changes last. Only its old rows can tell which trip months lose trips, so a run that
     stops earlier finds the same months when it is repeated.
+
+    A stopped reissue may have noted file months that it never landed, so the files are asked for
+    their months unless all those noted have just been ``landed``.
     """
     entry, months = _under_way(lake).latest(), []
     if entry is None:
         return months
-    if deliveries := lake.landing.read(Month(*month) for month in entry["file_months"]):
+    noted = [Month(*month) for month in entry["file_months"]]
+    if deliveries := lake.landing.read(noted):
         edition = conform(deliveries)
-        months = reprocess_silver(lake, lake.bronze.read(), edition)
+        file_months = noted if set(noted) == set(landed) else months_of(edition, DELIVERY_MONTH)
+        months = reprocess_silver(lake, lake.bronze.read(), edition, file_months)
         gold.refresh(lake, months)
-        bronze_jobs.overwrite_months(lake, edition)
+        bronze_jobs.overwrite_months(lake, edition, file_months=file_months)
     _under_way(lake).record(None)
     return months
 

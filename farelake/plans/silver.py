@@ -86,9 +86,13 @@ def publish_counting_copies(lake: Lakehouse, bronze: DataFrame) -> tuple[int, in
     return stored, copies
 
 
-def build(lake: Lakehouse, bronze: DataFrame) -> CleaningReport:
-    """Publish silver and account for the rows. Neither count has to read a trip column."""
-    rows_before, _ = together(lake.spark, bronze.count, partial(publish, lake, bronze))
+def build(lake: Lakehouse, bronze: DataFrame, *, loaded: dict[Month, int] | None = None) -> CleaningReport:
+    """Publish silver and account for the rows. Neither count has to read a trip column.
+
+    Given the rows per month that were just ``loaded`` into ``bronze``, it is not counted again.
+    """
+    count = bronze.count if loaded is None else partial(sum, loaded.values())
+    rows_before, _ = together(lake.spark, count, partial(publish, lake, bronze))
     report = CleaningReport(rows_before, rows_per_month(lake.silver.read(), TRIP_MONTH))
     log.info(
         "silver: %d rows before cleaning, %d after, %d removed",

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 from contextlib import nullcontext
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from farelake import Lakehouse, Month
+from farelake import Lakehouse, Month, period
 from farelake.operators import joins
 from farelake.operators.cleaning import passing
 from farelake.operators.corrections import sound_corrections
 from farelake.plans import gates, gold, landing, pipeline, reissue, repair, silver, totals
 from farelake.queries import layers, maintenance
-from farelake.schemas import CORRECTIONS, PICKUP, REQUIRED
+from farelake.schemas import CORRECTIONS, DELIVERY_MONTH, PICKUP, REQUIRED
+from farelake.sources.landing import LandingZone
 from farelake.sources.storage import StoragePath
 from tests import compare
 from tests.builders import (
@@ -72,6 +74,55 @@ def test_a_full_build_accounts_for_its_rows(spark, lake):
     assert report.rows_per_month == {Month(2023, 1): 1, Month(2023, 2): 1}
 
 
+@pytest.mark.parametrize(("resumed", "recounts"), [(False, 0), (True, 1)])
+def test_silver_counts_bronze_only_if_an_earlier_run_loaded_it(spark, lake, caplog, resumed, recounts):
+    delivery = frame(spark, [trip(VendorID=None), trip(VendorID=None), trip(None, filed=2)], DELIVERY)
+    landing.fill(lake, [delivery])
+    if resumed:
+        pipeline.run_layers(lake, through="bronze")
+    caplog.set_level("INFO", silver.__name__)
+    with patch.object(type(delivery), "count", autospec=True, side_effect=type(delivery).count) as count:
+        pipeline.run_layers(lake, through="silver")
+
+    assert "3 rows before cleaning, 1 after, 2 removed" in caplog.text
+    assert count.call_count == recounts
+
+
+def test_a_monthly_run_seeks_its_files_in_its_own_bronze_month_only(spark, lake):
+    landing.fill(lake, [frame(spark, [trip(), trip("2023-02-05", VendorID=None)], DELIVERY)])
+    pipeline.run_layers(lake, through="silver")
+    late = frame(spark, [trip("2023-02-05", VendorID=None), trip("2023-02-06", total_amount=20.0)], DELIVERY)
+    lake.landing.write(late, [Month(2023, 2)], overwrite=False)
+    # Spoiled on purpose with made-up bytes: reading January would fail.
+    (january,) = (local(lake.bronze.folder) / "_year=2023/_month=1").glob("*.parquet")
+    january.write_bytes(bytes(january.stat().st_size))
+
+    pipeline.run_month(lake, Month(2023, 2))
+    assert values(lake.bronze.read().where("_month = 2"), "total_amount") == [10.0, 10.0, 20.0]
+    assert amounts(lake) == [(1, 10.0), (2, 10.0), (2, 20.0)]
+
+
+def test_a_reissue_is_scanned_for_its_file_months_once(spark, lake):
+    build_layers(spark, lake, [trip(), trip("2023-02-05")])
+    edition = [*[trip(VendorID=None, total_amount=12.0)] * 2, trip(None, filed=2)]
+    with patch.object(period, "rows_per_month", wraps=period.rows_per_month) as scans:
+        reissue.apply(lake, frame(spark, edition, DELIVERY))
+
+    assert amounts(lake) == means(lake) == [(1, 12.0)]
+    assert values(lake.bronze.read(), "_month") == [1, 1, 2]
+    assert [scan.args[1] for scan in scans.call_args_list].count(DELIVERY_MONTH) == 1
+
+
+def test_a_month_that_a_stopped_reissue_never_landed_keeps_its_rows(spark, lake, monkeypatch):
+    build_layers(spark, lake, [trip(), trip("2023-02-05")])
+    stop_at_call(monkeypatch, LandingZone, "supersede")
+    with pytest.raises(SimulatedStop):
+        reissue.apply(lake, frame(spark, [trip(total_amount=11.0)], DELIVERY))
+
+    reissue.apply(lake, frame(spark, [trip("2023-02-05", total_amount=12.0)], DELIVERY))
+    assert amounts(lake) == values(lake.bronze.read(), "_month", "total_amount") == [(1, 10.0), (2, 12.0)]
+
+
 def test_a_file_month_updates_the_months_it_reaches_and_can_be_repeated(spark, lake):
     late, repeated = trip(filed=3, total_amount=20.0), trip(filed=3)
     bronze = frame(spark, [trip(), trip("2023-02-05", filed=1), late, repeated, trip("2023-03-05")])
