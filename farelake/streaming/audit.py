Pair corrections in fewer passes over each batch

Symptom: stream_trip_correction_pairs read 2,507,881 rows for a batch of 361,222.
Evidence: The batch was read four times, as each pass reads both streams, and the stored records three times. Two of those built the same Bloom filter for earlier corrections, which a first batch does not have.
Fix: Count a batch's pickup days only when they are needed, seek earlier corrections only when some are stored, and keep the small results that are read repeatedly in scratch space until the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 575 s, shuffle 1.74 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 1.80 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2637 -> 1797 s, shuffle 9.62 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 25.04 -> 10.70 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 793 -> 518 s, shuffle 1.74 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 1.80 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,10 +13,11 @@ from farelake.functions import rules
 from farelake.operators.cleaning import in_pickup_order
 from farelake.operators.corrections import VERSION
 from farelake.operators.frames import stack
-from farelake.operators.joins import join_spread, new_rows, possible_matches
+from farelake.operators.joins import fits_broadcast, join_spread, new_rows, possible_matches
 from farelake.period import Month, Period, in_months
 from farelake.schemas import DROPOFF, PICKUP, TRIP_KEY, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
+from farelake.sources.scratch import temporary_snapshots
 from farelake.sources.tables import StreamBatch, Table
 from farelake.streaming.runner import start
 
@@ -27,11 +27,31 @@ _RECORD = (*TRIP_KEY, "total_amount")
 _IN_TIME = f"issued_at BETWEEN {PICKUP} AND {PICKUP} + INTERVAL 90 DAYS"
 
 
-class _Reach(NamedTuple):
-    """A test for the pickup days on which part of a batch has rows, and how many rows those are."""
+class _Reach:
+    """A test for the pickup days on which part of a batch has rows, and how many rows those are.
 
-    days: Column
-    rows: int
+    The part is scanned for them once, and only if they are asked for.
+    """
+
+    def __init__(self, period: Period, part: DataFrame) -> None:
+        self._period = period
+        self._part = part
+
+    @cached_property
+    def _counts(self) -> list[Row]:
+        day = F.when(F.col("trip_month") > 0, F.col(PICKUP).cast("date")).alias("day")
+        return self._part.groupBy(*TRIP_MONTH, day).count().collect()
+
+    @property
+    def days(self) -> Column:
+        days = rules.picked_up_on([row.day for row in self._counts if row.day])
+        if any(row.day is None for row in self._counts):
+            days |= ~self._period.contains(PICKUP)
+        return in_months(TRIP_MONTH, {Month(*row[:2]) for row in self._counts}) & days
+
+    @property
+    def rows(self) -> int:
+        return sum(row["count"] for row in self._counts)
 
     def matches(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
         return possible_matches(stored.where(self.days), offered, self.rows)
@@ -53,20 +73,33 @@ def pair_corrections(
 
     def pair(rows: DataFrame, batch: StreamBatch) -> None:
         remember = partial(_remember, lake.period)
-        of_records, of_messages = together(
-            lake.spark,
-            partial(remember, known_records, rows.where("correction_id IS NULL").drop(*VERSION), batch),
-            partial(remember, known_messages, rows.where("correction_id IS NOT NULL"), batch),
-        )
-        records, messages = known_records.read(), known_messages.read()
-        new = F.col("batch") == _mark(batch)
-        new_records = records.where(new & of_records.days)
-        new_messages = messages.where(new & of_messages.days)
-        of_new_messages = _pairs(of_messages.matches(records, new_messages.select(*TRIP_KEY)), new_messages)
-        of_old_messages = _pairs(
-            new_records, of_records.matches(messages.where(~new), new_records.select(*TRIP_KEY))
-        )
-        audit.append(of_new_messages.union(of_old_messages), batch)
+        is_first = not known_messages.exists()
+        with temporary_snapshots() as store:
+            arrived_messages = rows.where("correction_id IS NOT NULL")
+            if not is_first:
+                # Comparing them with the stored ones takes several passes, and each pass over a
+                # batch reads the files of both streams, whatever its filter.
+                arrived_messages = store(arrived_messages)
+            of_records, of_messages = together(
+                lake.spark,
+                partial(remember, known_records, rows.where("correction_id IS NULL").drop(*VERSION), batch),
+                partial(remember, known_messages, arrived_messages, batch),
+            )
+            records, messages = known_records.read(), known_messages.read()
+            new = F.col("batch") == _mark(batch)
+
+            new_messages = messages.where(new & of_messages.days)
+            amended = of_messages.matches(records, new_messages.select(*TRIP_KEY))
+            if not fits_broadcast(of_messages.rows):
+                # A join that shuffles reads them twice, first for their hot keys.
+                amended = store(amended)
+            pairs = _pairs(amended, new_messages)
+
+            if not is_first:
+                new_records = records.where(new & of_records.days)
+                waiting = store(of_records.matches(messages.where(~new), new_records.select(*TRIP_KEY)))
+                pairs = pairs.union(_pairs(new_records, waiting))
+            audit.append(pairs, batch)
 
     both = stack(
         [
@@ -88,18 +121,14 @@ def _mark(batch: StreamBatch) -> str:
 
 
 def _remember(period: Period, table: Table, rows: DataFrame, batch: StreamBatch) -> _Reach:
-    """Store those of a batch's ``rows`` that the table lacks, and return the reach of them all."""
-    day = F.when(F.col("trip_month") > 0, F.col(PICKUP).cast("date")).alias("day")
-    counts = rows.groupBy(*TRIP_MONTH, day).count().collect()
-    days = rules.picked_up_on([row.day for row in counts if row.day])
-    if any(row.day is None for row in counts):
-        days |= ~period.contains(PICKUP)
-    months = in_months(TRIP_MONTH, {Month(*row[:2]) for row in counts})
-    reach = _Reach(months & days, sum(row["count"] for row in counts))
-
-    unseen = new_rows(rows, reach.matches(table.read(), rows)) if table.exists() else rows.distinct()
+    """Store those of a batch's ``rows`` that the table lacks, and return the reach of them all.
+
+    A new table holds just these rows, and tells their reach without another pass over the batch.
+    """
+    reach, existed = _Reach(period, rows), table.exists()
+    unseen = new_rows(rows, reach.matches(table.read(), rows)) if existed else rows.distinct()
     table.append(in_pickup_order(unseen.withColumn("batch", F.lit(_mark(batch)))), batch)
-    return reach
+    return reach if existed else _Reach(period, table.read())
 
 
 def _pairs(records: DataFrame, messages: DataFrame) -> DataFrame:

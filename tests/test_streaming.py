@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Callable
 from functools import cache, partial
 
@@ -11,13 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake import Lakehouse, queries, schemas
+from farelake.operators import joins
 from farelake.queries import crosscheck, inputs
 from farelake.sources import datasets
 from farelake.sources.storage import Ledger
 from farelake.sources.tables import Table
-from farelake.streaming import demand, layers
+from farelake.streaming import audit, demand, layers
 from tests import awkward, compare
-from tests.builders import at, data_files, drop_file, stop_at_call, trip, values
+from tests.builders import at, correction, data_files, drop_file, stop_at_call, trip, values
 
 STREAMS = {name: query for name, query in queries.by_name().items() if name.startswith("stream_")}
 
@@ -102,6 +104,56 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake, tmp_pat
     assert values(lake.silver.read(), "total_amount") == [10.0, 20.0]
 
 
+@pytest.fixture
+def audit_batch(spark, lake, tmp_path) -> Callable[[list[dict], list[dict]], int]:
+    """Audit some records and corrections as one batch, and return how many rows it read from the streams."""
+
+    def run(records: list[dict], messages: list[dict]) -> int:
+        sources = [("records", records, schemas.BRONZE), ("messages", messages, schemas.CORRECTIONS)]
+        streams = []
+        for name, rows, schema in sources:
+            (tmp_path / name).mkdir(exist_ok=True)
+            drop_file(tmp_path / name, rows, schema)
+            streams.append(datasets.file_stream(spark, str(tmp_path / name), schema))
+        query = audit.pair_corrections(lake, *streams)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    return run
+
+
+def audited(lake) -> list[tuple]:
+    return values(lake.table("silver", audit.PAIRS_TABLE).read(), "correction_id", "old_amount")
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_the_audit_pairs_in_either_order_with_few_passes_over_a_batch(
+    lake, audit_batch, monkeypatch, written_plans, limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    nameless, early = trip(VendorID=None, total_amount=None), correction(2, "2023-03-01", "2023-02-05")
+    records = [nameless, nameless, trip("2009-01-01")]
+    messages = [correction(1, "2023-03-01", VendorID=None), early, early]
+    first_passes = audit_batch(records, messages) / len(records + messages)
+    assert audited(lake) == [(1, None)]
+    scans = re.findall(r"\(\d+\) Scan parquet \S+audit_records", "".join(written_plans))
+
+    records = [nameless, trip("2023-02-05", total_amount=20.0)]
+    messages = [early, correction(3, "2009-01-02", "2009-01-01")]
+    later_passes = audit_batch(records, messages) / len(records + messages)
+    assert audited(lake) == [(1, None), (2, 20.0), (3, 10.0)]
+    assert (first_passes, len(scans), later_passes) == (2, 1, 4)
+
+
+def test_an_audit_that_stops_in_its_first_batch_writes_each_pair_once(lake, audit_batch, monkeypatch):
+    stop_at_call(monkeypatch, Table, "append", 2)
+    with pytest.raises(StreamingQueryException, match="SimulatedStop"):
+        audit_batch([trip(), trip(None)], [correction(1, "2023-03-01")])
+
+    audit_batch([], [])
+    assert audited(lake) == [(1, 10.0)]
+
+
 def test_a_late_trip_joins_two_spells(spark, lake, tmp_path):
     def spells_after(*pickups: str) -> list[tuple]:
         drop_file(tmp_path, map(trip, pickups))
