@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelake.operators.cleaning import with_calendar
 from farelake.operators.corrections import sound_corrections
 from farelake.operators.frames import small_frame, stack
-from farelake.period import Month, Period, in_months, months_of, rows_per_month
+from farelake.period import Month, Period, in_months, months_of
 from farelake.plans import bronze, gold, reissue, silver, totals
 from farelake.schemas import FILE_MONTH, TRIP_MONTH
 from farelake.sources.lakehouse import Lakehouse
@@ -111,22 +111,16 @@ def run_file_month(lake: Lakehouse, bronze_rows: DataFrame, file_month: Month) -
 
     The file month's stray trips go to their own pickup months, and trips that other files have
     brought already are left out. Returns how every silver month stands afterwards. That report and
-    gold come from file footers and kept totals, so only the new files are read for them.
+    gold come from the totals kept per file, so only the new files are read for them.
     """
-    before = rows_per_month(lake.silver.read(), TRIP_MONTH) if lake.silver.exists() else {}
+    earlier = totals.stored_files(lake)
     silver.add_trips(lake, silver.admitted(lake, bronze_rows.where(in_months(FILE_MONTH, [file_month]))))
 
-    hours = totals.by_hour(lake)
+    hours = totals.by_hour(lake, earlier)
     gold.publish_from_totals(lake, hours)
-    after = hours.groupBy(*TRIP_MONTH).agg(F.sum("trips"), F.sum("revenue") / F.sum("trips")).collect()
-    return small_frame(
-        lake.spark,
-        (
-            (*file_month, month, trips - before.get(Month(year, month), 0), trips, mean)
-            for year, month, trips, mean in sorted(after)
-        ),
-        RUN_REPORT,
-    )
+    after = hours.groupBy(*TRIP_MONTH).agg(F.sum("added"), F.sum("trips"), F.sum("revenue") / F.sum("trips"))
+    report = ((*file_month, month, *figures) for _, month, *figures in sorted(after.collect()))
+    return small_frame(lake.spark, report, RUN_REPORT)
 
 
 def apply_corrections(lake: Lakehouse, corrections: DataFrame) -> None:

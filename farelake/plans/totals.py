@@ -10,39 +10,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import small_frame
-from farelake.schemas import TRIP_MONTH
+from farelake.schemas import TRIP_MONTH, TRIP_WEEK
 from farelake.sources.lakehouse import Lakehouse
 
 TOTALS_TABLE = "file_totals"
 
 _FILE = [*TRIP_MONTH, "file_name"]
 _WRITTEN_AT = "_metadata.file_modification_time"
-_HOURS = "trip_year INT, trip_month INT, trip_hour INT, trips BIGINT, passengers BIGINT, revenue DOUBLE"
+_FILES = "trip_year INT, trip_month INT, file_name STRING, written_at BIGINT"
+_HOURS = (
+    "trip_year INT, trip_month INT, trip_hour INT, trips BIGINT, passengers BIGINT, revenue DOUBLE, "
+    "added BIGINT"
+)
 
 
-def by_hour(lake: Lakehouse) -> DataFrame:
-    """Stored silver's ``trips``, ``passengers`` and ``revenue`` per month and hour of the day."""
+def stored_files(lake: Lakehouse) -> DataFrame:
+    """The files that silver has now. They are listed at once, so later files do not show in the frame."""
+    if lake.silver.exists():
+        # Opening the table puts the files of a stopped change in place.
+        lake.silver.read()
+        if lake.silver.months():
+            return _listing(lake)
+    return small_frame(lake.spark, [], _FILES)
+
+
+def by_hour(lake: Lakehouse, earlier: DataFrame | None = None) -> DataFrame:
+    """Stored silver's ``trips``, ``passengers`` and ``revenue`` per month and hour of the day.
+
+    ``added`` counts the trips appended since the ``earlier`` :func:`stored_files`, by default all.
+    """
     table, silver = lake.table("silver", TOTALS_TABLE), lake.silver.read()
     if not lake.silver.months():
         return small_frame(lake.spark, [], _HOURS)
-    listing = lake.spark.read.load(str(lake.silver.folder), "binaryFile", pathGlobFilter="*.parquet")
-    files = listing.select(*TRIP_MONTH, "_metadata.file_name", F.col(_WRITTEN_AT).alias("written_at"))
+    files = _listing(lake)
 
     if not table.exists():
         table.append(_per_file(silver))
     else:
         # A bound on the files' age lets the scan skip the known ones without a list of their names.
         known = table.read()
-        since = files.join(known, _FILE, "left_anti").agg(F.unix_micros(F.min("written_at"))).first()[0]
+        ages = files.join(known, _FILE, "left").selectExpr(
+            "min(written_at) FILTER (WHERE trips IS NULL)", "max(written_at) FILTER (WHERE trips IS NOT NULL)"
+        )
+        since, newest_known = ages.first()
         if since is not None:
-            recent = silver.where(F.col(_WRITTEN_AT) >= F.timestamp_micros(F.lit(since)))
-            table.append(_per_file(recent).join(known, _FILE, "left_anti"))
+            recent = _per_file(silver.where(F.col(_WRITTEN_AT) >= F.timestamp_micros(F.lit(since))))
+            if newest_known is not None and newest_known >= since:
+                recent = recent.join(known, _FILE, "left_anti")
+            table.append(recent)
 
-    current = table.read().join(files, _FILE, "left_semi")
-    hours = current.groupBy(*TRIP_MONTH, "trip_hour").sum("trips", "passengers", "revenue")
+    listed = files.selectExpr(*_FILE, "true AS is_current")
+    if earlier is not None:
+        listed = listed.union(earlier.selectExpr(*_FILE, "false"))
+    if lake.silver.month_columns == TRIP_WEEK:
+        # The weeks of a month may share a file name, under which they were summed together.
+        listed = listed.distinct()
+    sums = (F.expr(f"sum({name}) FILTER (WHERE is_current)") for name in ("trips", "passengers", "revenue"))
+    added = F.expr("sum(if(is_current, trips, -trips))")
+    hours = table.read().join(listed, _FILE).groupBy(*TRIP_MONTH, "trip_hour").agg(*sums, added)
     return small_frame(lake.spark, hours.collect(), _HOURS).coalesce(1)
 
 
+def _listing(lake: Lakehouse) -> DataFrame:
+    files = lake.spark.read.load(str(lake.silver.folder), "binaryFile", pathGlobFilter="*.parquet")
+    return files.select(*TRIP_MONTH, "_metadata.file_name", F.unix_micros(_WRITTEN_AT).alias("written_at"))
+
+
 def _per_file(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*TRIP_MONTH, "_metadata.file_name", "trip_hour").agg(
         F.count("*").alias("trips"),

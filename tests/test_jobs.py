@@ -139,6 +139,44 @@ def test_a_file_month_updates_the_months_it_reaches_and_can_be_repeated(spark, l
     assert means(lake) == [(1, 15.0), (2, 10.0), (3, 10.0)]
 
 
+def test_a_monthly_report_opens_no_file_of_a_month_that_the_run_does_not_reach(spark, lake):
+    bronze = frame(spark, [trip(), trip("2023-02-05")])
+    pipeline.run_file_month(lake, bronze, Month(2023, 1))
+    # Spoiled on purpose with made-up bytes, keeping its size and time: opening January would fail.
+    (january,) = local(lake.silver.folder).rglob("*.parquet")
+    before = january.stat()
+    january.write_bytes(bytes(before.st_size))
+    os.utime(january, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    report = pipeline.run_file_month(lake, bronze, Month(2023, 2))
+    assert values(report, "trip_month", "added", "qtd_corridas") == [(1, 0, 1), (2, 1, 1)]
+
+
+@pytest.mark.parametrize("weekly", [False, True])
+def test_a_monthly_run_reports_as_added_only_the_trips_that_it_brought(spark, monkeypatch, weekly):
+    def run(month: int) -> list[tuple]:
+        return values(pipeline.run_file_month(lake, bronze, Month(2023, month)), "added", "qtd_corridas")
+
+    lake = Lakehouse.sandbox(spark, weekly_silver=weekly)
+    late = [trip(f"2023-01-{day:02d}", VendorID=None, filed=2) for day in (3, 10, 20, 20)]
+    bronze = frame(spark, [trip(None), *late])
+    assert run(1) == []
+    stop_at_call(monkeypatch, StoragePath, "commit_output")
+    with pytest.raises(SimulatedStop):
+        add(spark, lake, late[0])
+
+    assert run(2) == [(2, 3)]
+
+
+def test_totals_count_a_file_once_even_if_a_new_one_is_just_as_old(spark, lake):
+    add(spark, lake, trip())
+    totals.by_hour(lake)
+    add(spark, lake, trip(VendorID=None))
+    for file in local(lake.silver.folder).rglob("*.parquet"):
+        os.utime(file, (1_700_000_000, 1_700_000_000))
+    assert values(totals.by_hour(lake), "trips", "revenue") == [(2, 20.0)]
+
+
 @pytest.mark.parametrize("limit", [0, 2, 1000])
 def test_the_same_trips_are_inserted_however_much_may_be_broadcast(spark, lake, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
